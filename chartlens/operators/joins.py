@@ -1,0 +1,28 @@
+"""Joins that need more care than a plain ``join`` gives them."""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from chartlens.sources.scratch import local_frame, materialize
+
+
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach an aggregate with one row per key to rows in which one key may be very frequent.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, which an aggregate on the join key does not. Storing it first gives the join that
+    shape, and lets Spark broadcast it instead where its stored size allows.
+    """
+    return rows.join(materialize(per_key, "per-key"), list(keys), how)
+
+
+def with_every(summary: DataFrame, **values: Sequence) -> DataFrame:
+    """One row per combination of the given column values, with nulls where ``summary`` has none."""
+    schema = StructType([summary.schema[name] for name in values])
+    grid = local_frame(summary.sparkSession, product(*values.values()), schema)
+    return grid.join(summary, list(values), "left")

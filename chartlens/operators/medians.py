@@ -1,0 +1,87 @@
+"""Medians of a few very large groups.
+
+Spark's own ``median`` gathers every distinct value of a group in one task. Here a group is only
+ever summarised by a histogram of fixed resolution: each pass finds the bucket that holds the
+middle row, and the next pass looks inside that bucket. One or two passes settle real data.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from chartlens.sources.scratch import collect_small, local_frame
+
+BUCKETS = 2**16
+# An approximate percentile is off by at most one part in this many rows.
+SKETCH_ACCURACY = 2000
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_low"))
+    return (
+        values.groupBy(*keys, F.floor(bucket))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+        )
+        .withColumn("_before", through - F.col("_rows"))
+    )
+
+
+def _locate(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The bucket of each wanted position, with the value there if the bucket gives it away."""
+    position, rows, low, high = map(F.col, ("_position", "_rows", "_low", "_high"))
+    found = F.when((position == 1) | (low == high), low).when(position == rows, high)
+    return (
+        histogram.withColumn("_position", position - F.col("_before"))
+        .where(position.between(1, rows))
+        .select(*by, "_side", position, low, high, found.alias("found"))
+    )
+
+
+def exact_medians(
+    frame: DataFrame, column: str, by: Sequence[str], buckets: int = BUCKETS
+) -> DataFrame:
+    """The exact ``median`` of a column of finite numbers, for each group that has a value.
+
+    ``frame`` is read once per pass, so it should be stored. The groups must be few enough to
+    list, like markets by years; rows with a null group column belong to none.
+    """
+    spark = frame.sparkSession
+    values = frame.select(*by, F.col(column).cast("double").alias("_value")).dropna()
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+
+    # Logarithmic buckets need no pass to find the range of the values first.
+    histogram = _histogram(values, by, F.signum(value) * F.log1p(F.abs(value)) * buckets)
+    middle_rows = F.array(F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1"))
+    histogram = histogram.withColumn("_size", F.sum("_rows").over(Window.partitionBy(*by))).select(
+        "*", F.posexplode(middle_rows).alias("_side", "_position")
+    )
+
+    medians = defaultdict(float)
+    while True:
+        searches = _locate(histogram, by)
+        unsettled = []
+        for search in collect_small(searches, "median searches"):
+            if search.found is None:
+                unsettled.append(search)
+            else:
+                medians[search[: len(by)]] += search.found / 2
+        if not unsettled:
+            break
+        ranges = F.broadcast(local_frame(spark, unsettled, searches.schema))
+        inside = values.join(ranges, list(by)).where(value.between(low, high))
+        bucket = (value - low) / (high - low) * buckets
+        histogram = _histogram(inside, [*by, "_side", "_position"], bucket)
+
+    schema = StructType([*values.schema.fields[:-1], StructField("median", DoubleType())])
+    return local_frame(spark, [(*group, median) for group, median in medians.items()], schema)
+
+
+def approximate_medians(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """A value near the middle of each group as ``median``, from a sketch built in one pass."""
+    return frame.groupBy(*by).agg(F.percentile_approx(column, 0.5, SKETCH_ACCURACY).alias("median"))

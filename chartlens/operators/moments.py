@@ -1,0 +1,130 @@
+"""Means, variances and covariances of column pairs, and the statistics that follow from them.
+
+Moments are accumulated around the mean, which is numerically stable, and can be pooled across
+groups without reading the rows again. Whether a column is constant is read from its extremes,
+because a computed variance need not be exactly zero.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chartlens.functions.columns import ColumnOrName, as_column, constant
+from chartlens.functions.numbers import clip
+from chartlens.sources.scratch import collect_small
+
+PAIR = ("feature_a", "feature_b")
+MIN_POINTS_FOR_LINE = 3
+
+
+def moments_of(a: ColumnOrName, b: ColumnOrName) -> dict[str, Column]:
+    """Aggregates over the rows in which both columns have a value."""
+    complete = F.isnotnull(a) & F.isnotnull(b)
+    a, b = F.when(complete, as_column(a)), F.when(complete, as_column(b))
+    moments = {"pairs": F.count(a), "covariance": F.covar_pop(a, b)}
+    for side, values in (("a", a), ("b", b)):
+        moments[f"mean_{side}"] = F.avg(values)
+        moments[f"variance_{side}"] = F.var_pop(values)
+        moments[f"min_{side}"] = F.min(values)
+        moments[f"max_{side}"] = F.max(values)
+    return moments
+
+
+def as_struct(moments: dict[str, Column]) -> Column:
+    """The moments in the form that ``correlation`` and ``line_fit`` take."""
+    return F.struct(*[moment.alias(name) for name, moment in moments.items()])
+
+
+def pair_moments(frame: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The ``moments`` of each unordered pair of features, the diagonal included, per group."""
+    positions = combinations_with_replacement(range(len(features)), 2)
+    pairs = constant([{"a": a, "b": b} for a, b in positions], "array<struct<a int, b int>>")
+    names, values = constant(list(features), "array<string>"), F.col("values")
+    return (
+        frame.select(*by, F.array(*features).alias("values"))
+        .select(*by, values, F.inline(pairs))
+        .select(*by, "a", "b", F.get(values, "a").alias("x"), F.get(values, "b").alias("y"))
+        .groupBy(*by, "a", "b")
+        .agg(as_struct(moments_of("x", "y")).alias("moments"))
+        .select(*by, F.get(names, "a").alias(PAIR[0]), F.get(names, "b").alias(PAIR[1]), "moments")
+    )
+
+
+def pool_moments(groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge the ``moments`` of all rows that agree on ``by``."""
+    pool, pairs = Window.partitionBy(*by), F.col("pairs")
+
+    def weighted(value: Column) -> Column:
+        return F.sum(pairs * value) / F.sum(pairs)
+
+    def offset(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(pairs * mean).over(pool) / F.sum(pairs).over(pool)
+
+    covariance = weighted(F.col("covariance") + F.col("offset_a") * F.col("offset_b"))
+    pooled = {"pairs": F.sum(pairs), "covariance": covariance}
+    for side in "ab":
+        spread = F.col(f"variance_{side}") + F.col(f"offset_{side}") ** 2
+        pooled[f"mean_{side}"] = weighted(F.col(f"mean_{side}"))
+        pooled[f"variance_{side}"] = weighted(spread)
+        pooled[f"min_{side}"] = F.min(f"min_{side}")
+        pooled[f"max_{side}"] = F.max(f"max_{side}")
+    return (
+        groups.select(*by, "moments.*")
+        .where(pairs > 0)
+        .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
+        .groupBy(*by)
+        .agg(as_struct(pooled).alias("moments"))
+    )
+
+
+def _varies(moments: Column, side: str) -> Column:
+    return moments[f"min_{side}"] < moments[f"max_{side}"]
+
+
+def correlation(moments: Column) -> Column:
+    """Pearson's coefficient; null if either side is constant."""
+    spread = F.sqrt(moments["variance_a"]) * F.sqrt(moments["variance_b"])
+    coefficient = clip(F.try_divide(moments["covariance"], spread), -1, 1)
+    return F.when(_varies(moments, "a") & _varies(moments, "b"), coefficient)
+
+
+def line_fit(moments: Column) -> dict[str, Column]:
+    """The least-squares line of b on a. It needs three points and an a that varies."""
+    can_fit = (moments["pairs"] >= MIN_POINTS_FOR_LINE) & _varies(moments, "a")
+    steepness = F.try_divide(moments["covariance"], moments["variance_a"])
+    slope = F.when(can_fit, F.when(_varies(moments, "b"), steepness).otherwise(0.0))
+    return {
+        "slope": slope,
+        "intercept": moments["mean_b"] - slope * moments["mean_a"],
+        "r_squared": F.when(can_fit, correlation(moments) ** 2),
+    }
+
+
+class Scatter(NamedTuple):
+    """All that a linear model needs to know of a group of complete rows."""
+
+    rows: int
+    means: np.ndarray
+    covariance: np.ndarray
+    varies: np.ndarray
+
+
+def scatter_by(frame: DataFrame, by: str, features: Sequence[str]) -> dict[str, Scatter]:
+    """The ``Scatter`` of each of a few groups, over the rows that have all features."""
+    size = len(features)
+    moments = pair_moments(frame.dropna(subset=list(features)), [by], features)
+    groups: dict[str, Scatter] = {}
+    for group, name_a, name_b, pair in collect_small(moments, "pairs of features"):
+        if group not in groups:
+            blank = np.zeros(size), np.zeros((size, size)), np.zeros(size, dtype=bool)
+            groups[group] = Scatter(pair.pairs, *blank)
+        scatter, a, b = groups[group], features.index(name_a), features.index(name_b)
+        scatter.covariance[a, b] = scatter.covariance[b, a] = pair.covariance
+        if a == b:
+            scatter.means[a], scatter.varies[a] = pair.mean_a, pair.min_a < pair.max_a
+    return dict(sorted(groups.items()))

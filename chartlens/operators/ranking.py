@@ -1,0 +1,80 @@
+"""First rows, top rows, places and samples, for groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chartlens.functions.columns import ColumnOrName
+from chartlens.sources.scratch import broadcast_if_small, materialize
+
+
+def dedup_first(frame: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
+    """Keep the row with the lowest ``order`` per key; null keys are equal.
+
+    This is an aggregate, so a key with very many copies shrinks to one row per task before the
+    shuffle. ``order`` must be unique within a key.
+    """
+    others = [F.min_by(name, order).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*others).select(*frame.columns)
+
+
+def first_known(column: str, order: str = "row_id") -> Column:
+    """Aggregate: the non-null value of ``column`` with the lowest ``order``."""
+    return F.min_by(column, F.when(F.isnotnull(column), F.col(order)))
+
+
+def top_rows(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1.
+
+    Spark cuts each task's rows down to ``k`` per group before it shuffles them.
+    """
+    if not by:
+        frame = frame.orderBy(*order).limit(k)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= k)
+
+
+def number_rows(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str = "place"
+) -> DataFrame:
+    """Number all rows of each group from 1, without bringing a group into one task.
+
+    The rows are range-partitioned on the full sort key, so even a group that ties on all but the
+    last sort column is spread out. ``order`` must be unique within a group.
+    """
+    keys = [*by, *order]
+    laid_out = (
+        frame.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    return number_chunks(materialize(laid_out, "sorted"), by, "_chunk", "_serial", name)
+
+
+def number_chunks(
+    frame: DataFrame, by: Sequence[str], chunk: str, serial: str, name: str
+) -> DataFrame:
+    """Turn serial numbers that are consecutive within sortable chunks into places per group."""
+    earlier = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    # Fields of a struct match when both are null, so null groups are numbered too.
+    run = F.struct(*by, chunk)
+    shifts = (
+        frame.groupBy(*by, chunk)
+        .agg(F.count("*").alias("_rows"), F.min(serial).alias("_first"))
+        .select(run.alias("_run"), (rows_before - F.col("_first") + 1).alias("_shift"))
+    )
+    return (
+        frame.withColumn("_run", run)
+        .join(broadcast_if_small(shifts), "_run")
+        .withColumn(name, F.col(serial) + F.col("_shift"))
+        .drop("_run", "_shift", chunk, serial)
+    )
+
+
+def sample_rows(frame: DataFrame, n: int = 1000, seed: int = 42, key: str = "row_id") -> DataFrame:
+    """A uniform sample of exactly min(n, rows) rows that depends only on their unique ``key``."""
+    return frame.orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)

@@ -1,0 +1,79 @@
+"""Small file operations on whichever file system a path names.
+
+The library removes only what it made in the running process. Such paths are handed out by
+``fresh_path`` and ``write_json``; ``discard`` ignores all others.
+"""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+_made_here: set[str] = set()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or a glob pattern, leads to anything."""
+    file_system, location = _resolve(spark, path)
+    return bool(file_system.globStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_json(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a JSON file that appears whole or not at all. It must not exist yet."""
+    folder, _, _ = path.rpartition("/")
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(value, indent=1).encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+    _made_here.add(path)
+
+
+def fresh_path(parent: str, label: str) -> str:
+    """A path below ``parent`` that nobody has used, and that this process may discard later."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
+    _made_here.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this process made it or its parent folder. Tells whether it did."""
+    parent, _, name = path.rpartition("/")
+    if path not in _made_here and (parent not in _made_here or name in ("", ".", "..")):
+        return False
+    file_system, location = _resolve(spark, path)
+    _made_here.discard(path)
+    return file_system.delete(location, True)

@@ -1,0 +1,103 @@
+"""Intermediate results that are read more than once.
+
+They are written to the cluster's shared checkpoint folder, so they outlive any executor, and
+Spark knows their size when it plans the next join.
+"""
+
+import atexit
+import tempfile
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+
+import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chartlens.sources import files
+
+# The most rows of short keys and figures that are ever held in one process or broadcast.
+SMALL_ROWS = 100_000
+
+_process_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    # After an interrupt the JVM may be gone already.
+    with suppress(Py4JError, ConnectionError):
+        files.discard(spark, folder)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there is removed on exit."""
+    root = _shared_root(spark)
+    with _lock:
+        if root not in _process_folders:
+            _process_folders[root] = files.fresh_path(root, "chartlens")
+            atexit.register(_remove_at_exit, spark, _process_folders[root])
+    return files.fresh_path(_process_folders[root], label)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage by writing it as a scratch table."""
+    return _written(frame, scratch_path(frame.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for a process that never ends: the table is removed after the block."""
+    path = scratch_path(frame.sparkSession, label)
+    try:
+        yield _written(frame, path)
+    finally:
+        files.discard(frame.sparkSession, path)
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a relation inside the plan; unlike a plain list it needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
+
+
+def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[Row]:
+    """All rows of a table whose size follows from settings; fails rather than cut it short."""
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"Expected at most {max_rows} {what}")
+    return rows
+
+
+def pin(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """Hold a summary for reuse: in the plan if it is small, else as a scratch table."""
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return materialize(frame, "summary")
+    return local_frame(frame.sparkSession, rows, frame.schema)
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """A join side that is broadcast if it has few rows, and shuffled otherwise."""
+    pinned = pin(frame, max_rows)
+    return F.broadcast(pinned) if pinned.isLocal() else pinned
