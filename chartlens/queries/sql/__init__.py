@@ -1,12 +1,23 @@
-"""What the queries return, stated a second time as plain DuckDB SQL for the tests to compare with.
+"""What the queries return, stated a second time as DuckDB SQL for the tests to compare with.
 
-Each file holds one SELECT over the input tables and is named for what it computes. A first line
-``-- uses: a, b`` lets it read the results of those files as tables.
+Each file holds one SELECT over the input tables and is named for what it computes.
+
+- A first line ``-- uses: a, b`` lets it read the results of those files as tables. With ``c as a``
+  listed first, the result of file c stands in for a everywhere.
+- ``$NAME`` is one of the ``PATTERNS``, and ``$name`` is the whole statement of that file.
 """
 
 from importlib.resources import files
+from string import Template
 
 USES = "-- uses:"
+PATTERNS = {
+    "OUTER_SPACE": r"'^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$'",
+    "NUMERAL": r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'",
+    "TRACK_ID": "'track/([A-Za-z0-9]+)'",
+    # Arguments of replace() for the one letter whose lower case is longer than DuckDB makes it.
+    "DOTTED_I": "chr(304), 'i' || chr(775)",
+}
 
 
 def names() -> set[str]:
@@ -15,20 +26,22 @@ def names() -> set[str]:
 
 
 def _definitions(name: str, defined: dict[str, str]) -> dict[str, str]:
-    """Add ``name`` after everything that it uses. Written ``file as name``, another file's result
-    stands in for it from there on."""
+    """Add the SELECT of ``name`` to ``defined``, after everything that it uses."""
     file, _, alias = name.partition(" as ")
-    if (alias or file) not in defined:
-        text = files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
-        if text.startswith(USES):
-            first_line, _, text = text.partition("\n")
-            for used in first_line.removeprefix(USES).split(","):
-                _definitions(used.strip(), defined)
-        defined[alias or file] = text
+    if (alias or file) in defined:
+        return defined
+    text = files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
+    if text.startswith(USES):
+        first_line, _, text = text.partition("\n")
+        for used in first_line.removeprefix(USES).split(","):
+            _definitions(used.strip(), defined)
+    template = Template(text)
+    values = {key: PATTERNS.get(key) or statement(key) for key in template.get_identifiers()}
+    defined[alias or file] = template.substitute(values)
     return defined
 
 
 def statement(name: str) -> str:
     """One self-contained statement that gives the named result."""
-    tables = [f"{table} AS MATERIALIZED (\n{text})" for table, text in _definitions(name, {}).items()]
+    tables = [f"{table} AS (\n{text})" for table, text in _definitions(name, {}).items()]
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
