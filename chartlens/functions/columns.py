@@ -15,7 +15,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def constant(value: object, data_type: str) -> Column:
     """A nested list or dict as a single literal, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

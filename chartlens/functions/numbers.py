@@ -13,28 +13,25 @@ NUMERAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 TIE_DECIMALS = 9
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """The finite number that a text spells, else null."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < math.inf) & text.rlike(NUMERAL), number)
+def _bounded(number: Column, low: float | None, high: float | None) -> Column:
+    if low is not None:
+        number = F.greatest(F.lit(float(low)), number)
+    return number if high is None else F.least(F.lit(float(high)), number)
 
 
 def clip(number: ColumnOrName, low: float | None = None, high: float | None = None) -> Column:
     """Move a number into a range. Unlike a bare ``greatest`` or ``least``, null stays null."""
-    clipped = as_column(number)
-    if low is not None:
-        clipped = F.greatest(F.lit(float(low)), clipped)
-    if high is not None:
-        clipped = F.least(F.lit(float(high)), clipped)
-    return F.when(F.isnotnull(number), clipped)
+    number = as_column(number)
+    return F.when(number.isNotNull(), _bounded(number, low, high))
 
 
 def clean_numeric(
     text: ColumnOrName, low: float | None = None, high: float | None = None
 ) -> Column:
-    """Read a text as a number and clip it; junk becomes null."""
-    return clip(parse_number(text), low, high)
+    """The finite number that a text spells, clipped to any given bounds; junk becomes null."""
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMERAL) & (F.abs(number) < math.inf), _bounded(number, low, high))
 
 
 def round_to(number: ColumnOrName, decimals: int) -> Column:

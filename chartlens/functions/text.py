@@ -1,9 +1,11 @@
 """Ids, names and display labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlens.functions.columns import ColumnOrName, as_column
+from chartlens.functions.columns import ColumnOrName, as_column, map_codes
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -41,6 +43,14 @@ def extract_track_id(link: ColumnOrName) -> Column:
     return non_empty(F.regexp_extract(link, TRACK_ID, 1))
 
 
+def market_of(region: ColumnOrName, markets: Mapping[str, str]) -> Column:
+    """The market code of a region's name, padded or not; null for any other region."""
+    region = as_column(region)
+    # Trimming costs several times more than comparing, and few names need it.
+    as_written = [F.when(region == name, code) for name, code in markets.items()]
+    return F.coalesce(*as_written, map_codes(trim_space(region), markets))
+
+
 def lead_artist(credit: ColumnOrName) -> Column:
     """The first name of a comma-separated artist credit, else null."""
     return non_empty(trim_space(F.substring_index(credit, ",", 1)))

@@ -6,16 +6,17 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartlens.functions.columns import map_codes
+from chartlens.functions.columns import constant
 from chartlens.functions.dates import parse_chart_date
 from chartlens.functions.numbers import clean_numeric
-from chartlens.functions.text import extract_track_id, trim_space
+from chartlens.functions.text import extract_track_id, market_of, trim_space
 from chartlens.operators.medians import exact_medians
 from chartlens.operators.ranking import dedup_first
 from chartlens.settings import CHART_RANGES, DEFAULTS, Settings
 from chartlens.sources.schemas import CHARTS_CLEAN
-from chartlens.sources.scratch import broadcast_if_small, materialize
+from chartlens.sources.scratch import collect_small, materialize
 
 ENTRY_KEY = ("track_id", "chart_date", "market")
 MARKET_YEAR = ("market", "year")
@@ -30,19 +31,16 @@ def select_markets(lines: DataFrame, markets: Mapping[str, str]) -> DataFrame:
     mentions_market = reduce(or_, (region.contains(name) for name in markets))
     return (
         lines.where(mentions_market)
-        .withColumn("region", trim_space(region))
-        .where(region.isin(*markets))
-        .withColumn("market", map_codes(region, markets))
+        .withColumns({"region": trim_space(region), "market": market_of(region, markets)})
+        .where(F.isnotnull("market"))
     )
 
 
 def with_chart_day(lines: DataFrame) -> DataFrame:
     """Keep the lines with a real ``chart_date``, now typed as a date, and add its ``year``."""
-    return (
-        lines.withColumn("chart_date", parse_chart_date("chart_date"))
-        .where(F.isnotnull("chart_date"))
-        .withColumn("year", F.year("chart_date"))
-    )
+    day = F.col("chart_date").try_cast("date")
+    dated = lines.where(F.isnotnull(parse_chart_date("chart_date")))
+    return dated.withColumns({"chart_date": day, "year": F.year(day)})
 
 
 def filter_years(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -75,10 +73,15 @@ def first_entries(
 def fill_from_medians(
     frame: DataFrame, column: str, by: Sequence[str], medians: DataFrame
 ) -> DataFrame:
-    """Fill nulls with their group's ``median`` from a given table, where that is positive."""
-    usable = broadcast_if_small(medians.where(F.col("median") > 0).select(*by, "median"))
-    filled = frame.join(usable, list(by), "left").withColumn(column, F.coalesce(column, "median"))
-    return filled.select(*frame.columns)
+    """Fill nulls with their group's ``median`` from a short table, where that is positive."""
+    usable = collect_small(medians.where(F.col("median") > 0).select(*by, "median"), "medians")
+    group_type = StructType([frame.schema[name] for name in by]).simpleString()
+    # A lookup is consulted only for the few missing values, where a join would probe for all rows.
+    lookup = F.map_from_arrays(
+        constant([dict(zip(by, row)) for row in usable], f"array<{group_type}>"),
+        constant([row.median for row in usable], "array<double>"),
+    )
+    return frame.withColumn(column, F.coalesce(column, F.try_element_at(lookup, F.struct(*by))))
 
 
 def impute_group_median(

@@ -11,6 +11,8 @@ from chartlens.operators.tracks import METADATA
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, OTHER, ScoreWeights
 
 AUDIO_COLUMNS = (*AUDIO_FEATURES, *METADATA)
+TRACK_COLUMNS = (*AUDIO_COLUMNS, "genre_harmonized")
+CEILING_SHORTLIST = 2000
 
 
 def _attach(entries: DataFrame, tracks: DataFrame, *columns: str) -> DataFrame:
@@ -54,12 +56,25 @@ def success_score(
     return complete.withColumn("success_score", reduce(add, terms.values())).drop(*absent)
 
 
+def charted_ceilings(
+    entries: DataFrame, tracks: DataFrame, shortlist: int = CEILING_SHORTLIST
+) -> ScoreCeilings:
+    """``score_ceilings`` of the entries once enriched, normally without shuffling them.
+
+    If any of the ``shortlist`` tracks with the most followers has charted, the best such track sets
+    the ceiling. Only if none has are the entries joined with all tracks.
+    """
+    followed = tracks.select("track_id", "artist_followers").dropna()
+    most_followed = F.broadcast(followed.orderBy(F.desc("artist_followers")).limit(shortlist))
+    ceilings = score_ceilings(entries.join(most_followed, "track_id", "left"))
+    if ceilings.followers is None:
+        return score_ceilings(entries.join(followed, "track_id", "left"))
+    return ceilings
+
+
 def enrich_charts(
     entries: DataFrame, tracks: DataFrame, weights: ScoreWeights = DEFAULTS.weights
 ) -> DataFrame:
     """Add audio features, metadata, genre and success score with a single join of the entries."""
-    # The ceilings need one row per charted track, which is far less to shuffle than the entries.
-    charted = entries.groupBy("track_id").agg(F.max("streams").alias("streams"))
-    ceilings = score_ceilings(_attach(charted, tracks, "artist_followers"))
-    joined = _unknown_as_other(_attach(entries, tracks, *AUDIO_COLUMNS, "genre_harmonized"))
-    return success_score(joined, weights, ceilings)
+    joined = _unknown_as_other(_attach(entries, tracks, *TRACK_COLUMNS))
+    return success_score(joined, weights, charted_ceilings(entries, tracks))

@@ -96,7 +96,9 @@ def success_rate(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def volume_kpis(totals: DataFrame, base_year: int) -> DataFrame:
     """Add the KPIs that need no success score: share, growth and diversity."""
-    diverse = shannon_diversity(growth_index(totals, base_year), smoothing=DIVERSITY_SMOOTHING)
+    # All windows lie within a market, so one shuffle of the totals serves them all.
+    grown = growth_index(totals.repartition("market"), base_year)
+    diverse = shannon_diversity(grown, smoothing=DIVERSITY_SMOOTHING)
     rounded = {
         "shannon_diversity": round_to("diversity", 3),
         "growth_momentum_index": round_to("index_growth", 2),

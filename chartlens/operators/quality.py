@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.functions.columns import map_codes
 from chartlens.functions.dates import parse_chart_date
-from chartlens.functions.numbers import parse_number, percent
-from chartlens.functions.text import extract_track_id, or_empty, trim_space
+from chartlens.functions.numbers import clean_numeric, percent
+from chartlens.functions.text import extract_track_id, market_of, or_empty
 from chartlens.operators.cleaning import (
     ENTRY_KEY,
     MARKET_YEAR,
@@ -78,7 +77,7 @@ def corrupt_value_counts(
     )
     counts = (
         raw.select(F.inline(F.array(*values)))
-        .withColumn("number", parse_number("text"))
+        .withColumn("number", clean_numeric("text"))
         .withColumn("state", state)
         .groupBy("column_name")
         .agg(*[F.count_if(F.col("state") == name).alias(name) for name in VALUE_STATES])
@@ -102,7 +101,7 @@ def rejected_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     key = F.struct(
         extract_track_id("url").alias("track_id"),
         parse_chart_date("chart_date").alias("chart_date"),
-        map_codes(trim_space("region"), settings.markets).alias("market"),
+        market_of("region", settings.markets).alias("market"),
     )
     in_years = F.year("key.chart_date").between(settings.first_year, settings.last_year)
     out_of_scope = (

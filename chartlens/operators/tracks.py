@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.genres import harmonize_genre
-from chartlens.functions.numbers import clean_numeric, clip, parse_number
+from chartlens.functions.numbers import clean_numeric, clip
 from chartlens.functions.text import extract_track_id
 from chartlens.operators.ranking import dedup_first
 from chartlens.settings import AUDIO_FEATURES, AUDIO_RANGES, METADATA_RANGES, GenreRule
@@ -15,22 +15,30 @@ from chartlens.sources.schemas import RAW_FEATURE_NAMES
 METADATA = ("popularity", "artist_followers", "release_date", "top10_dummy", "top50_dummy")
 
 
-def conform_tracks(database: DataFrame) -> DataFrame:
-    """Type the raw rows of a track database: a ``track_id``, numbers, features within range."""
-    typed = {
-        "track_id": extract_track_id("uri"),
+def _with_track_id(database: DataFrame) -> DataFrame:
+    return database.withColumn("track_id", extract_track_id("uri"))
+
+
+def _typed(database: DataFrame) -> DataFrame:
+    numbers = {
         **{name: clean_numeric(name, *bounds) for name, bounds in AUDIO_RANGES.items()},
         "popularity": clean_numeric("popularity", *METADATA_RANGES["popularity"]),
-        "artist_followers": parse_number("artist_followers"),
-        "top10_dummy": parse_number("top10_dummy"),
+        "artist_followers": clean_numeric("artist_followers"),
+        "top10_dummy": clean_numeric("top10_dummy"),
     }
     names = {"genre": "raw_genre", **{raw: name for name, raw in RAW_FEATURE_NAMES.items()}}
-    return database.withColumnsRenamed(names).withColumns(typed)
+    return database.withColumnsRenamed(names).withColumns(numbers)
+
+
+def conform_tracks(database: DataFrame) -> DataFrame:
+    """Type the raw rows of a track database: a ``track_id``, numbers, features within range."""
+    return _typed(_with_track_id(database))
 
 
 def first_listings(database: DataFrame) -> DataFrame:
-    """Each track's first row, whole, even where a later row has a value that it lacks."""
-    return dedup_first(conform_tracks(database).where(F.isnotnull("track_id")), ["track_id"])
+    """Each track's first row, conformed, even where a later row has a value that it lacks."""
+    identified = _with_track_id(database).where(F.isnotnull("track_id"))
+    return _typed(dedup_first(identified, ["track_id"]))
 
 
 def track_dimension(database: DataFrame, rules: Sequence[GenreRule]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlens.concurrency import run_together
 from chartlens.operators import cleaning, kpis
-from chartlens.operators.enrichment import AUDIO_COLUMNS, enrich_charts
+from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans.journal import Step, pipeline_journal
@@ -114,7 +114,7 @@ class EtlRun:
     def tracks(self) -> DataFrame:
         def build() -> DataFrame:
             tracks = track_dimension(self.database, self.rules)
-            return tracks.select("track_id", *AUDIO_COLUMNS, "genre_harmonized")
+            return tracks.select("track_id", *TRACK_COLUMNS)
 
         return self._stage("tracks", build)
 

@@ -35,8 +35,9 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
     Unlike metrics observed along the way, these counts stay exact when a lost stage is rerun.
     """
-    counts = [table.agg(F.lit(name), F.count("*")) for name, table in tables.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
+    tagged = [table.select(F.lit(tag).alias("tag")) for tag, table in enumerate(tables.values())]
+    counts = dict(reduce(DataFrame.union, tagged).groupBy("tag").count().collect())
+    return {name: counts.get(tag, 0) for tag, name in enumerate(tables)}
 
 
 def pipeline_journal(steps: Sequence[Step], tables: Mapping[str, DataFrame]) -> DataFrame:

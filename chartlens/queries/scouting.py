@@ -27,9 +27,8 @@ def genre_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_market_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent hits that never charted in another market, with their genre's potential there."""
-    tables = Tables(spark, data_dir)
-    entries = tables.clean()
-    enriched = enrich_charts(entries, tables.tracks)
+    entries, tracks = Tables(spark, data_dir).clean_and_tracks()
+    enriched = enrich_charts(entries, tracks)
     return markets.cross_market_opportunities(
         kpis.high_potential_tracks(enriched), entries, kpis.genre_kpis(enriched)
     )

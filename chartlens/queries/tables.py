@@ -1,19 +1,27 @@
 """The input tables in a folder, and the derived tables from which most queries start."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chartlens.concurrency import run_together
 from chartlens.operators import kpis
 from chartlens.operators.cleaning import clean_charts
-from chartlens.operators.enrichment import enrich_audio, enrich_charts, enrich_genre
+from chartlens.operators.enrichment import (
+    AUDIO_COLUMNS,
+    TRACK_COLUMNS,
+    enrich_audio,
+    enrich_charts,
+    enrich_genre,
+)
 from chartlens.operators.tracks import audio_dimension, track_dimension
 from chartlens.plans.etl import EtlPaths
 from chartlens.settings import DEFAULTS, GenreRule
 from chartlens.sources import inputs, schemas
 from chartlens.sources.publishing import write_table
-from chartlens.sources.scratch import scratch_path
+from chartlens.sources.scratch import materialize, scratch_path
 from chartlens.streaming.runner import read_landed
 
 
@@ -87,16 +95,28 @@ class Tables:
         """The clean entries, with only the named text columns of their lines."""
         return clean_charts(self.lines, text=text)
 
+    def clean_and_tracks(
+        self, *text: str, columns: Sequence[str] = TRACK_COLUMNS
+    ) -> list[DataFrame]:
+        """The clean entries and some stored ``columns`` of the tracks, prepared side by side."""
+
+        def stored_tracks() -> DataFrame:
+            needs_rules = "genre_harmonized" in columns
+            tracks = self.tracks if needs_rules else audio_dimension(self.database)
+            return materialize(tracks.select("track_id", *columns), "tracks")
+
+        return run_together(self.spark, lambda: self.clean(*text), stored_tracks)
+
     def with_audio(self) -> DataFrame:
         """Clean entries with audio features, for queries that need neither genre nor score."""
-        return enrich_audio(self.clean(), audio_dimension(self.database))
+        return enrich_audio(*self.clean_and_tracks(columns=AUDIO_COLUMNS))
 
     def with_genres(self, *text: str) -> DataFrame:
         """Clean entries with their genre, for queries that need no score."""
-        return enrich_genre(self.clean(*text), self.tracks)
+        return enrich_genre(*self.clean_and_tracks(*text, columns=["genre_harmonized"]))
 
     def enriched(self, *text: str) -> DataFrame:
-        return enrich_charts(self.clean(*text), self.tracks)
+        return enrich_charts(*self.clean_and_tracks(*text))
 
     def volume_kpis(self) -> DataFrame:
         """The KPI rows without the columns that depend on the success score."""

@@ -11,6 +11,12 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing rather than sorting when every partition of the smaller side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One job generates more classes than the default cache holds. With one class loader for all
+    # sessions, streaming batches reuse them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM's Unicode case mapping spares every executor seconds of loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each Column operation triples the time to build a plan.
