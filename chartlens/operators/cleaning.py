@@ -28,7 +28,7 @@ def select_markets(lines: DataFrame, markets: Mapping[str, str]) -> DataFrame:
     """Keep the lines whose trimmed region is in ``markets``, and add its code as ``market``."""
     region = F.col("region")
     # The scan can apply a substring test, but not the exact test on the trimmed name.
-    mentions_market = reduce(or_, (region.contains(name) for name in markets))
+    mentions_market = reduce(or_, map(region.contains, markets), F.lit(False))
     return (
         lines.where(mentions_market)
         .withColumns({"region": trim_space(region), "market": market_of(region, markets)})

@@ -8,3 +8,4 @@ SELECT coalesce(market, 'ALL') AS market, coalesce(year::VARCHAR, 'ALL') AS year
         AS database_other_percent
 FROM (SELECT *, track_id IN (SELECT track_id FROM first_listings) AS is_known FROM scored_entries)
 GROUP BY CUBE (market, year)
+HAVING count(*) > 0

@@ -67,8 +67,6 @@ class Settings:
     min_streams: float = MIN_STREAMS
 
     def __post_init__(self) -> None:
-        if not self.markets:
-            raise ValueError("At least one market is needed")
         if not 1 <= self.first_year <= self.last_year <= 9999:
             raise ValueError(f"Not a range of years: {self.first_year} to {self.last_year}")
 

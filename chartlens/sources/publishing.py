@@ -41,12 +41,15 @@ class OutputFolder:
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 
-    def latest(self) -> Commit:
+    def _latest_number(self) -> int:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
-            return Commit(0, {}, {})
-        return Commit(**files.read_json(self.spark, self._commit_path(max(numbers))))
+        return max(numbers, default=0)
+
+    def latest(self) -> Commit:
+        if number := self._latest_number():
+            return Commit(**files.read_json(self.spark, self._commit_path(number)))
+        return Commit(0, {}, {})
 
     def locations(self) -> dict[str, str]:
         """The full path of every current part."""
@@ -65,6 +68,8 @@ class OutputFolder:
         parts = {name: base.parts[name] for name in keep}
         parts |= {name: f"{version_name}/{name}" for name in written}
         commit = Commit(base.number + 1, parts, dict(notes or {}))
+        if self._latest_number() != base.number:
+            raise FileExistsError(f"Another writer has changed {self.path} in the meantime")
         files.write_json(self.spark, self._commit_path(commit.number), commit._asdict())
 
         for unused in self._unused([*base.parts.values(), version_name], commit):
