@@ -1,10 +1,10 @@
-"""Running independent Spark actions side by side."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -12,3 +12,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to parse if they come in too few splits to occupy the cluster.
+
+    An input with more splits than cores is left alone, so a large one is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.genres import classify_by_keywords, track_text
 from chartlens.models.holdout import with_verdict
+from chartlens.operators.joins import salted_join
 from chartlens.settings import GenreRule
 from chartlens.sources.publishing import read_notes, read_table, write_table
 from chartlens.sources.scratch import collect_small
@@ -66,16 +67,15 @@ def predict(
 ) -> DataFrame:
     """Label tracks by their ``name`` column and ``artist``; ``keep`` must identify a row.
 
-    The result has those columns, ``keyword_genre``, ``predicted_genre`` and ``confidence``. Use a
-    saved and loaded model: Spark can split the join on frequent words only for a stored table.
+    The result has those columns, ``keyword_genre``, ``predicted_genre`` and ``confidence``.
     """
     scores = [
         math.log(prior) + F.zeroifnull(F.sum(F.get("evidence", index)))
         for index, prior in enumerate(model.priors.values())
     ]
+    words = _one_row_per_word(tracks, name, model.keywords).select(*keep, "keyword_genre", "word")
     scored = (
-        _one_row_per_word(tracks, name, model.keywords)
-        .join(model.words, "word", "left")
+        salted_join(words, model.words, ["word"], "left")
         .groupBy(*keep, "keyword_genre")
         .agg(F.array(*scores).cast("array<double>").alias("scores"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartlens.models import cells as geometry
 from chartlens.models.cells import Cells, closest
-from chartlens.operators.joins import join_back
+from chartlens.operators.joins import salted_join
 from chartlens.operators.ranking import top_rows
 from chartlens.sources.scratch import local_frame, materialize
 
@@ -122,7 +122,7 @@ def nearest_tracks(
     )
     others = F.filter("nearest", lambda near: near["neighbor_id"] != F.col("track_id"))
     return (
-        join_back(tracks.where("wanted"), shortlists, ["point"])
+        salted_join(tracks.where("wanted"), shortlists, ["point"])
         .select("track_id", F.posexplode(F.slice(others, 1, k)).alias("position", "near"))
         .select(
             "track_id", (F.col("position") + 1).alias("place"), "near.neighbor_id", "near.distance"

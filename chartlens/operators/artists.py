@@ -10,6 +10,7 @@ from chartlens.functions.numbers import percent
 from chartlens.functions.text import credited_artists, lead_artist
 from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.genre_upkeep import commonest_genre
+from chartlens.operators.joins import HotKeys
 from chartlens.operators.kpis import count_successes, with_genre
 from chartlens.operators.ranking import number_rows, top_rows
 from chartlens.settings import OTHER, SUCCESS_CUTOFF
@@ -99,6 +100,8 @@ def propagate_genres(entries: DataFrame) -> DataFrame:
     )
     credited = credits.select("track_id", "genre", F.explode("names").alias("artist_name"))
     links = materialize(collaborations(credits), "collaborations")
+    degrees = links.groupBy("artist_name").agg(F.count("*").alias("collaborators"))
+    hubs = HotKeys(degrees, ["artist_name"], "collaborators")
 
     waves: list[DataFrame] = []
     votes = credited.where(F.col("genre") != OTHER).distinct()
@@ -110,9 +113,9 @@ def propagate_genres(entries: DataFrame) -> DataFrame:
         # Links go both ways, so the labelled partners of a wave are in it or in the one before.
         settled = reduce(DataFrame.union, waves[-2:])
         voters = waves[-1].select(F.col("artist_name").alias("partner"), "genre")
-        votes = links.join(voters, "partner").join(settled, "artist_name", "left_anti")
+        reached = hubs.join(links, voters, ["partner"])
+        votes = hubs.join(reached, settled, ["artist_name"], "left_anti")
 
-    degrees = links.groupBy("artist_name").agg(F.count("*").alias("collaborators"))
     return (
         credited.select("artist_name")
         .distinct()

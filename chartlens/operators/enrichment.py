@@ -73,8 +73,14 @@ def charted_ceilings(
 
 
 def enrich_charts(
-    entries: DataFrame, tracks: DataFrame, weights: ScoreWeights = DEFAULTS.weights
+    entries: DataFrame,
+    tracks: DataFrame,
+    weights: ScoreWeights = DEFAULTS.weights,
+    ceilings: ScoreCeilings | None = None,
 ) -> DataFrame:
-    """Add audio features, metadata, genre and success score with a single join of the entries."""
+    """Add audio features, metadata, genre and success score with a single join of the entries.
+
+    To enrich just a part of the entries, pass the ``charted_ceilings`` of all of them.
+    """
     joined = _unknown_as_other(_attach(entries, tracks, *TRACK_COLUMNS))
-    return success_score(joined, weights, charted_ceilings(entries, tracks))
+    return success_score(joined, weights, ceilings or charted_ceilings(entries, tracks))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.concurrency import across_all_cores
 from chartlens.functions.columns import map_codes
 from chartlens.functions.dates import MINUTE_MICROS, slot_start, utc_day
 from chartlens.operators.kpis import share_within
@@ -37,7 +38,8 @@ def feed_health(
     )
     polled = ("fetch_day", "feed", "market")
     return (
-        responses.withColumn("fetch_day", utc_day("fetched_at"))
+        across_all_cores(responses)
+        .withColumn("fetch_day", utc_day("fetched_at"))
         .groupBy(*polled, outcome.alias("outcome"))
         .agg(F.count_distinct("response_id").alias("responses"))
         .select(*polled, "outcome", target.alias("feed_target"), "responses")

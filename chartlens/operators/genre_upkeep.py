@@ -13,7 +13,7 @@ from chartlens.functions.genres import (
 )
 from chartlens.functions.text import fold, lead_artist, or_empty
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.joins import join_back
+from chartlens.operators.joins import salted_join
 from chartlens.operators.kpis import share_within
 from chartlens.operators.ranking import first_known, number_rows
 from chartlens.settings import OTHER, GenreRule
@@ -110,7 +110,7 @@ def backfill_genres(
 
     sources = ("database", "features", "artist")
     source = F.coalesce(*[F.when(F.isnotnull(name), name) for name in sources], F.lit("none"))
-    return join_back(charted, by_artist, ["lead_artist"], "left").select(
+    return salted_join(charted, by_artist, ["lead_artist"], "left").select(
         "track_id",
         "lead_artist",
         F.coalesce(*sources, other).alias("genre"),

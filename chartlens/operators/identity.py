@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.text import extract_track_id, fold
-from chartlens.operators.joins import join_back
+from chartlens.operators.joins import HotKeys, salted_join
 from chartlens.sources.scratch import materialize
 
 # What chart files write in place of an unknown title, once folded.
@@ -25,17 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), n), n.alias("id")) for n in (a, b)])
-        merge = materialize(
+        nodes = materialize(
             edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("lower"))
             .groupBy("node")
-            .agg(F.min("lower")["id"].alias("component")),
+            .agg(F.min("lower")["id"].alias("component"), F.count("*").alias("degree")),
             "merges",
         )
-        merges.append(merge)
+        hubs, merge = HotKeys(nodes, ["node"], "degree"), nodes.drop("degree")
+        merges.append((hubs, merge))
+        for end in "ab":
+            edges = hubs.join(edges, merge.toDF(end, f"new_{end}"), [end])
         edges = materialize(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            edges.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b"))
+            .toDF("a", "b")
             .where(a != b)
             .distinct(),
             "edges",
@@ -44,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     # Going backwards, each join is only as large as the graph was at that pass.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+    _, labels = merges.pop()
+    for hubs, merge in reversed(merges):
+        followed = hubs.join(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -73,8 +75,9 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         .agg(F.min("track_id").alias("a"), F.max("track_id").alias("last"))
         .where(F.col("a") != F.col("last"))
     )
-    edges = join_back(names, first_ids, NAME_KEY).select("a", F.col("track_id").alias("b"))
-    components = connected_components(edges.where(F.col("a") != F.col("b")))
+    links = salted_join(names, first_ids, NAME_KEY).where(F.col("a") != F.col("track_id"))
+    edges = materialize(links.select("a", F.col("track_id").alias("b")), "edges")
+    components = connected_components(edges)
 
     tracks = materialize(
         spellings.groupBy("track_id")
@@ -88,7 +91,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("group_tracks"),
         F.sum("lines").alias("group_entries"),
     )
-    return join_back(tracks, groups, ["component"]).drop("component", "lines")
+    return salted_join(tracks, groups, ["component"]).drop("component", "lines")
 
 
 def _with_name_keys(frame: DataFrame, title: str) -> DataFrame:

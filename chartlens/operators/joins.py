@@ -1,24 +1,59 @@
 """Joins that need more care than a plain ``join`` gives them."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.sources.scratch import local_frame, materialize
-
-
-def join_back(
+from chartlens.functions.columns import constant
+from chartlens.sources.scratch import local_frame
+
+# A key with more rows than this is split into slices of about this size.
+ROWS_PER_SLICE = 50_000
+MAX_SLICES = 20_000
+# Only the largest keys are salted. Any other holds under one percent of the rows, and is left to
+# the skew handling of adaptive execution.
+MAX_HOT_KEYS = 100
+
+
+class HotKeys:
+    """The keys of a table that have more rows than one task should join."""
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str = "count"):
+        """``sizes`` has one row per key, with the key's number of rows in the column ``size``."""
+        large = sizes.where(F.col(size) > ROWS_PER_SLICE).select(F.xxhash64(*keys), size)
+        self.slices = {
+            key_hash: min(math.ceil(rows / ROWS_PER_SLICE), MAX_SLICES)
+            for key_hash, rows in large.orderBy(F.desc(size)).take(MAX_HOT_KEYS)
+        }
+
+    def join(
+        self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner or any left join in which the distinct ``rows`` of a hot key are salted.
+
+        The salt is a hash of the row, so a task that is rerun sends each row to the same slice.
+        """
+        if not self.slices:
+            return rows.join(per_key, list(keys), how)
+        by_hash = F.map_from_arrays(
+            constant(list(self.slices), "array<long>"),
+            constant(list(self.slices.values()), "array<int>"),
+        )
+        slices = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+        repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach an aggregate with one row per key to rows in which one key may be very frequent.
-
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle, which an aggregate on the join key does not. Storing it first gives the join that
-    shape, and lets Spark broadcast it instead where its stored size allows.
-    """
-    return rows.join(materialize(per_key, "per-key"), list(keys), how)
+    """``HotKeys.join`` after counting the keys of ``rows``, which should be cheap to read."""
+    return HotKeys(rows.groupBy(*keys).count(), keys).join(rows, per_key, keys, how)
 
 
 def with_every(summary: DataFrame, **values: Sequence) -> DataFrame:

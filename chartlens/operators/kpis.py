@@ -129,10 +129,14 @@ def market_trends(entries: DataFrame) -> DataFrame:
     return totals.withColumn("market_share_percent", round_to(share, 2))
 
 
-def latest_years(entries: DataFrame, n: int = 2) -> DataFrame:
-    """The rows of the last ``n`` years that are present, over all markets together."""
-    years = entries.select("year").distinct().orderBy(F.desc("year")).take(n)
-    return entries.where(F.col("year").isin([row.year for row in years]))
+def latest_years(entries: DataFrame, n: int = 2, years_of: DataFrame | None = None) -> DataFrame:
+    """The rows of the last ``n`` years that are present, over all markets together.
+
+    ``years_of`` can be a table with the same years that is cheaper to read than ``entries``.
+    """
+    present = (entries if years_of is None else years_of).select("year").distinct()
+    years = [row.year for row in present.orderBy(F.desc("year")).take(n)]
+    return entries.where(F.col("year").isin(years))
 
 
 def track_summaries(entries: DataFrame) -> DataFrame:
@@ -149,9 +153,11 @@ def with_enough_streams(summaries: DataFrame, min_streams: float) -> DataFrame:
     return summaries.where(F.col("total_streams") >= min_streams)
 
 
-def high_potential_tracks(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def high_potential_tracks(
+    enriched: DataFrame, settings: Settings = DEFAULTS, years_of: DataFrame | None = None
+) -> DataFrame:
     """The scouting list: each track and market of the latest years with enough streams."""
-    summaries = track_summaries(latest_years(enriched, settings.recent_years))
+    summaries = track_summaries(latest_years(enriched, settings.recent_years, years_of))
     return with_enough_streams(summaries, settings.min_streams)
 
 

@@ -20,7 +20,7 @@ from chartlens.operators.ranking import top_rows
 from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
 from chartlens.settings import DEFAULTS, LISTENER_WEIGHT, GenreRule
 from chartlens.sources.feeds import CATALOG, LISTENER, one_row_per_track, usable_answers
-from chartlens.sources.scratch import pin
+from chartlens.sources.scratch import broadcast_if_small, pin
 
 COMPARISON = ("selection", "slot_start")
 BOARD_COLUMNS = ("track_name", "artist", "popularity", "image_url")
@@ -129,7 +129,7 @@ def live_genre_share(
 
 def genre_deviation(live: DataFrame, history: DataFrame, band: float = STABLE_BAND) -> DataFrame:
     """Add ``deviation`` in points and ``status`` to the live shares of genres that history has."""
-    baseline = history.select("selection", "genre", "historical_share")
+    baseline = broadcast_if_small(history.select("selection", "genre", "historical_share"))
     return (
         live.join(baseline, ["selection", "genre"])
         .withColumn("deviation", F.col("current_share") - F.col("historical_share"))

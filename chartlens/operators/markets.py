@@ -23,7 +23,7 @@ from chartlens.operators.kpis import (
 )
 from chartlens.operators.ranking import top_rows
 from chartlens.settings import DEFAULTS, MIN_STREAMS, OTHER, Settings
-from chartlens.sources.scratch import pin
+from chartlens.sources.scratch import broadcast_if_small, materialize, pin
 
 # For each figure of a market: the bounds of the middle class, and the three class names.
 MARKET_CLASSES = {
@@ -73,18 +73,20 @@ def genre_top_tracks(
     enriched: DataFrame, k: int = 20, min_streams: float = MIN_STREAMS
 ) -> DataFrame:
     """The ``k`` best-scoring tracks of every KPI cell, with their percent of its streams."""
-    tracks = (
+    tracks = materialize(
         with_genre(enriched)
         .groupBy(*KPI_KEY, "track_id")
         .agg(
             F.count("*").alias("chart_days"),
             F.sum("streams").alias("total_streams"),
             F.avg("success_score").alias("mean_score"),
-        )
+        ),
+        "track-years",
     )
+    cells = tracks.groupBy(*KPI_KEY).agg(F.sum("total_streams").alias("streams_total"))
     order = [comparable("mean_score").desc(), "track_id"]
     best = top_rows(with_enough_streams(tracks, min_streams), KPI_KEY, order, k)
-    return best.join(genre_totals(enriched), list(KPI_KEY)).select(
+    return best.join(cells, list(KPI_KEY)).select(
         *KPI_KEY,
         "place",
         "track_id",
@@ -119,9 +121,8 @@ def cross_market_opportunities(
     openings = hits.join(reached, "track_id").select(
         "track_id", F.explode(untapped).alias("target_market"), "origin.*"
     )
-    return openings.join(pin(potentials), ["target_market", "genre"], "left").select(
-        *openings.columns, "target_potential", "potential_year"
-    )
+    rated = openings.join(broadcast_if_small(potentials), ["target_market", "genre"], "left")
+    return rated.select(*openings.columns, "target_potential", "potential_year")
 
 
 def region_chart_overlap(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:

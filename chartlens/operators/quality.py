@@ -12,11 +12,11 @@ from chartlens.functions.text import extract_track_id, market_of, or_empty
 from chartlens.operators.cleaning import (
     ENTRY_KEY,
     MARKET_YEAR,
-    first_entries,
     impute_group_median,
     is_valid_entry,
+    parse_lines,
 )
-from chartlens.operators.joins import with_every
+from chartlens.operators.joins import HotKeys, with_every
 from chartlens.settings import ALL, AUDIO_FEATURES, DEFAULTS, OTHER, Settings
 from chartlens.sources.scratch import local_frame, materialize
 
@@ -90,11 +90,18 @@ def rejected_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     For a duplicate, ``kept_row_id`` names the line that was preferred.
     """
-    entries = impute_group_median(materialize(first_entries(lines, settings, text=()), "entries"))
-    kept = entries.select(
-        F.struct(*ENTRY_KEY).alias("key"),
-        F.col("row_id").alias("kept_row_id"),
-        is_valid_entry().alias("survives"),
+    entries = materialize(
+        parse_lines(lines, settings)
+        .groupBy(*ENTRY_KEY, "year")
+        .agg(
+            F.min("row_id").alias("kept_row_id"),
+            F.min_by("streams", "row_id").alias("streams"),
+            F.count("*").alias("copies"),
+        ),
+        "entries",
+    ).withColumn("key", F.struct(*ENTRY_KEY))
+    kept = impute_group_median(entries).select(
+        "key", "kept_row_id", is_valid_entry().alias("survives")
     )
 
     # Fields of a struct match when both are null, as missing track ids must here.
@@ -119,8 +126,8 @@ def rejected_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     # Lines that are out of scope bypass the join, and so its shuffle.
     keyed = lines.withColumn("key", key).withColumn("reason", out_of_scope)
     judged = (
-        keyed.where(F.isnull("reason"))
-        .join(kept, "key")
+        HotKeys(entries, ["key"], "copies")
+        .join(keyed.where(F.isnull("reason")), kept, ["key"])
         .withColumn("reason", dropped_later)
         .withColumn("kept_row_id", F.when(is_duplicate, F.col("kept_row_id")))
     )

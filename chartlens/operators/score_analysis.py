@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.scores import TERM_INPUTS, score_terms
+from chartlens.functions.scores import TERM_INPUTS, ScoreCeilings, score_terms
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.enrichment import score_ceilings
 from chartlens.operators.joins import with_every
 from chartlens.operators.kpis import count_successes
 from chartlens.operators.medians import exact_medians
@@ -49,7 +48,9 @@ def score_summary(scores: DataFrame, selections: Selections = DEFAULT_SELECTIONS
     )
 
 
-def score_term_contributions(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def score_term_contributions(
+    enriched: DataFrame, ceilings: ScoreCeilings, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per market, year and score term: its mean points, and the successes that depend on it."""
     score, cutoff = F.col("success_score"), settings.success_cutoff
     per_term = [
@@ -60,7 +61,7 @@ def score_term_contributions(enriched: DataFrame, settings: Settings = DEFAULTS)
             count_successes(cutoff).alias("successes"),
             F.count_if((score >= cutoff) & (score - points < cutoff)).alias("successes_lost"),
         )
-        for term, points in score_terms(settings.weights, score_ceilings(enriched)).items()
+        for term, points in score_terms(settings.weights, ceilings).items()
     ]
     totals = enriched.groupBy(*MARKET_YEAR).agg(F.array(*per_term).alias("terms"))
     return totals.select(*MARKET_YEAR, F.inline("terms"))

@@ -8,7 +8,6 @@ from chartlens.operators.selections import selection_of
 from chartlens.queries.tables import Tables
 from chartlens.settings import DEFAULTS
 from chartlens.sources import feeds
-from chartlens.sources.scratch import pin
 
 
 def _live_tracks(tables: Tables) -> DataFrame:
@@ -16,7 +15,7 @@ def _live_tracks(tables: Tables) -> DataFrame:
 
 
 def _history(tables: Tables) -> DataFrame:
-    return pin(historical_genre_share(tables.stored_kpis()))
+    return historical_genre_share(tables.stored_kpis())
 
 
 def _deviations(tables: Tables) -> DataFrame:

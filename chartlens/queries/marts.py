@@ -52,7 +52,7 @@ def high_potential_tracks(
 ) -> DataFrame:
     """Write the scouting list of the two latest years, best score first."""
     tables = Tables(spark, data_dir, output_dir)
-    scouting_list = kpis.high_potential_tracks(tables.enriched("title", "artist"))
+    scouting_list = tables.scouting_list("title", "artist")
     return tables.store(kpis.best_first(scouting_list), "high_potential_tracks")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.operators import audio, insights, kpis, score_analysis
+from chartlens.operators.enrichment import charted_ceilings, enrich_charts
 from chartlens.plans.panels import substitute_trend
 from chartlens.queries.tables import Tables
 from chartlens.settings import DEFAULTS
@@ -40,7 +41,7 @@ def market_trend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tracks_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most promising tracks per market selection, with labels and a search link."""
     tables = Tables(spark, data_dir)
-    scouting_list = kpis.high_potential_tracks(tables.enriched("title", "artist"))
+    scouting_list = tables.scouting_list("title", "artist")
     return insights.top_tracks_board(scouting_list, tables.market_codes["display_name"])
 
 
@@ -62,7 +63,10 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_term_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each term adds to the success score, and how many successes depend on it."""
-    return score_analysis.score_term_contributions(Tables(spark, data_dir).enriched())
+    entries, tracks = Tables(spark, data_dir).clean_and_tracks()
+    ceilings = charted_ceilings(entries, tracks)
+    enriched = enrich_charts(entries, tracks, ceilings=ceilings)
+    return score_analysis.score_term_contributions(enriched, ceilings)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,8 @@ def cross_market_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent hits that never charted in another market, with their genre's potential there."""
     entries, tracks = Tables(spark, data_dir).clean_and_tracks()
     enriched = enrich_charts(entries, tracks)
-    return markets.cross_market_opportunities(
-        kpis.high_potential_tracks(enriched), entries, kpis.genre_kpis(enriched)
-    )
+    scouting_list = kpis.high_potential_tracks(enriched, years_of=entries)
+    return markets.cross_market_opportunities(scouting_list, entries, kpis.genre_kpis(enriched))
 
 
 def region_chart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def market_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-potential tracks rolled up to a signing shortlist per market."""
-    enriched = Tables(spark, data_dir).enriched("artist")
-    return artists.artist_potential(kpis.high_potential_tracks(enriched))
+    return artists.artist_potential(Tables(spark, data_dir).scouting_list("artist"))
 
 
 def artist_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,10 @@ class Tables:
     def enriched(self, *text: str) -> DataFrame:
         return enrich_charts(*self.clean_and_tracks(*text))
 
+    def scouting_list(self, *text: str) -> DataFrame:
+        entries, tracks = self.clean_and_tracks(*text)
+        return kpis.high_potential_tracks(enrich_charts(entries, tracks), years_of=entries)
+
     def volume_kpis(self) -> DataFrame:
         """The KPI rows without the columns that depend on the success score."""
         return kpis.volume_kpis(kpis.genre_totals(self.with_genres()), DEFAULTS.first_year)

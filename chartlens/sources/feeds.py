@@ -6,6 +6,7 @@ A payload that is missing, cut off or of another shape yields no tracks and neve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.concurrency import across_all_cores
 from chartlens.functions.columns import evaluate_once
 from chartlens.functions.text import or_empty
 from chartlens.settings import LISTENER_WEIGHT
@@ -99,7 +100,8 @@ def usable_answers(responses: DataFrame) -> DataFrame:
     """The responses that hold ``tracks``, repeats included. Also works on a stream."""
     # A filter on the parsed column would be moved below the parsing and so parse twice.
     if_any = F.filter(F.array(answer_tracks()), lambda tracks: F.size(tracks) > 0)
-    return responses.select(*ANSWER_COLUMNS, F.explode(if_any).alias("tracks"))
+    answered = across_all_cores(responses.where(F.col("http_status") == HTTP_OK))
+    return answered.select(*ANSWER_COLUMNS, F.explode(if_any).alias("tracks"))
 
 
 def one_row_per_track(answers: DataFrame) -> DataFrame:

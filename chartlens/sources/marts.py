@@ -30,7 +30,9 @@ OLDER_NAMES = {
 
 
 def _write_parquet(frame: DataFrame, path: str) -> None:
-    frame.write.parquet(path)
+    """The one large mart is partitioned so that a reader of a market or year skips the rest."""
+    is_large = frame.columns == schemas.CHARTS_ENRICHED.names and not frame.isEmpty()
+    frame.write.parquet(path, partitionBy=["market", "year"] if is_large else None)
 
 
 WRITERS = {"csv": write_csv, "parquet": _write_parquet}

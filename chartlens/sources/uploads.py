@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.concurrency import across_all_cores
 from chartlens.functions.text import non_empty
 from chartlens.sources.schemas import CHART_HEADERS, TRACK_HEADERS
 
@@ -50,7 +51,8 @@ def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> D
         F.coalesce(*[F.nullifzero(F.array_position(header, name)) for name in names]).cast("int")
         for names in headers.values()
     ]
-    files = uploads.withColumn("header", _header()).select(
+    with_header = across_all_cores(uploads).withColumn("header", _header())
+    files = with_header.select(
         "file_id",
         F.size(header).alias("width"),
         F.array(*positions).alias("positions"),

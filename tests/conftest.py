@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from chartlens import build_session
+from chartlens.operators import joins
 from tests.messy_tables import write_empty_tables, write_messy_tables
 
 TEST_OPTIONS = {
@@ -45,6 +46,12 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def salting(monkeypatch):
+    """Treat keys with more than three rows as hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session options for one test."""

@@ -27,7 +27,7 @@ def test_identity_groups_agree_with_merging_sets(spark, any_dir):
     )
 
 
-def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
+def test_a_long_chain_and_a_large_star_are_one_component_each(spark, salting):
     chain = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(3000, 6000).selectExpr("id AS a", "-1 AS b")
     components = connected_components(chain.union(star))
@@ -64,7 +64,7 @@ def test_genre_propagation_agrees_with_a_plain_search(spark, any_dir):
     assert rows(artist_genre_propagation(spark, any_dir)) == expected
 
 
-def test_genres_spread_through_ties_chains_and_a_choir(spark):
+def test_genres_spread_through_ties_chains_and_a_choir(spark, salting):
     choir = ", ".join(f"Voice {n}" for n in range(300))
     entries = [
         ("1", "A", "Rock"),

@@ -8,15 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartlens.concurrency import across_all_cores
 from chartlens.operators.cleaning import first_entries
-from chartlens.operators.joins import join_back
+from chartlens.operators.joins import salted_join
 from chartlens.operators.medians import exact_medians
-from chartlens.operators.quality import rejected_lines
 from chartlens.operators.ranking import dedup_first, number_rows, sample_rows, top_rows
+from chartlens.queries.quality import chart_rejects
 from chartlens.queries.tables import Tables
-from chartlens.sources.schemas import CHART_ENTRIES
 from chartlens.sources.scratch import broadcast_if_small, collect_small, local_frame, pin
-from tests.support import final_plan, frame, line, rows
+from tests.support import assert_same_rows, by_sql, final_plan, rows
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 SKEW_AT_SMALL_SCALE = {
@@ -24,8 +24,6 @@ SKEW_AT_SMALL_SCALE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 
@@ -109,15 +107,23 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
-def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, configure):
-    configure(SKEW_AT_SMALL_SCALE)
-    table = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS k")
-    assert "skew=true" in final_plan(join_back(table, table.groupBy("k").count(), ["k"], "left"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "1", "NULL"])
+def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, configure, salting, how, hot_key):
+    configure(SKEW_AT_SMALL_SCALE | {"spark.sql.adaptive.enabled": "false"})
+    table = spark.range(3000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS k")
+    per_key = spark.range(0, 3000, 2).selectExpr("id AS k", "-id AS value")
+    joined = salted_join(table, per_key, ["k"], how)
+    assert rows(joined) == rows(table.join(per_key, "k", how))
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (250,)
 
 
-def test_a_flood_of_copies_is_split_when_rejects_are_explained(spark, configure):
-    configure(SKEW_AT_SMALL_SCALE)
-    lines = [line(n, f"t{n}" if n % 3 else "hot") for n in range(15_000)]
-    rejects = rejected_lines(frame(spark, lines, CHART_ENTRIES).repartition(8))
-    assert "skew=true" in final_plan(rejects)
-    assert rows(rejects.groupBy("reason", "kept_row_id").count()) == [("duplicate", 0, 4999)]
+def test_copies_are_explained_alike_when_they_are_salted(spark, messy_dir, salting):
+    assert_same_rows(chart_rejects(spark, messy_dir), by_sql(messy_dir, "chart_rejects"))
+
+
+def test_only_inputs_with_few_splits_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(1000, numPartitions=splits) for splits in (1, cores + 1))
+    assert across_all_cores(narrow).rdd.getNumPartitions() == cores
+    assert across_all_cores(wide) is wide
