@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartlens.models import cells as geometry
 from chartlens.models.cells import Cells, closest
 from chartlens.operators.joins import salted_join
-from chartlens.operators.ranking import top_rows
+from chartlens.operators.ranking import sample_rows, top_rows
 from chartlens.sources.scratch import local_frame, materialize
 
 # Send the geometry along with the tasks, so that executors need not have this package installed.
@@ -110,7 +110,7 @@ def nearest_tracks(
         return local_frame(candidates.sparkSession, [], SCHEMA)
 
     ideal_sample = SAMPLED_PER_CELL * math.ceil(total / cell_points)
-    sample = points.select("point").orderBy(F.xxhash64("point")).limit(min(ideal_sample, max_sample))
+    sample = sample_rows(points.select("point"), min(ideal_sample, max_sample), key="point")
     cells = Cells.around(np.stack(sample.toArrow()["point"].to_numpy()), SAMPLED_PER_CELL)
     found = _search(points, cells, math.ceil(ideal_sample / max_sample), k + 1)
 

@@ -158,11 +158,12 @@ class EtlRun:
         """The run's journal; it lists the export steps only if they take place."""
         settings, is_other = self.settings, F.col("genre_harmonized") == OTHER
         in_markets = cleaning.select_markets(self.lines, settings.markets)
+        in_years = cleaning.filter_years(in_markets, settings.first_year, settings.last_year)
         tables = {
             **self.marts,
             "raw_lines": self.lines,
             "market_lines": in_markets,
-            "dated_lines": cleaning.filter_years(in_markets, settings.first_year, settings.last_year),
+            "dated_lines": in_years,
             "first_entries": self.entries,
             # Enrichment keeps every row, and its stored result is the cheaper one to count.
             "charts_clean": self.enriched,

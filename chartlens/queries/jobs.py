@@ -1,6 +1,7 @@
 """Whole batch jobs, each returning a table that shows what it did."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -41,7 +42,7 @@ CONTROL_COLUMNS = {
 
 
 def _attempt_etl(
-    spark: SparkSession, paths: EtlPaths, rules: tuple[GenreRule, ...], settings: Settings = DEFAULTS
+    spark: SparkSession, paths: EtlPaths, rules: Sequence[GenreRule], settings: Settings = DEFAULTS
 ) -> EtlResult:
     """Run the batch job for a report on it, which is due whether or not it may export."""
     try:

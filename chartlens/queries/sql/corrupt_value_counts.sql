@@ -3,8 +3,8 @@ WITH ranges(table_name, column_name, low, high) AS (
         ('track_database', 'tempo', 30, 250), ('track_database', 'popularity', 0, 100),
         ('track_database', 'artist_followers', 0, NULL)
     UNION ALL
-    SELECT 'track_database', unnest(['danceability', 'energy', 'acoustics', 'valence', 'speechiness',
-        'instrumentalness', 'liveliness', 'top10_dummy']), 0, 1
+    SELECT 'track_database', unnest(['danceability', 'energy', 'acoustics', 'valence',
+        'speechiness', 'instrumentalness', 'liveliness', 'top10_dummy']), 0, 1
 ), cells AS (
     SELECT column_name, coalesce(raw, '') AS raw,
         CASE WHEN regexp_full_match(raw, $NUMERAL) AND isfinite(try_cast(raw AS DOUBLE))
@@ -14,7 +14,8 @@ WITH ranges(table_name, column_name, low, high) AS (
         FROM chart_entries UNPIVOT INCLUDE NULLS (raw FOR column_name IN (chart_rank, streams))
         UNION ALL
         SELECT column_name, raw
-        FROM track_database UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
+        FROM track_database
+        UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE row_id)))
     )
 )
 SELECT table_name, column_name, count(*) FILTER (raw = '') AS missing,

@@ -1,14 +1,16 @@
 -- uses: charts_clean, track_genre_dimension
 WITH styles AS (
     SELECT track_id, regexp_replace(
-        lower(replace(first(track_genre ORDER BY row_id), $DOTTED_I)), $OUTER_SPACE, '', 'g') AS style
+        lower(replace(first(track_genre ORDER BY row_id), $DOTTED_I)), $OUTER_SPACE, '', 'g'
+    ) AS style
     FROM track_features GROUP BY ALL
 ), second_source AS (
     SELECT track_id, first(label ORDER BY style <> pattern, priority) AS label
     FROM styles JOIN genre_rules ON contains(style, pattern) GROUP BY ALL
 ), charted AS (
     SELECT track_id,
-        nullif(regexp_replace(split_part(credit, ',', 1), $OUTER_SPACE, '', 'g'), '') AS lead_artist,
+        nullif(regexp_replace(split_part(credit, ',', 1), $OUTER_SPACE, '', 'g'), '')
+            AS lead_artist,
         nullif(genre_harmonized, 'Other') AS by_database, nullif(label, 'Other') AS by_features
     FROM (SELECT track_id, arg_min(artist, row_id) AS credit FROM charts_clean GROUP BY ALL)
     LEFT JOIN track_genre_dimension USING (track_id)

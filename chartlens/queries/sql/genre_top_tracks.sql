@@ -5,7 +5,8 @@ SELECT market, year, genre, row_number() OVER (
 FROM (
     SELECT market, year, genre, track_id, count(*) AS chart_days, sum(streams) AS total_streams,
         avg(success_score) AS mean_score,
-        100 * sum(streams) / sum(sum(streams)) OVER (PARTITION BY market, year, genre) AS genre_share
+        100 * sum(streams) / sum(sum(streams)) OVER (PARTITION BY market, year, genre)
+            AS genre_share
     FROM scored_entries GROUP BY market, year, genre, track_id
 )
 WHERE total_streams >= 1000

@@ -5,7 +5,8 @@ SELECT m.*, historical_share, month_share - historical_share AS deviation,
 FROM (
     SELECT market, date_trunc('month', chart_date)::DATE AS month_start, genre,
         sum(streams) AS streams,
-        100 * sum(streams) / sum(sum(streams)) OVER (PARTITION BY market, month_start) AS month_share
+        100 * sum(streams) / sum(sum(streams)) OVER (PARTITION BY market, month_start)
+            AS month_share
     FROM scored_entries GROUP BY market, month_start, genre
 ) m
 JOIN historical_genre_share h ON h.selection = m.market AND h.genre = m.genre

@@ -4,7 +4,8 @@ WITH weekly AS (
         count(*) AS chart_days, sum(streams) AS streams
     FROM charts_clean GROUP BY ALL
 )
-SELECT w.*, p.streams AS previous_streams, coalesce(100 * w.streams / p.streams, 100) AS growth_index,
+SELECT w.*, p.streams AS previous_streams,
+    coalesce(100 * w.streams / p.streams, 100) AS growth_index,
     row_number() OVER (
         PARTITION BY w.market, w.week_start ORDER BY w.streams DESC, w.track_id) AS place
 FROM weekly w

@@ -11,6 +11,7 @@ FROM (
             THEN try_cast(chart_date AS DATE) END AS chart_date,
         CASE WHEN regexp_full_match(chart_rank, $NUMERAL)
             THEN try_cast(chart_rank AS DOUBLE) END AS chart_rank,
-        CASE WHEN regexp_full_match(streams, $NUMERAL) THEN try_cast(streams AS DOUBLE) END AS streams
+        CASE WHEN regexp_full_match(streams, $NUMERAL)
+            THEN try_cast(streams AS DOUBLE) END AS streams
     FROM chart_entries
 )

@@ -82,7 +82,7 @@ def track_records(uploads: DataFrame) -> DataFrame:
     """The well-formed records of all track files, with the columns of the track database."""
     track_files = uploads.where(F.col("kind") == "tracks")
     has_link = F.arrays_overlap(_header(), F.lit(list(TRACK_HEADERS["uri"])))
-    without_link, example = track_files.where(~has_link).agg(F.count("*"), F.min("file_name")).first()
-    if without_link:
-        log.warning("%d track files have no id column, among them %r", without_link, example)
+    unlinked, example = track_files.where(~has_link).agg(F.count("*"), F.min("file_name")).first()
+    if unlinked:
+        log.warning("%d track files have no id column, among them %r", unlinked, example)
     return split_records(track_files, TRACK_HEADERS).where(~F.col("malformed")).drop("malformed")

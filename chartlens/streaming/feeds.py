@@ -40,7 +40,7 @@ def deviation_monitor(
     markets: Sequence[str] = DEFAULTS.market_codes,
     refresh: str | None = LIVE_REFRESH,
 ) -> StreamingQuery:
-    """Keep the tables ``deviations`` and ``summaries`` of live against historical shares current."""
+    """Keep the tables ``deviations`` and ``summaries`` of live shares against history current."""
     selection = selection_of(markets)
     history = pin(historical_genre_share(kpis, selection))
 

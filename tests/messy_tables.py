@@ -4,7 +4,7 @@ of it is corrupted on purpose."""
 import csv
 import io
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -16,18 +16,19 @@ NBSP, WIDE_SPACE, BOM = "\xa0", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH NO-BREAK
 
 TRACK_IDS = [f"{first}{n}" for first in "0Aabz" for n in range(12)]
 JUNK = [None, "", " ", "NaN", "inf", "1e999", "1d", "12,345", "0x10", "\t7", "5\n", "٣", ".", "1e"]
-BAD_DAYS = [None, "", "2019-02-30", "2019-2-3", "2019-02-03 ", "2019-02-03T00", "0000-01-01", "2019"]
-DAYS = [f"{year}-{day}" for year in range(2016, 2023) for day in ("01-01", "01-02", "12-25", "12-31")]
+BAD_DAYS = [None, "", "2019-02-30", "2019-2-3", "2019-02-03 ", "2019-02-03T0", "0000-01-01", "2019"]
+DAYS = [f"{y}-{day}" for y in range(2016, 2023) for day in ("01-01", "01-02", "12-25", "12-31")]
 REGIONS = 4 * ["Germany", "United Kingdom", "Brazil"] + [
-    f"{NBSP}Germany\t", f"Brazil{WIDE_SPACE}", "germany", "East Germany", "Japan", "France", "", None,
+    f"{NBSP}Germany\t", f"Brazil{WIDE_SPACE}", "germany", "East Germany", "Japan", "France", "",
+    None,
 ]
 TITLES = [
     None, "", " ", "NA", " na ", "Sugar", " SUGAR ", "Grape", "İz", "a,b", 'say "hi"', "two\nlines",
     "cr\r\nlf", "lone\rcr", "back\\slash\\", "#first", "é 🎧" * 20, "50% + ~*/_", '"', "x" * 5000,
 ]
 ARTISTS = [
-    None, "", ",", "Ana", "ana", f"Ana{NBSP}, Bo", "Bo, Cy, Bo", ", Cy", "Cy,Dee", "Dee, Él", "MC Fo",
-    "Él, 夜", "夜, 🎧, ｚ", "Gus", "A very long name of a whole orchestra",
+    None, "", ",", "Ana", "ana", f"Ana{NBSP}, Bo", "Bo, Cy, Bo", ", Cy", "Cy,Dee", "Dee, Él",
+    "MC Fo", "Él, 夜", "夜, 🎧, ｚ", "Gus", "A very long name of a whole orchestra",
 ]
 STYLES = [
     None, "", "pop", f" POP{NBSP}", "country pop", "modern country pop", "rap rock", "MARÉ", "mare",
@@ -73,7 +74,7 @@ def _chart_lines(random: Random):
             title=naming.choice(TITLES),
             artist=naming.choice(ARTISTS),
             chart=random.choice(["top200", "viral50", None]),
-            delivered_at=datetime.fromisoformat(day).replace(tzinfo=UTC) + timedelta(hours=hours_late),
+            delivered_at=datetime.fromisoformat(f"{day}T00:00Z") + timedelta(hours=hours_late),
         )
 
 
@@ -170,7 +171,8 @@ def _uploads(random: Random):
         texts = []
         for record in records:
             text = io.StringIO()
-            csv.writer(text, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+            quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(text, quoting=quoting).writerow(record)
             texts.append(text.getvalue().removesuffix("\r\n"))
         start, end = random.choice(["", BOM, ending]), random.choice(["", ending, ending * 2])
         content = start + ending.join(texts) + end if file_id else ""

@@ -30,7 +30,7 @@ FIRST_POLL = datetime(2025, 3, 3, tzinfo=UTC)
 
 
 def link(track_id: str | None) -> str:
-    return f"https://tunes.example/track/{track_id}" if track_id else "https://tunes.example/album/1"
+    return "https://tunes.example/" + (f"track/{track_id}" if track_id else "album/1")
 
 
 def line(row_id, track_id="a", day="2017-01-01", region="Germany", streams="100", **more) -> dict:

@@ -1,11 +1,9 @@
 import csv
-import json
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from chartlens import Settings, cli
 from chartlens.operators import cleaning
@@ -96,7 +94,8 @@ def test_reloaded_marts_have_lost_nothing(spark, any_dir):
 
 
 def test_panels_from_the_export_equal_the_direct_queries(spark, any_dir, tmp_path):
-    summary = {name: figures for name, *figures in rows(jobs.panel_refresh(spark, any_dir, tmp_path))}
+    refreshed = jobs.panel_refresh(spark, any_dir, str(tmp_path))
+    summary = {name: figures for name, *figures in rows(refreshed)}
     stored = OutputFolder(spark, f"{tmp_path}/panels").locations()
     assert summary.keys() == stored.keys() == jobs.CONTROL_COLUMNS.keys()
 
@@ -157,9 +156,10 @@ def test_stored_stages_are_not_reused_for_changed_input(spark, paths, tmp_path):
 
 def test_the_command_line_goes_from_csv_files_to_panels(spark, tmp_path, capsys):
     records = [f'"A, B",1,{2019 + n}-05-05,{link("a")},Japan,{2000 + n}' for n in range(2)]
-    (tmp_path / "charts.csv").write_text("\n".join(["title,rank,date,url,region,streams", *records]))
+    header = "title,rank,date,url,region,streams"
+    (tmp_path / "charts.csv").write_text("\n".join([header, *records]))
     (tmp_path / "tracks.csv").write_text(f"Uri,Genre\n{link('a')},Deep House\n")
-    (tmp_path / "japan.json").write_text(json.dumps({"markets": {"Japan": "JP"}, "first_year": 2019}))
+    (tmp_path / "japan.json").write_text('{"markets": {"Japan": "JP"}, "first_year": 2019}')
 
     def run(command: str) -> int:
         return cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)

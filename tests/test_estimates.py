@@ -18,7 +18,8 @@ def test_the_scatter_sample_is_representative_and_fitted(spark, sample_dir):
     whole = by_sql(sample_dir, "charts_enriched").to_pandas().set_index("row_id")
     copied = list(sample.columns.intersection(whole.columns))
     assert len(sample) == 1000
-    pd.testing.assert_frame_equal(sample[copied], whole.loc[sample.index, copied], check_dtype=False)
+    originals = whole.loc[sample.index, copied]
+    pd.testing.assert_frame_equal(sample[copied], originals, check_dtype=False)
 
     for trait in (whole.market, whole.year, whole.success_score >= 65):
         gaps = trait.value_counts(normalize=True) - trait[sample.index].value_counts(normalize=True)
@@ -39,7 +40,8 @@ def test_approximate_medians_are_near_the_middle(spark, any_dir, tmp_path):
         entries = groups.get_group((row.market, row.year))
         known, identified = entries.streams.dropna(), entries.dropna(subset="track_id").streams
         assert (row.known_streams, row.fillable) == (len(known), identified.isna().sum())
-        assert max(sum(known < row.approx_median), sum(known > row.approx_median)) <= 0.51 * len(known) + 1
+        below, above = sum(known < row.approx_median), sum(known > row.approx_median)
+        assert max(below, above) <= 0.51 * len(known) + 1
         assert row.total_streams == pytest.approx(identified.fillna(row.approx_median).sum())
     written = as_pandas(read_table(spark, f"{tmp_path}/charts_clean"))
     assert written.streams.sum() == pytest.approx(sum(row.total_streams for row in report))

@@ -31,8 +31,9 @@ def test_numerals_are_read_and_junk_is_null(spark):
     ("bounds", "expected"), [((1, 200), [1, 200]), ((1, None), [1, 250]), ((None, 200), [0, 200])]
 )
 def test_clipping_keeps_null(spark, bounds, expected):
-    assert evaluate(spark, numbers.clean_numeric("x", *bounds), ["0", "250", "?"]) == [*expected, None]
-    assert evaluate(spark, numbers.clip("x", *bounds), [0, 250, None], "double") == [*expected, None]
+    from_text = evaluate(spark, numbers.clean_numeric("x", *bounds), ["0", "250", "?"])
+    from_numbers = evaluate(spark, numbers.clip("x", *bounds), [0, 250, None], "double")
+    assert from_text == from_numbers == [*expected, None]
 
 
 def test_rounding_agrees_with_numpy_and_has_no_negative_zero(spark):
@@ -62,7 +63,7 @@ def test_track_id_is_the_first_capture(spark):
 
 def test_all_unicode_white_space_is_trimmed(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
+    spaces = "".join(set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - set(separators))
     check(spark, text.trim_space("x"), {f"{spaces}a b{spaces}": "a b", separators: separators})
 
 

@@ -55,7 +55,7 @@ def spread_genres(entries: list[tuple]) -> list[tuple]:
         if not any(votes.values()):
             break
         labels |= {name: (winner(cast), step) for name, cast in votes.items() if cast}
-    return sorted((n, *labels.get(n, ("Other", None)), len(others)) for n, others in partners.items())
+    return sorted((n, *labels.get(n, ("Other", None)), len(partners[n])) for n in partners)
 
 
 def test_genre_propagation_agrees_with_a_plain_search(spark, any_dir):

@@ -43,12 +43,14 @@ def test_a_merge_that_stops_within_a_delivery_resumes(spark, messy_dir, tmp_path
 
 
 def test_a_late_line_can_insert_update_and_delete_kpis(spark, tmp_path):
-    store, stored = EntryStore(spark, f"{tmp_path}/e"), maintenance.kpi_table(spark, f"{tmp_path}/k")
+    store = EntryStore(spark, f"{tmp_path}/entries")
+    stored = maintenance.kpi_table(spark, f"{tmp_path}/kpis")
     tracks = track_dimension(frame(spark, [], TRACK_DATABASE), ())
 
     def deliver(delivery: int, *lines: dict) -> list[tuple]:
         store.merge(frame(spark, lines, CHART_ENTRIES), delivery)
-        return rows(maintenance.refresh_kpis(store, tracks, stored), "market", "year", "change_kind")
+        changes = maintenance.refresh_kpis(store, tracks, stored)
+        return rows(changes, "market", "year", "change_kind")
 
     deliver(0, line(5), line(6, day="2018-01-01", streams="300"), line(7, region="Brazil"))
     assert deliver(1, line(1, streams="0"), line(8, day="2019-01-01")) == [

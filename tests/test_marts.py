@@ -52,12 +52,14 @@ def test_best_scores_with_and_without_metadata(spark):
         track_dimension(frame(spark, database, TRACK_DATABASE), DEFAULT_RULES),
     )
     assert enriched.schema.simpleString() == CHARTS_ENRICHED.simpleString()
-    assert rows(enriched, "genre_harmonized", "success_score") == [("Other", 39.875), ("Pop", 99.875)]
+    scores = rows(enriched, "genre_harmonized", "success_score")
+    assert scores == [("Other", 39.875), ("Pop", 99.875)]
 
 
 @pytest.mark.parametrize("shortlist", [1, 2, 100])
 def test_the_follower_ceiling_is_exact_whether_or_not_the_shortlist_charted(spark, shortlist):
-    entries = local_frame(spark, [("a", 5.0), ("b", 1.0), ("x", 7.0)], "track_id string, streams double")
+    charted = [("a", 5.0), ("b", 1.0), ("x", 7.0)]
+    entries = local_frame(spark, charted, "track_id string, streams double")
     known = [("a", 10.0), ("b", 20.0), ("star", 99.0), ("x", None)]
     tracks = local_frame(spark, known, "track_id string, artist_followers double")
     assert charted_ceilings(entries, tracks, shortlist) == ScoreCeilings(7, 20)
@@ -94,7 +96,8 @@ def test_the_scouting_list_covers_the_latest_years_present(spark):
     schema = "row_id long, track_id string, year int, streams double, title string"
     table = local_frame(spark, entries, schema).withColumn("market", F.lit("DE"))
     listed = kpis.high_potential_tracks(table)
-    assert rows(listed, "track_id", "total_streams", "track_name", "year") == [("a", 1000, "B", 2020)]
+    assert rows(listed, "total_streams", "track_name", "year") == [(1000, "B", 2020)]
+    assert rows(listed, "track_id") == [("a",)]
 
 
 def cell(year, genre="Pop", share=100.0, growth=100.0, potential=50.0) -> dict:
@@ -139,7 +142,8 @@ def test_a_line_needs_three_points_and_a_varying_x(spark):
 def test_features_that_are_constant_per_market_correlate_across_markets(spark):
     listed = 3 * [("DE", 0.1, 0.7), ("UK", 0.3, 0.1)]
     table = local_frame(spark, listed, "market string, energy double, valence double")
-    matrix = audio.feature_correlation(table, market_selections(["DE", "UK"]), ["energy", "valence"])
+    selections = market_selections(["DE", "UK"])
+    matrix = audio.feature_correlation(table, selections, ["energy", "valence"])
     cells = rows(matrix.where("feature_a < feature_b"), "selection", "correlation")
     assert cells == [("DE", None), ("DE+UK", pytest.approx(-1)), ("UK", None)]
     with pytest.raises(ValueError, match="danceability, acousticness"):
@@ -153,7 +157,8 @@ def test_the_last_bin_includes_a_perfect_score(spark):
 
 
 def test_one_filter_choice_slices_a_table(spark):
-    table = local_frame(spark, [("DE", 2017), ("DE", 2018), ("UK", 2018)], "market string, year int")
+    listed = [("DE", 2017), ("DE", 2018), ("UK", 2018)]
+    table = local_frame(spark, listed, "market string, year int")
     assert slice_scope(table, year="ALL").count() == 3
     assert rows(slice_scope(table, ["DE"], "2018")) == [("DE", 2018)]
     assert slice_scope(table, ["DE"], 2018, GLOBAL).count() == 2
@@ -161,6 +166,7 @@ def test_one_filter_choice_slices_a_table(spark):
 
 def test_settings_come_from_json_and_are_checked():
     settings = Settings.from_dict({"markets": {"A": "X", "B": "X"}, "weights": {"rank": 5}})
-    assert (settings.market_codes, settings.weights.rank, settings.weights.energy) == (("X",), 5, 15)
+    assert settings.market_codes == ("X",)
+    assert (settings.weights.rank, settings.weights.energy) == (5, 15)
     with pytest.raises(ValueError, match="2022 to 2021"):
         Settings(first_year=2022)

@@ -20,7 +20,8 @@ def outcomes(request, spark):
         result = QUERIES[name](spark, data_dir)
         return result.toArrow(), by_sql(data_dir, name), final_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -3,7 +3,6 @@ import io
 import json
 import math
 import re
-from pathlib import Path
 
 import pytest
 
@@ -19,6 +18,8 @@ from chartlens.sources.uploads import chart_records
 from tests.messy_tables import BOM, TITLES
 from tests.support import frame, raw_rows, rows
 
+NUMERAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
+
 
 def parsed_uploads(data_dir: str, kind: str):
     """File id, record number and the fields by header name; no fields for a malformed record."""
@@ -51,7 +52,7 @@ def test_track_uploads_agree_with_the_csv_module(spark, any_dir):
             return next((fields[name] for name in names if name in fields), None)
 
         def number(*names: str, low=0, high=1) -> float | None:
-            numeral = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text(*names) or "", re.A)
+            numeral = NUMERAL.fullmatch(text(*names) or "")
             finite = numeral and math.isfinite(float(numeral[0]))
             return min(max(float(numeral[0]), low), high) if finite else None
 
@@ -81,11 +82,12 @@ def test_track_files_without_an_id_column_are_reported(spark, sample_dir, caplog
 
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     upload = {"file_id": 1, "kind": "charts", "content": 'title\n"' + '"",\n' * 200_000 + '"'}
-    assert rows(chart_records(frame(spark, [upload], CSV_UPLOADS)), "title") == [('",\n' * 200_000,)]
+    records = chart_records(frame(spark, [upload], CSV_UPLOADS))
+    assert rows(records, "title") == [('",\n' * 200_000,)]
 
 
 def test_exported_text_survives_a_round_trip(spark, tmp_path):
-    texts = [*TITLES, "\r", "\r\n", "a\r", "\ttab\t", '\\"', "null", "\x00nul", BOM + "mark", "\x85"]
+    texts = [*TITLES, "\r", "\r\n", "a\r", "\ttab\t", '\\"', "null", "\x00nul", BOM + "a", "\x85"]
     schema = struct_of(first=TEXT, number=LONG, last=TEXT)
     table = local_frame(spark, [(text, n, text) for n, text in enumerate(texts)], schema)
     write_csv(table, f"{tmp_path}/texts")
@@ -153,7 +155,7 @@ def test_an_optional_input_can_be_absent_or_blank(spark, tmp_path, caplog):
 
 
 def test_rules_from_json_keep_their_order(spark, tmp_path):
-    path = Path(tmp_path / "rules.json")
+    path = tmp_path / "rules.json"
     path.write_text(json.dumps({"zouk": "Latin", "axé": "Pop"}, ensure_ascii=False), "utf-8")
     expected = (GenreRule(1, "zouk", "Latin"), GenreRule(2, "axé", "Pop"))
     assert inputs.read_rules(spark, str(path)) == expected

@@ -83,7 +83,8 @@ def replay(spark, messy_dir, tmp_path, monkeypatch):
 
 def test_deviation_monitor(spark, messy_dir, replay):
     kpis = spark.createDataFrame(by_sql(messy_dir, "genre_kpis"))
-    landing = replay("feed_responses", feeds.deviation_monitor, kpis, Tables(spark, messy_dir).keywords)
+    keywords = Tables(spark, messy_dir).keywords
+    landing = replay("feed_responses", feeds.deviation_monitor, kpis, keywords)
     landing.assert_holds("deviations", by_sql(messy_dir, "stream_deviation_monitor"))
     summaries = by_sql(messy_dir, "deviation_summary")
     of_all_markets = [name == "DE+UK+BR" for name in summaries["selection"].to_pylist()]
@@ -109,11 +110,11 @@ def test_genre_share_monitor(spark, messy_dir, replay):
 
 
 def test_a_displaced_answer_takes_its_genres_with_it(spark, tmp_path):
-    landing, history = Landing(spark, tmp_path, FEED_RESPONSES), frame(spark, POP_HISTORY, GENRE_KPIS)
+    landing = Landing(spark, tmp_path, FEED_RESPONSES)
+    inputs = landing.stream, frame(spark, POP_HISTORY, GENRE_KPIS), DEFAULT_KEYWORDS
     for number, (name, expected) in enumerate([("Love", [("Pop", 60)]), ("Quiet", [])]):
         landing.land(response(number, "catalog", catalog_payload(name), minute=number))
-        job = feeds.deviation_monitor(landing.stream, history, DEFAULT_KEYWORDS, landing.job, refresh=None)
-        await_all(job)
+        await_all(feeds.deviation_monitor(*inputs, landing.job, refresh=None))
         assert rows(landing.table("deviations"), "genre", "deviation") == expected
         assert rows(landing.table("summaries"), "top_booming", "deviation_index") == expected
 
