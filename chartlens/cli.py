@@ -15,12 +15,12 @@ from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans.etl import EtlPaths, ExportRefused, run_etl
 from chartlens.plans.panels import refresh_panels
 from chartlens.queries.catalog import all_queries
-from chartlens.session import build_session
+from chartlens.runtime.scratch import materialize
+from chartlens.runtime.session import build_session
 from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources import inputs, schemas
 from chartlens.sources.marts import WRITERS, read_marts
 from chartlens.sources.publishing import OutputFolder
-from chartlens.sources.scratch import materialize
 from chartlens.streaming import charts, feeds
 from chartlens.streaming.runner import LIVE_REFRESH, await_all, read_landed
 from chartlens.vocabulary import DEFAULT_KEYWORDS, DEFAULT_RULES

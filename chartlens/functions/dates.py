@@ -13,6 +13,8 @@ DAY_MICROS = 24 * 60 * MINUTE_MICROS
 
 # Live feeds are compared per quarter of an hour.
 SLOT_MINUTES = 15
+# A chart is due on the day after its date.
+DAYS_UNTIL_LATE = 1
 
 
 def parse_chart_date(text: ColumnOrName) -> Column:

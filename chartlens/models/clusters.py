@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.operators.ranking import sample_rows
-from chartlens.sources.scratch import local_frame
+from chartlens.primitives.ranking import sample_rows
+from chartlens.runtime.scratch import local_frame
 
 START_SAMPLE, START_TRIALS, START_STEPS = 2000, 8, 25
 # The segments are final once no more than this part of the tracks would still change sides.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.columns import constant
 from chartlens.models.holdout import with_verdict
-from chartlens.operators.moments import scatter_by
+from chartlens.primitives.moments import scatter_by
+from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import AUDIO_FEATURES
-from chartlens.sources.scratch import collect_small, local_frame
 
 MODEL_SCHEMA = "genre string, bias double, weights array<double>"
 # Keeps the covariance invertible when a feature is constant or there are few tracks.

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.genres import classify_by_keywords, track_text
 from chartlens.models.holdout import with_verdict
-from chartlens.operators.joins import salted_join
+from chartlens.primitives.joins import salted_join
+from chartlens.runtime.scratch import collect_small
 from chartlens.settings import GenreRule
 from chartlens.sources.publishing import read_notes, read_table, write_table
-from chartlens.sources.scratch import collect_small
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Each word is treated as if it had also occurred this often, spread like the genres overall.

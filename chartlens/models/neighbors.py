@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from chartlens.models import cells as geometry
 from chartlens.models.cells import Cells, closest
-from chartlens.operators.joins import salted_join
-from chartlens.operators.ranking import sample_rows, top_rows
-from chartlens.sources.scratch import local_frame, materialize
+from chartlens.primitives.joins import salted_join
+from chartlens.primitives.ranking import sample_rows, top_rows
+from chartlens.runtime.scratch import local_frame, materialize
 
 # Send the geometry along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(geometry)

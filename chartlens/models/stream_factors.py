@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.numbers import clip
-from chartlens.operators.moments import Scatter, scatter_by
+from chartlens.primitives.moments import Scatter, scatter_by
+from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import AUDIO_FEATURES
-from chartlens.sources.scratch import collect_small, local_frame
 
 FACTORS = (*AUDIO_FEATURES, "followers")
 TERMS = ("intercept", *FACTORS)

@@ -10,11 +10,11 @@ from chartlens.functions.numbers import percent
 from chartlens.functions.text import credited_artists, lead_artist
 from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.genre_upkeep import commonest_genre
-from chartlens.operators.joins import HotKeys
 from chartlens.operators.kpis import count_successes, with_genre
-from chartlens.operators.ranking import number_rows, top_rows
+from chartlens.primitives.joins import HotKeys
+from chartlens.primitives.ranking import number_rows, top_rows
+from chartlens.runtime.scratch import materialize
 from chartlens.settings import OTHER, SUCCESS_CUTOFF
-from chartlens.sources.scratch import materialize
 
 LEADING_ARTISTS = 10
 

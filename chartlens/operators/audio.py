@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.operators.joins import with_every
 from chartlens.operators.kpis import KPI_KEY, with_genre
-from chartlens.operators.moments import (
+from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
+from chartlens.primitives.joins import with_every
+from chartlens.primitives.moments import (
     PAIR,
     as_struct,
     correlation,
@@ -16,8 +17,7 @@ from chartlens.operators.moments import (
     pair_moments,
     pool_moments,
 )
-from chartlens.operators.ranking import sample_rows
-from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
+from chartlens.primitives.ranking import sample_rows
 from chartlens.settings import AUDIO_FEATURES, SUCCESS_CUTOFF
 
 SCATTER_COLUMNS = ("row_id", "market", "year", "title", "artist", "danceability", "energy")

@@ -12,11 +12,11 @@ from chartlens.functions.columns import constant
 from chartlens.functions.dates import parse_chart_date
 from chartlens.functions.numbers import clean_numeric
 from chartlens.functions.text import extract_track_id, market_of, trim_space
-from chartlens.operators.medians import exact_medians
-from chartlens.operators.ranking import dedup_first
+from chartlens.primitives.medians import exact_medians
+from chartlens.primitives.ranking import dedup_first
+from chartlens.runtime.scratch import collect_small, materialize
 from chartlens.settings import CHART_RANGES, DEFAULTS, Settings
 from chartlens.sources.schemas import CHARTS_CLEAN
-from chartlens.sources.scratch import collect_small, materialize
 
 ENTRY_KEY = ("track_id", "chart_date", "market")
 MARKET_YEAR = ("market", "year")

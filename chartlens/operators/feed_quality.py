@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.concurrency import across_all_cores
 from chartlens.functions.columns import map_codes
 from chartlens.functions.dates import MINUTE_MICROS, slot_start, utc_day
 from chartlens.operators.kpis import share_within
+from chartlens.runtime.concurrency import across_all_cores
 from chartlens.sources.feeds import CATALOG, HTTP_OK, HTTP_RATE_LIMITED, answer_tracks
 
 # The catalogue is asked for this market when it has no code for the wanted one.

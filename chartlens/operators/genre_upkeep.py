@@ -13,12 +13,12 @@ from chartlens.functions.genres import (
 )
 from chartlens.functions.text import fold, lead_artist, or_empty
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.joins import salted_join
 from chartlens.operators.kpis import share_within
-from chartlens.operators.ranking import first_known, number_rows
+from chartlens.primitives.joins import salted_join
+from chartlens.primitives.ranking import first_known, number_rows
+from chartlens.runtime.scratch import local_frame, materialize
 from chartlens.settings import OTHER, GenreRule
 from chartlens.sources.schemas import GENRE_RULES
-from chartlens.sources.scratch import local_frame, materialize
 
 
 def commonest_genre(votes: DataFrame, by: str) -> DataFrame:
@@ -118,6 +118,31 @@ def backfill_genres(
     )
 
 
+def backfill_effect(entries: DataFrame, backfilled: DataFrame) -> DataFrame:
+    """Each genre's percent of a market's and year's streams, before and after the backfill."""
+    genre, streams = F.col("genre"), F.col("streams")
+    before = F.when(F.col("genre_source") == "database", genre).otherwise(OTHER)
+    views = F.create_map(F.lit("before"), before, F.lit("after"), genre)
+    per_view = [
+        F.sum(F.when(F.col("view") == view, streams).otherwise(0)).alias(view)
+        for view in ("before", "after")
+    ]
+    return (
+        entries.join(backfilled, "track_id")
+        .groupBy(*MARKET_YEAR, genre, "genre_source")
+        .agg(F.sum(streams).alias("streams"))
+        .select(*MARKET_YEAR, streams, F.explode(views).alias("view", "genre"))
+        .groupBy(*MARKET_YEAR, genre)
+        .agg(*per_view)
+        .select(
+            *MARKET_YEAR,
+            genre,
+            share_within("before", MARKET_YEAR).alias("share_before"),
+            share_within("after", MARKET_YEAR).alias("share_after"),
+        )
+    )
+
+
 def genre_moves(relabelled: DataFrame) -> DataFrame:
     """What moves from ``old_genre`` to ``genre_harmonized``, per market and year."""
     move = (*MARKET_YEAR, "old_genre", "new_genre")

@@ -1,58 +1,19 @@
 """Recognising the same song under different ids, or without any."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.text import extract_track_id, fold
-from chartlens.operators.joins import HotKeys, salted_join
-from chartlens.sources.scratch import materialize
+from chartlens.primitives.components import connected_components
+from chartlens.primitives.joins import salted_join
+from chartlens.runtime.scratch import materialize
+from chartlens.settings import OTHER
 
 # What chart files write in place of an unknown title, once folded.
 PLACEHOLDER_TITLE = "na"
 NAME_KEY = ("name_key", "artist_key")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` that occurs in the edges ``a``, ``b``.
-
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. A fresh hash
-    per pass shrinks any graph by a constant factor on average, so even a long chain takes only a
-    logarithmic number of passes, and no component is ever gathered in one place.
-    """
-    a, b = F.col("a"), F.col("b")
-    merges = []
-    for seed in count():
-        lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), n), n.alias("id")) for n in (a, b)])
-        nodes = materialize(
-            edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("lower"))
-            .groupBy("node")
-            .agg(F.min("lower")["id"].alias("component"), F.count("*").alias("degree")),
-            "merges",
-        )
-        hubs, merge = HotKeys(nodes, ["node"], "degree"), nodes.drop("degree")
-        merges.append((hubs, merge))
-        for end in "ab":
-            edges = hubs.join(edges, merge.toDF(end, f"new_{end}"), [end])
-        edges = materialize(
-            edges.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b"))
-            .toDF("a", "b")
-            .where(a != b)
-            .distinct(),
-            "edges",
-        )
-        if edges.isEmpty():
-            break
-
-    # Going backwards, each join is only as large as the graph was at that pass.
-    _, labels = merges.pop()
-    for hubs, merge in reversed(merges):
-        followed = hubs.join(merge, labels.toDF("component", "final"), ["component"], "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
-
-
 def _named(frame: DataFrame) -> DataFrame:
     return frame.where((F.col("name_key") != "") & (F.col("artist_key") != ""))
 
@@ -94,9 +55,35 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return salted_join(tracks, groups, ["component"]).drop("component", "lines")
 
 
+def _name_keys(title: str) -> dict[str, Column]:
+    return {"name_key": fold(title), "artist_key": fold(F.substring_index("artist", ",", 1))}
+
+
 def _with_name_keys(frame: DataFrame, title: str) -> DataFrame:
-    lead = F.substring_index("artist", ",", 1)
-    return _named(frame.withColumns({"name_key": fold(title), "artist_key": fold(lead)}))
+    return _named(frame.withColumns(_name_keys(title)))
+
+
+def _known_names(database: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each name under which the database lists a track, with that track's genre."""
+    return (
+        _with_name_keys(database, "title")
+        .select(extract_track_id("uri").alias("track_id"), *NAME_KEY)
+        .distinct()
+        .join(genres.select("track_id", "genre_harmonized"), "track_id")
+    )
+
+
+def _known_genre() -> Column:
+    return F.min_by("genre_harmonized", "track_id").alias("known_genre")
+
+
+def prefer_known_genres(tracks: DataFrame, database: DataFrame, genres: DataFrame) -> DataFrame:
+    """Replace the guessed ``genre`` of live tracks by their real one, where that is not Other."""
+    known = _known_names(database, genres).groupBy(*NAME_KEY).agg(_known_genre())
+    named = materialize(tracks.withColumns(_name_keys("track_name")), "live-tracks")
+    genre = F.coalesce(F.nullif("known_genre", F.lit(OTHER)), "genre")
+    matched = salted_join(named, known, NAME_KEY, "left")
+    return matched.withColumn("genre", genre).select(*tracks.columns)
 
 
 def match_live_tracks(
@@ -113,16 +100,13 @@ def match_live_tracks(
     )
     charted = entries.groupBy("track_id").agg(F.count("*").alias("chart_rows"))
     known = (
-        _with_name_keys(database, "title")
-        .select(extract_track_id("uri").alias("track_id"), *NAME_KEY)
-        .distinct()
-        .join(genres, "track_id")
+        _known_names(database, genres)
         .join(charted, "track_id", "left")
         .groupBy(*NAME_KEY)
         .agg(
             F.count("*").alias("matches"),
             F.min("track_id").alias("track_id"),
-            F.min_by("genre_harmonized", "track_id").alias("known_genre"),
+            _known_genre(),
             F.sum("chart_rows").alias("chart_rows"),
         )
     )

@@ -9,9 +9,7 @@ from chartlens.functions.columns import map_codes
 from chartlens.functions.numbers import comparable, sum_of_rounded
 from chartlens.functions.text import non_empty, percent_encode, shorten
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.joins import with_every
 from chartlens.operators.kpis import success_rate
-from chartlens.operators.ranking import top_rows
 from chartlens.operators.selections import (
     DEFAULT_SELECTIONS,
     FILTERED,
@@ -20,6 +18,8 @@ from chartlens.operators.selections import (
     per_selection,
     per_year_filter,
 )
+from chartlens.primitives.joins import with_every
+from chartlens.primitives.ranking import top_rows
 from chartlens.settings import ALL, DEFAULTS, OTHER
 
 SEARCH_URL = "https://play.tunes.example/search/"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.numbers import entropy_term, percent, round_to
 from chartlens.functions.scores import market_potential
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.ranking import first_known
+from chartlens.primitives.ranking import first_known
 from chartlens.settings import DEFAULTS, SUCCESS_CUTOFF, Settings
 from chartlens.sources.schemas import GENRE_KPIS
 

@@ -14,13 +14,13 @@ from chartlens.functions.dates import slot_start
 from chartlens.functions.genres import classify_by_keywords
 from chartlens.functions.numbers import comparable
 from chartlens.functions.scores import BOOMING, DECLINING, STABLE_BAND, deviation_status
-from chartlens.operators.joins import with_every
 from chartlens.operators.kpis import share_within
-from chartlens.operators.ranking import top_rows
 from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
+from chartlens.primitives.joins import with_every
+from chartlens.primitives.ranking import top_rows
+from chartlens.runtime.scratch import broadcast_if_small, pin
 from chartlens.settings import DEFAULTS, LISTENER_WEIGHT, GenreRule
 from chartlens.sources.feeds import CATALOG, LISTENER, one_row_per_track, usable_answers
-from chartlens.sources.scratch import broadcast_if_small, pin
 
 COMPARISON = ("selection", "slot_start")
 BOARD_COLUMNS = ("track_name", "artist", "popularity", "image_url")

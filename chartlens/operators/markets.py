@@ -21,9 +21,9 @@ from chartlens.operators.kpis import (
     with_enough_streams,
     with_genre,
 )
-from chartlens.operators.ranking import top_rows
+from chartlens.primitives.ranking import top_rows
+from chartlens.runtime.scratch import broadcast_if_small, materialize, pin
 from chartlens.settings import DEFAULTS, MIN_STREAMS, OTHER, Settings
-from chartlens.sources.scratch import broadcast_if_small, materialize, pin
 
 # For each figure of a market: the bounds of the middle class, and the three class names.
 MARKET_CLASSES = {

@@ -16,9 +16,9 @@ from chartlens.operators.cleaning import (
     is_valid_entry,
     parse_lines,
 )
-from chartlens.operators.joins import HotKeys, with_every
+from chartlens.primitives.joins import HotKeys, with_every
+from chartlens.runtime.scratch import local_frame, materialize
 from chartlens.settings import ALL, AUDIO_FEATURES, DEFAULTS, OTHER, Settings
-from chartlens.sources.scratch import local_frame, materialize
 
 VALUE_STATES = ("missing", "corrupt", "too_low", "too_high", "in_range")
 # Two measurements of a feature that are further apart than this disagree.

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.scores import TERM_INPUTS, ScoreCeilings, score_terms
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.joins import with_every
 from chartlens.operators.kpis import count_successes
-from chartlens.operators.medians import exact_medians
 from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
+from chartlens.primitives.joins import with_every
+from chartlens.primitives.medians import exact_medians
 from chartlens.settings import DEFAULTS, Settings
 
 MAX_SCORE = 100.0

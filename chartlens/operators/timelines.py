@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.numbers import percent
-from chartlens.operators.ranking import number_rows
+from chartlens.primitives.ranking import number_rows
 
 TRACK_IN_MARKET = ("track_id", "market")
 

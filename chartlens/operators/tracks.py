@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.genres import harmonize_genre
 from chartlens.functions.numbers import clean_numeric, clip
 from chartlens.functions.text import extract_track_id
-from chartlens.operators.ranking import dedup_first
+from chartlens.primitives.ranking import dedup_first
 from chartlens.settings import AUDIO_FEATURES, AUDIO_RANGES, METADATA_RANGES, GenreRule
 from chartlens.sources.schemas import RAW_FEATURE_NAMES
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.numbers import comparable
 from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.kpis import KPI_KEY
-from chartlens.sources.scratch import local_frame
+from chartlens.runtime.scratch import local_frame
 
 CHECKS = ("unique_cells", "share_total", "growth_varies", "base_growth", "potential_range")
 

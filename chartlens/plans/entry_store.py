@@ -5,12 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.functions.dates import utc_day
+from chartlens.functions.dates import DAYS_UNTIL_LATE, utc_day
 from chartlens.operators.cleaning import ENTRY_KEY, parse_lines
+from chartlens.runtime.scratch import collect_small, scratch_path
 from chartlens.settings import DEFAULTS, Settings
 from chartlens.sources.publishing import Change, PartitionedTable
 from chartlens.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
-from chartlens.sources.scratch import collect_small, scratch_path
 
 SCHEMA = struct_of(
     track_id=TEXT,
@@ -26,8 +26,6 @@ SCHEMA = struct_of(
     lines=LONG,
     late_lines=LONG,
 )
-# A chart is due on the day after its date.
-DAYS_UNTIL_LATE = 1
 
 
 class EntryStore:

@@ -8,17 +8,17 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.concurrency import run_together
 from chartlens.operators import cleaning, kpis
 from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans.journal import Step, pipeline_journal
 from chartlens.plans.stages import Stages, fingerprint
+from chartlens.runtime.concurrency import run_together
+from chartlens.runtime.scratch import pin, scratch_path
 from chartlens.settings import DEFAULTS, OTHER, GenreRule, Settings
 from chartlens.sources.inputs import read_charts, read_track_database, read_track_features
 from chartlens.sources.marts import MART_SCHEMAS, write_marts
-from chartlens.sources.scratch import pin, scratch_path
 from chartlens.vocabulary import DEFAULT_RULES
 
 STREAMS_COLUMNS = {

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.sources.scratch import local_frame
+from chartlens.runtime.scratch import local_frame
 
 JOURNAL_SCHEMA = """step int, timestamp string, action string, source string, target string,
     description string, rows_before long, rows_after long, rows_removed long, extra_info string"""

@@ -11,10 +11,10 @@ from chartlens.operators.enrichment import enrich_charts, enrich_genre
 from chartlens.operators.genre_upkeep import genre_moves
 from chartlens.operators.kpis import KPI_KEY, genre_kpis
 from chartlens.plans.entry_store import EntryStore
+from chartlens.runtime.scratch import pin
 from chartlens.settings import DEFAULTS, Settings
 from chartlens.sources.publishing import PartitionedTable
 from chartlens.sources.schemas import CHARTS_ENRICHED, DOUBLE, GENRE_KPIS
-from chartlens.sources.scratch import pin
 
 # Sums of the same fractions can differ by about this factor when added in another order.
 SUMMATION_NOISE = 1e-14

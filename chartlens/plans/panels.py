@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlens.concurrency import run_together
 from chartlens.operators import audio, insights, score_analysis
 from chartlens.operators.kpis import kpi_cells
 from chartlens.operators.selections import Selections, market_selections
+from chartlens.runtime.concurrency import run_together
+from chartlens.runtime.scratch import materialize, pin
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources.marts import read_marts
 from chartlens.sources.publishing import OutputFolder
-from chartlens.sources.scratch import materialize, pin
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.sources import files
+from chartlens.runtime import files
 from chartlens.sources.publishing import read_notes, read_table, write_table
 
 log = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlens.functions.columns import constant
-from chartlens.sources.scratch import local_frame
+from chartlens.runtime.scratch import local_frame
 
 # A key with more rows than this is split into slices of about this size.
 ROWS_PER_SLICE = 50_000

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from chartlens.sources.scratch import collect_small, local_frame
+from chartlens.runtime.scratch import collect_small, local_frame
 
 BUCKETS = 2**16
 # An approximate percentile is off by at most one part in this many rows.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName, as_column, constant
 from chartlens.functions.numbers import clip
-from chartlens.sources.scratch import collect_small
+from chartlens.runtime.scratch import collect_small
 
 PAIR = ("feature_a", "feature_b")
 MIN_POINTS_FOR_LINE = 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from chartlens.functions.columns import ColumnOrName
-from chartlens.sources.scratch import broadcast_if_small, materialize
+from chartlens.runtime.scratch import broadcast_if_small, materialize
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 

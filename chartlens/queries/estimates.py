@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chartlens.operators import cleaning, estimates
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.medians import approximate_medians
 from chartlens.operators.quality import stream_gaps
+from chartlens.primitives.medians import approximate_medians
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import materialize, pin
 from chartlens.settings import DEFAULTS
-from chartlens.sources.scratch import materialize, pin
 
 
 def approx_median_imputation(

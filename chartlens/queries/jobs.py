@@ -19,11 +19,11 @@ from chartlens.plans.entry_store import EntryStore
 from chartlens.plans.etl import EtlPaths, EtlResult, EtlRun, ExportRefused, run_etl
 from chartlens.plans.panels import refresh_panels
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import materialize, scratch_path
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, GenreRule, Settings
 from chartlens.sources import schemas, uploads
 from chartlens.sources.inputs import read_rules
 from chartlens.sources.marts import read_marts, write_marts
-from chartlens.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -175,9 +175,11 @@ def chart_csv_ingest(
     """Load uploaded chart files into one table and quarantine their malformed records."""
     tables = Tables(spark, data_dir, output_dir)
     records = materialize(uploads.chart_records(tables.uploads), "records")
-    tables.store(records.where(~F.col("malformed")).drop("malformed"), "chart_records")
-    tables.store(records.where("malformed").select("file_id", "record_no"), "malformed_records")
-    return records
+    well_formed = records.where(~F.col("malformed")).drop("malformed", "raw_record")
+    malformed = records.where("malformed").select("file_id", "record_no", "raw_record")
+    tables.store(well_formed, "chart_records")
+    tables.store(malformed, "malformed_records")
+    return records.drop("raw_record")
 
 
 def track_csv_conform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from chartlens.models.neighbors import nearest_tracks
 from chartlens.operators.kpis import high_potential_tracks
 from chartlens.operators.tracks import audio_dimension, sound_points
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import materialize
 from chartlens.settings import DEFAULTS
 from chartlens.sources.publishing import OutputFolder
-from chartlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

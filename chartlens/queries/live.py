@@ -57,6 +57,14 @@ def genre_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.strongest_first(_deviations(Tables(spark, data_dir)))
 
 
+def matched_genre_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live comparison with the real genres of known tracks; keywords guess only the rest."""
+    tables = Tables(spark, data_dir)
+    tracks = identity.prefer_known_genres(_live_tracks(tables), tables.database, tables.tracks)
+    deviations = live.genre_deviation(live.live_genre_share(tracks), _history(tables))
+    return live.strongest_first(deviations)
+
+
 def deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deviation index per live comparison, with its strongest riser and faller."""
     return live.deviation_summary(_deviations(Tables(spark, data_dir)))

@@ -8,8 +8,8 @@ from chartlens.operators import kpis, tracks
 from chartlens.operators.cleaning import LISTING_TEXT
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import pin
 from chartlens.settings import DEFAULTS
-from chartlens.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from chartlens.operators import audio, insights, kpis, score_analysis
 from chartlens.operators.enrichment import charted_ceilings, enrich_charts
 from chartlens.plans.panels import substitute_trend
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import materialize, pin
 from chartlens.settings import DEFAULTS
-from chartlens.sources.scratch import materialize, pin
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.operators import genre_upkeep, quality
+from chartlens.operators import deliveries, genre_upkeep, quality
 from chartlens.operators.cleaning import MARKET_YEAR, first_entries, parse_lines
-from chartlens.operators.medians import exact_medians
 from chartlens.operators.tracks import audio_dimension, feature_dimension
+from chartlens.primitives.medians import exact_medians
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import materialize
 from chartlens.settings import AUDIO_RANGES, CHART_RANGES, METADATA_RANGES
 from chartlens.sources.schemas import RAW_FEATURE_NAMES
-from chartlens.sources.scratch import materialize
+from chartlens.sources.uploads import chart_records
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,18 @@ def chart_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.calendar_gaps(Tables(spark, data_dir).clean())
 
 
+def chart_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late chart lines arrive, and so how long a market's figures can still change."""
+    return deliveries.delivery_delays(parse_lines(Tables(spark, data_dir).lines))
+
+
+def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each uploaded chart file would add to the known entries, and where it disagrees."""
+    tables = Tables(spark, data_dir)
+    uploaded = parse_lines(materialize(chart_records(tables.uploads), "records"))
+    return deliveries.reconcile_uploads(uploaded, first_entries(tables.lines, text=()))
+
+
 def audio_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the second source of audio features agrees with the track database."""
     tables = Tables(spark, data_dir)
@@ -82,9 +95,19 @@ def keyword_genre_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_upkeep.keyword_confusion(tables.tracks, tables.keywords, tables.rules)
 
 
+def _backfilled(tables: Tables, entries: DataFrame) -> DataFrame:
+    features = feature_dimension(tables.features)
+    return genre_upkeep.backfill_genres(entries, tables.tracks, features, tables.rules)
+
+
 def genre_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres for charted tracks that the database lacks, from other sources."""
     tables = Tables(spark, data_dir)
-    return genre_upkeep.backfill_genres(
-        tables.clean("artist"), tables.tracks, feature_dimension(tables.features), tables.rules
-    )
+    return _backfilled(tables, tables.clean("artist"))
+
+
+def backfilled_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the genre shares of each market and year shift once missing genres are backfilled."""
+    tables = Tables(spark, data_dir)
+    entries = tables.clean("artist")
+    return genre_upkeep.backfill_effect(entries, _backfilled(tables, entries))

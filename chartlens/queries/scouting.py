@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlens.operators import artists, identity, kpis, markets, timelines
 from chartlens.operators.enrichment import enrich_charts
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import pin
 from chartlens.settings import DEFAULTS
-from chartlens.sources.scratch import pin
 
 
 def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chartlens.concurrency import run_together
 from chartlens.operators import kpis
 from chartlens.operators.cleaning import clean_charts
 from chartlens.operators.enrichment import (
@@ -18,10 +17,11 @@ from chartlens.operators.enrichment import (
 )
 from chartlens.operators.tracks import audio_dimension, track_dimension
 from chartlens.plans.etl import EtlPaths
+from chartlens.runtime.concurrency import run_together
+from chartlens.runtime.scratch import materialize, scratch_path
 from chartlens.settings import DEFAULTS, GenreRule
 from chartlens.sources import inputs, schemas
 from chartlens.sources.publishing import write_table
-from chartlens.sources.scratch import materialize, scratch_path
 from chartlens.streaming.runner import read_landed
 
 

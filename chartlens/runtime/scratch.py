@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartlens.sources import files
+from chartlens.runtime import files
 
 # The most rows of short keys and figures that are ever held in one process or broadcast.
 SMALL_ROWS = 100_000
 
-_process_folders: dict[str, str] = {}
+_process_folders: dict[str, tuple[SparkSession, str]] = {}
 _lock = threading.Lock()
 
 
@@ -35,40 +35,44 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _remove_at_exit(spark: SparkSession, folder: str) -> None:
-    # After an interrupt the JVM may be gone already.
-    with suppress(Py4JError, ConnectionError):
-        files.discard(spark, folder)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there is removed on exit."""
+    """An unused path in the shared folder. It lasts until ``release_scratch`` or process exit."""
     root = _shared_root(spark)
     with _lock:
         if root not in _process_folders:
-            _process_folders[root] = files.fresh_path(root, "chartlens")
-            atexit.register(_remove_at_exit, spark, _process_folders[root])
-    return files.fresh_path(_process_folders[root], label)
+            _process_folders[root] = spark, files.fresh_path(root, "chartlens")
+        return files.fresh_path(_process_folders[root][1], label)
+
+
+@atexit.register
+def release_scratch() -> None:
+    """Remove all scratch tables of this process. DataFrames that read them become unusable."""
+    with _lock:
+        while _process_folders:
+            _, (spark, folder) = _process_folders.popitem()
+            # After an interrupt the JVM may be gone already.
+            with suppress(Py4JError, ConnectionError):
+                files.discard(spark, folder)
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once and cut its lineage by writing it as a scratch table."""
-    return _written(frame, scratch_path(frame.sparkSession, label))
+    return _written(frame, scratch_path(frame.sparkSession, label), frame.sparkSession)
 
 
 @contextmanager
-def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for a process that never ends: the table is removed after the block."""
-    path = scratch_path(frame.sparkSession, label)
+    path = scratch_path(spark, "temporary")
     try:
-        yield _written(frame, path)
+        yield _written(frame, path, spark)
     finally:
-        files.discard(frame.sparkSession, path)
+        files.discard(spark, path)
 
 
 def local_frame(

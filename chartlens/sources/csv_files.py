@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.operators.ranking import number_chunks
-from chartlens.sources import files
-from chartlens.sources.scratch import materialize
+from chartlens.primitives.ranking import number_chunks
+from chartlens.runtime import files
+from chartlens.runtime.scratch import materialize
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

@@ -6,9 +6,9 @@ A payload that is missing, cut off or of another shape yields no tracks and neve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.concurrency import across_all_cores
 from chartlens.functions.columns import evaluate_once
 from chartlens.functions.text import or_empty
+from chartlens.runtime.concurrency import across_all_cores
 from chartlens.settings import LISTENER_WEIGHT
 
 CATALOG, LISTENER = "catalog", "listener"

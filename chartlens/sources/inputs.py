@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlens.runtime import files
+from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import GenreRule
-from chartlens.sources import files, schemas
+from chartlens.sources import schemas
 from chartlens.sources.csv_files import holds_csv, read_in_order
-from chartlens.sources.scratch import collect_small, local_frame
 
 log = logging.getLogger(__name__)
 

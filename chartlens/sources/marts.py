@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from chartlens.concurrency import run_together
-from chartlens.sources import files, schemas
+from chartlens.runtime import files
+from chartlens.runtime.concurrency import run_together
+from chartlens.sources import schemas
 from chartlens.sources.csv_files import csv_reader, holds_csv, read_header, write_csv
 from chartlens.sources.publishing import OutputFolder
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.sources import files
-from chartlens.sources.scratch import collect_small, local_frame
+from chartlens.runtime import files
+from chartlens.runtime.scratch import collect_small, local_frame
 
 
 class Change(NamedTuple):

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.concurrency import across_all_cores
 from chartlens.functions.text import non_empty
+from chartlens.runtime.concurrency import across_all_cores
 from chartlens.sources.schemas import CHART_HEADERS, TRACK_HEADERS
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> D
     """One row per file and record, with each column of ``headers`` found by the file's header.
 
     Absent columns and empty fields are null. A record with more fields than its header is marked
-    ``malformed`` and has no values, since it is unknown which field belongs where.
+    ``malformed``. As it is unknown which field belongs where, it has only its ``raw_record``.
     """
     header, fields, malformed = F.col("header"), F.col("fields"), F.col("malformed")
     positions = [
@@ -63,12 +63,13 @@ def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> D
         F.when(~malformed, F.try_element_at(fields, F.get("positions", index))).alias(column)
         for index, column in enumerate(headers)
     ]
+    raw_record = F.when(malformed, F.col("record")).alias("raw_record")
     return (
         files.select("file_id", "width", "positions", records.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", _fields(F.col("record")))
         .withColumn("malformed", F.size(fields) > F.col("width"))
-        .select("file_id", F.col("record_no").cast("long"), *values, malformed)
+        .select("file_id", F.col("record_no").cast("long"), *values, malformed, raw_record)
         .withColumns({column: non_empty(_unquote(F.col(column))) for column in headers})
     )
 
@@ -85,4 +86,5 @@ def track_records(uploads: DataFrame) -> DataFrame:
     unlinked, example = track_files.where(~has_link).agg(F.count("*"), F.min("file_name")).first()
     if unlinked:
         log.warning("%d track files have no id column, among them %r", unlinked, example)
-    return split_records(track_files, TRACK_HEADERS).where(~F.col("malformed")).drop("malformed")
+    records = split_records(track_files, TRACK_HEADERS)
+    return records.where(~F.col("malformed")).drop("malformed", "raw_record")

@@ -15,10 +15,10 @@ from chartlens.operators import live
 from chartlens.operators.feed_quality import failure_bursts, outage_spells
 from chartlens.operators.insights import historical_genre_share
 from chartlens.operators.selections import selection_of
+from chartlens.runtime.scratch import pin
 from chartlens.settings import DEFAULTS, GenreRule
 from chartlens.sources.feeds import one_row_per_track
 from chartlens.sources.publishing import PartitionedTable, write_table
-from chartlens.sources.scratch import pin
 from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch, for_each_update
 
 SNAPSHOT_KEY = ("slot_start", "market", "requested")

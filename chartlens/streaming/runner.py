@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chartlens.sources import files
-from chartlens.sources.scratch import temporary_table
+from chartlens.runtime import files
+from chartlens.runtime.scratch import temporary_table
 
 # How often a live job refreshes. With None a job works off what has landed and then ends.
 LIVE_REFRESH = "60 seconds"
@@ -21,7 +21,8 @@ def read_landed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, or a single such file, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default a file is ignored if its modification time is a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
@@ -54,7 +55,8 @@ def for_each_update(
     """Start a job that is given the changed rows of an aggregate, stored for repeated use."""
 
     def handle_stored(batch: DataFrame, _: int) -> None:
-        with temporary_table(batch, "batch") as changed:
+        # A stateful batch's own session has adaptive execution turned off; the job's has not.
+        with temporary_table(aggregate.sparkSession, batch) as changed:
             handle(changed)
 
     return for_each_batch(aggregate, "update", handle_stored, folder, refresh)

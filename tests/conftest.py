@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from chartlens import build_session
-from chartlens.operators import joins
+from chartlens.primitives import joins
 from tests.messy_tables import write_empty_tables, write_messy_tables
 
 TEST_OPTIONS = {

@@ -133,8 +133,8 @@ def _payload(random: Random, feed: str) -> str | None:
     body = {"tracks": {key: [make() for _ in range(size)]}}
     text = json.dumps(body, ensure_ascii=random.random() < 0.5)
     broken = [
-        None, "", "null", "<html>", text[:-1], text + "}", text + text, f"[{text}]", f"{text},{text}",
-        json.dumps({**body, "error": None}), json.dumps({"error": 6, **body}),
+        None, "", "null", "<html>", text[:-1], text + "}", text + text, f"[{text}]",
+        f"{text},{text}", json.dumps({**body, "error": None}), json.dumps({"error": 6, **body}),
         json.dumps({"tracks": {key: make()}}), json.dumps({"tracks": []}),
     ]
     return f" {text}\n" if random.random() < 0.7 else random.choice(broken)

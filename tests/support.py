@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlens.queries import sql
+from chartlens.runtime.scratch import local_frame
 from chartlens.sources import schemas
-from chartlens.sources.scratch import local_frame
 
 INPUT_SCHEMAS = {
     "chart_entries": schemas.CHART_ENTRIES,

@@ -6,7 +6,7 @@ from itertools import count
 from chartlens.operators.artists import propagate_genres
 from chartlens.operators.identity import connected_components
 from chartlens.queries.scouting import artist_genre_propagation, track_identity_groups
-from chartlens.sources.scratch import local_frame
+from chartlens.runtime.scratch import local_frame
 from tests.support import by_sql, rows
 
 

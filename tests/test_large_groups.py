@@ -8,14 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartlens.concurrency import across_all_cores
 from chartlens.operators.cleaning import first_entries
-from chartlens.operators.joins import salted_join
-from chartlens.operators.medians import exact_medians
-from chartlens.operators.ranking import dedup_first, number_rows, sample_rows, top_rows
+from chartlens.primitives.joins import salted_join
+from chartlens.primitives.medians import exact_medians
+from chartlens.primitives.ranking import dedup_first, number_rows, sample_rows, top_rows
 from chartlens.queries.quality import chart_rejects
 from chartlens.queries.tables import Tables
-from chartlens.sources.scratch import broadcast_if_small, collect_small, local_frame, pin
+from chartlens.runtime.concurrency import across_all_cores
+from chartlens.runtime.scratch import broadcast_if_small, collect_small, local_frame, pin
 from tests.support import assert_same_rows, by_sql, final_plan, rows
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.

@@ -11,8 +11,8 @@ from chartlens.operators.enrichment import charted_ceilings, enrich_charts, succ
 from chartlens.operators.selections import GLOBAL, market_selections, slice_scope
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
+from chartlens.runtime.scratch import local_frame
 from chartlens.sources.schemas import CHART_ENTRIES, CHARTS_ENRICHED, GENRE_KPIS, TRACK_DATABASE
-from chartlens.sources.scratch import local_frame
 from chartlens.vocabulary import DEFAULT_RULES
 from tests.support import frame, line, link, rows
 

@@ -4,7 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.sources import files
+from chartlens.runtime import files
+from chartlens.runtime.scratch import (
+    local_frame,
+    materialize,
+    release_scratch,
+    scratch_path,
+    temporary_table,
+)
 from chartlens.sources.publishing import (
     Change,
     OutputFolder,
@@ -13,7 +20,6 @@ from chartlens.sources.publishing import (
     write_table,
 )
 from chartlens.sources.schemas import INT, TEXT, struct_of
-from chartlens.sources.scratch import local_frame, scratch_path, temporary_table
 from tests.support import rows
 
 SCHEMA = struct_of(year=INT, key=TEXT, value=INT)
@@ -85,7 +91,14 @@ def test_applied_changes_are_remembered_per_source(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "any").startswith(shared)
-    with temporary_table(spark.range(3), "any") as stored:
+    with temporary_table(spark, spark.range(3)) as stored:
         file = stored.inputFiles()[0]
         assert stored.count() == 3
     assert not files.exists(spark, file)
+
+
+def test_scratch_can_be_released_and_used_again(spark):
+    file = materialize(spark.range(3), "any").inputFiles()[0]
+    release_scratch()
+    assert not files.exists(spark, file)
+    assert materialize(spark.range(3), "any").count() == 3

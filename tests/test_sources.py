@@ -8,15 +8,16 @@ import pytest
 
 from chartlens import GenreRule
 from chartlens.queries.jobs import chart_csv_ingest, track_csv_conform
+from chartlens.queries.quality import upload_reconciliation
+from chartlens.runtime.scratch import local_frame
 from chartlens.sources import inputs
 from chartlens.sources.csv_files import write_csv
 from chartlens.sources.marts import MART_SCHEMAS, read_mart, read_marts, write_marts
 from chartlens.sources.publishing import read_table
 from chartlens.sources.schemas import CSV_UPLOADS, GENRE_KPIS, LONG, MARKET_TRENDS, TEXT, struct_of
-from chartlens.sources.scratch import local_frame
 from chartlens.sources.uploads import chart_records
 from tests.messy_tables import BOM, TITLES
-from tests.support import frame, raw_rows, rows
+from tests.support import frame, line, link, raw_rows, rows, write_tables
 
 NUMERAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 
@@ -75,6 +76,17 @@ def test_track_uploads_agree_with_the_csv_module(spark, any_dir):
     assert rows(track_csv_conform(spark, any_dir)) == expected
 
 
+def test_uploads_are_reconciled_with_the_first_entries(spark, tmp_path):
+    held = [line(1, "a"), line(2, "a", streams="5"), line(3, "b", streams=None)]
+    offers = [("a", "100"), ("a", ""), ("a", "5"), ("a", "5"), ("b", "7"), ("c", "1"), (None, "1")]
+    records = [f"2017-01-01,Germany,{link(track)},{streams}" for track, streams in offers]
+    content = "\n".join(["date,region,url,streams", *records, f"2017-01-01,Peru,{link('a')},1"])
+    upload = {"file_id": 9, "kind": "charts", "content": content}
+    data_dir = write_tables(tmp_path, chart_entries=held, csv_uploads=[upload])
+    counts = ("new_lines", "confirming_lines", "filling_lines", "conflicting_lines")
+    assert rows(upload_reconciliation(spark, data_dir), "file_id", *counts) == [(9, 1, 2, 1, 2)]
+
+
 def test_track_files_without_an_id_column_are_reported(spark, sample_dir, caplog):
     track_csv_conform(spark, sample_dir)
     assert "have no id column" in caplog.text
