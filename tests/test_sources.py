@@ -44,7 +44,9 @@ def test_chart_uploads_agree_with_the_csv_module(spark, any_dir, tmp_path):
     stored = rows(read_table(spark, f"{tmp_path}/chart_records"))
     assert stored == [record[:-1] for record in expected if not record[-1]]
     quarantined = rows(read_table(spark, f"{tmp_path}/malformed_records"))
-    assert quarantined == [record[:2] for record in expected if record[-1]]
+    assert [record[:2] for record in quarantined] == [r[:2] for r in expected if r[-1]]
+    contents = {row["file_id"]: row["content"] for row in raw_rows(any_dir, "csv_uploads")}
+    assert all(f"\n{text}" in contents[file_id] for file_id, _, text in quarantined)
 
 
 def test_track_uploads_agree_with_the_csv_module(spark, any_dir):
