@@ -2,7 +2,7 @@
 
 Spark's own ``median`` gathers every distinct value of a group in one task. Here a group is only
 ever summarised by a histogram of fixed resolution: each pass finds the bucket that holds the
-middle row, and the next pass looks inside that bucket. One or two passes settle real data.
+middle row, and the next pass looks inside that bucket. Two or three passes settle real data.
 """
 
 from collections import defaultdict
@@ -14,6 +14,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from chartlens.runtime.scratch import collect_small, local_frame
 
+# The first pass sees every row, so its buckets are few and little is shuffled: each is under one
+# percent wide. Later passes see only one of them and cut it much finer.
+BUCKETS_PER_E_FOLD = 128
 BUCKETS = 2**16
 # An approximate percentile is off by at most one part in this many rows.
 SKETCH_ACCURACY = 2000
@@ -56,7 +59,8 @@ def exact_medians(
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
     # Logarithmic buckets need no pass to find the range of the values first.
-    histogram = _histogram(values, by, F.signum(value) * F.log1p(F.abs(value)) * buckets)
+    magnitude = F.signum(value) * F.log1p(F.abs(value))
+    histogram = _histogram(values, by, magnitude * BUCKETS_PER_E_FOLD)
     middle_rows = F.array(F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1"))
     histogram = histogram.withColumn("_size", F.sum("_rows").over(Window.partitionBy(*by))).select(
         "*", F.posexplode(middle_rows).alias("_side", "_position")
