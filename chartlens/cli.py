@@ -141,12 +141,6 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--track-features", metavar="PATH")
     etl.add_argument("--work", metavar="PATH", help="keep stages here, so a stopped job can resume")
     etl.add_argument("--format", dest="output_format", choices=WRITERS, default="csv")
-    etl.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no field of the chart CSV holds a line break, so it can be read in parallel",
-    )
     panels = command("panels", _panels, "marts", "output")
     panels.add_argument("--market-codes", metavar="PATH", help="table with display names")
     validate = command("validate", _validate, "marts")

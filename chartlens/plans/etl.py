@@ -31,11 +31,7 @@ STREAMS_COLUMNS = {
 
 @dataclass(frozen=True)
 class EtlPaths:
-    """Where the job reads and writes. With a ``work`` folder, a stopped job can be resumed.
-
-    ``multiline`` can be turned off if no field of the chart CSV holds a line break; a large file is
-    then read by many tasks instead of one.
-    """
+    """Where the job reads and writes. With a ``work`` folder, a stopped job can be resumed."""
 
     charts: str
     output: str
@@ -43,7 +39,6 @@ class EtlPaths:
     track_features: str | None = None
     work: str | None = None
     output_format: str = "csv"
-    multiline: bool = True
 
 
 @dataclass(frozen=True)
@@ -92,7 +87,7 @@ class EtlRun:
         settings: Settings = DEFAULTS,
     ):
         self.spark, self.paths, self.rules, self.settings = spark, paths, rules, settings
-        self.lines = read_charts(spark, paths.charts, paths.multiline)
+        self.lines = read_charts(spark, paths.charts)
         self.database = read_track_database(spark, paths.track_database)
         self.features = read_track_features(spark, paths.track_features)
         self.finished_at = {"inputs": datetime.now(UTC)}

@@ -10,6 +10,9 @@ from chartlens.primitives.ranking import number_chunks
 from chartlens.runtime import files
 from chartlens.runtime.scratch import materialize
 
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+WHOLE_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path is a CSV file, a pattern for some, or a folder of them."""
@@ -21,6 +24,14 @@ def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     return spark.read.format("csv").options(escape='"', multiLine=multiline)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether files are large enough to cut at line ends, and no line end lies inside a field."""
+    lines, text = spark.read.text(path), F.col("value")
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    return lines.where(text.contains('"') & ~text.rlike(WHOLE_RECORD)).isEmpty()
+
+
 def read_header(spark: SparkSession, path: str) -> list[str | None]:
     first_line = csv_reader(spark, multiline=False).load(path).first()
     return list(first_line or ())
@@ -39,7 +50,6 @@ def read_in_order(
     schema: StructType,
     aliases: Mapping[str, Sequence[str]],
     required: Collection[str] = (),
-    multiline: bool = True,
 ) -> DataFrame:
     """Read files with a common header into ``schema``, with a ``row_id`` that follows their order.
 
@@ -56,7 +66,8 @@ def read_in_order(
             raise ValueError(f"{path} has no column for {name}")
 
     positional = ", ".join(f"{field} string" for field in fields or ["nothing"])
-    records = csv_reader(spark, multiline).schema(positional).load(path)
+    reader = csv_reader(spark, multiline=not _should_split(spark, path))
+    records = reader.schema(positional).load(path)
     parsed = materialize(
         records.select(
             *[sources[field.name].try_cast(field.dataType).alias(field.name) for field in schema],

@@ -18,19 +18,14 @@ log = logging.getLogger(__name__)
 ESSENTIAL_CHART_COLUMNS = ("chart_date", "region", "url", "streams")
 
 
-def read_charts(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The raw chart lines. Pass ``multiline=False`` to let large CSV files be read in parallel."""
+def read_charts(spark: SparkSession, path: str) -> DataFrame:
+    """The raw chart lines. It is an error if they are missing or a CSV lacks a vital column."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No chart input at {path}")
     if not holds_csv(spark, path):
         return spark.read.schema(schemas.CHART_ENTRIES).parquet(path)
     return read_in_order(
-        spark,
-        path,
-        schemas.CHART_ENTRIES,
-        schemas.CHART_HEADERS,
-        ESSENTIAL_CHART_COLUMNS,
-        multiline,
+        spark, path, schemas.CHART_ENTRIES, schemas.CHART_HEADERS, ESSENTIAL_CHART_COLUMNS
     )
 
 

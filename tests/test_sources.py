@@ -133,14 +133,18 @@ def test_missing_marts_and_columns_are_named(spark, tmp_path):
         read_mart(spark, f"{tmp_path}/trends.csv", MARKET_TRENDS)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_row_ids_follow_the_order_of_files_and_lines(spark, tmp_path, configure, multiline):
+@pytest.mark.parametrize("title", ['A, "B"', "A\nB"])
+def test_row_ids_follow_the_order_of_files_and_lines(spark, tmp_path, configure, title):
     configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in {"a": range(50), "b": range(50, 900), "c": range(900, 1000)}.items():
-        records = "".join(f"2017-01-01,Germany,u,{n}\n" for n in numbers)
-        (tmp_path / f"{name}.csv").write_text(f"{BOM}date,region,url,streams\n{records}")
-    lines = inputs.read_charts(spark, str(tmp_path), multiline)
-    assert [int(streams) for _, streams in rows(lines, "row_id", "streams")] == list(range(1000))
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file).writerow(["date", "region", "url", "title", "streams"])
+            csv.writer(file).writerows(["2017-01-01", "Germany", "", title, n] for n in numbers)
+    lines = inputs.read_charts(spark, str(tmp_path))
+    in_order = [row[1:] for row in rows(lines, "row_id", "title", "streams")]
+    assert in_order == [(title, str(n)) for n in range(1000)]
+    files_were_split = len(lines.inputFiles()) > 3
+    assert files_were_split == ("\n" not in title)
 
 
 def test_unusable_chart_inputs_are_refused(spark, tmp_path):
