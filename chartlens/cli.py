@@ -76,10 +76,10 @@ def _watch_feeds(spark: SparkSession, args: Arguments) -> int:
     responses = read_landed(spark, args.landing, schemas.FEED_RESPONSES)
     kpis = read_marts(spark, args.marts)["genre_kpis"]
     keywords = inputs.read_keywords(spark, args.keywords) if args.keywords else DEFAULT_KEYWORDS
-    markets, out, refresh = args.settings.market_codes, args.output, args.refresh
+    settings, out, refresh = args.settings, args.output, args.refresh
     await_all(
-        feeds.deviation_monitor(responses, kpis, keywords, f"{out}/deviation", markets, refresh),
-        feeds.leaderboard_monitor(responses, f"{out}/leaderboard", markets, refresh),
+        feeds.deviation_monitor(responses, kpis, keywords, f"{out}/deviation", settings, refresh),
+        feeds.leaderboard_monitor(responses, f"{out}/leaderboard", settings, refresh),
         feeds.listener_history(responses, f"{out}/listeners", refresh),
         feeds.outage_monitor(responses, f"{out}/outages", refresh),
     )

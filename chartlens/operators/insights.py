@@ -20,9 +20,8 @@ from chartlens.operators.selections import (
 )
 from chartlens.primitives.joins import with_every
 from chartlens.primitives.ranking import top_rows
-from chartlens.settings import ALL, DEFAULTS, OTHER
+from chartlens.settings import ALL, DEFAULTS, OTHER, SEARCH_URL
 
-SEARCH_URL = "https://play.tunes.example/search/"
 # Longest track name and artist credit that fit on a board.
 NAME_WIDTH, ARTIST_WIDTH = 35, 25
 

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.dates import parse_chart_date
 from chartlens.functions.numbers import clean_numeric, percent
-from chartlens.functions.text import extract_track_id, market_of, or_empty
+from chartlens.functions.text import extract_track_id, market_of, non_empty, or_empty
 from chartlens.operators.cleaning import (
     ENTRY_KEY,
     MARKET_YEAR,
@@ -85,6 +85,23 @@ def corrupt_value_counts(
     return with_every(counts, column_name=list(ranges)).fillna(0)
 
 
+def column_profile(name: str, mart: DataFrame) -> DataFrame:
+    """Rows, filled values and total text length per column, to compare copies of a mart by."""
+
+    def profile(column: str, is_text: bool) -> Column:
+        length = F.zeroifnull(F.sum(F.length(column))) if is_text else F.lit(None).cast("long")
+        return F.struct(
+            F.lit(name).alias("mart"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(non_empty(column) if is_text else column).alias("filled"),
+            length.alias("text_length"),
+        )
+
+    profiles = [profile(column, data_type == "string") for column, data_type in mart.dtypes]
+    return mart.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+
+
 def rejected_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw line that cleaning drops, unchanged, with its ``reason``.
 

@@ -1,9 +1,10 @@
 """The batch job: raw charts and track metadata in, four validated marts and a journal out."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from chartlens.operators import cleaning, kpis
 from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
-from chartlens.plans.journal import Step, pipeline_journal
+from chartlens.plans.journal import Step, count_rows, pipeline_journal
 from chartlens.plans.stages import Stages, fingerprint
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import pin, scratch_path
+from chartlens.runtime.scratch import local_frame, pin, scratch_path
 from chartlens.settings import DEFAULTS, OTHER, GenreRule, Settings
 from chartlens.sources.inputs import read_charts, read_track_database, read_track_features
 from chartlens.sources.marts import MART_SCHEMAS, write_marts
+from chartlens.sources.publishing import utc_now
 from chartlens.vocabulary import DEFAULT_RULES
 
 STREAMS_COLUMNS = {
@@ -76,6 +78,20 @@ class ExportRefused(Exception):
         self.findings = findings
 
 
+class RawInputs(NamedTuple):
+    raw_lines: DataFrame
+    track_database: DataFrame
+    track_features: DataFrame
+
+
+class LoadedStages(NamedTuple):
+    """All that the job takes from its raw inputs."""
+
+    entries: DataFrame
+    tracks: DataFrame
+    input_counts: DataFrame
+
+
 class EtlRun:
     """The tables of one run. Each is built and stored when first needed, unless it is stored."""
 
@@ -87,41 +103,53 @@ class EtlRun:
         settings: Settings = DEFAULTS,
     ):
         self.spark, self.paths, self.rules, self.settings = spark, paths, rules, settings
-        self.lines = read_charts(spark, paths.charts)
-        self.database = read_track_database(spark, paths.track_database)
-        self.features = read_track_features(spark, paths.track_features)
-        self.finished_at = {"inputs": datetime.now(UTC)}
-
-        inputs = (paths.charts, paths.track_database)
+        inputs = (paths.charts, paths.track_database, paths.track_features)
         identity = fingerprint(spark, inputs, sorted(rules), settings) if paths.work else ""
         self.stages = Stages(spark, paths.work or scratch_path(spark, "etl"), identity)
+        self._raw: RawInputs | None = None
+        self._reading = threading.Lock()
+
+    def _inputs(self) -> RawInputs:
+        """Read on first use, so that a resumed run need not parse its CSV files again."""
+        with self._reading:
+            self._raw = self._raw or RawInputs(
+                read_charts(self.spark, self.paths.charts),
+                read_track_database(self.spark, self.paths.track_database),
+                read_track_features(self.spark, self.paths.track_features),
+            )
+            return self._raw
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = self.stages.table(name, build)
-        self.finished_at[name] = datetime.now(UTC)
-        return table
+    def _build_entries(self) -> DataFrame:
+        return cleaning.first_entries(self._inputs().raw_lines, self.settings)
 
-    @cached_property
-    def entries(self) -> DataFrame:
-        return self._stage("entries", lambda: cleaning.first_entries(self.lines, self.settings))
+    def _build_tracks(self) -> DataFrame:
+        tracks = track_dimension(self._inputs().track_database, self.rules)
+        return tracks.select("track_id", *TRACK_COLUMNS)
 
-    @cached_property
-    def tracks(self) -> DataFrame:
-        def build() -> DataFrame:
-            tracks = track_dimension(self.database, self.rules)
-            return tracks.select("track_id", *TRACK_COLUMNS)
+    def _build_input_counts(self) -> DataFrame:
+        settings, inputs = self.settings, self._inputs()
+        in_markets = cleaning.select_markets(inputs.raw_lines, settings.markets)
+        in_years = cleaning.filter_years(in_markets, settings.first_year, settings.last_year)
+        tables = {**inputs._asdict(), "market_lines": in_markets, "dated_lines": in_years}
+        return local_frame(self.spark, count_rows(tables).items(), "name string, rows long")
 
-        return self._stage("tracks", build)
+    @cached_property
+    def loaded(self) -> LoadedStages:
+        stored = run_together(
+            self.spark,
+            lambda: self.stages.table("entries", self._build_entries),
+            lambda: self.stages.table("tracks", self._build_tracks),
+            lambda: self.stages.table("input_counts", self._build_input_counts),
+        )
+        return LoadedStages(*stored)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        entries, tracks = run_together(self.spark, lambda: self.entries, lambda: self.tracks)
-
         def build() -> DataFrame:
-            clean = cleaning.drop_invalid_rows(cleaning.impute_group_median(entries))
-            return enrich_charts(clean, tracks, self.settings.weights)
+            clean = cleaning.drop_invalid_rows(cleaning.impute_group_median(self.loaded.entries))
+            return enrich_charts(clean, self.loaded.tracks, self.settings.weights)
 
-        return self._stage("enriched", build)
+        return self.stages.table("enriched", build)
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -129,14 +157,14 @@ class EtlRun:
 
     @cached_property
     def summaries(self) -> DataFrame:
-        return self._stage("summaries", lambda: kpis.track_summaries(self.recent))
+        return self.stages.table("summaries", lambda: kpis.track_summaries(self.recent))
 
     @cached_property
     def marts(self) -> dict[str, DataFrame]:
         enriched = self.enriched
         genre_kpis, summaries = run_together(
             self.spark,
-            lambda: self._stage("kpis", lambda: kpis.genre_kpis(enriched, self.settings)),
+            lambda: self.stages.table("kpis", lambda: kpis.genre_kpis(enriched, self.settings)),
             lambda: self.summaries,
         )
         # The KPI cells already hold all streams, so the trends need no pass over the entries.
@@ -151,37 +179,33 @@ class EtlRun:
 
     def journal(self, exported: bool) -> DataFrame:
         """The run's journal; it lists the export steps only if they take place."""
-        settings, is_other = self.settings, F.col("genre_harmonized") == OTHER
-        in_markets = cleaning.select_markets(self.lines, settings.markets)
-        in_years = cleaning.filter_years(in_markets, settings.first_year, settings.last_year)
+        is_other = F.col("genre_harmonized") == OTHER
         tables = {
             **self.marts,
-            "raw_lines": self.lines,
-            "market_lines": in_markets,
-            "dated_lines": in_years,
-            "first_entries": self.entries,
-            # Enrichment keeps every row, and its stored result is the cheaper one to count.
-            "charts_clean": self.enriched,
-            "track_database": self.database,
-            "track_features": self.features,
-            "tracks": self.tracks,
-            "other_tracks": self.tracks.where(is_other),
+            "first_entries": self.loaded.entries,
+            "tracks": self.loaded.tracks,
+            "other_tracks": self.loaded.tracks.where(is_other),
             "other_entries": self.enriched.where(is_other),
             "recent_entries": self.recent,
             "track_summaries": self.summaries,
         }
+        counts = count_rows(tables) | dict(self.loaded.input_counts.collect())
+        # The clean entries are never stored on their own, and enrichment keeps every one of them.
+        counts["charts_clean"] = counts["charts_enriched"]
         exports = [
-            Step("export", name, f"{name}.{self.paths.output_format}", datetime.now(UTC),
-                 "Export the mart.", f"{len(schema)} columns")
+            Step("export", name, self.paths.output, utc_now(), "Export the mart.",
+                 f"{len(schema)} columns as {self.paths.output_format}")
             for name, schema in MART_SCHEMAS.items()
         ]
-        return pipeline_journal(self._steps() + (exports if exported else []), tables)
+        return pipeline_journal(self.spark, self._steps() + (exports if exported else []), counts)
 
     def _steps(self) -> list[Step]:
         """Steps that Spark runs as one stage share the time at which that stage was ready."""
-        paths, settings, done = self.paths, self.settings, self.finished_at
+        paths, settings = self.paths, self.settings
+        stages = ("entries", "tracks", "enriched", "kpis", "summaries")
+        done = {name: self.stages.finished_at(name) for name in stages}
         return [
-            Step("load", paths.charts, "raw_lines", done["inputs"], "Load the chart lines."),
+            Step("load", paths.charts, "raw_lines", done["entries"], "Load the chart lines."),
             Step("filter", "raw_lines", "market_lines", done["entries"],
                  f"Keep the regions {', '.join(settings.markets)}."),
             Step("filter", "market_lines", "dated_lines", done["entries"],
@@ -194,9 +218,9 @@ class EtlRun:
                  "Fill missing stream counts.", "Exact median per market and year"),
             Step("clean_nulls", "first_entries", "charts_clean", done["enriched"],
                  "Drop entries without a track id or without positive streams."),
-            Step("load", paths.track_database or "none", "track_database", done["inputs"],
+            Step("load", paths.track_database or "none", "track_database", done["tracks"],
                  "Load the track database."),
-            Step("load", paths.track_features or "none", "track_features", done["inputs"],
+            Step("load", paths.track_features or "none", "track_features", done["tracks"],
                  "Load the second source of audio features.", "Changes no output"),
             Step("clean_nulls", "track_database", "tracks", done["tracks"],
                  "Keep the first row of each track that has an id."),

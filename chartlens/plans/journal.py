@@ -1,11 +1,10 @@
 """The audit trail of the batch job: rows before and after every step."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.runtime.scratch import local_frame
@@ -21,7 +20,7 @@ class Step(NamedTuple):
     action: str
     source: str
     target: str
-    finished_at: datetime
+    finished_at: str
     description: str
     notes: str = ""
 
@@ -40,14 +39,15 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: counts.get(tag, 0) for tag, name in enumerate(tables)}
 
 
-def pipeline_journal(steps: Sequence[Step], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One numbered row per step, with the row counts of the tables that it names."""
-    counts, rows = count_rows(tables), []
+def pipeline_journal(
+    spark: SparkSession, steps: Sequence[Step], counts: Mapping[str, int]
+) -> DataFrame:
+    """One numbered row per step, with the ``counts`` of the tables that it names."""
+    rows = []
     for number, step in enumerate(steps, start=1):
         after = counts[step.source if step.action == "export" else step.target]
         before = None if step.action in _WITHOUT_ROWS_BEFORE else counts[step.source]
         removed = None if before is None else before - after
-        what = (step.action, step.source, step.target, step.description)
-        when = step.finished_at.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        rows.append((number, when, *what, before, after, removed, step.notes.format_map(counts)))
-    return local_frame(next(iter(tables.values())).sparkSession, rows, JOURNAL_SCHEMA).coalesce(1)
+        what = (step.finished_at, step.action, step.source, step.target, step.description)
+        rows.append((number, *what, before, after, removed, step.notes.format_map(counts)))
+    return local_frame(spark, rows, JOURNAL_SCHEMA).coalesce(1)

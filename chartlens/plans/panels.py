@@ -42,7 +42,9 @@ def _panel_builders(
         "kpi_cards": lambda: insights.kpi_summary(kpis, cells, selections, settings.market_codes),
         "top_genre_shares": lambda: insights.top_genre_shares(kpis, selections),
         "other_share_alert": lambda: insights.other_share_alert(kpis, selections, settings.years),
-        "top_tracks_board": lambda: insights.top_tracks_board(scouting_list, names, selections),
+        "top_tracks_board": lambda: insights.top_tracks_board(
+            scouting_list, names, selections, settings.search_url
+        ),
         "feature_correlation": lambda: audio.feature_correlation(entries, selections),
         "score_histogram": lambda: score_analysis.score_histogram(entries),
         "score_summary": lambda: score_analysis.score_summary(entries, selections),

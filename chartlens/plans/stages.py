@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.runtime import files
-from chartlens.sources.publishing import read_notes, read_table, write_table
+from chartlens.sources.publishing import OutputFolder, read_notes, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,3 +35,7 @@ class Stages:
             log.info("Stage %s is already stored", name)
             return read_table(self.spark, path)
         return write_table(build(), path, notes={"fingerprint": self.fingerprint})
+
+    def finished_at(self, name: str) -> str | None:
+        """When a stage was stored, be it by this run or an earlier one."""
+        return OutputFolder(self.spark, f"{self.folder}/{name}").latest().time

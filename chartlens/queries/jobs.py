@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.functions.dates import utc_day
-from chartlens.functions.text import non_empty
 from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT
 from chartlens.operators.kpis import genre_kpis
+from chartlens.operators.quality import column_profile
 from chartlens.operators.tracks import conform_tracks, genre_dimension
 from chartlens.plans import maintenance
 from chartlens.plans.entry_store import EntryStore
@@ -21,7 +21,7 @@ from chartlens.plans.panels import refresh_panels
 from chartlens.queries.tables import Tables
 from chartlens.runtime.scratch import materialize, scratch_path
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, GenreRule, Settings
-from chartlens.sources import schemas, uploads
+from chartlens.sources import uploads
 from chartlens.sources.inputs import read_rules
 from chartlens.sources.marts import read_marts, write_marts
 
@@ -132,25 +132,10 @@ def _export_unchecked(tables: Tables) -> str:
     return paths.output
 
 
-def _column_profile(name: str, mart: DataFrame) -> DataFrame:
-    def profile(column: str, is_text: bool):
-        length = F.zeroifnull(F.sum(F.length(column))) if is_text else F.lit(None).cast("long")
-        return F.struct(
-            F.lit(name).alias("mart"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(non_empty(column) if is_text else column).alias("filled"),
-            length.alias("text_length"),
-        )
-
-    profiles = [profile(field.name, field.dataType == schemas.TEXT) for field in mart.schema]
-    return mart.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
-
-
 def marts_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the marts as CSV and load them again; profiles each column as it came back."""
     marts = read_marts(spark, _export_unchecked(Tables(spark, data_dir, output_dir)))
-    return reduce(DataFrame.union, [_column_profile(name, mart) for name, mart in marts.items()])
+    return reduce(DataFrame.union, [column_profile(name, mart) for name, mart in marts.items()])
 
 
 def panel_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

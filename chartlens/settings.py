@@ -16,6 +16,8 @@ SUCCESS_CUTOFF = 65.0
 MIN_STREAMS = 1000.0
 # Listener charts reflect real plays, so a track there counts more than one in the catalogue feed.
 LISTENER_WEIGHT = 1.2
+# The start of the link with which a board lets its reader look a track up.
+SEARCH_URL = "https://play.tunes.example/search/"
 
 # Valid range of each numeric input; None leaves a side open.
 AUDIO_RANGES = {
@@ -65,6 +67,8 @@ class Settings:
     success_cutoff: float = SUCCESS_CUTOFF
     recent_years: int = 2
     min_streams: float = MIN_STREAMS
+    listener_weight: float = LISTENER_WEIGHT
+    search_url: str = SEARCH_URL
 
     def __post_init__(self) -> None:
         if not 1 <= self.first_year <= self.last_year <= 9999:

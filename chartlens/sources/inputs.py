@@ -12,6 +12,7 @@ from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import GenreRule
 from chartlens.sources import schemas
 from chartlens.sources.csv_files import holds_csv, read_in_order
+from chartlens.vocabulary import rules_in_order
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +61,7 @@ def _as_rules(table: DataFrame) -> tuple[GenreRule, ...]:
 def read_rules(spark: SparkSession, path: str) -> tuple[GenreRule, ...]:
     """Genre rules from a table, or from a JSON object of pattern and label in rule order."""
     if path.endswith(".json"):
-        listed = files.read_json(spark, path).items()
-        return tuple(GenreRule(priority, *rule) for priority, rule in enumerate(listed, start=1))
+        return rules_in_order(files.read_json(spark, path).items())
     return _as_rules(spark.read.schema(schemas.GENRE_RULES).parquet(path))
 
 

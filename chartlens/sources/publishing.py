@@ -6,6 +6,7 @@ last good output stays readable and a restart needs no repair. One writer per fo
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from chartlens.runtime import files
 from chartlens.runtime.scratch import collect_small, local_frame
 
+# Rows are shuffled before a write only if each task might otherwise write more files than this.
+MAX_FILES_PER_TASK = 8
+
 
 class Change(NamedTuple):
     """Identifies an update, so that a replay of it can be told from a new one."""
@@ -29,6 +33,11 @@ class Commit(NamedTuple):
     number: int
     parts: dict[str, str]
     notes: dict
+    time: str | None = None
+
+
+def utc_now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
 class OutputFolder:
@@ -67,7 +76,7 @@ class OutputFolder:
         written = [name for name in files.list_names(self.spark, version) if name[0] not in "._"]
         parts = {name: base.parts[name] for name in keep}
         parts |= {name: f"{version_name}/{name}" for name in written}
-        commit = Commit(base.number + 1, parts, dict(notes or {}))
+        commit = Commit(base.number + 1, parts, dict(notes or {}), utc_now())
         if self._latest_number() != base.number:
             raise FileExistsError(f"Another writer has changed {self.path} in the meantime")
         files.write_json(self.spark, self._commit_path(commit.number), commit._asdict())
@@ -177,13 +186,11 @@ class PartitionedTable:
         """Let ``rows`` be the whole content of ``partitions``, and record ``change`` with it."""
         base = self.folder.latest()
         version = self.folder.new_version(base)
-        # Rebalancing merges small partitions into few files and splits large ones over tasks.
-        (
-            rows.select(*self.schema.names, F.col(self.partition_by).alias("part"))
-            .hint("rebalance", "part")
-            .write.partitionBy("part")
-            .parquet(version)
-        )
+        labelled = rows.select(*self.schema.names, F.col(self.partition_by).alias("part"))
+        if len(partitions) > MAX_FILES_PER_TASK:
+            # This gathers small partitions in one task each and still splits large ones.
+            labelled = labelled.hint("rebalance", "part")
+        labelled.write.partitionBy("part").parquet(version)
         applied = base.notes.get("applied", {}) | dict([change] if change else [])
         self.folder.commit(
             base,

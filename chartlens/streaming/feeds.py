@@ -15,8 +15,9 @@ from chartlens.operators import live
 from chartlens.operators.feed_quality import failure_bursts, outage_spells
 from chartlens.operators.insights import historical_genre_share
 from chartlens.operators.selections import selection_of
+from chartlens.runtime.concurrency import run_together
 from chartlens.runtime.scratch import pin
-from chartlens.settings import DEFAULTS, GenreRule
+from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources.feeds import one_row_per_track
 from chartlens.sources.publishing import PartitionedTable, write_table
 from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch, for_each_update
@@ -37,21 +38,25 @@ def deviation_monitor(
     kpis: DataFrame,
     keywords: Sequence[GenreRule],
     folder: str,
-    markets: Sequence[str] = DEFAULTS.market_codes,
+    settings: Settings = DEFAULTS,
     refresh: str | None = LIVE_REFRESH,
 ) -> StreamingQuery:
     """Keep the tables ``deviations`` and ``summaries`` of live shares against history current."""
+    markets = settings.market_codes
     selection = selection_of(markets)
     history = pin(historical_genre_share(kpis, selection))
 
     def restate(slots: DataFrame) -> None:
-        shares = live.live_genre_share(live.live_track_genres(slots, keywords), selection)
-        deviations = live.genre_deviation(shares, history)
+        tracks = live.live_track_genres(slots, keywords, settings.listener_weight)
+        deviations = live.genre_deviation(live.live_genre_share(tracks, selection), history)
         index = F.avg(F.abs("deviation")).over(Window.partitionBy(*live.COMPARISON))
         placed = live.strongest_first(deviations).withColumn("deviation_index", index)
         summaries = live.deviation_summary(deviations)
-        _restate_slots(f"{folder}/deviations", placed, ["slot_start"], slots)
-        _restate_slots(f"{folder}/summaries", summaries, ["slot_start"], slots)
+        run_together(
+            slots.sparkSession,
+            lambda: _restate_slots(f"{folder}/deviations", placed, ["slot_start"], slots),
+            lambda: _restate_slots(f"{folder}/summaries", summaries, ["slot_start"], slots),
+        )
 
     return for_each_update(live.slot_answers(responses, markets), restate, folder, refresh)
 
@@ -59,10 +64,11 @@ def deviation_monitor(
 def leaderboard_monitor(
     responses: DataFrame,
     folder: str,
-    markets: Sequence[str] = DEFAULTS.market_codes,
+    settings: Settings = DEFAULTS,
     refresh: str | None = LIVE_REFRESH,
 ) -> StreamingQuery:
     """Keep the table ``board`` at the top tracks of each market's latest catalogue answer."""
+    markets = settings.market_codes
     asked = (F.col("requested") == live.board_request(markets)) & F.col("market").isin(*markets)
     latest = live.latest_catalog_answers(responses.where(asked), ["market"])
 

@@ -1,22 +1,60 @@
 """The genre vocabulary that applies when a job is given no rule or keyword table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from chartlens.settings import GenreRule
 
-# Styles that make up each main genre. Earlier entries win when several occur in a style.
-STYLES = {
-    "Pop": ["pop", "dance pop", "electropop", "indie pop", "synth-pop", "teen pop", "k-pop",
-            "latin pop"],
-    "Hip-Hop": ["hip hop", "rap", "trap", "cloud rap", "emo rap", "gangster rap",
-                "german hip hop", "dfw rap", "deep german hip hop"],
-    "Electronic": ["edm", "electronic", "house", "techno", "dubstep", "trance", "deep house",
-                   "progressive house", "big room"],
-    "Rock": ["rock", "alternative rock", "indie rock", "hard rock", "punk rock", "classic rock"],
-    "R&B": ["r&b", "r & b", "soul", "neo soul"],
-    "Latin": ["latin", "reggaeton", "bachata", "salsa", "sertanejo", "funk carioca", "forro"],
-    "Country": ["country", "country pop", "bluegrass"],
-    "Jazz": ["jazz", "bebop", "smooth jazz"],
+# The main genre of each style. Earlier entries win when several occur in a style.
+GENRE_OF_STYLE = {
+    "pop": "Pop",
+    "dance pop": "Pop",
+    "electropop": "Pop",
+    "indie pop": "Pop",
+    "synth-pop": "Pop",
+    "teen pop": "Pop",
+    "k-pop": "Pop",
+    "latin pop": "Pop",
+    "hip hop": "Hip-Hop",
+    "rap": "Hip-Hop",
+    "trap": "Hip-Hop",
+    "cloud rap": "Hip-Hop",
+    "emo rap": "Hip-Hop",
+    "gangster rap": "Hip-Hop",
+    "german hip hop": "Hip-Hop",
+    "dfw rap": "Hip-Hop",
+    "deep german hip hop": "Hip-Hop",
+    "edm": "Electronic",
+    "electronic": "Electronic",
+    "house": "Electronic",
+    "techno": "Electronic",
+    "dubstep": "Electronic",
+    "trance": "Electronic",
+    "deep house": "Electronic",
+    "progressive house": "Electronic",
+    "big room": "Electronic",
+    "rock": "Rock",
+    "alternative rock": "Rock",
+    "indie rock": "Rock",
+    "hard rock": "Rock",
+    "punk rock": "Rock",
+    "classic rock": "Rock",
+    "r&b": "R&B",
+    "r & b": "R&B",
+    "soul": "R&B",
+    "neo soul": "R&B",
+    "latin": "Latin",
+    "reggaeton": "Latin",
+    "bachata": "Latin",
+    "salsa": "Latin",
+    "sertanejo": "Latin",
+    "funk carioca": "Latin",
+    "forro": "Latin",
+    "country": "Country",
+    "country pop": "Country",
+    "bluegrass": "Country",
+    "jazz": "Jazz",
+    "bebop": "Jazz",
+    "smooth jazz": "Jazz",
 }
 
 # Words in a track's name or artist that hint at a main genre. Earlier genres win.
@@ -33,11 +71,13 @@ HINT_WORDS = {
 }
 
 
-def rules_in_order(patterns_by_genre: Mapping[str, Sequence[str]]) -> tuple[GenreRule, ...]:
-    """One rule per pattern, with priorities that follow the order of listing."""
-    listed = [(text, genre) for genre, texts in patterns_by_genre.items() for text in texts]
-    return tuple(GenreRule(priority, *rule) for priority, rule in enumerate(listed, start=1))
+def rules_in_order(labelled_patterns: Iterable[tuple[str, str]]) -> tuple[GenreRule, ...]:
+    """One rule per pattern and label, with priorities that follow the order of listing."""
+    numbered = enumerate(labelled_patterns, start=1)
+    return tuple(GenreRule(priority, pattern, label) for priority, (pattern, label) in numbered)
 
 
-DEFAULT_RULES = rules_in_order(STYLES)
-DEFAULT_KEYWORDS = rules_in_order(HINT_WORDS)
+DEFAULT_RULES = rules_in_order(GENRE_OF_STYLE.items())
+DEFAULT_KEYWORDS = rules_in_order(
+    (word, genre) for genre, words in HINT_WORDS.items() for word in words
+)

@@ -139,6 +139,7 @@ def test_a_run_that_dies_while_exporting_resumes_without_redoing_stages(spark, p
     with pytest.raises(FileNotFoundError):
         marts.read_marts(spark, paths.output)
 
+    monkeypatch.setattr(etl, "read_charts", must_not_run)
     monkeypatch.setattr(cleaning, "first_entries", must_not_run)
     monkeypatch.setattr(etl, "enrich_charts", must_not_run)
     for _ in range(2):
