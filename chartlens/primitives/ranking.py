@@ -53,8 +53,11 @@ def number_rows(
     last sort column is spread out. ``order`` must be unique within a group.
     """
     keys = [*by, *order]
+    # Were the input recomputed after a failure, a sum could come out a hair different and carry
+    # its row across a partition boundary.
     laid_out = (
-        frame.repartitionByRange(*keys)
+        materialize(frame, "unsorted")
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

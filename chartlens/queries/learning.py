@@ -1,6 +1,7 @@
 """Fitting the models, storing them and applying them to all tracks."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,19 @@ from chartlens.models.neighbors import nearest_tracks
 from chartlens.operators.kpis import high_potential_tracks
 from chartlens.operators.tracks import audio_dimension, sound_points
 from chartlens.queries.tables import Tables
-from chartlens.runtime.scratch import materialize
+from chartlens.runtime.scratch import local_frame, materialize
 from chartlens.settings import DEFAULTS
 from chartlens.sources.publishing import OutputFolder
 
 log = logging.getLogger(__name__)
 
 
+def _report(tables: Tables, name: str, measures: Mapping[str, float | None]) -> None:
+    """Log a model's quality on the test tracks and store it beside the model."""
+    log.info("%s: %s", name, measures)
+    tables.store(local_frame(tables.spark, measures.items(), "measure string, value double"), name)
+
+
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every high-potential track, the five known tracks that sound most alike."""
     tables = Tables(spark, data_dir)
@@ -41,7 +48,7 @@ def genre_from_audio(
     examples = materialize(points, "examples")
     model = tables.store(genre_audio.fit(only(examples, TRAIN)), "genre_audio_model")
     predictions = genre_audio.predict(model, examples).drop("point")
-    log.info("Test accuracy: %s", held_out_accuracy(predictions, "predicted_genre"))
+    _report(tables, "genre_audio_accuracy", held_out_accuracy(predictions, "predicted_genre"))
     return predictions
 
 
@@ -56,7 +63,7 @@ def genre_from_title(
     model = genre_title.TitleModel.load(spark, path)
     predictions = materialize(genre_title.predict(model, examples, kept), "predictions")
     accuracy = held_out_accuracy(predictions, "predicted_genre", "keyword_genre")
-    log.info("Test accuracy: %s", accuracy)
+    _report(tables, "genre_title_accuracy", accuracy)
     return predictions
 
 
@@ -69,7 +76,7 @@ def hit_likelihood(spark: SparkSession, data_dir: str, output_dir: str | None =
     if model is not None:
         folder = OutputFolder(spark, tables.output("hit_model"))
         folder.replace(lambda version: model.save(f"{version}/model"))
-        log.info("Test area under the ROC curve: %.3f", hits.held_out_auc(predictions))
+        _report(tables, "hit_model_quality", {"area_under_roc": hits.held_out_auc(predictions)})
     return predictions.select("track_id", "is_top10", "split", "probability")
 
 

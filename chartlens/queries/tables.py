@@ -73,7 +73,7 @@ class Tables:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return self.spark.read.schema(schemas.CSV_UPLOADS).parquet(self.path("csv_uploads"))
+        return inputs.read_optional(self.spark, self.path("csv_uploads"), schemas.CSV_UPLOADS)
 
     @cached_property
     def rules(self) -> tuple[GenreRule, ...]:
