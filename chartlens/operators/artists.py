@@ -1,20 +1,15 @@
 """Chart results rolled up to the artists behind them."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.numbers import percent
 from chartlens.functions.text import credited_artists, lead_artist
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.genre_upkeep import commonest_genre
-from chartlens.operators.kpis import count_successes, with_genre
-from chartlens.primitives.joins import HotKeys
+from chartlens.operators.kpis import count_successes
 from chartlens.primitives.ranking import number_rows, top_rows
 from chartlens.runtime.scratch import materialize
-from chartlens.settings import OTHER, SUCCESS_CUTOFF
+from chartlens.settings import SUCCESS_CUTOFF
 
 LEADING_ARTISTS = 10
 
@@ -67,59 +62,3 @@ def artist_concentration(entries: DataFrame) -> DataFrame:
         .withColumn("top_ten_share", percent("leading_streams", "streams"))
         .drop("leading_streams", "streams")
     )
-
-
-def collaborations(credits: DataFrame) -> DataFrame:
-    """The edges of the artist graph in both directions, from a column of credited ``names``.
-
-    Only the names within one credit are linked, and each distinct credit is unfolded once however
-    often it charted.
-    """
-    teams = credits.where(F.size("names") > 1).select(F.sort_array("names").alias("names"))
-    return (
-        teams.distinct()
-        .withColumn("artist_name", F.explode("names"))
-        .select("artist_name", F.explode("names").alias("partner"))
-        .where(F.col("artist_name") != F.col("partner"))
-        .distinct()
-    )
-
-
-def propagate_genres(entries: DataFrame) -> DataFrame:
-    """A genre for every artist: that of their own tracks, else that of their collaborators.
-
-    Genres spread outwards one collaboration at a time; ``round_no`` is the number of steps from an
-    artist with a track of known genre.
-    """
-    credits = materialize(
-        with_genre(entries)
-        .select("track_id", "genre", "artist")
-        .distinct()
-        .select("track_id", "genre", credited_artists("artist").alias("names")),
-        "credits",
-    )
-    credited = credits.select("track_id", "genre", F.explode("names").alias("artist_name"))
-    links = materialize(collaborations(credits), "collaborations")
-    degrees = links.groupBy("artist_name").agg(F.count("*").alias("collaborators"))
-    hubs = HotKeys(degrees, ["artist_name"], "collaborators")
-
-    waves: list[DataFrame] = []
-    votes = credited.where(F.col("genre") != OTHER).distinct()
-    for step in count():
-        labelled = commonest_genre(votes, "artist_name").withColumn("round_no", F.lit(step))
-        waves.append(materialize(labelled, "labelled-artists"))
-        if waves[-1].isEmpty():
-            break
-        # Links go both ways, so the labelled partners of a wave are in it or in the one before.
-        settled = reduce(DataFrame.union, waves[-2:])
-        voters = waves[-1].select(F.col("artist_name").alias("partner"), "genre")
-        reached = hubs.join(links, voters, ["partner"])
-        votes = hubs.join(reached, settled, ["artist_name"], "left_anti")
-
-    return (
-        credited.select("artist_name")
-        .distinct()
-        .join(reduce(DataFrame.union, waves), "artist_name", "left")
-        .join(degrees, "artist_name", "left")
-        .fillna({"genre": OTHER, "collaborators": 0})
-    )

@@ -21,9 +21,10 @@ from chartlens.settings import OTHER, GenreRule
 from chartlens.sources.schemas import GENRE_RULES
 
 
-def commonest_genre(votes: DataFrame, by: str) -> DataFrame:
-    """The ``genre`` with the most rows per key; ties go to the first in code-point order."""
-    tally = votes.groupBy(by, "genre").agg((-F.count("*")).alias("against"))
+def commonest_genre(votes: DataFrame, by: str, weight: str | None = None) -> DataFrame:
+    """The ``genre`` with the most rows, or ``weight``, per key; ties go to the first by name."""
+    support = F.sum(weight) if weight else F.count("*")
+    tally = votes.groupBy(by, "genre").agg((-support).alias("against"))
     return tally.groupBy(by).agg(F.min(F.struct("against", "genre"))["genre"].alias("genre"))
 
 

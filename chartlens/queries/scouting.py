@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlens.operators import artists, identity, kpis, markets, timelines
+from chartlens.operators import artists, collaborations, identity, kpis, markets, timelines
 from chartlens.operators.enrichment import enrich_charts
 from chartlens.queries.tables import Tables
 from chartlens.runtime.scratch import pin
@@ -56,7 +56,7 @@ def artist_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres for artists without metadata, spread along their collaborations."""
-    return artists.propagate_genres(Tables(spark, data_dir).with_genres("artist"))
+    return collaborations.propagate_genres(Tables(spark, data_dir).with_genres("artist"))
 
 
 def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ SESSION_OPTIONS = {
     # sessions, streaming batches reuse them too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state is never expired, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM's Unicode case mapping spares every executor seconds of loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each Column operation triples the time to build a plan.

@@ -149,6 +149,12 @@ def test_a_run_that_dies_while_exporting_resumes_without_redoing_stages(spark, p
     assert len(list(Path(paths.output).glob("*/market_trends"))) == 1
 
 
+def test_missing_charts_stop_the_job(spark, paths, tmp_path):
+    alone = etl.EtlPaths(f"{tmp_path}/absent", paths.output, work=paths.work)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        etl.run_etl(spark, alone)
+
+
 def test_stored_stages_are_not_reused_for_changed_input(spark, paths, tmp_path):
     assert etl.EtlRun(spark, paths).enriched.count() == 2
     write_tables(tmp_path / "in", chart_entries=[line(1)])

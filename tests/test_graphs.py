@@ -3,8 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import count
 
-from chartlens.operators.artists import propagate_genres
-from chartlens.operators.identity import connected_components
+from chartlens.operators.collaborations import propagate_genres
+from chartlens.primitives.components import connected_components
 from chartlens.queries.scouting import artist_genre_propagation, track_identity_groups
 from chartlens.runtime.scratch import local_frame
 from tests.support import by_sql, rows
@@ -80,3 +80,11 @@ def test_genres_spread_through_ties_chains_and_a_choir(spark, salting):
     ]
     table = local_frame(spark, entries, "track_id string, artist string, genre_harmonized string")
     assert rows(propagate_genres(table)) == spread_genres(entries)
+
+
+def test_a_credit_with_very_many_names_is_not_unfolded_into_pairs(spark):
+    choir = ", ".join(f"Voice {n}" for n in range(50_000))
+    entries = [("1", "Lead", "Jazz"), ("2", f"Lead, {choir}", "Other"), ("3", choir, "Other")]
+    table = local_frame(spark, entries, "track_id string, artist string, genre_harmonized string")
+    kinds = propagate_genres(table).groupBy("genre", "round_no", "collaborators").count()
+    assert rows(kinds) == [("Jazz", 0, 50_000, 1), ("Jazz", 1, 50_000, 50_000)]
