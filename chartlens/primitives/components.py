@@ -2,24 +2,29 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.primitives.joins import HotKeys
 from chartlens.runtime.scratch import materialize
 
 
+def _standing(node: Column, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node) if seed else F.lit(0), node.alias("id"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that occurs in the edges ``a``, ``b``.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. A fresh hash
-    per pass shrinks any graph by a constant factor on average, so even a long chain takes only a
-    logarithmic number of passes, and no component is ever gathered in one place.
+    Each pass merges every node into the lowest of itself and its neighbours. The first pass goes by
+    id, which settles at once any group that is linked through its lowest id. Each later pass goes
+    by a fresh hash, which shrinks any graph by a constant factor on average. So even a long chain
+    takes only a logarithmic number of passes, and no component is ever gathered in one place.
     """
     a, b = F.col("a"), F.col("b")
     merges = []
     for seed in count():
-        lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), n), n.alias("id")) for n in (a, b)])
+        lower = F.least(_standing(a, seed), _standing(b, seed))
         nodes = materialize(
             edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("lower"))
             .groupBy("node")
