@@ -102,7 +102,10 @@ def _watch_charts(spark: SparkSession, args: Arguments) -> int:
 
 def _query(spark: SparkSession, args: Arguments) -> int:
     """Run one query over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    if args.output and "output_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} writes nothing; use --save to keep its result")
+    result = query(spark, args.data, args.output) if args.output else query(spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -150,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    query.add_argument("--output", metavar="PATH", help="keep the tables or models that it writes")
     query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command("leftovers", _leftovers, "folder")
 

@@ -195,12 +195,12 @@ def kpi_incremental_refresh(
     tables = Tables(spark, data_dir, output_dir)
     store = EntryStore(spark, tables.output("entries"))
     stored = maintenance.kpi_table(spark, tables.output("genre_kpis"))
-    was_known = F.col("delivered_at") < cutoff
+    tracks, was_known = tables.stored_tracks(), F.col("delivered_at") < cutoff
 
     store.merge(tables.lines.where(was_known), delivery=0)
-    maintenance.refresh_kpis(store, tables.tracks, stored)
+    maintenance.refresh_kpis(store, tracks, stored)
     store.merge(tables.lines.where(~was_known), delivery=1)
-    return maintenance.refresh_kpis(store, tables.tracks, stored)
+    return maintenance.refresh_kpis(store, tracks, stored)
 
 
 def genre_rule_restatement(
@@ -215,4 +215,5 @@ def genre_rule_restatement(
     kpis.replace_partitions(years, genre_kpis(enriched.read()))
 
     drafts = read_rules(spark, tables.path("genre_rule_drafts"))
-    return maintenance.restate_genres(enriched, kpis, genre_dimension(tables.database, drafts))
+    genres = materialize(genre_dimension(tables.database, drafts), "genres")
+    return maintenance.restate_genres(enriched, kpis, genres)

@@ -16,8 +16,8 @@ from chartlens.sources.uploads import chart_records
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the charts the track database and the genre rules cover."""
-    tables = Tables(spark, data_dir)
-    return quality.coverage_report(tables.clean(), tables.tracks)
+    entries, genres = Tables(spark, data_dir).clean_and_tracks(columns=["genre_harmonized"])
+    return quality.coverage_report(entries, genres)
 
 
 def corrupt_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

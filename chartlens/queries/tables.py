@@ -95,17 +95,18 @@ class Tables:
         """The clean entries, with only the named text columns of their lines."""
         return clean_charts(self.lines, text=text)
 
+    def stored_tracks(self, columns: Sequence[str] = TRACK_COLUMNS) -> DataFrame:
+        """Some columns of the tracks, computed once for a query that reads them repeatedly."""
+        tracks = self.tracks if "genre_harmonized" in columns else audio_dimension(self.database)
+        return materialize(tracks.select("track_id", *columns), "tracks")
+
     def clean_and_tracks(
         self, *text: str, columns: Sequence[str] = TRACK_COLUMNS
     ) -> list[DataFrame]:
-        """The clean entries and some stored ``columns`` of the tracks, prepared side by side."""
-
-        def stored_tracks() -> DataFrame:
-            needs_rules = "genre_harmonized" in columns
-            tracks = self.tracks if needs_rules else audio_dimension(self.database)
-            return materialize(tracks.select("track_id", *columns), "tracks")
-
-        return run_together(self.spark, lambda: self.clean(*text), stored_tracks)
+        """``clean`` and ``stored_tracks``, prepared side by side."""
+        return run_together(
+            self.spark, lambda: self.clean(*text), lambda: self.stored_tracks(columns)
+        )
 
     def with_audio(self) -> DataFrame:
         """Clean entries with audio features, for queries that need neither genre nor score."""

@@ -12,7 +12,7 @@ from chartlens.plans.panels import refresh_panels
 from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
 from chartlens.sources import marts
-from chartlens.sources.publishing import OutputFolder
+from chartlens.sources.publishing import OutputFolder, read_table
 from tests.support import assert_same_rows, by_sql, line, link, raw_rows, rows, write_tables
 
 
@@ -181,3 +181,16 @@ def test_the_command_line_goes_from_csv_files_to_panels(spark, tmp_path, capsys)
     printed = dict(row.split("\t") for row in capsys.readouterr().out.splitlines() if "\t" in row)
     cards = spark.read.parquet(printed["kpi_cards"])
     assert rows(cards, "selection", "top_genre") == 2 * [("JP", "Electronic")]
+
+
+def test_the_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys):
+    assert cli.main(["list"]) == cli.OK
+    assert "market_trends " in capsys.readouterr().out
+
+    folders = ["--data", messy_dir, "--output", str(tmp_path)]
+    assert cli.main(["query", "feed_health", *folders], spark) == cli.BAD_INPUT
+    command = ["query", "market_trends", *folders, "--save", f"{tmp_path}/result"]
+    assert cli.main(command, spark) == cli.OK
+    expected = by_sql(messy_dir, "market_trends")
+    assert_same_rows(read_table(spark, f"{tmp_path}/market_trends"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
