@@ -12,11 +12,7 @@ TEST_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
-    # On inputs this small the optimising JIT compiler costs more time than it saves.
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=400m"
-        " -XX:+UseParallelGC -Xmn500m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=400m",
     # Far from UTC and off the full hour, to expose any dependence on the session's zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
