@@ -23,6 +23,11 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
+def indexes_below(count: Column | int) -> Column:
+    """The array 0, 1, ..., ``count`` - 1, for a count of at least 1."""
+    return F.sequence(F.lit(0), F.lit(count) - 1)
+
+
 def map_codes(
     code: ColumnOrName, mapping: Mapping[str, str | None], default: Column | None = None
 ) -> Column:

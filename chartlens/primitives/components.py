@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.primitives.joins import HotKeys
-from chartlens.runtime.scratch import materialize
+from chartlens.runtime.scratch import materialize, release
 
 
 def _standing(node: Column, seed: int) -> Column:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only a logarithmic number of passes, and no component is ever gathered in one place.
     """
     a, b = F.col("a"), F.col("b")
-    merges = []
+    merges, spent = [], []
     for seed in count():
         lower = F.least(_standing(a, seed), _standing(b, seed))
         nodes = materialize(
@@ -42,8 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct(),
             "edges",
         )
+        release(*spent)
+        spent = [edges]
         if edges.isEmpty():
             break
+    release(*spent)
 
     # Going backwards, each join is only as large as the graph was at that pass.
     _, labels = merges.pop()

@@ -1,6 +1,5 @@
 """Joins that need more care than a plain ``join`` gives them."""
 
-import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -8,27 +7,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.functions.columns import constant
-from chartlens.runtime.scratch import local_frame
+from chartlens.functions.columns import indexes_below
+from chartlens.runtime.scratch import SMALL_ROWS, local_frame, pin
 
 # A key with more rows than this is split into slices of about this size.
 ROWS_PER_SLICE = 50_000
-MAX_SLICES = 20_000
-# Only the largest keys are salted. Any other holds under one percent of the rows, and is left to
-# the skew handling of adaptive execution.
-MAX_HOT_KEYS = 100
+# A list of hot keys that is too long to broadcast is joined in this many copies.
+LANES = 1024
 
 
 class HotKeys:
-    """The keys of a table that have more rows than one task should join."""
+    """The keys of a table that have more rows than one task should take."""
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str = "count"):
+    def __init__(
+        self,
+        sizes: DataFrame,
+        keys: Sequence[str],
+        size: str = "count",
+        rows_per_slice: int | None = None,
+    ):
         """``sizes`` has one row per key, with the key's number of rows in the column ``size``."""
-        large = sizes.where(F.col(size) > ROWS_PER_SLICE).select(F.xxhash64(*keys), size)
-        self.slices = {
-            key_hash: min(math.ceil(rows / ROWS_PER_SLICE), MAX_SLICES)
-            for key_hash, rows in large.orderBy(F.desc(size)).take(MAX_HOT_KEYS)
-        }
+        slices = F.ceil(F.col(size) / (rows_per_slice or ROWS_PER_SLICE))
+        hot = sizes.select(F.struct(*keys).alias("_key"), slices.alias("_slices"))
+        self._slices = pin(hot.where("_slices > 1"), SMALL_ROWS)
+        self._none = self._slices.isEmpty()
+
+    def with_slices(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the number of slices of each row's key, which is 1 unless the key is hot."""
+        if self._none:
+            return rows.withColumn(name, F.lit(1).cast("long"))
+        key = F.struct(*keys).cast(self._slices.schema["_key"].dataType)
+        keyed = rows.withColumn("_key", key)
+        if self._slices.isLocal():
+            found = keyed.join(F.broadcast(self._slices), "_key", "left")
+        else:
+            copies = self._slices.withColumn("_lane", F.explode(indexes_below(LANES)))
+            keyed = keyed.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(LANES)))
+            found = keyed.join(copies, ["_key", "_lane"], "left")
+        return found.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias(name))
 
     def join(
         self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -37,15 +53,14 @@ class HotKeys:
 
         The salt is a hash of the row, so a task that is rerun sends each row to the same slice.
         """
-        if not self.slices:
+        if self._none:
             return rows.join(per_key, list(keys), how)
-        by_hash = F.map_from_arrays(
-            constant(list(self.slices), "array<long>"),
-            constant(list(self.slices.values()), "array<int>"),
+        salted = self.with_slices(rows, keys, "_salt").withColumn(
+            "_salt", F.pmod(F.xxhash64(*rows.columns), "_salt")
+        )
+        repeated = self.with_slices(per_key, keys, "_salt").withColumn(
+            "_salt", F.explode(indexes_below(F.col("_salt")))
         )
-        slices = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
-        repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -9,6 +9,7 @@ import tempfile
 import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -23,6 +24,7 @@ from chartlens.runtime import files
 SMALL_ROWS = 100_000
 
 _process_folders: dict[str, tuple[SparkSession, str]] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -62,7 +64,17 @@ def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once and cut its lineage by writing it as a scratch table."""
-    return _written(frame, scratch_path(frame.sparkSession, label), frame.sparkSession)
+    path = scratch_path(frame.sparkSession, label)
+    table = _written(frame, path, frame.sparkSession)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` after their last reader. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.discard(table.sparkSession, path)
 
 
 @contextmanager
