@@ -1,19 +1,20 @@
 """Byte-level BPE, with the merges folded by Spark's higher-order functions.
 
-Each task gathers its documents into blocks and lists the distinct words of a block. Only those are
-merged, and the documents are then spelled from them. So a word is encoded once per block however
-often it occurs, and neither words nor tokens are shuffled.
+Each task numbers the distinct words of its documents as they stream by. Only a word's first
+occurrence is merged, and the documents are then spelled from the results. So neither words nor
+tokens are shuffled, however often a word occurs.
 
 While a word is merged, it is a byte array with four bytes per token: the UTF-8 form of a code point
 that stands for the token's id. A pair is then a slice of fixed width, and a merge is a replacement.
 """
 
 import base64
+import math
 import struct
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,17 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from chartlens.functions.columns import ColumnOrName, as_column, constant, evaluate_once
+from chartlens.functions.columns import ColumnOrName, as_column, constant
 from chartlens.llm.tasks import decoded, utf8
 from chartlens.llm.vocabulary import Vocabulary
 
-BLOCK_BYTES = 16 << 20
+# Documents move through a task in blocks of about this much text.
+BLOCK_BYTES = 1 << 20
+# A task starts afresh when the words that it remembers take this much memory.
+MEMORY_BYTES = 128 << 20
+BYTES_PER_ENTRY = 120
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
 ENTRIES_PER_BUCKET = 3
@@ -45,6 +50,11 @@ def _byte_strings(values: Iterable[bytes]) -> Column:
     return constant(encoded, "array<binary>").cast("array<string>")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. An empty fold does so without copying it."""
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
+
+
 class _RankMap:
     """A literal map from short keys to ranks.
 
@@ -86,7 +96,8 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     rank_of_word = _RankMap({piece.hex().upper(): rank for piece, rank in ranks.items()})
     rank_of_pair = _RankMap(_merge_ranks(ranks))
     all_symbols = F.lit(_symbols(*range(len(ranks)))).cast("binary")
-    byte_symbols = constant([_symbols(ranks[bytes([b])]) for b in range(256)], "array<string>")
+    all_bytes = bytes(range(256))
+    byte_symbols = _symbols(*(ranks[bytes([value])] for value in all_bytes))
 
     def offsets(tokens: Column, width: int) -> Column:
         return F.sequence(F.lit(1), F.length(tokens) - (width - 1), F.lit(SYMBOL_BYTES))
@@ -106,14 +117,14 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
             done = state(tokens, F.lit(False))
             return F.when(best.isNull(), done).otherwise(state(replaced, F.lit(True)))
 
-        return evaluate_once(F.array_min(pair_ranks), merge)
+        return _bound(F.array_min(pair_ranks), merge)
 
     def step(before: Column, _: Column) -> Column:
         tokens, width = before["tokens"], 2 * SYMBOL_BYTES
         pair_ranks = F.transform(
             offsets(tokens, width), lambda offset: rank_of_pair(cut(tokens, offset, width))
         )
-        after = evaluate_once(pair_ranks, lambda found: merge_best(tokens, found))
+        after = _bound(pair_ranks, lambda found: merge_best(tokens, found))
         return F.when(before["merging"] & (F.length(tokens) >= width), after).otherwise(before)
 
     def ids(final: Column) -> Column:
@@ -123,43 +134,62 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
             lambda offset: F.ascii(cut(tokens, offset, SYMBOL_BYTES).cast("string")) - FIRST_SYMBOL,
         )
 
-    def byte_symbol(place: Column) -> Column:
-        return byte_symbols[F.conv(F.hex(cut(word, place, 1)), 16, 10).cast("int")]
-
-    places = F.sequence(F.lit(1), F.length(word))
-    unmerged = state(F.array_join(F.transform(places, byte_symbol), ""), F.lit(True))
-    whole = rank_of_word(F.hex(word).cast("binary"))
-    return evaluate_once(
-        whole,
-        lambda rank: F.when(rank.isNull(), F.aggregate(places, unmerged, step, ids)).otherwise(
-            F.array(rank)
-        ),
-    )
+    def merged(rank: Column) -> Column:
+        spelled = F.translate(F.decode(word, "ISO-8859-1"), all_bytes.decode("latin-1"), byte_symbols)
+        steps = F.array_repeat(F.lit(0), F.length(word) - 1)
+        folded = F.aggregate(steps, state(spelled, F.lit(True)), step, ids)
+        return F.when(rank.isNull(), folded).otherwise(F.array(rank))
 
-
-def _block(rows: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """One row with the distinct ``words`` of some documents, and each as indexes into those."""
-    splitter = regex.compile(pattern)
-    numbers, indexes, ends = defaultdict(count().__next__), array("i"), [0]
-    for text in decoded(rows["text"]):
-        indexes.extend(map(numbers.__getitem__, splitter.findall(text)))
-        ends.append(len(indexes))
-    spellings = pa.ListArray.from_arrays(ends, np.asarray(indexes))
-    documents = pa.StructArray.from_arrays([rows["kept"], spellings], ["kept", "spelling"])
-    columns = {"words": pa.array(list(numbers), pa.binary()), "documents": documents}
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
-    )
+    return _bound(rank_of_word(F.hex(word).cast("binary")), merged)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut each batch into equal blocks of at most about ``size`` bytes, or of one document."""
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        shares = np.linspace(0, ends[-1], ends[-1] // size + 1, endpoint=False)
-        cuts = [*np.unique(np.searchsorted(ends, shares)), len(batch)]
-        for start, stop in zip(cuts, cuts[1:]):
-            yield _block(batch[start:stop], pattern)
+        cuts = [*np.unique(ends // size, return_index=True)[1], len(batch)]
+        yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))
+
+
+def _number_words(
+    blocks: Iterator[pa.RecordBatch], pattern: str, memory_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per block: its ``documents`` as word numbers, and the ``words`` that are new in it.
+
+    The new words are numbered on from ``known_words``, which is 0 when the numbering starts afresh.
+    """
+    splitter, used = regex.compile(pattern), math.inf
+    for block in blocks:
+        if used > memory_bytes:
+            numbers, used = defaultdict(count().__next__), 0
+        known, spellings, ends = len(numbers), array("i"), [0]
+        for text in decoded(block["text"]):
+            spellings.extend(map(numbers.__getitem__, splitter.findall(text, concurrent=False)))
+            ends.append(len(spellings))
+        words = pa.array(list(islice(reversed(numbers), len(numbers) - known))[::-1], pa.binary())
+        used += words.nbytes + BYTES_PER_ENTRY * len(words)
+        fields = [block["kept"], pa.ListArray.from_arrays(ends, np.asarray(spellings))]
+        documents = pa.StructArray.from_arrays(fields, ["kept", "spelling"])
+        yield pa.record_batch(
+            {
+                "known_words": [known],
+                "words": pa.ListArray.from_arrays([0, len(words)], words),
+                "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
+            }
+        )
+
+
+def _spell_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo ``_number_words``, in the same task, once the ``words`` have become lists of tokens."""
+    tokens_of_word = pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        for known, words, documents in zip(*batch.columns):
+            fresh = words.values.cast(tokens_of_word.type)
+            tokens_of_word = pa.concat_arrays([tokens_of_word[: known.as_py()], fresh])
+            kept, spellings = documents.values.flatten()
+            spelled = tokens_of_word.take(spellings.flatten())
+            ends = spelled.offsets.take(pc.subtract(spellings.offsets, spellings.offsets[0]))
+            token_ids = pa.ListArray.from_arrays(ends, spelled.values)
+            yield pa.record_batch({"kept": kept, "token_ids": token_ids})
 
 
 def encode(
@@ -167,31 +197,35 @@ def encode(
     vocabulary: Vocabulary,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    block_bytes: int = BLOCK_BYTES,
+    splits_per_task: int = 4,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """One row per input row: the columns named in ``keep``, and the ``token_ids`` of its text.
 
     There are no special tokens: their strings are ordinary text. A null or empty text has no
-    tokens, and a text longer than a block is a block of its own. A kept column that is named
-    ``token_ids`` is replaced.
+    tokens, and a long one is encoded whole. A kept column that is named ``token_ids`` is replaced.
+
+    The more text a task sees, the fewer of its words are new. It therefore takes several splits of
+    the input, as long as that leaves a task for every core.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), utf8(text).alias("text"))
-    document = StructType([rows.schema["kept"]]).add("spelling", ArrayType(IntegerType()))
-    schema = StructType().add("words", ArrayType(BinaryType())).add("documents", ArrayType(document))
-    pattern = vocabulary.pattern
-    blocks = rows.mapInArrow(lambda batches: _blocks(batches, pattern, block_bytes), schema)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    rows = rows.coalesce(max(cores, rows.rdd.getNumPartitions() // splits_per_task))
 
-    def spelled_out(tokens_of_word: Column) -> Column:
-        def spell(document: Column) -> Column:
-            ids = F.flatten(F.transform(document["spelling"], lambda word: tokens_of_word[word]))
-            return F.struct(document["kept"].alias("kept"), ids.alias("token_ids"))
-
-        return F.transform("documents", spell)
-
-    encoded_words = F.transform("words", lambda word: word_tokens(word, vocabulary))
-    documents = blocks.select(F.inline_outer(evaluate_once(encoded_words, spelled_out)))
+    document = StructType([rows.schema["kept"]]).add("spelling", ArrayType(IntegerType()))
+    numbered = StructType.fromDDL("known_words long, words array<binary>")
+    encoded = StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType()))
+    pattern, block_bytes = vocabulary.pattern, min(BLOCK_BYTES, memory_bytes // 64 + 1)
     kept = [F.col("kept")[name].alias(name) for name in keep if name != "token_ids"]
-    return documents.select(*kept, "token_ids")
+    return (
+        rows.mapInArrow(
+            lambda batches: _number_words(_blocks(batches, block_bytes), pattern, memory_bytes),
+            numbered.add("documents", ArrayType(document)),
+        )
+        .withColumn("words", F.transform("words", lambda word: word_tokens(word, vocabulary)))
+        .mapInArrow(_spell_documents, encoded)
+        .select(*kept, "token_ids")
+    )
 
 
 def _concatenated(ids: ColumnOrName, pieces: Iterable[bytes], unknown: str | None) -> Column:

@@ -46,7 +46,8 @@ def test_odd_texts_match_the_library_and_come_back(spark, file):
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file))
     table = [*enumerate(odd_texts()), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, table))
-    encoded = bpe.encode(docs, vocabulary, keep=["doc_id", "words", "token_ids"], block_bytes=5000)
+    keep = ["doc_id", "words", "token_ids"]
+    encoded = bpe.encode(docs, vocabulary, keep=keep, memory_bytes=50_000)
     found = rows(encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)))
     encode = library_encoder(vocabulary)
     assert found == [(i, "extra", encode(text or ""), (text or "").encode()) for i, text in table]
