@@ -96,8 +96,8 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
     rank_of_word = _RankMap({piece.hex().upper(): rank for piece, rank in ranks.items()})
     rank_of_pair = _RankMap(_merge_ranks(ranks))
     all_symbols = F.lit(_symbols(*range(len(ranks)))).cast("binary")
-    all_bytes = bytes(range(256))
-    byte_symbols = _symbols(*(ranks[bytes([value])] for value in all_bytes))
+    all_bytes = bytes(range(256)).decode("ISO-8859-1")
+    byte_symbols = _symbols(*(ranks[bytes([value])] for value in range(256)))
 
     def offsets(tokens: Column, width: int) -> Column:
         return F.sequence(F.lit(1), F.length(tokens) - (width - 1), F.lit(SYMBOL_BYTES))
@@ -135,7 +135,7 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
         )
 
     def merged(rank: Column) -> Column:
-        spelled = F.translate(F.decode(word, "ISO-8859-1"), all_bytes.decode("latin-1"), byte_symbols)
+        spelled = F.translate(F.decode(word, "ISO-8859-1"), all_bytes, byte_symbols)
         steps = F.array_repeat(F.lit(0), F.length(word) - 1)
         folded = F.aggregate(steps, state(spelled, F.lit(True)), step, ids)
         return F.when(rank.isNull(), folded).otherwise(F.array(rank))

@@ -105,7 +105,7 @@ class ChatTemplate:
 
 def _followed_by(before: Column, after: Column) -> Column:
     """Two changes to a message as one. This is associative, so a log can be folded in runs."""
-    text = F.when(after["restarts"], after["text"]).otherwise(F.concat(before["text"], after["text"]))
+    text = F.concat(F.when(after["restarts"], "").otherwise(before["text"]), after["text"])
     return F.struct(
         (before["restarts"] | after["restarts"]).alias("restarts"),
         F.when(after["restarts"], after["deleted"]).otherwise(before["deleted"]).alias("deleted"),

@@ -130,7 +130,8 @@ def _comparable(vector: Column, label: Column) -> Column:
 def _coded(classes: DataFrame, search: LinkSearch) -> DataFrame:
     labels = HotKeys(classes.groupBy("label").count(), ["label"], rows_per_slice=search.cell_rows)
     planes = F.least(F.ceil(F.log2("cells")), F.lit(MAX_PLANES))
-    schema = StructType([*classes.select("node", "label").schema, *StructType.fromDDL(CODE_COLUMNS)])
+    passed_on = classes.select("node", "label").schema
+    schema = StructType([*passed_on, *StructType.fromDDL(CODE_COLUMNS)])
     return (
         labels.with_slices(classes.select("node", "label", "vector"), ["label"], "cells")
         .select("node", "label", "vector", planes.alias("planes"))

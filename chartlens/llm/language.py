@@ -57,7 +57,8 @@ def _grams(texts: Iterable[str], letters: np.ndarray) -> Iterator[tuple[np.ndarr
         size = min(CHARS_AT_A_TIME, len(joined) - 1 - start)
         window = joined[start : start + size + ORDERS[-1]].ljust(size + ORDERS[-1])
         codes = letters[np.frombuffer(window.encode("utf-32-le"), "<u4")].astype(np.uint64)
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends - start, 0, size), prepend=0))
+        chars_here = np.diff(np.clip(ends - start, 0, size), prepend=0)
+        owners = np.repeat(np.arange(len(texts)), chars_here)
         inside, hashes = codes[1 : size + 1] > 0, codes[1 : size + 1]
         for order in range(1, ORDERS[-1] + 1):
             if order > 1:

@@ -42,7 +42,8 @@ def into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """
     crowded = HotKeys(members.groupBy("bucket").count(), ["bucket"], rows_per_slice=block_rows)
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    tile = F.struct("bucket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    low, high = F.least(own, other), F.greatest(own, other)
+    tile = F.struct("bucket", low.alias("low"), high.alias("high"))
     return (
         crowded.with_slices(members, ["bucket"], "blocks")
         .withColumn("other", F.explode(indexes_below(F.col("blocks"))))

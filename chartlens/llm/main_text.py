@@ -2,7 +2,7 @@
 
 The paragraphs of an article share a path from the root of the page, and that path gathers much text
 and punctuation in few nodes. Menus and notices gather little, in many nodes, and much of it is link
-text (Wu, Li, Hu and Wu, "Web news extraction via path ratios", 2013). Each page is judged by itself,
+text (Wu, Li, Hu and Wu, "Web news extraction via path ratios", 2013). Each page is judged alone,
 so nothing is shuffled.
 """
 

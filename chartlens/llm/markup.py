@@ -87,6 +87,10 @@ class _Element(NamedTuple):
     furniture: _Furniture | None = None
 
 
+def _is_excluded(furniture: _Furniture | None) -> bool:
+    return furniture is not None and furniture.excluded
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     """Each text with the tag that follows it, and the tag's attributes (None in an end tag)."""
     position = 0
@@ -132,7 +136,7 @@ class _Reader:
         elif tag == "br":
             self.text(" ")
         if tag not in VOID and not (tag == "svg" and source.endswith("/")):
-            attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(source)}
+            attributes = {key.lower(): text.strip("\"'") for key, text in ATTRIBUTE.findall(source)}
             self.stack.append(self._element(tag, attributes, self.stack[-1]))
             self.open_tags[tag] += 1
 
@@ -167,7 +171,7 @@ class _Reader:
         return self.furniture[-1]
 
     def _clear_page_wrappers(self) -> None:
-        """A form or oddly named element around the title and most of the text is the page itself."""
+        """A form or oddly named element around the title and most of the text is no furniture."""
         total = 0
         for _, element, text in self.pieces:
             chars = 0 if element.in_link or element.block in HEADINGS else len(text.strip())
@@ -180,12 +184,12 @@ class _Reader:
                 inner.outer.has_title |= inner.has_title
         for inner in self.furniture:
             wraps_page = not inner.certain and inner.has_title and 2 * inner.chars > total
-            inner.excluded = not wraps_page or bool(inner.outer and inner.outer.excluded)
+            inner.excluded = not wraps_page or _is_excluded(inner.outer)
 
     def blocks(self) -> Iterator[Block]:
         self._clear_page_wrappers()
         for _, run in groupby(self.pieces, key=lambda piece: piece[0]):
-            shown = [(at, text) for _, at, text in run if not (at.furniture and at.furniture.excluded)]
+            shown = [(at, text) for _, at, text in run if not _is_excluded(at.furniture)]
             if text := " ".join("".join(text for _, text in shown).split()):
                 linked = sum(len(" ".join(text.split())) for at, text in shown if at.in_link)
                 at = shown[0][0]

@@ -73,7 +73,8 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
                 options = slice(low, min(high, end))
                 costs = padded[options] + (up_to[end] - up_to[options]) * lengths[end]
                 better[end], previous[end] = costs.min(), low + costs.argmin()
-                ranges += [(first, end, low, previous[end] + 1), (end + 1, stop, previous[end], high)]
+                ranges.append((first, end, low, previous[end] + 1))
+                ranges.append((end + 1, stop, previous[end], high))
         padded = better
         choices.append(previous)
 

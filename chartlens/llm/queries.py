@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables, and SQL for the results that SQL can state."""
+"""The corpus operators applied to a folder of tables, and SQL for the results it can state."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from chartlens.runtime.scratch import local_frame
 
 # Names that the operators use inside or in their results.
-CLASHING = """id key kept document digest signature rows count fingerprint node bucket score lang_pred
-    label statistics length segment words spelling token_ids lot host rule blocks part change
-    vector copies component_id _salt""".split()
+CLASHING = """id key kept document digest signature rows count fingerprint node bucket score
+    lang_pred label statistics length segment words spelling token_ids lot host rule blocks part
+    change vector copies component_id _salt""".split()
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:

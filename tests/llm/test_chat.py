@@ -28,7 +28,7 @@ def history(turn, role, *steps, conv_id=1, message_id=0):
 def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     events = [
         *history(0, "user", ("message", "helo"), ("edit", "hello"), ("delta", "!")),
-        *history(1, "assistant", ("message", None), ("delta", "H"), ("delta", None), ("delta", "i")),
+        *history(1, "assistant", ("message", None), *[("delta", d) for d in ("H", None, "i")]),
         *history(2, "assistant", ("delta", "wrong"), ("regenerate", None), ("delta", "right")),
         *history(3, "user", ("message", "oops"), ("delete", None), ("delta", "late")),
         *history(4, "user", ("message", "a"), ("delete", None), ("edit", "b")),
@@ -75,10 +75,12 @@ def test_hostile_texts_are_read_back_from_a_conversation_in_many_parts(spark):
 
     turns = [(draw.choice(["user", "assistant", "system", text()]), text()) for _ in range(3000)]
     turns.append(("assistant", "long </s> " * 200_000))
-    events = [e for i, (role, said) in enumerate(turns) for e in history(i, role, ("message", said))]
+    events = [(1, turn, 0, 0, "message", *said) for turn, said in enumerate(turns)]
     parts = format_chats(log(spark, events))
     read = rows(
-        parts.select("part", TEMPLATE.read_turns("text"), TEMPLATE.read_masked("text", "loss_spans"))
+        parts.select(
+            "part", TEMPLATE.read_turns("text"), TEMPLATE.read_masked("text", "loss_spans")
+        )
     )
     assert [tuple(turn) for _, some, _ in read for turn in some] == turns
     trained = [said for role, said in turns if role == "assistant"]
@@ -87,7 +89,8 @@ def test_hostile_texts_are_read_back_from_a_conversation_in_many_parts(spark):
 
 
 def test_one_shuffle_and_no_python(spark):
-    plan = final_plan(format_chats(log(spark, history(0, "user", ("message", "a"), ("delta", "b")))))
+    events = history(0, "user", ("message", "a"), ("delta", "b"))
+    plan = final_plan(format_chats(log(spark, events)))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 

@@ -21,7 +21,7 @@ SYLLABLES = {f"x{c}": " ".join(c + vowel for vowel in "aeiou") + " an" for c in
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = [(i, prose(i, 100, parts), name) for name, parts in SYLLABLES.items() for i in (1, 2)]
+    examples = [(i, prose(i, 100, SYLLABLES[name]), name) for name in SYLLABLES for i in (1, 2)]
     examples += [(3, None, "xb"), (None, "", "xb"), (4, prose(4), None), examples[0]]
     return fit_language_model(with_clashing_columns(local_frame(spark, examples, SCHEMA)))
 

@@ -48,7 +48,7 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p>a<b>b</b>c<br>d\n\t e&nbsp;</p>", ["abc d e"]),
         ("<p>&lt;p&gt; &amp;amp; &#x41;&#66; &eacute; 1 < 2", ["<p> &amp; AB é 1 < 2"]),
-        ('<script>x="</p><p>no"</SCRIPT ><style>p{}</style><p title="a>b">yes<!-- <p>no -->', ["yes"]),
+        ('<script>"</p><p>no"</SCRIPT ><style>p{}</style><p id="a>b">yes<!-- <p>no -->', ["yes"]),
         ("<article><p><b>one<br><p>two</div></span></article>", ["one", "two"]),
         (f"<nav>{ASIDE}</nav><div class=ad>{REMARK}</div><article><p>Hm.</article>", ["Hm."]),
         (f"<nav>{ASIDE}</nav><article></article><footer>{ASIDE}</footer>", []),

@@ -17,10 +17,13 @@ SCHEMA = "doc_id long, tokens long"
 
 
 def padding(histogram, boundaries) -> int:
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    return sum(n * min(b - size for b in boundaries if b >= size) for size, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_need_less_padding(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))

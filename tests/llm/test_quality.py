@@ -70,7 +70,7 @@ def test_empty_tables_and_a_single_class(spark, model):
 def test_statistics_by_hand(spark):
     (values,) = evaluate(spark, text_statistics("x"), ["Ab ab\nAb ab\n1234"])
     found = dict(zip(STATISTICS, values, strict=True))
-    shares = {"upper_case": 2 / 16, "digits": 4 / 16, "short_words": 4 / 5, "repeated_lines": 5 / 16}
+    shares = {"upper_case": 1 / 8, "digits": 1 / 4, "short_words": 4 / 5, "repeated_lines": 5 / 16}
     assert {name: found[name] ** 2 for name in shares} == pytest.approx(shares)
 
 

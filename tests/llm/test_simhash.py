@@ -78,7 +78,7 @@ def test_chains_of_links_through_crowded_buckets(spark, salting, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     long = prose(7, 20_000)
-    odd = [(2, long + " more"), (1, long), (3, None), (4, ""), (5, "x y"), (5, "x y"), (None, "X y")]
+    odd = [(2, long + " more"), (1, long), (3, None), (4, ""), *[(5, "x y")] * 2, (None, "X y")]
     docs = with_clashing_columns(documents(spark, [*odd, (6, prose(8))]))
     assert rows(near_duplicates(docs), "doc_id", "component_id", "component_size") == [
         *[(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)],
