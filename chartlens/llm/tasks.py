@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,10 +15,18 @@ from chartlens.functions.columns import ColumnOrName, as_column
 
 # Every task that summarises rows emits a whole summary, so their number is limited.
 MAX_SUMMARIES = 128
+BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def utf8(text: ColumnOrName) -> Column:
-    """The bytes of a text; null counts as empty."""
+    """The bytes of a text, as input for Python; null counts as empty.
+
+    Both the JVM and every Python worker hold on to several times the memory of their largest batch.
+    So this limits the size of batches, unless the session has a limit of its own.
+    """
+    options = SparkSession.active().conf
+    if options.get(BATCH_BYTES_OPTION, None) is None:
+        options.set(BATCH_BYTES_OPTION, BATCH_BYTES)
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
 
 
