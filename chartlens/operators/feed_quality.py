@@ -1,4 +1,4 @@
-"""How reliably the live feeds answer."""
+"""How reliably the live feeds answer, and how well they agree."""
 
 from collections.abc import Mapping
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.columns import map_codes
 from chartlens.functions.dates import MINUTE_MICROS, slot_start, utc_day
+from chartlens.operators.identity import name_keys
 from chartlens.operators.kpis import share_within
 from chartlens.runtime.concurrency import across_all_cores
-from chartlens.sources.feeds import CATALOG, HTTP_OK, HTTP_RATE_LIMITED, answer_tracks
+from chartlens.sources.feeds import CATALOG, HTTP_OK, HTTP_RATE_LIMITED, LISTENER, answer_tracks
 
 # The catalogue is asked for this market when it has no code for the wanted one.
 FALLBACK_CATALOG_CODE = "DE"
@@ -29,7 +30,7 @@ def feed_health(
         .when(status == HTTP_RATE_LIMITED, "rate_limited")
         .when(status.between(500, 599), "server_error")
         .when(status != HTTP_OK, "refused")
-        .when(F.size(answer_tracks()) > 0, "ok")
+        .when(F.size(answer_tracks(responses.sparkSession)) > 0, "ok")
         .otherwise("no_tracks")
     )
     catalog_code = map_codes("market", catalog_codes, F.lit(FALLBACK_CATALOG_CODE))
@@ -47,6 +48,39 @@ def feed_health(
     )
 
 
+def feed_agreement(tracks: DataFrame) -> DataFrame:
+    """Songs and genre mix of the two feeds per UTC day and market, over the slots that have both.
+
+    ``tracks`` are live tracks with a genre; a market has at most 1,920 a day. ``genre_gap``
+    is the percent of one feed's tracks whose genre would have to change to match the other's mix.
+    """
+    day, feeds = ("fetch_day", "market"), (CATALOG, LISTENER)
+    in_feed = {feed: F.col("feed") == feed for feed in feeds}
+    name, artist = name_keys("track_name").values()
+    songs = [F.collect_set(F.when(in_feed[feed], F.col("song"))) for feed in feeds]
+
+    def rows_of(feed: str, *within: str):
+        return F.count_if(in_feed[feed]).over(Window.partitionBy(*day, *within))
+
+    catalog_share, listener_share = (100 * rows_of(f, "genre") / rows_of(f) for f in feeds)
+    gaps = F.sort_array(F.collect_set(F.struct("genre", "gap")))["gap"]
+    return (
+        tracks.withColumn("fetch_day", utc_day("slot_start"))
+        .withColumn("song", F.when((name != "") & (artist != ""), F.array(name, artist)))
+        .repartition(*day)
+        .withColumn("paired", F.least(*(rows_of(feed, "slot_start") for feed in feeds)) > 0)
+        .where("paired")
+        .withColumn("gap", F.abs(catalog_share - listener_share))
+        .groupBy(*day)
+        .agg(
+            F.size(F.collect_set("slot_start")).cast("long").alias("slots"),
+            *[F.size(of).cast("long").alias(f"{feed}_songs") for feed, of in zip(feeds, songs)],
+            F.size(F.array_intersect(*songs)).cast("long").alias("shared_songs"),
+            F.least(F.aggregate(gaps, F.lit(0.0), F.try_add) / 2, F.lit(100.0)).alias("genre_gap"),
+        )
+    )
+
+
 def failure_bursts(responses: DataFrame, gap_minutes: int = OUTAGE_GAP_MINUTES) -> DataFrame:
     """Distinct failed polls per feed, market and stretch of ``gap_minutes``; also for streams.
 

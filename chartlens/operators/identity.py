@@ -55,12 +55,13 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return salted_join(tracks, groups, ["component"]).drop("component", "lines")
 
 
-def _name_keys(title: str) -> dict[str, Column]:
+def name_keys(title: str) -> dict[str, Column]:
+    """The folded title and lead artist, by which a song without an id is recognised."""
     return {"name_key": fold(title), "artist_key": fold(F.substring_index("artist", ",", 1))}
 
 
 def _with_name_keys(frame: DataFrame, title: str) -> DataFrame:
-    return _named(frame.withColumns(_name_keys(title)))
+    return _named(frame.withColumns(name_keys(title)))
 
 
 def _known_names(database: DataFrame, genres: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _known_genre() -> Column:
 def prefer_known_genres(tracks: DataFrame, database: DataFrame, genres: DataFrame) -> DataFrame:
     """Replace the guessed ``genre`` of live tracks by their real one, where that is not Other."""
     known = _known_names(database, genres).groupBy(*NAME_KEY).agg(_known_genre())
-    named = materialize(tracks.withColumns(_name_keys("track_name")), "live-tracks")
+    named = materialize(tracks.withColumns(name_keys("track_name")), "live-tracks")
     genre = F.coalesce(F.nullif("known_genre", F.lit(OTHER)), "genre")
     matched = salted_join(named, known, NAME_KEY, "left")
     return matched.withColumn("genre", genre).select(*tracks.columns)

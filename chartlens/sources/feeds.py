@@ -3,7 +3,7 @@
 A payload that is missing, cut off or of another shape yields no tracks and never an error.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import evaluate_once
@@ -18,6 +18,7 @@ UNNAMED_TRACK = "Unbekannt"
 
 # Both feeds in one schema. Fields whose JSON type carries meaning are kept as variants.
 PAYLOAD_SCHEMA = """struct<
+    marker string,
     error variant,
     tracks struct<
         items array<struct<
@@ -30,21 +31,44 @@ PAYLOAD_SCHEMA = """struct<
     >
 >"""
 
+# Standard JSON only, but of any size.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 ANSWER_COLUMNS = ("response_id", "fetched_at", "feed", "market", "requested")
 _TRACK_COLUMNS = ("response_id", "item_no", "fetched_at", "market", "requested", "track_name")
 
 
 def _parse_payload(payload: Column) -> Column:
-    # The parser stops after one value and ignores what follows. Inside an array, a payload is
-    # followed by the marker only if it is exactly one complete value.
-    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
-    return evaluate_once(
-        framed,
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "string") == "end",
-            F.try_variant_get(values, "$[0]", PAYLOAD_SCHEMA),
-        ),
-    )
+    """The payload in ``PAYLOAD_SCHEMA``, or null unless it is exactly one valid JSON value.
+
+    Spark's parsers ignore whatever follows a value. So the payload is put in an array between
+    two markers that it cannot hold itself, since they are its own digest.
+    """
+
+    def between_markers(digest: Column) -> Column:
+        marker = F.concat(F.lit('{"marker":"'), digest, F.lit('"}'))
+        framed = F.concat(F.lit("["), marker, F.lit(","), payload, F.lit(","), marker, F.lit("]"))
+        # A variant tolerates list elements of the wrong type, but not values of tens of megabytes.
+        tolerant = F.try_variant_get(F.try_parse_json(framed), "$", f"array<{PAYLOAD_SCHEMA}>")
+        unlimited = F.from_json(
+            F.concat(F.lit('{"framed":'), framed, F.lit("}")),
+            f"framed array<{PAYLOAD_SCHEMA}>, corrupt string",
+            STRICT_JSON,
+        )
+        intact = evaluate_once(unlimited, lambda row: F.when(row.corrupt.isNull(), row.framed))
+
+        def middle(values: Column) -> Column:
+            first, last = (F.get(values, index)["marker"] == digest for index in (0, 2))
+            return F.when(first & last, F.get(values, 1))
+
+        return evaluate_once(F.coalesce(tolerant, intact), middle)
+
+    return evaluate_once(F.sha2(payload, 256), between_markers)
 
 
 def _if_typed(value: Column, json_type: str, data_type: str) -> Column:
@@ -81,8 +105,12 @@ def _listener_track(entry: Column) -> Column:
     )
 
 
-def answer_tracks() -> Column:
-    """The tracks of a response of either feed; null or empty if it is of no use."""
+def answer_tracks(spark: SparkSession) -> Column:
+    """The tracks of a response of either feed; null or empty if it is of no use.
+
+    Of a key that a JSON object repeats, the last counts. Spark allows that only per session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     feed = F.col("feed")
 
     def tracks_in(body: Column) -> Column:
@@ -98,8 +126,9 @@ def answer_tracks() -> Column:
 
 def usable_answers(responses: DataFrame) -> DataFrame:
     """The responses that hold ``tracks``, repeats included. Also works on a stream."""
+    parsed = answer_tracks(responses.sparkSession)
     # A filter on the parsed column would be moved below the parsing and so parse twice.
-    if_any = F.filter(F.array(answer_tracks()), lambda tracks: F.size(tracks) > 0)
+    if_any = F.filter(F.array(parsed), lambda tracks: F.size(tracks) > 0)
     answered = across_all_cores(responses.where(F.col("http_status") == HTTP_OK))
     return answered.select(*ANSWER_COLUMNS, F.explode(if_any).alias("tracks"))
 
