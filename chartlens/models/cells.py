@@ -3,57 +3,55 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Room for rounding error when squared distances are compared with a bound.
 SLACK = 1e-12
 PROBES_AT_A_TIME = 256
 
 
+def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``point`` of one or more rows."""
+    return np.asarray(pc.list_flatten(rows["point"])).reshape(len(rows), -1)
+
+
 class Cells(NamedTuple):
-    """Boxes that tile the space, as a binary tree. A node's children are ``child``, ``child + 1``;
-    a node without any is a cell."""
+    """Boxes that tile the space, as a binary tree. A node's children are ``child`` below ``cut`` on
+    ``axis`` and ``child + 1`` from there on; a node without any is a cell."""
 
-    low: np.ndarray
-    high: np.ndarray
-    child: np.ndarray
+    axis: np.ndarray = np.zeros(1, np.int8)
+    cut: np.ndarray = np.zeros(1)
+    child: np.ndarray = np.zeros(1, np.int32)
 
-    @classmethod
-    def around(cls, sample: np.ndarray, per_cell: int) -> "Cells":
-        """Halve boxes along their widest spread until each holds few of the sampled points."""
-        everywhere = np.full(sample.shape[1], np.inf)
-        boxes, child = [(-everywhere, everywhere, np.unique(sample, axis=0))], []
-        for index, (low, high, points) in enumerate(boxes):
-            boxes[index] = (low, high, None)
-            child.append(len(boxes) if len(points) > per_cell else 0)
-            if child[-1]:
-                axis = np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), -1).argmax()
-                values = np.sort(points[:, axis])
-                cut = max(values[len(values) // 2], values[values > values[0]][0])
-                on_axis, below = np.arange(len(low)) == axis, points[:, axis] < cut
-                boxes.append((low, np.where(on_axis, cut, high), points[below]))
-                boxes.append((np.where(on_axis, cut, low), high, points[~below]))
-        lows, highs, _ = zip(*boxes)
-        return cls(np.array(lows), np.array(highs), np.array(child))
+    def halved(self, cells: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> "Cells":
+        """The tree with some of its cells cut in two."""
+        grown = Cells(*(np.pad(column, (0, 2 * len(cells))) for column in self))
+        grown.axis[cells], grown.cut[cells] = axes, cuts
+        grown.child[cells] = np.arange(len(self.child), len(grown.child), 2)
+        return grown
 
     def containing(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
-        nodes = np.zeros(len(points), dtype=int)
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=int)
         while (first := self.child[nodes]).any():
-            in_second = (points >= self.high[first]).any(axis=1)
+            in_second = points[rows, self.axis[nodes]] >= self.cut[nodes]
             nodes = np.where(first > 0, first + in_second, nodes)
         return nodes
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's index with every cell that reaches into its radius."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=int)
-        found = [(rows[:0], nodes[:0])]
+        gaps, found = np.zeros_like(points), [(rows[:0], nodes[:0])]
         while len(rows):
-            gaps = points[rows] - np.clip(points[rows], self.low[nodes], self.high[nodes])
             near = (gaps**2).sum(axis=1) <= radii[rows] ** 2 + SLACK
             is_cell = self.child[nodes] == 0
             found.append((rows[near & is_cell], nodes[near & is_cell]))
-            rows, first = rows[near & ~is_cell], self.child[nodes[near & ~is_cell]]
-            rows, nodes = np.concatenate([rows, rows]), np.concatenate([first, first + 1])
+            rows, nodes, gaps = (column[near & ~is_cell] for column in (rows, nodes, gaps))
+            beyond, across = points[rows, self.axis[nodes]] - self.cut[nodes], gaps.copy()
+            across[np.arange(len(rows)), self.axis[nodes]] = beyond
+            nodes = np.r_[self.child[nodes] + (beyond >= 0), self.child[nodes] + (beyond < 0)]
+            rows, gaps = np.r_[rows, rows], np.r_[gaps, across]
         return tuple(np.concatenate(part) for part in zip(*found))
 
 

@@ -1,19 +1,21 @@
 """Sound segments by k-means.
 
-Starting centres come from a fixed-size sample chosen by hash, so the segments depend on the tracks
-alone and not on how they are stored. A good start leaves only a few passes over all tracks.
+Starting centres are drawn from all points as in k-means|| (Bahmani et al., 2012). The draws go by
+hash, so the segments depend on the tracks alone and not on how they are stored. A good start leaves
+only a few further passes.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.primitives.ranking import sample_rows
-from chartlens.runtime.scratch import local_frame
+from chartlens.runtime.scratch import local_frame, materialize, release
 
-START_SAMPLE, START_TRIALS, START_STEPS = 2000, 8, 25
+DRAWS, CANDIDATES_PER_DRAW = 3, 128
+START_TRIALS, START_STEPS = 16, 25
 # The segments are final once no more than this part of the tracks would still change sides.
 SETTLED_SHARE = 0.01
 MAX_PASSES = 100
@@ -39,24 +41,66 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts on a sample of distinct points."""
+def _closest(candidates: np.ndarray) -> Column:
+    """The ``index`` of the nearest of many candidates, and the squared distance as ``gap``."""
+
+    @F.arrow_udf("struct<index: long, gap: double>")
+    def closest(points: pa.Array) -> pa.Array:
+        rows = np.asarray(points.flatten()).reshape(-1, candidates.shape[1])
+        index = ((candidates**2).sum(axis=1) - 2 * rows @ candidates.T).argmin(axis=1)
+        gaps = ((rows - candidates[index]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([index, gaps], ["index", "gap"])
+
+    return closest("point")
+
+
+def _candidates(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points that cover all others, and the number of tracks that each is nearest to.
+
+    Every draw gives every point a chance in proportion to its tracks and to its squared distance
+    from the candidates so far, so even a small group is found if it lies apart.
+    """
+    distinct = materialize(points.groupBy("point").count(), "distinct-points")
+    found, odds = {}, F.col("count")
+    for draw in range(DRAWS):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "point"), F.lit(2**52)) + 1) / 2**52
+        drawn = (
+            distinct.select("point", F.try_divide(-F.log(uniform), odds).alias("wait"))
+            .orderBy(F.asc_nulls_last("wait"), "point")
+            .take(CANDIDATES_PER_DRAW)
+        )
+        found |= dict.fromkeys(tuple(row.point) for row in drawn)
+        odds = F.col("count") * _closest(np.array(list(found)))["gap"]
+
+    candidates, weights = np.array(list(found)), np.ones(len(found))
+    for index, tracks in distinct.groupBy(_closest(candidates)["index"]).sum("count").collect():
+        weights[index] = tracks
+    release(distinct)
+    return candidates, weights
+
+
+def _starting_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts on the weighted candidates."""
     random = np.random.default_rng(seed)
 
     def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((candidates[:, None] - centres) ** 2).sum(axis=2)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * gaps(centres).min(axis=1)
 
     def trial() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k and (odds := gaps(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
+        centres = random.choice(candidates, 1, p=weights / weights.sum())
+        while len(centres) < k and (odds := costs(centres)).any():
+            centres = np.vstack([centres, random.choice(candidates, p=odds / odds.sum())])
         for _ in range(START_STEPS):
             nearest = gaps(centres).argmin(axis=1)
             for index in np.unique(nearest):
-                centres[index] = sample[nearest == index].mean(axis=0)
+                members = nearest == index
+                centres[index] = np.average(candidates[members], axis=0, weights=weights[members])
         return centres
 
-    return min((trial() for _ in range(START_TRIALS)), key=lambda c: gaps(c).min(axis=1).sum())
+    return min((trial() for _ in range(START_TRIALS)), key=lambda centres: costs(centres).sum())
 
 
 def _assign_all(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Pass:
@@ -78,14 +122,14 @@ def fit(points: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     """Up to ``k`` non-empty segments of stored tracks with a ``point``, one row each.
 
     A track belongs to the segment with the nearest ``centre``; ``mean`` is the mean of those that
-    do. For all but ``SETTLED_SHARE`` of the tracks that is also the nearest mean.
+    do. For all but ``SETTLED_SHARE`` of the tracks that is also the nearest mean. It is an error if
+    ``MAX_PASSES`` do not get that far.
     """
-    distinct = sample_rows(points.select("point").distinct(), START_SAMPLE, seed, key="point")
-    sample = np.array([row.point for row in distinct.collect()])
-    if not len(sample):
+    candidates, weights = _candidates(points, seed)
+    if not len(candidates):
         return local_frame(points.sparkSession, [], SEGMENT_SCHEMA)
 
-    centres = _starting_centres(sample, k, seed)
+    centres = _starting_centres(candidates, weights, k, seed)
     current = _assign_all(points, centres, centres)
     for _ in range(MAX_PASSES):
         improved = current.means.copy()
@@ -96,6 +140,8 @@ def fit(points: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
         if current.sizes.all() and following.moved <= SETTLED_SHARE * current.sizes.sum():
             break
         centres, current = improved, following
+    else:
+        raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes")
 
     rows = zip(range(k), current.sizes.tolist(), current.means.tolist(), centres.tolist())
     return local_frame(points.sparkSession, rows, SEGMENT_SCHEMA)

@@ -5,27 +5,26 @@ point meet its own cell, which gives a radius that must contain its neighbours.
 takes it to just the cells that reach into that radius.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlens.models import cells as geometry
-from chartlens.models.cells import Cells, closest
+from chartlens.models.cells import Cells, closest, matrix
 from chartlens.primitives.joins import salted_join
-from chartlens.primitives.ranking import sample_rows, top_rows
-from chartlens.runtime.scratch import local_frame, materialize
+from chartlens.primitives.ranking import top_rows
+from chartlens.runtime.scratch import local_frame, materialize, release
 
 # Send the geometry along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(geometry)
 
 CELL_POINTS = 2048
-SAMPLED_PER_CELL = 24
-MAX_SAMPLE = 500_000
+# The tree is sent to all executors. At this size it takes 200 MB and holds ten billion points.
+MAX_NODES = 2**24
+OPTION_TYPE = "struct<varies: boolean, spread: double, axis: int, cut: double>"
 SCHEMA = "track_id string, place int, neighbor_id string, distance double"
 
 
@@ -39,26 +38,55 @@ def _distinct_points(tracks: DataFrame, copies: int) -> DataFrame:
     )
 
 
-def _search(points: DataFrame, cells: Cells, blocks: int, k: int) -> DataFrame:
-    """For each wanted ``point``, rows of ``ids`` and ``distance`` that include its k nearest."""
-    dimensions = cells.low.shape[1]
-
-    def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return np.asarray(pc.list_flatten(rows["point"])).reshape(-1, dimensions)
-
+def _located(points: DataFrame, tree: Broadcast) -> DataFrame:
     def locate(batches):
         for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.containing(matrix(batch))))
+            cells = Cells(*tree.value).containing(matrix(batch))
+            yield batch.append_column("cell", pa.array(cells))
+
+    return points.mapInArrow(locate, StructType([*points.schema]).add("cell", "long"))
+
+
+def _cuts(located: DataFrame, dimensions: int, cell_points: int) -> pa.Table:
+    """Where to halve each overfull cell: at the mean of the axis along which it spreads most."""
+
+    def option(axis: int) -> Column:
+        value = F.col("point")[axis]
+        low, mean, high = F.min(value), F.avg(value), F.max(value)
+        cut = F.when((low < mean) & (mean < high), mean).otherwise(high)
+        return F.struct(low < high, F.var_pop(value), F.lit(axis), cut).cast(OPTION_TYPE)
+
+    widest = F.array_max(F.array(*map(option, range(dimensions))))
+    cells = located.groupBy("cell").agg(F.count("*").alias("points"), widest.alias("widest"))
+    overfull = cells.where(F.col("points") > cell_points)
+    return overfull.select("cell", "widest.axis", "widest.cut").toArrow()
+
+
+def _divide_space(points: DataFrame, dimensions: int, cell_points: int) -> Broadcast:
+    """Cells of at most ``cell_points`` distinct points. Each pass halves all fuller ones."""
+    cells = Cells()
+    while len(cells.child) <= MAX_NODES:
+        tree = points.sparkSession.sparkContext.broadcast(tuple(cells))
+        cuts = _cuts(_located(points.select("point"), tree), dimensions, cell_points)
+        if not len(cuts):
+            return tree
+        cells = cells.halved(*map(np.array, cuts.columns))
+        tree.unpersist()
+    raise ValueError(f"The tree needs over {MAX_NODES} nodes; allow more points per cell")
+
+
+def _search(located: DataFrame, tree: Broadcast, k: int) -> DataFrame:
+    """For each wanted ``point``, rows of ``ids`` and ``distance`` that include its k nearest."""
 
     def plan_visits(home: pa.Table) -> pa.Table:
-        probes = home.filter(home["wanted"])
+        probes, places = home.filter(home["wanted"]), matrix(home)[np.array(home["wanted"])]
         radii = np.full(len(probes), np.inf)
         if len(home) >= k:
             reach = np.zeros(len(probes))
-            for rows, _, distances in closest(matrix(probes), matrix(home), k, radii):
+            for rows, _, distances in closest(places, matrix(home), k, radii):
                 np.maximum.at(reach, rows, distances)
             radii = reach
-        rows, visited = cells.within(matrix(probes), radii)
+        rows, visited = Cells(*tree.value).within(places, radii)
         return pa.table(
             {"point": probes["point"].take(rows), "radius": radii[rows], "cell": visited}
         )
@@ -71,48 +99,29 @@ def _search(points: DataFrame, cells: Cells, blocks: int, k: int) -> DataFrame:
         point, ids = visitors["point"].take(rows), residents["ids"].take(columns)
         return pa.table({"point": point, "ids": ids, "distance": distances})
 
-    def located() -> DataFrame:
-        schema = "point array<double>, ids array<string>, wanted boolean, cell long"
-        block = F.pmod(F.hash("point"), F.lit(blocks))
-        return points.mapInArrow(locate, schema).withColumn("block", block)
-
-    visits = (
-        located()
-        .groupBy("cell", "block")
-        .applyInArrow(plan_visits, "point array<double>, radius double, cell long")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
+    homes = located.groupBy("cell")
     return (
-        visits.groupBy("cell", "block")
-        .cogroup(located().groupBy("cell", "block"))
+        homes.applyInArrow(plan_visits, "point array<double>, radius double, cell long")
+        .groupBy("cell")
+        .cogroup(located.toDF(*located.columns).groupBy("cell"))
         .applyInArrow(compare, "point array<double>, ids array<string>, distance double")
     )
 
 
 def nearest_tracks(
-    candidates: DataFrame,
-    wanted: DataFrame,
-    k: int = 5,
-    cell_points: int = CELL_POINTS,
-    max_sample: int = MAX_SAMPLE,
+    candidates: DataFrame, wanted: DataFrame, k: int = 5, cell_points: int = CELL_POINTS
 ) -> DataFrame:
-    """The ``k`` other candidates nearest to each candidate whose ``track_id`` is in ``wanted``.
-
-    Only the cell boundaries come from a sample, and they affect speed alone. When the sample limit
-    makes cells larger than ``cell_points``, each is searched in several blocks of that size.
-    """
+    """The ``k`` other candidates nearest to each candidate whose ``track_id`` is in ``wanted``."""
     marks = wanted.select("track_id", F.lit(True).alias("wanted")).distinct()
     tracks = materialize(candidates.join(marks, "track_id", "left").fillna(False), "sounds")
     # A track is its own nearest neighbour, so one more is looked for than is reported.
     points = materialize(_distinct_points(tracks, k + 1), "points")
-    total = points.count()
-    if not total:
+    if not (example := points.first()):
         return local_frame(candidates.sparkSession, [], SCHEMA)
 
-    ideal_sample = SAMPLED_PER_CELL * math.ceil(total / cell_points)
-    sample = sample_rows(points.select("point"), min(ideal_sample, max_sample), key="point")
-    cells = Cells.around(np.stack(sample.toArrow()["point"].to_numpy()), SAMPLED_PER_CELL)
-    found = _search(points, cells, math.ceil(ideal_sample / max_sample), k + 1)
+    tree = _divide_space(points, len(example.point), cell_points)
+    found = _search(materialize(_located(points, tree), "located"), tree, k + 1)
+    release(points)
 
     nearest_first = ["distance", "neighbor_id"]
     shortlists = (
