@@ -1,11 +1,11 @@
 """Spreading genres through the graph of artists who are credited together.
 
-Artists who appear in exactly the same credits have the same tracks and the same partners, so they
-always get the same genre. They form one node, a band, with their number as its weight. A credit
-that lists a whole choir therefore adds a few links to the graph, not one per pair of singers.
+Only the few names of a short credit are linked one by one. Artists who appear in exactly the same
+long credits form a circle, and long credits link circles, each of which votes with the number of
+its members. A credit that lists a whole choir therefore adds a few links to the graph and not one
+per pair of singers, whatever else the singers have recorded.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,39 +14,93 @@ from pyspark.sql import functions as F
 from chartlens.functions.text import credited_artists
 from chartlens.operators.genre_upkeep import commonest_genre
 from chartlens.operators.kpis import with_genre
-from chartlens.primitives.joins import HotKeys
-from chartlens.runtime.scratch import materialize
+from chartlens.primitives.joins import HotKeys, salted_join
+from chartlens.runtime.scratch import materialize, release, scratch_path
 from chartlens.settings import OTHER
 
+SHORT_CREDIT_NAMES = 12
+# Should a credit hold many circles, each task pairs only this many of them with the others.
+CIRCLES_PER_SLICE = 100
 # Two hashes make a 128-bit id of a credit, and of a set of credits when they are combined by XOR.
-CREDIT_ID = ("credit_a", "credit_b")
+CREDIT_ID = ["credit_a", "credit_b"]
+WAVE_SCHEMA = "artist_name string, genre string, round_no int"
 
 
-def _band_graph(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``band`` of each artist, and each band's ``partner`` bands, itself included."""
-    hashes = {name: F.xxhash64(F.lit(name), "names") for name in CREDIT_ID}
+def _artists(appearances: DataFrame) -> DataFrame:
+    """Each artist's ``circle``, if any. Its name holds a comma, so that it is no artist's name."""
+    first, second = (F.bit_xor(F.when(F.col("is_long"), F.col(half))) for half in CREDIT_ID)
+    circle = F.concat(first.cast("string"), F.lit(","), second.cast("string"))
+    credits = F.count("*").alias("count")
+    return appearances.groupBy("artist_name").agg(circle.alias("circle"), credits)
+
+
+def _circle_links(appearances: DataFrame) -> DataFrame:
+    """Each circle as ``party``, with every ``partner`` circle that shares a credit, and itself."""
+    members = materialize(
+        appearances.where("is_long").select(*CREDIT_ID, "circle").distinct(), "circles"
+    )
+    sizes = members.groupBy(CREDIT_ID).count()
+    crowded = HotKeys(sizes, CREDIT_ID, rows_per_slice=CIRCLES_PER_SLICE)
+    sides = (members.withColumnRenamed("circle", name) for name in ("party", "partner"))
+    return crowded.join(*sides, CREDIT_ID).select("party", "partner").distinct()
+
+
+def collaboration_graph(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``party`` or two of each ``artist_name``, and the ``partner`` parties of each party.
+
+    A party is an artist or a circle. Every collaborator is reached through exactly one link.
+    """
     appearances = (
         credits.select(F.sort_array("names").alias("names"))
         .distinct()
-        .withColumns(hashes)
-        .select(*CREDIT_ID, F.explode("names").alias("artist_name"))
-    )
-    band = F.concat_ws(":", *map(F.bit_xor, CREDIT_ID)).alias("band")
-    artists = materialize(
-        appearances.groupBy("artist_name").agg(band, F.count("*").alias("credits")), "artists"
+        .withColumns({name: F.xxhash64(F.lit(name), "names") for name in CREDIT_ID})
+        .withColumn("is_long", F.size("names") > SHORT_CREDIT_NAMES)
+        .select(*CREDIT_ID, "is_long", F.explode("names").alias("artist_name"))
     )
-    line_ups = (
-        HotKeys(artists, ["artist_name"], "credits")
-        .join(appearances, artists, ["artist_name"])
-        .groupBy(*CREDIT_ID, F.col("band").alias("partner"))
-        .agg(F.count("*").alias("partner_size"))
-        .groupBy(*CREDIT_ID)
-        .agg(F.collect_list(F.struct("partner", "partner_size")).alias("line_up"))
-    )
-    links = line_ups.withColumn("band", F.explode("line_up.partner")).select(
-        "band", F.inline("line_up")
+    artists = materialize(_artists(appearances), "artists")
+    appearances = HotKeys(artists, ["artist_name"]).join(appearances, artists, ["artist_name"])
+    circle_links = materialize(_circle_links(appearances), "circle-links")
+
+    pairs = materialize(
+        appearances.where(~F.col("is_long"))
+        .groupBy(CREDIT_ID)
+        .agg(F.collect_list(F.struct("artist_name", "circle")).alias("line_up"))
+        .withColumn("a", F.explode("line_up"))
+        .withColumn("b", F.explode("line_up"))
+        .select("a.artist_name", "b.artist_name", "a.circle", "b.circle")
+        .toDF("a", "b", "party", "partner")
+        .where("a != b")
+        .distinct(),
+        "pairs",
     )
-    return artists.drop("credits"), materialize(links.distinct(), "collaborations")
+    direct = salted_join(pairs, circle_links, ["party", "partner"], "left_anti").select("a", "b")
+    links = materialize(circle_links.union(direct), "collaborations")
+    release(pairs, circle_links)
+    parties = F.explode(F.array_compact(F.array("artist_name", "circle")))
+    return artists.select("artist_name", parties.alias("party")), links
+
+
+def _spread(seeds: DataFrame, members: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """``WAVE_SCHEMA`` for all who get a genre. Only the last wave votes, for those who wait."""
+    spark, labelled, waiting = seeds.sparkSession, seeds, members
+    folder, reader = scratch_path(spark, "waves"), spark.read.schema(WAVE_SCHEMA)
+    for step in count():
+        labelled.withColumn("round_no", F.lit(step)).write.parquet(f"{folder}/{step}")
+        wave = reader.parquet(f"{folder}/{step}")
+        if wave.isEmpty():
+            release(waiting)
+            return reader.parquet(f"{folder}/*")
+        before, waiting = waiting, materialize(waiting.join(wave, "artist_name", "anti"), "waiting")
+        release(before)
+
+        cast = members.join(wave, "artist_name").groupBy(F.col("party").alias("partner"), "genre")
+        open_links = hubs.join(links, waiting.select("party").distinct(), ["party"], "left_semi")
+        votes = (
+            hubs.join(open_links, cast.count(), ["partner"])
+            .groupBy("party", "genre")
+            .agg(F.sum("count").alias("votes"))
+        )
+        labelled = commonest_genre(hubs.join(waiting, votes, ["party"]), "artist_name", "votes")
 
 
 def propagate_genres(entries: DataFrame) -> DataFrame:
@@ -62,30 +116,24 @@ def propagate_genres(entries: DataFrame) -> DataFrame:
         .select("track_id", "genre", credited_artists("artist").alias("names")),
         "credits",
     )
-    artists, links = _band_graph(credits)
-    degrees = links.groupBy("band").agg(
-        F.count("*").alias("links"), (F.sum("partner_size") - 1).alias("collaborators")
-    )
-    hubs = HotKeys(degrees, ["band"], "links")
+    members, links = collaboration_graph(credits)
+    # Links go both ways, so this also counts how often a party is a partner.
+    hubs = HotKeys(links[["party"]].union(members[["party"]]).groupBy("party").count(), ["party"])
 
     known_tracks = credits.where(F.col("genre") != OTHER).select(
         "track_id", "genre", F.explode("names").alias("artist_name")
     )
-    own_genres = commonest_genre(known_tracks.distinct(), "artist_name")
-    labelled = own_genres.join(artists, "artist_name").select("band", "genre").distinct()
-    waves: list[DataFrame] = []
-    for step in count():
-        waves.append(materialize(labelled.withColumn("round_no", F.lit(step)), "labelled"))
-        if waves[-1].isEmpty():
-            break
-        reached = hubs.join(links, waves[-1].withColumnRenamed("band", "partner"), ["partner"])
-        # Links go both ways, so the labelled partners of a wave are in it or in the one before.
-        votes = hubs.join(reached, reduce(DataFrame.union, waves[-2:]), ["band"], "left_anti")
-        labelled = commonest_genre(votes, "band", weight="partner_size")
+    labels = _spread(commonest_genre(known_tracks.distinct(), "artist_name"), members, links, hubs)
+    release(credits)
 
+    sizes = members.groupBy(F.col("party").alias("partner")).count()
+    others = F.col("count") - (F.col("party") == F.col("partner")).cast("int")
+    reach = hubs.join(links, sizes, ["partner"]).groupBy("party").agg(F.sum(others).alias("reach"))
     return (
-        degrees.join(reduce(DataFrame.union, waves), "band", "left")
-        .join(artists, "band")
+        hubs.join(members, reach, ["party"], "left")
+        .groupBy("artist_name")
+        .agg(F.zeroifnull(F.sum("reach")).alias("collaborators"))
+        .join(labels, "artist_name", "left")
         .select("artist_name", "genre", "round_no", "collaborators")
         .fillna({"genre": OTHER})
     )

@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 from itertools import count
+from random import Random
 
-from chartlens.operators.collaborations import propagate_genres
+from chartlens.operators import collaborations
+from chartlens.operators.collaborations import collaboration_graph, propagate_genres
 from chartlens.primitives.components import connected_components
 from chartlens.queries.scouting import artist_genre_propagation, track_identity_groups
 from chartlens.runtime.scratch import local_frame
@@ -88,3 +90,27 @@ def test_a_credit_with_very_many_names_is_not_unfolded_into_pairs(spark):
     table = local_frame(spark, entries, "track_id string, artist string, genre_harmonized string")
     kinds = propagate_genres(table).groupBy("genre", "round_no", "collaborators").count()
     assert rows(kinds) == [("Jazz", 0, 50_000, 1), ("Jazz", 1, 50_000, 50_000)]
+
+
+def test_a_choir_of_soloists_adds_few_links(spark):
+    names = [f"Voice {n}" for n in range(20_000)]
+    entries = [(name, name, "Other") for name in names[3:]] + [("all", ",".join(names), "Other")]
+    entries += [(name, name, genre) for name, genre in zip(names, ["Jazz", "Pop", "Pop"])]
+    table = local_frame(spark, entries, "track_id string, artist string, genre_harmonized string")
+    kinds = propagate_genres(table).groupBy("genre", "round_no", "collaborators").count()
+    assert rows(kinds.drop("collaborators")) == [("Jazz", 0, 1), ("Pop", 0, 2), ("Pop", 1, 19_997)]
+    assert set(rows(kinds, "collaborators")) == {(19_999,)}
+    members, links = collaboration_graph(table.selectExpr("split(artist, ',') AS names"))
+    assert (members.count(), links.count()) == (40_000, 1)
+
+
+def test_overlapping_long_and_short_credits_count_each_partner_once(spark, monkeypatch):
+    monkeypatch.setattr(collaborations, "SHORT_CREDIT_NAMES", 3)
+    monkeypatch.setattr(collaborations, "CIRCLES_PER_SLICE", 2)
+    random, entries = Random(0), []
+    for track in range(120):
+        nearby = [f"A{track // 2 + offset}" for offset in range(14)]
+        genre = random.choice(["Pop", "Rock"]) if track % 50 < 2 else "Other"
+        entries.append((str(track), ",".join(random.sample(nearby, random.randint(1, 6))), genre))
+    table = local_frame(spark, entries, "track_id string, artist string, genre_harmonized string")
+    assert rows(propagate_genres(table)) == spread_genres(entries)
