@@ -1,5 +1,8 @@
 """Days and time slots. All of them are independent of the session's time zone."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +39,9 @@ def utc_day(instant: ColumnOrName) -> Column:
 def slot_start(instant: ColumnOrName, minutes: int = SLOT_MINUTES) -> Column:
     """An instant rounded down to a multiple of ``minutes``."""
     return F.timestamp_micros(_floor_micros(instant, minutes * MINUTE_MICROS))
+
+
+def on_days(name: str, days: Collection[date]) -> Column:
+    """Whether the named column holds one of the days. A scan can apply this test."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{name} IN ({listed})") if days else F.lit(False)

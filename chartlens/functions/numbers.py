@@ -34,6 +34,11 @@ def clean_numeric(
     return F.when(text.rlike(NUMERAL) & (F.abs(number) < math.inf), _bounded(number, low, high))
 
 
+def is_corrupt(text: ColumnOrName) -> Column:
+    """Whether a text is neither null, nor empty, nor a number."""
+    return F.isnotnull(text) & (as_column(text) != "") & F.isnull(clean_numeric(text))
+
+
 def round_to(number: ColumnOrName, decimals: int) -> Column:
     """Round to nearest, halves to even. Adding zero turns -0.0 into 0.0."""
     scale = 10.0**decimals

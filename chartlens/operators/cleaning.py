@@ -24,13 +24,16 @@ MARKET_YEAR = ("market", "year")
 LISTING_TEXT = ("region", "title", "artist", "url", "chart", "trend")
 
 
+def mentions_market(markets: Mapping[str, str]) -> Column:
+    """A rough test for ``select_markets`` that a scan can apply, unlike the exact one."""
+    return reduce(or_, map(F.col("region").contains, markets), F.lit(False))
+
+
 def select_markets(lines: DataFrame, markets: Mapping[str, str]) -> DataFrame:
     """Keep the lines whose trimmed region is in ``markets``, and add its code as ``market``."""
     region = F.col("region")
-    # The scan can apply a substring test, but not the exact test on the trimmed name.
-    mentions_market = reduce(or_, map(region.contains, markets), F.lit(False))
     return (
-        lines.where(mentions_market)
+        lines.where(mentions_market(markets))
         .withColumns({"region": trim_space(region), "market": market_of(region, markets)})
         .where(F.isnotnull("market"))
     )

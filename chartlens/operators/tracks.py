@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.genres import harmonize_genre
-from chartlens.functions.numbers import clean_numeric, clip
+from chartlens.functions.numbers import clean_numeric, clip, is_corrupt
 from chartlens.functions.text import extract_track_id
 from chartlens.primitives.ranking import dedup_first
 from chartlens.settings import AUDIO_FEATURES, AUDIO_RANGES, METADATA_RANGES, GenreRule
 from chartlens.sources.schemas import RAW_FEATURE_NAMES
 
 METADATA = ("popularity", "artist_followers", "release_date", "top10_dummy", "top50_dummy")
+NUMERIC_COLUMNS = (*AUDIO_FEATURES, "popularity", "artist_followers", "top10_dummy")
 
 
 def _with_track_id(database: DataFrame) -> DataFrame:
@@ -27,11 +28,15 @@ def _typed(database: DataFrame) -> DataFrame:
         "top10_dummy": clean_numeric("top10_dummy"),
     }
     names = {"genre": "raw_genre", **{raw: name for name, raw in RAW_FEATURE_NAMES.items()}}
-    return database.withColumnsRenamed(names).withColumns(numbers)
+    corrupt = {f"corrupt_{name}": is_corrupt(name) for name in NUMERIC_COLUMNS}
+    return database.withColumnsRenamed(names).withColumns(numbers | corrupt)
 
 
 def conform_tracks(database: DataFrame) -> DataFrame:
-    """Type the raw rows of a track database: a ``track_id``, numbers, features within range."""
+    """Type the raw rows of a track database: a ``track_id``, numbers, features within range.
+
+    For each of the ``NUMERIC_COLUMNS``, a flag such as ``corrupt_tempo`` tells junk from a gap.
+    """
     return _typed(_with_track_id(database))
 
 

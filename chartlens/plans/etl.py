@@ -1,7 +1,8 @@
 """The batch job: raw charts and track metadata in, four validated marts and a journal out."""
 
+import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -13,16 +14,21 @@ from chartlens.operators import cleaning, kpis
 from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
-from chartlens.plans.journal import Step, count_rows, pipeline_journal
+from chartlens.plans import diagnostics
+from chartlens.plans.journal import build_steps, count_rows, export_steps, pipeline_journal
 from chartlens.plans.stages import Stages, fingerprint
+from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
 from chartlens.runtime.scratch import local_frame, pin, scratch_path
-from chartlens.settings import DEFAULTS, OTHER, GenreRule, Settings
-from chartlens.sources.inputs import read_charts, read_track_database, read_track_features
-from chartlens.sources.marts import MART_SCHEMAS, write_marts
-from chartlens.sources.publishing import utc_now
+from chartlens.settings import DEFAULTS, GenreRule, Settings
+from chartlens.sources.inputs import RawInput, load_charts, load_optional, load_track_database
+from chartlens.sources.marts import write_marts
+from chartlens.sources.publishing import OutputFolder
+from chartlens.sources.schemas import TRACK_FEATURES
 from chartlens.vocabulary import DEFAULT_RULES
 
+log = logging.getLogger(__name__)
+
 STREAMS_COLUMNS = {
     "genre_kpis": "streams_total",
     "charts_enriched": "streams",
@@ -45,12 +51,24 @@ class EtlPaths:
 
 @dataclass(frozen=True)
 class EtlResult:
-    """What a run built, what validation made of it, and whether it was exported."""
+    """What a run built, what validation made of it, and whether it was exported.
+
+    ``figures`` tell how sound the inputs were. ``leftovers`` are the sizes by path of exports that
+    this one has replaced but may not remove, because another process wrote them.
+    """
 
     marts: dict[str, DataFrame]
     checks: DataFrame
     journal: DataFrame
     written: bool
+    figures: dict[str, float | None]
+    leftovers: dict[str, int]
+
+    def diagnostics(self) -> DataFrame:
+        """One row per ``measure`` of the inputs' quality, and one for the outputs written."""
+        figures = self.figures | {"outputs_written": len(self.marts) * self.written}
+        spark = self.checks.sparkSession
+        return local_frame(spark, figures.items(), "measure string, figure double")
 
     def summary(self) -> DataFrame:
         """Rows, columns and total streams of each mart."""
@@ -78,18 +96,12 @@ class ExportRefused(Exception):
         self.findings = findings
 
 
-class RawInputs(NamedTuple):
-    raw_lines: DataFrame
-    track_database: DataFrame
-    track_features: DataFrame
-
-
 class LoadedStages(NamedTuple):
     """All that the job takes from its raw inputs."""
 
     entries: DataFrame
     tracks: DataFrame
-    input_counts: DataFrame
+    input_counts: dict[str, int]
 
 
 class EtlRun:
@@ -106,32 +118,36 @@ class EtlRun:
         inputs = (paths.charts, paths.track_database, paths.track_features)
         identity = fingerprint(spark, inputs, sorted(rules), settings) if paths.work else ""
         self.stages = Stages(spark, paths.work or scratch_path(spark, "etl"), identity)
-        self._raw: RawInputs | None = None
+        self._raw: dict[str, RawInput] = {}
         self._reading = threading.Lock()
 
-    def _inputs(self) -> RawInputs:
+    def _inputs(self) -> dict[str, RawInput]:
         """Read on first use, so that a resumed run need not parse its CSV files again."""
+        spark, paths = self.spark, self.paths
         with self._reading:
-            self._raw = self._raw or RawInputs(
-                read_charts(self.spark, self.paths.charts),
-                read_track_database(self.spark, self.paths.track_database),
-                read_track_features(self.spark, self.paths.track_features),
-            )
+            self._raw = self._raw or {
+                "raw_lines": load_charts(
+                    spark, paths.charts, cleaning.mentions_market(self.settings.markets)
+                ),
+                "track_database": load_track_database(spark, paths.track_database),
+                "track_features": load_optional(spark, paths.track_features, TRACK_FEATURES),
+            }
             return self._raw
 
     def _build_entries(self) -> DataFrame:
-        return cleaning.first_entries(self._inputs().raw_lines, self.settings)
+        return cleaning.first_entries(self._inputs()["raw_lines"].rows, self.settings)
 
     def _build_tracks(self) -> DataFrame:
-        tracks = track_dimension(self._inputs().track_database, self.rules)
-        return tracks.select("track_id", *TRACK_COLUMNS)
+        tracks = track_dimension(self._inputs()["track_database"].rows, self.rules)
+        return tracks.select("track_id", *TRACK_COLUMNS, *diagnostics.TRACK_FLAGS)
 
-    def _build_input_counts(self) -> DataFrame:
-        settings, inputs = self.settings, self._inputs()
-        in_markets = cleaning.select_markets(inputs.raw_lines, settings.markets)
-        in_years = cleaning.filter_years(in_markets, settings.first_year, settings.last_year)
-        tables = {**inputs._asdict(), "market_lines": in_markets, "dated_lines": in_years}
-        return local_frame(self.spark, count_rows(tables).items(), "name string, rows long")
+    def _count_inputs(self) -> dict[str, int]:
+        return diagnostics.input_counts(self._inputs(), self.settings)
+
+    def _build_quarantine(self) -> DataFrame:
+        inputs = self._inputs().items()
+        labelled = [raw.malformed.select(F.lit(name).alias("input"), "*") for name, raw in inputs]
+        return reduce(DataFrame.union, labelled)
 
     @cached_property
     def loaded(self) -> LoadedStages:
@@ -139,17 +155,27 @@ class EtlRun:
             self.spark,
             lambda: self.stages.table("entries", self._build_entries),
             lambda: self.stages.table("tracks", self._build_tracks),
-            lambda: self.stages.table("input_counts", self._build_input_counts),
+            lambda: self.stages.figures("input_counts", self._count_inputs),
         )
         return LoadedStages(*stored)
 
     @cached_property
-    def enriched(self) -> DataFrame:
-        def build() -> DataFrame:
-            clean = cleaning.drop_invalid_rows(cleaning.impute_group_median(self.loaded.entries))
-            return enrich_charts(clean, self.loaded.tracks, self.settings.weights)
+    def quarantine(self) -> dict[str, DataFrame]:
+        """The table of CSV records that were set aside, under its name, if there are any."""
+        counts = self.loaded.input_counts
+        if not any(rows for name, rows in counts.items() if name.startswith("malformed_")):
+            return {}
+        return {"malformed_records": self.stages.table("malformed", self._build_quarantine)}
 
-        return self.stages.table("enriched", build)
+    @cached_property
+    def clean(self) -> DataFrame:
+        return cleaning.drop_invalid_rows(cleaning.impute_group_median(self.loaded.entries))
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return self.stages.table(
+            "enriched", lambda: enrich_charts(self.clean, self.loaded.tracks, self.settings.weights)
+        )
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -177,73 +203,40 @@ class EtlRun:
             "market_trends": trends.orderBy("year", "market"),
         }
 
-    def journal(self, exported: bool) -> DataFrame:
-        """The run's journal; it lists the export steps only if they take place."""
-        is_other = F.col("genre_harmonized") == OTHER
+    @cached_property
+    def counts(self) -> dict[str, int]:
+        """The rows of every table of the run, and all else that journal and diagnostics count."""
         tables = {
             **self.marts,
             "first_entries": self.loaded.entries,
-            "tracks": self.loaded.tracks,
-            "other_tracks": self.loaded.tracks.where(is_other),
-            "other_entries": self.enriched.where(is_other),
+            "charts_clean": self.clean,
             "recent_entries": self.recent,
             "track_summaries": self.summaries,
         }
-        counts = count_rows(tables) | dict(self.loaded.input_counts.collect())
-        # The clean entries are never stored on their own, and enrichment keeps every one of them.
-        counts["charts_clean"] = counts["charts_enriched"]
-        exports = [
-            Step("export", name, self.paths.output, utc_now(), "Export the mart.",
-                 f"{len(schema)} columns as {self.paths.output_format}")
-            for name, schema in MART_SCHEMAS.items()
-        ]
-        return pipeline_journal(self.spark, self._steps() + (exports if exported else []), counts)
-
-    def _steps(self) -> list[Step]:
-        """Steps that Spark runs as one stage share the time at which that stage was ready."""
-        paths, settings = self.paths, self.settings
-        stages = ("entries", "tracks", "enriched", "kpis", "summaries")
-        done = {name: self.stages.finished_at(name) for name in stages}
-        return [
-            Step("load", paths.charts, "raw_lines", done["entries"], "Load the chart lines."),
-            Step("filter", "raw_lines", "market_lines", done["entries"],
-                 f"Keep the regions {', '.join(settings.markets)}."),
-            Step("filter", "market_lines", "dated_lines", done["entries"],
-                 f"Keep real days of the years {settings.first_year} to {settings.last_year}."),
-            Step("feature_engineering", "dated_lines", "dated_lines", done["entries"],
-                 "Read streams and rank as numbers, and the track id from the link."),
-            Step("drop_duplicates", "dated_lines", "first_entries", done["entries"],
-                 "Keep the first line of each entry.", "Key: " + ", ".join(cleaning.ENTRY_KEY)),
-            Step("imputation", "first_entries", "first_entries", done["enriched"],
-                 "Fill missing stream counts.", "Exact median per market and year"),
-            Step("clean_nulls", "first_entries", "charts_clean", done["enriched"],
-                 "Drop entries without a track id or without positive streams."),
-            Step("load", paths.track_database or "none", "track_database", done["tracks"],
-                 "Load the track database."),
-            Step("load", paths.track_features or "none", "track_features", done["tracks"],
-                 "Load the second source of audio features.", "Changes no output"),
-            Step("clean_nulls", "track_database", "tracks", done["tracks"],
-                 "Keep the first row of each track that has an id."),
-            Step("clean_numeric", "tracks", "tracks", done["tracks"],
-                 "Clip audio features and popularity to their ranges."),
-            Step("harmonize", "tracks", "tracks", done["tracks"],
-                 f"Map styles to main genres by {len(self.rules)} rules.",
-                 "{other_tracks} of {tracks} tracks are Other"),
-            Step("merge", "charts_clean", "charts_enriched", done["enriched"],
-                 "Add audio features and metadata.", "Left join on track_id"),
-            Step("merge", "charts_enriched", "charts_enriched", done["enriched"],
-                 "Add the genre.", "{other_entries} of {charts_enriched} entries are Other"),
-            Step("feature_engineering", "charts_enriched", "charts_enriched", done["enriched"],
-                 "Score every entry.", f"A success scores at least {settings.success_cutoff:g}"),
-            Step("aggregate", "charts_enriched", "genre_kpis", done["kpis"],
-                 "Rate each genre per market and year.", f"Base year {settings.first_year}"),
-            Step("aggregate", "genre_kpis", "market_trends", done["kpis"],
-                 "Total the streams per year and market."),
-            Step("filter", "charts_enriched", "recent_entries", done["summaries"],
-                 f"Keep the {settings.recent_years} latest years."),
-            Step("filter", "track_summaries", "high_potential_tracks", done["summaries"],
-                 f"Keep tracks with at least {settings.min_streams:g} streams in a market."),
-        ]
+        rows, coverage = run_together(
+            self.spark,
+            lambda: count_rows(tables),
+            lambda: diagnostics.track_counts(self.enriched, self.loaded.tracks, self.settings),
+        )
+        return self.loaded.input_counts | rows | coverage
+
+    def journal(self, exported_at: Mapping[str, str]) -> DataFrame:
+        """The run's journal, with an export step for each mart that has a time of export."""
+        paths = self.paths
+        sources = (paths.charts, paths.track_database or "none", paths.track_features or "none")
+        steps = build_steps(
+            sources, self.settings, len(self.rules), self.stages.finished_at, self.counts
+        )
+        exports = export_steps(exported_at, paths.output, paths.output_format)
+        return pipeline_journal(self.spark, steps + exports, self.counts)
+
+
+def _leftovers(spark: SparkSession, folder: str) -> dict[str, int]:
+    paths = OutputFolder(spark, folder).leftovers()
+    sizes = {path: files.size_in_bytes(spark, path) for path in paths}
+    for path, size in sizes.items():
+        log.warning("An earlier process left %d bytes in %s, which nothing reads now", size, path)
+    return sizes
 
 
 def run_etl(
@@ -254,15 +247,32 @@ def run_etl(
 ) -> EtlResult:
     """Build the marts, validate the KPIs, and publish marts and journal in one step.
 
-    Any failed check raises ``ExportRefused``; that run's journal goes to the work folder.
+    CSV records with too many fields are published with them, as ``malformed_records``. Any failed
+    check raises ``ExportRefused``; the journal and those records then go to the work folder.
     """
     run = EtlRun(spark, paths, rules, settings)
-    genre_kpis = run.marts["genre_kpis"]
-    checks = pin(validate_kpis(genre_kpis, settings.first_year))
-    passed = all(check.passed for check in checks.collect())
-    result = EtlResult(run.marts, checks, run.journal(exported=passed), written=passed)
-    if not passed:
-        write_marts({"journal": result.journal}, f"{run.stages.folder}/refused")
+    marts, genre_kpis = run.marts, run.marts["genre_kpis"]
+    checks, counts = run_together(
+        spark, lambda: pin(validate_kpis(genre_kpis, settings.first_year)), lambda: run.counts
+    )
+    figures = diagnostics.measures(counts, settings)
+    diagnostics.announce(figures)
+
+    if not all(check.passed for check in checks.collect()):
+        result = EtlResult(marts, checks, run.journal({}), False, figures, {})
+        write_marts({"journal": result.journal, **run.quarantine}, f"{run.stages.folder}/refused")
         raise ExportRefused(result, kpi_findings(genre_kpis, settings.first_year))
-    write_marts({**result.marts, "journal": result.journal}, paths.output, paths.output_format)
-    return result
+    times = write_marts(marts | run.quarantine, paths.output, paths.output_format, run.journal)
+    leftovers = _leftovers(spark, paths.output)
+    return EtlResult(marts, checks, run.journal(times), True, figures, leftovers)
+
+
+def attempt_etl(
+    spark: SparkSession, paths: EtlPaths, rules: Sequence[GenreRule], settings: Settings = DEFAULTS
+) -> EtlResult:
+    """``run_etl`` for a report on the run, which is due whether or not it may export."""
+    try:
+        return run_etl(spark, paths, rules, settings)
+    except ExportRefused as refusal:
+        log.warning("%s", refusal)
+        return refusal.result

@@ -1,28 +1,31 @@
 """The audit trail of the batch job: rows before and after every step."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.operators.cleaning import ENTRY_KEY
+from chartlens.plans import diagnostics
 from chartlens.runtime.scratch import local_frame
+from chartlens.settings import Settings
+from chartlens.sources.marts import MART_SCHEMAS
 
 JOURNAL_SCHEMA = """step int, timestamp string, action string, source string, target string,
     description string, rows_before long, rows_after long, rows_removed long, extra_info string"""
 
 
 class Step(NamedTuple):
-    """A step that makes table ``target`` from ``source``. ``notes`` may name a table in braces to
-    quote its number of rows."""
+    """A step that makes table ``target`` from ``source``."""
 
     action: str
     source: str
     target: str
     finished_at: str
     description: str
-    notes: str = ""
+    notes: str
 
 
 # These actions make new rows rather than keep or drop the source's.
@@ -39,6 +42,85 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: counts.get(tag, 0) for tag, name in enumerate(tables)}
 
 
+def build_steps(
+    sources: tuple[str, str, str],
+    settings: Settings,
+    n_rules: int,
+    finished_at: Callable[[str], str],
+    counts: Mapping[str, int],
+) -> list[Step]:
+    """The steps from the charts, track database and track features in ``sources`` to the marts.
+
+    Steps that Spark runs as one stage share the time at which that stage was ready.
+    """
+    charts, database, features = sources
+    entries, tracks, enriched, kpis, summaries = map(
+        finished_at, ("entries", "tracks", "enriched", "kpis", "summaries")
+    )
+    figures = {**counts, **diagnostics.measures(counts, settings)}
+
+    def quoting(*names: str) -> str:
+        return diagnostics.describe({name: figures[name] for name in names})
+
+    return [
+        Step("load", charts, "raw_lines", entries,
+             "Load the chart lines.", quoting("malformed_raw_lines")),
+        Step("filter", "raw_lines", "market_lines", entries,
+             "Keep the analysed regions.", f"Regions: {', '.join(settings.markets)}"),
+        Step("filter", "market_lines", "dated_lines", entries,
+             "Keep real days of the analysed years.",
+             f"Years {settings.first_year} to {settings.last_year}"),
+        Step("feature_engineering", "dated_lines", "dated_lines", entries,
+             "Read streams and rank as numbers, and the track id from the link.",
+             quoting(*diagnostics.LINE_FLAGS)),
+        Step("drop_duplicates", "dated_lines", "first_entries", entries,
+             "Keep the first line of each entry.", f"Key: {', '.join(ENTRY_KEY)}"),
+        Step("imputation", "first_entries", "first_entries", enriched,
+             "Fill missing stream counts.", "Exact median per market and year"),
+        Step("clean_nulls", "first_entries", "charts_clean", enriched,
+             "Drop invalid entries.", "An entry needs a track id and positive streams"),
+        Step("load", database, "track_database", tracks,
+             "Load the track database.", quoting("malformed_track_database", "id_column_missing")),
+        Step("load", features, "track_features", tracks,
+             "Load the second source of audio features, which changes no output.",
+             quoting("malformed_track_features")),
+        Step("clean_nulls", "track_database", "tracks", tracks,
+             "Keep the first row of each track that has an id.", "Key: track_id"),
+        Step("clean_numeric", "tracks", "tracks", tracks,
+             "Clip audio features and popularity to their ranges.",
+             quoting(*diagnostics.PER_TRACK_FLAGS)),
+        Step("harmonize", "tracks", "tracks", tracks,
+             f"Map styles to main genres by {n_rules} rules.", quoting("database_other_percent")),
+        Step("merge", "charts_clean", "charts_enriched", enriched,
+             "Add audio features and metadata by a left join.", quoting("matched_percent")),
+        Step("merge", "charts_enriched", "charts_enriched", enriched,
+             "Add the genre.",
+             quoting("known_genre_percent", "matched_other_percent",
+                     f"other_percent_{settings.last_year}")),
+        Step("feature_engineering", "charts_enriched", "charts_enriched", enriched,
+             f"Score every entry; a success has at least {settings.success_cutoff:g}.",
+             quoting(*diagnostics.PER_ENTRY_FLAGS)),
+        Step("aggregate", "charts_enriched", "genre_kpis", kpis,
+             "Rate each genre per market and year.", f"Base year {settings.first_year}"),
+        Step("aggregate", "genre_kpis", "market_trends", kpis,
+             "Total the streams per year and market.", "Shares are of the analysed markets"),
+        Step("filter", "charts_enriched", "recent_entries", summaries,
+             f"Keep the {settings.recent_years} latest years.", "Only years with entries count"),
+        Step("filter", "track_summaries", "high_potential_tracks", summaries,
+             "Keep tracks with enough streams.", f"At least {settings.min_streams:g} in a market"),
+    ]
+
+
+def export_steps(exported_at: Mapping[str, str], folder: str, file_format: str) -> list[Step]:
+    """A step for each mart that has a time at which its files were complete."""
+    return [
+        Step("export", name, folder, exported_at[name],
+             "Export the mart.", f"{len(schema)} columns as {file_format}")
+        for name, schema in MART_SCHEMAS.items()
+        if name in exported_at
+    ]
+
+
 def pipeline_journal(
     spark: SparkSession, steps: Sequence[Step], counts: Mapping[str, int]
 ) -> DataFrame:
@@ -49,5 +131,5 @@ def pipeline_journal(
         before = None if step.action in _WITHOUT_ROWS_BEFORE else counts[step.source]
         removed = None if before is None else before - after
         what = (step.finished_at, step.action, step.source, step.target, step.description)
-        rows.append((number, *what, before, after, removed, step.notes.format_map(counts)))
+        rows.append((number, *what, before, after, removed, step.notes))
     return local_frame(spark, rows, JOURNAL_SCHEMA).coalesce(1)

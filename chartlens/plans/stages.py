@@ -36,6 +36,14 @@ class Stages:
             return read_table(self.spark, path)
         return write_table(build(), path, notes={"fingerprint": self.fingerprint})
 
+    def figures(self, name: str, build: Callable[[], dict[str, int]]) -> dict[str, int]:
+        """Like ``table``, for a few named numbers."""
+        folder = OutputFolder(self.spark, f"{self.folder}/{name}")
+        if folder.latest().notes.get("fingerprint") != self.fingerprint:
+            notes = {"fingerprint": self.fingerprint, "figures": build()}
+            folder.replace(lambda version: None, notes)
+        return folder.latest().notes["figures"]
+
     def finished_at(self, name: str) -> str | None:
         """When a stage was stored, be it by this run or an earlier one."""
         return OutputFolder(self.spark, f"{self.folder}/{name}").latest().time

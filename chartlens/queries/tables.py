@@ -21,6 +21,7 @@ from chartlens.runtime.concurrency import run_together
 from chartlens.runtime.scratch import materialize, scratch_path
 from chartlens.settings import DEFAULTS, GenreRule
 from chartlens.sources import inputs, schemas
+from chartlens.sources.marts import read_kpis
 from chartlens.sources.publishing import write_table
 from chartlens.streaming.runner import read_landed
 
@@ -28,10 +29,17 @@ from chartlens.streaming.runner import read_landed
 class Tables:
     """One query's view of a folder of Parquet tables. Nothing is shared between queries."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        kpi_path: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._output_dir = output_dir
+        self._kpi_path = kpi_path
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -73,7 +81,7 @@ class Tables:
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return inputs.read_optional(self.spark, self.path("csv_uploads"), schemas.CSV_UPLOADS)
+        return inputs.load_optional(self.spark, self.path("csv_uploads"), schemas.CSV_UPLOADS).rows
 
     @cached_property
     def rules(self) -> tuple[GenreRule, ...]:
@@ -127,5 +135,12 @@ class Tables:
         """The KPI rows without the columns that depend on the success score."""
         return kpis.volume_kpis(kpis.genre_totals(self.with_genres()), DEFAULTS.first_year)
 
+    @cached_property
+    def kpi_path(self) -> str:
+        """The stored KPI table that the caller named, or else one that is built now."""
+        if not self._kpi_path:
+            self.store(kpis.genre_kpis(self.enriched()), "genre_kpis")
+        return self._kpi_path or self.output("genre_kpis")
+
     def stored_kpis(self) -> DataFrame:
-        return self.store(kpis.genre_kpis(self.enriched()), "genre_kpis")
+        return read_kpis(self.spark, self.kpi_path)

@@ -23,3 +23,10 @@ def across_all_cores(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A file scan that is split in the same way each time, even if executors come or go."""
+    spark = scan.sparkSession
+    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, spark)

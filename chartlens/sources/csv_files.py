@@ -1,17 +1,30 @@
-"""Headed CSV files in the common dialect: quotes are doubled and backslashes mean nothing."""
+"""Headed CSV files, read in parallel and in the same way whatever their size.
 
-from collections.abc import Collection, Mapping, Sequence
+Spark's own reader either splits a file or allows line breaks in quoted fields. Here files are split
+at any line end. A first pass learns from each split's quotes whether the next one starts inside a
+field. The second can then join lines into records, and only those few that run over the end of a
+split are shuffled.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from chartlens.functions.csv_fields import ends_in_quotes, field_text, split_fields
 from chartlens.primitives.ranking import number_chunks
 from chartlens.runtime import files
+from chartlens.runtime.concurrency import with_fixed_splits
 from chartlens.runtime.scratch import materialize
+from chartlens.sources import csv_lines
+from chartlens.sources.csv_lines import PIECE_SCHEMA, Split, join_lines
+
+# Send the line joiner along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_lines)
 
-_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-WHOLE_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+MALFORMED_SCHEMA = "record_no long, raw_record string"
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -19,24 +32,6 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in path.rpartition("/")[2].lower() or files.exists(spark, f"{path}/*.csv*")
 
 
-def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
-    """With ``multiline`` quoted fields may hold line breaks, but a file cannot be split."""
-    return spark.read.format("csv").options(escape='"', multiLine=multiline)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether files are large enough to cut at line ends, and no line end lies inside a field."""
-    lines, text = spark.read.text(path), F.col("value")
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    return lines.where(text.contains('"') & ~text.rlike(WHOLE_RECORD)).isEmpty()
-
-
-def read_header(spark: SparkSession, path: str) -> list[str | None]:
-    first_line = csv_reader(spark, multiline=False).load(path).first()
-    return list(first_line or ())
-
-
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV that keeps all text as it is."""
     frame.write.csv(
@@ -44,41 +39,118 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def read_in_order(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    aliases: Mapping[str, Sequence[str]],
-    required: Collection[str] = (),
-) -> DataFrame:
-    """Read files with a common header into ``schema``, with a ``row_id`` that follows their order.
+def _outline(lines: DataFrame) -> list[Row]:
+    """One row per file, with its ``header`` and what each of its ``splits`` does to open quotes."""
+    opens, stays_open, place = F.col("opens"), F.col("stays_open"), F.col("place")
+    last_set = F.coalesce("setting.place", F.lit(-1))
+    flips = F.size(F.filter("flipping", lambda flip: flip > last_set)) % 2 == 1
+    split = F.struct(
+        "start",
+        "split_key",
+        F.col("setting.opens").alias("sets"),
+        flips.alias("flips"),
+        "can_close",
+        F.isnotnull("first_line").alias("has_text"),
+    )
+    header = F.min_by("first_line", F.when(F.isnotnull("first_line"), F.col("start")))
+    outlines = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("split_key", "file", "start")
+        .agg(
+            F.max(F.when(opens == stays_open, F.struct(place, opens))).alias("setting"),
+            F.collect_list(F.when(opens & ~stays_open, place)).alias("flipping"),
+            F.bool_or(~stays_open).alias("can_close"),
+            F.min_by("line", F.when(~F.col("line").isin("", "\r"), place)).alias("first_line"),
+        )
+        .select("file", "start", "first_line", split.alias("split"))
+        .groupBy("file")
+        .agg(header.alias("header"), F.sort_array(F.collect_list("split")).alias("splits"))
+        .withColumn("header_is_cut", ends_in_quotes(F.col("header"), starts_in_quotes=False))
+        .withColumn("header", F.regexp_replace("header", r"\r\z", ""))
+        .withColumn("header", F.transform(split_fields(F.col("header")), field_text))
+    )
+    return sorted(outlines.collect(), key=lambda outline: outline.file)
+
+
+class Records(NamedTuple):
+    """Records that fit their header, and those with too many fields. Both have a ``record_no``."""
+
+    well_formed: DataFrame
+    malformed: DataFrame
 
-    A column is found by one of its ``aliases`` or its own name, and is null if there is none. The
-    files are parsed once and kept as a scratch table.
+
+class CsvFiles:
+    """Files with a common ``header``: any line ends, a byte order mark or none, blank lines or not.
+
+    It is an error if headers differ, or if a header or a file ends inside a quoted field.
     """
-    header = read_header(spark, path)
-    fields = [f"field_{index}" for index in range(len(header))]
-    sources = {}
-    for name in schema.names:
-        present = [known for known in (*aliases.get(name, ()), name) if known in header]
-        sources[name] = F.col(fields[header.index(present[0])]) if present else F.lit(None)
-        if name in required and not present:
-            raise ValueError(f"{path} has no column for {name}")
-
-    positional = ", ".join(f"{field} string" for field in fields or ["nothing"])
-    reader = csv_reader(spark, multiline=not _should_split(spark, path))
-    records = reader.schema(positional).load(path)
-    parsed = materialize(
-        records.select(
-            *[sources[field.name].try_cast(field.dataType).alias(field.name) for field in schema],
-            F.array(*fields).eqNullSafe(F.lit(header)).alias("is_header"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-        ),
-        "csv",
-    )
-    per_file = parsed.groupBy("split.file_path").agg(F.max("is_header").alias("has_header"))
-    if stray := per_file.where(~F.col("has_header")).first():
-        raise ValueError(f"{stray.file_path} does not have the header of the other files")
-    numbered = number_chunks(parsed, [], "split", "serial", "row_id")
-    return numbered.where(~F.col("is_header")).select(*schema.names)
+
+    def __init__(self, spark: SparkSession, path: str):
+        text = spark.read.text(path, lineSep="\n")
+        located = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+        self._lines = with_fixed_splits(located.toDF("line", "file", "start")).withColumns(
+            {
+                "split_key": F.xxhash64("file", "start"),
+                "opens": ends_in_quotes(F.col("line"), starts_in_quotes=False),
+                "stays_open": ends_in_quotes(F.col("line"), starts_in_quotes=True),
+            }
+        )
+        self.header: list[str | None] = []
+        self._splits: dict[int, tuple] = {}
+        for outline in _outline(self._lines):
+            self._add_file(outline)
+
+    def _add_file(self, outline: Row) -> None:
+        self.header = self.header or outline.header or []
+        if outline.header not in (None, self.header):
+            raise ValueError(f"{outline.file} does not have the header of the other files")
+        origin, header_is_due = None, True
+        for split in outline.splits:
+            number, was_open = len(self._splits), origin is not None
+            self._splits[split.split_key] = tuple(Split(number, origin, header_is_due))
+            header_is_due &= not split.has_text
+            if (was_open if split.sets is None else split.sets) == split.flips:
+                origin = None
+            elif split.can_close or not was_open:
+                origin = number
+        if origin is not None or outline.header_is_cut:
+            raise ValueError(f"{outline.file}, or its header, ends inside a quoted field")
+
+    def read(
+        self, columns: Callable[[list[Column]], Mapping[str, Column]], wanted: Column | None = None
+    ) -> Records:
+        """Parse the files once into a scratch table; ``record_no`` follows file names and lines.
+
+        ``columns`` makes the result from the texts of the fields. Where a condition ``wanted`` on
+        that result does not hold, only a row of nulls is stored.
+        """
+        shared = self._lines.sparkSession.sparkContext.broadcast(self._splits)
+        pieces = self._lines.drop("file", "start").mapInArrow(
+            lambda batches: join_lines(batches, shared.value), PIECE_SCHEMA
+        )
+        width = len(self.header)
+        values = columns([field_text(F.get("fields", index)) for index in range(width)])
+
+        def parsed(texts: DataFrame) -> DataFrame:
+            fits = F.col("whole") & (F.size("fields") <= width)
+            apart = {"fields": F.when(fits, F.col("fields")), "text": F.when(~fits, F.col("text"))}
+            typed = texts.withColumn("fields", split_fields(F.col("text"))).withColumns(apart)
+            kept = {name: F.when(wanted, F.col(name)) for name in values if wanted is not None}
+            return typed.withColumns(values).withColumns(kept).drop("fields")
+
+        stored = materialize(parsed(pieces), "csv")
+        in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
+        mended = (
+            stored.where(~F.col("whole"))
+            .groupBy("origin")
+            .agg(F.max("serial").alias("serial"), F.array_join(in_order, "\n").alias("text"))
+            .withColumn("whole", F.lit(True))
+        )
+        records = stored.where("whole").drop("split")
+        if any(Split(*split).continues is not None for split in self._splits.values()):
+            records = records.unionByName(materialize(parsed(mended), "csv-mended"))
+        records = number_chunks(records, [], "origin", "serial", "record_no")
+        return Records(
+            records.where(F.isnull("text")).select("record_no", *values),
+            records.where(F.isnotnull("text")).selectExpr("record_no", "text AS raw_record"),
+        )

@@ -1,9 +1,10 @@
 """The raw inputs, from Parquet tables or headed CSV files, always with their declared schemas."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,7 @@ from chartlens.runtime import files
 from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import GenreRule
 from chartlens.sources import schemas
-from chartlens.sources.csv_files import holds_csv, read_in_order
+from chartlens.sources.csv_files import MALFORMED_SCHEMA, CsvFiles, holds_csv
 from chartlens.vocabulary import rules_in_order
 
 log = logging.getLogger(__name__)
@@ -19,39 +20,89 @@ log = logging.getLogger(__name__)
 ESSENTIAL_CHART_COLUMNS = ("chart_date", "region", "url", "streams")
 
 
-def read_charts(spark: SparkSession, path: str) -> DataFrame:
-    """The raw chart lines. It is an error if they are missing or a CSV lacks a vital column."""
+class RawInput(NamedTuple):
+    """The rows of an input, its CSV records with too many fields, and a test for absent columns."""
+
+    rows: DataFrame
+    malformed: DataFrame
+    lacks: Callable[[str], bool]
+
+
+def _load(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    aliases: Mapping[str, Sequence[str]],
+    required: Sequence[str] = (),
+    wanted: Column | None = None,
+) -> RawInput:
+    """A column of a CSV file is found by one of its ``aliases`` or by its own name."""
+    if not holds_csv(spark, path):
+        return RawInput(
+            spark.read.schema(schema).parquet(path),
+            local_frame(spark, [], MALFORMED_SCHEMA),
+            lambda name: name not in map(str.lower, spark.read.parquet(path).columns),
+        )
+
+    source, positions = CsvFiles(spark, path), {}
+    for name in schema.names:
+        if present := [known for known in (*aliases.get(name, ()), name) if known in source.header]:
+            positions[name] = source.header.index(present[0])
+        elif name in required:
+            raise ValueError(f"{path} has no column for {name}")
+
+    def typed(texts: list[Column]) -> dict[str, Column]:
+        found = {name: texts[position] for name, position in positions.items()}
+        return {f.name: found.get(f.name, F.lit(None)).try_cast(f.dataType) for f in schema}
+
+    rows, malformed = source.read(typed, wanted)
+    if set_aside := malformed.count():
+        log.warning("%d records of %s have more fields than the header", set_aside, path)
+    rows = rows.withColumn("row_id", F.col("record_no")).select(*schema.names)
+    return RawInput(rows, malformed, lambda name: name not in positions)
+
+
+def load_charts(spark: SparkSession, path: str, wanted: Column | None = None) -> RawInput:
+    """The raw chart lines. It is an error if they are missing or a CSV lacks a vital column.
+
+    A caller that only counts the lines that are not ``wanted`` may get them as rows of nulls.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No chart input at {path}")
-    if not holds_csv(spark, path):
-        return spark.read.schema(schemas.CHART_ENTRIES).parquet(path)
-    return read_in_order(
-        spark, path, schemas.CHART_ENTRIES, schemas.CHART_HEADERS, ESSENTIAL_CHART_COLUMNS
+    return _load(
+        spark, path, schemas.CHART_ENTRIES, schemas.CHART_HEADERS, ESSENTIAL_CHART_COLUMNS, wanted
     )
 
 
-def read_optional(
+def load_optional(
     spark: SparkSession,
     path: str | None,
     schema: StructType,
     aliases: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
+) -> RawInput:
     """An input that a job can do without: it is empty if not given, or with a warning if absent."""
     if path and files.exists(spark, path):
-        if holds_csv(spark, path):
-            return read_in_order(spark, path, schema, aliases or {})
-        return spark.read.schema(schema).parquet(path)
+        return _load(spark, path, schema, aliases or {})
     if path:
         log.warning("Optional input %s is missing; going on without it", path)
-    return local_frame(spark, [], schema)
+    rows, malformed = (local_frame(spark, [], columns) for columns in (schema, MALFORMED_SCHEMA))
+    return RawInput(rows, malformed, lambda name: False)
+
+
+def load_track_database(spark: SparkSession, path: str | None) -> RawInput:
+    return load_optional(spark, path, schemas.TRACK_DATABASE, schemas.TRACK_HEADERS)
+
+
+def read_charts(spark: SparkSession, path: str) -> DataFrame:
+    return load_charts(spark, path).rows
 
 
 def read_track_database(spark: SparkSession, path: str | None) -> DataFrame:
-    return read_optional(spark, path, schemas.TRACK_DATABASE, schemas.TRACK_HEADERS)
+    return load_track_database(spark, path).rows
 
 
 def read_track_features(spark: SparkSession, path: str | None) -> DataFrame:
-    return read_optional(spark, path, schemas.TRACK_FEATURES)
+    return load_optional(spark, path, schemas.TRACK_FEATURES).rows
 
 
 def _as_rules(table: DataFrame) -> tuple[GenreRule, ...]:

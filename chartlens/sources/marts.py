@@ -1,17 +1,18 @@
 """The four exported marts, as headed CSV or as Parquet."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
 from chartlens.sources import schemas
-from chartlens.sources.csv_files import csv_reader, holds_csv, read_header, write_csv
-from chartlens.sources.publishing import OutputFolder
+from chartlens.sources.csv_files import CsvFiles, holds_csv, write_csv
+from chartlens.sources.publishing import OutputFolder, read_table, utc_now
 
 MART_SCHEMAS = {
     "genre_kpis": schemas.GENRE_KPIS,
@@ -39,15 +40,30 @@ def _write_parquet(frame: DataFrame, path: str) -> None:
 WRITERS = {"csv": write_csv, "parquet": _write_parquet}
 
 
-def write_marts(tables: Mapping[str, DataFrame], folder: str, file_format: str = "csv") -> None:
-    """Publish the tables together, in place of whatever ``folder`` held before."""
+def write_marts(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: str = "csv",
+    journal: Callable[[dict[str, str]], DataFrame] | None = None,
+) -> dict[str, str]:
+    """Publish the tables together, in place of whatever ``folder`` held before.
+
+    Returns the time at which each was complete. A ``journal`` of those times is published too.
+    """
     spark, write = next(iter(tables.values())).sparkSession, WRITERS[file_format]
+    times = {}
+
+    def write_one(name: str, version: str) -> None:
+        write(tables[name], f"{version}/{name}")
+        times[name] = utc_now()
 
     def write_all(version: str) -> None:
-        writes = [partial(write, table, f"{version}/{name}") for name, table in tables.items()]
-        run_together(spark, *writes)
+        run_together(spark, *[partial(write_one, name, version) for name in tables])
+        if journal:
+            write(journal(times), f"{version}/journal")
 
     OutputFolder(spark, folder).replace(write_all)
+    return times
 
 
 def _current_name(stored: str, schema: StructType) -> str:
@@ -57,19 +73,47 @@ def _current_name(stored: str, schema: StructType) -> str:
     return stored.lower()
 
 
-def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One mart with exactly the declared columns. A missing column or bad value is an error."""
-    is_csv = holds_csv(spark, path)
-    stored = read_header(spark, path) if is_csv else spark.read.parquet(path).columns
+def _positions(path: str, stored: Sequence[str | None], schema: StructType) -> dict[str, int]:
     names = [_current_name(name or "", schema) for name in stored]
     if missing := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return {name: names.index(name) for name in schema.names}
+
+
+def _read_csv_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    source = CsvFiles(spark, path)
+    positions = _positions(path, source.header, schema)
+
+    def typed(texts: list[Column]) -> dict[str, Column]:
+        values = {f.name: texts[positions[f.name]].try_cast(f.dataType) for f in schema}
+        unreadable = [
+            F.when(texts[positions[name]].isNotNull() & value.isNull(), name)
+            for name, value in values.items()
+            if schema[name].dataType != schemas.TEXT
+        ]
+        return values | {"unreadable": F.coalesce(*unreadable, F.lit(None).cast("string"))}
 
-    types = [schema[name].dataType if name in schema.names else schemas.TEXT for name in names]
-    as_stored = StructType([StructField(name or "", kind) for name, kind in zip(stored, types)])
-    strict_csv = csv_reader(spark).options(header=True, enforceSchema=False, mode="FAILFAST")
-    reader = strict_csv if is_csv else spark.read.format("parquet")
-    return reader.schema(as_stored).load(path).toDF(*names).select(*schema.names)
+    rows, malformed = source.read(typed)
+    faults = rows.select("record_no", F.concat(F.lit("a bad value for "), "unreadable")).dropna()
+    if fault := faults.union(malformed.select("record_no", F.lit("too many fields"))).first():
+        raise ValueError(f"Record {fault[0]} of {path} has {fault[1]}")
+    return rows.select(*schema.names)
+
+
+def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One mart with exactly the declared columns. A missing column or bad value is an error."""
+    if holds_csv(spark, path):
+        return _read_csv_mart(spark, path, schema)
+    stored = spark.read.parquet(path).columns
+    positions = _positions(path, stored, schema)
+    as_stored = StructType([StructField(stored[positions[f.name]], f.dataType) for f in schema])
+    return spark.read.schema(as_stored).parquet(path).select(*as_stored.names).toDF(*schema.names)
+
+
+def _mart_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    named = [(name, f"{folder}/{name}{ending}") for name in MART_SCHEMAS for ending in ("", ".csv")]
+    candidates = OutputFolder(spark, folder).locations().items() or named
+    return {name: path for name, path in candidates if files.exists(spark, path)}
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -77,14 +121,23 @@ def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     An optional mart that is absent is left out; missing required ones are named in an error.
     """
-    paths = OutputFolder(spark, folder).locations() or {
-        name: path
-        for name in MART_SCHEMAS
-        for path in (f"{folder}/{name}", f"{folder}/{name}.csv")
-        if files.exists(spark, path)
-    }
-    present = [name for name in MART_SCHEMAS if name in paths and files.exists(spark, paths[name])]
+    paths = _mart_paths(spark, folder)
+    present = [name for name in MART_SCHEMAS if name in paths]
     if missing := sorted(MART_SCHEMAS.keys() - present - OPTIONAL_MARTS):
         raise FileNotFoundError(f"{folder} lacks the marts {', '.join(missing)}")
     reads = [partial(read_mart, spark, paths[name], MART_SCHEMAS[name]) for name in present]
     return dict(zip(present, run_together(spark, *reads)))
+
+
+def read_kpis(spark: SparkSession, path: str) -> DataFrame:
+    """The KPI table alone: from an export, from a stored table, or from CSV or Parquet files."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no genre_kpis table at {path}")
+    parts = {} if files.is_file(spark, path) else _mart_paths(spark, path)
+    if parts.keys() & MART_SCHEMAS.keys():
+        if "genre_kpis" not in parts:
+            raise FileNotFoundError(f"{path} lacks the mart genre_kpis")
+        path = parts["genre_kpis"]
+    elif parts:
+        return read_table(spark, path).select(*schemas.GENRE_KPIS.names)
+    return read_mart(spark, path, schemas.GENRE_KPIS)

@@ -40,11 +40,11 @@ TRACK_HEADERS = {
     "speechiness": ("speechiness",),
     "instrumentalness": ("instrumentalness",),
     "liveliness": ("liveness", "liveliness", "Liveliness"),
-    "popularity": ("Popularity", "popularity"),
-    "artist_followers": ("Artist_followers", "artist_followers"),
-    "release_date": ("Release_date", "release_date"),
-    "top10_dummy": ("Top10_dummy", "top10_dummy"),
-    "top50_dummy": ("Top50_dummy", "top50_dummy"),
+    "popularity": ("Popularity",),
+    "artist_followers": ("Artist_followers",),
+    "release_date": ("Release_date",),
+    "top10_dummy": ("Top10_dummy",),
+    "top50_dummy": ("Top50_dummy",),
 }
 # The track database's own names for two of the audio features.
 RAW_FEATURE_NAMES = {"acousticness": "acoustics", "liveness": "liveliness"}

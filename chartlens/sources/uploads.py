@@ -1,7 +1,7 @@
 """CSV files that arrive whole, one per row, each with a header of its own.
 
 Spark's CSV reader applies one header to all files, so records are split here with regular
-expressions instead. Their quantifiers are possessive: time is linear in the length of a file.
+expressions instead.
 """
 
 import logging
@@ -10,15 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.text import non_empty
+from chartlens.functions.csv_fields import RECORD, field_text, split_fields
 from chartlens.runtime.concurrency import across_all_cores
 from chartlens.sources.schemas import CHART_HEADERS, TRACK_HEADERS
 
 log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 
 
 def _text() -> Column:
@@ -27,17 +25,8 @@ def _text() -> Column:
     return F.when(content.startswith(BYTE_ORDER_MARK), without_mark).otherwise(content)
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def _header() -> Column:
-    return F.transform(_fields(F.regexp_extract(_text(), RECORD, 0)), _unquote)
+    return F.transform(split_fields(F.regexp_extract(_text(), RECORD, 0)), field_text)
 
 
 def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -67,10 +56,10 @@ def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> D
     return (
         files.select("file_id", "width", "positions", records.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
         .withColumn("malformed", F.size(fields) > F.col("width"))
         .select("file_id", F.col("record_no").cast("long"), *values, malformed, raw_record)
-        .withColumns({column: non_empty(_unquote(F.col(column))) for column in headers})
+        .withColumns({column: field_text(F.col(column)) for column in headers})
     )
 
 
@@ -82,7 +71,7 @@ def chart_records(uploads: DataFrame) -> DataFrame:
 def track_records(uploads: DataFrame) -> DataFrame:
     """The well-formed records of all track files, with the columns of the track database."""
     track_files = uploads.where(F.col("kind") == "tracks")
-    has_link = F.arrays_overlap(_header(), F.lit(list(TRACK_HEADERS["uri"])))
+    has_link = F.arrays_overlap(F.array_compact(_header()), F.lit(list(TRACK_HEADERS["uri"])))
     unlinked, example = track_files.where(~has_link).agg(F.count("*"), F.min("file_name")).first()
     if unlinked:
         log.warning("%d track files have no id column, among them %r", unlinked, example)

@@ -1,5 +1,8 @@
 import csv
+import subprocess
+import sys
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -76,12 +79,65 @@ def test_the_journal_counts_every_step(spark, messy_dir, tmp_path):
 
     written = exported_records(spark, tmp_path / "marts", "journal")
     assert [int(record["step"]) for record in written] == list(range(1, 24))
-    assert all(record["timestamp"].endswith("Z") for record in written)
+    assert all(record["timestamp"].endswith("Z") and record["extra_info"] for record in written)
     scouting_list = exported_records(spark, tmp_path / "marts", "high_potential_tracks")
     scores = [float(record["success_score"]) for record in scouting_list]
     assert scores and scores == sorted(scores, reverse=True)
 
 
+def test_flawed_csv_inputs_are_reported_and_set_aside(spark, tmp_path, caplog):
+    lines = ["2017-01-01,Germany,track/a,1,1000", "2018-01-01,Germany,track/a,top,3000"]
+    lines += ["2021-01-01,Germany,track/b,1,5", "2021-01-02,Germany,track/b,1,12,345"]
+    lines += ["2017-01-01,Peru,track/a,top,n/a", "2016-01-01,Germany,track/a,top,n/a"]
+    (tmp_path / "charts.csv").write_text("\n".join(["date,region,url,rank,streams", *lines]))
+    listings = "Genre,tempo,Top10_dummy\ntrack/a,pop,fast,yes\ntrack/a,,x,x\ntrack/c,odd,,x\n"
+    paths = etl.EtlPaths(*(f"{tmp_path}/{name}" for name in ("charts.csv", "marts", "db.csv")))
+
+    (tmp_path / "db.csv").write_text(f"Uri,{listings}")
+    result = etl.run_etl(spark, paths)
+    assert {name: figure for name, figure in rows(result.diagnostics()) if figure} == pytest.approx(
+        {"corrupt_chart_rank": 1, "corrupt_tempo": 1, "corrupt_top10_dummy": 2}
+        | {"matched_percent": 200 / 3, "known_genre_percent": 200 / 3, "outputs_written": 4}
+        | {"database_other_percent": 50, "other_percent_2021": 100}
+    )
+    assert "2 values of top10_dummy are corrupt" in caplog.text and "id column" not in caplog.text
+    assert exported_records(spark, paths.output, "malformed_records") == [
+        {"input": "raw_lines", "record_no": "4", "raw_record": lines[3]}
+    ]
+    journal = rows(result.journal, "step", "rows_after", "extra_info")
+    assert journal[0] == (1, 5, "malformed_raw_lines: 1")
+    assert journal[12] == (13, 3, "matched_percent: 66.7")
+
+    (tmp_path / "db.csv").write_text(f"Link,{listings}")
+    figures = etl.run_etl(spark, paths).figures
+    assert (figures["id_column_missing"], figures["matched_percent"]) == (1, 0)
+    assert "no id column" in caplog.text
+
+
+def test_the_journal_shows_doubled_rows_and_when_exports_ended(spark, paths, monkeypatch):
+    enrich = etl.enrich_charts
+    monkeypatch.setattr(etl, "enrich_charts", lambda rows, *rest: enrich(rows.union(rows), *rest))
+    journal = etl.run_etl(spark, paths).journal
+    assert rows(journal.where("step = 13"), "rows_before", "rows_after") == [(2, 4)]
+    for mart, stamp in rows(journal.where("action = 'export'"), "source", "timestamp"):
+        (marker,) = Path(paths.output).glob(f"*/{mart}/_SUCCESS")
+        assert datetime.fromisoformat(stamp).timestamp() >= marker.stat().st_mtime
+
+
+def test_a_rerun_replaces_and_reports_the_export_of_another_process(spark, paths, tmp_path, caplog):
+    command = ["--master", "local[2]", "etl", "--charts", paths.charts, "--output", paths.output]
+    home = Path(cli.__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "chartlens", *command], cwd=home, check=True, timeout=600)
+    (earlier,) = Path(paths.output).glob("v1-*")
+
+    write_tables(tmp_path / "in", chart_entries=[line(1), line(2, day="2019-01-01", streams="7")])
+    result = etl.run_etl(spark, paths)
+    trends = marts.read_marts(spark, paths.output)["market_trends"]
+    assert rows(trends, "year") == [(2017,), (2019,)]
+    assert result.leftovers == {str(earlier): sum(f.stat().st_size for f in earlier.rglob("*.csv"))}
+    assert str(earlier) in caplog.text
+
+
 def test_reloaded_marts_have_lost_nothing(spark, any_dir):
     expected = []
     for mart in marts.MART_SCHEMAS:
@@ -139,7 +195,7 @@ def test_a_run_that_dies_while_exporting_resumes_without_redoing_stages(spark, p
     with pytest.raises(FileNotFoundError):
         marts.read_marts(spark, paths.output)
 
-    monkeypatch.setattr(etl, "read_charts", must_not_run)
+    monkeypatch.setattr(etl, "load_charts", must_not_run)
     monkeypatch.setattr(cleaning, "first_entries", must_not_run)
     monkeypatch.setattr(etl, "enrich_charts", must_not_run)
     for _ in range(2):

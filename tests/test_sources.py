@@ -143,8 +143,7 @@ def test_row_ids_follow_the_order_of_files_and_lines(spark, tmp_path, configure,
     lines = inputs.read_charts(spark, str(tmp_path))
     in_order = [row[1:] for row in rows(lines, "row_id", "title", "streams")]
     assert in_order == [(title, str(n)) for n in range(1000)]
-    files_were_split = len(lines.inputFiles()) > 3
-    assert files_were_split == ("\n" not in title)
+    assert len(lines.inputFiles()) > 3
 
 
 def test_unusable_chart_inputs_are_refused(spark, tmp_path):
