@@ -12,9 +12,9 @@ from chartlens.primitives.moments import (
     PAIR,
     as_struct,
     correlation,
+    counted_pair_moments,
     line_fit,
     moments_of,
-    pair_moments,
     pool_moments,
 )
 from chartlens.primitives.ranking import sample_rows
@@ -23,15 +23,27 @@ from chartlens.settings import AUDIO_FEATURES, SUCCESS_CUTOFF
 SCATTER_COLUMNS = ("row_id", "market", "year", "title", "artist", "danceability", "energy")
 
 
+def track_totals(entries: DataFrame, *by: str) -> DataFrame:
+    """``entries`` and ``streams`` per track and group. A track sounds alike in all its entries."""
+    return entries.groupBy("track_id", *by).agg(
+        F.count("*").alias("entries"), F.sum("streams").alias("streams")
+    )
+
+
 def feature_correlation(
-    enriched: DataFrame,
+    totals: DataFrame,
     selections: Selections = DEFAULT_SELECTIONS,
     features: Sequence[str] = AUDIO_FEATURES,
 ) -> DataFrame:
-    """The full Pearson matrix of the features per selection, dropping nulls pair by pair."""
-    if missing := [name for name in features if name not in enriched.columns]:
+    """The full Pearson matrix of the features per selection, dropping nulls pair by pair.
+
+    ``totals`` are ``track_totals`` per market with the features; without ``entries``, a row is one.
+    """
+    if missing := [name for name in features if name not in totals.columns]:
         raise ValueError(f"Missing audio feature columns: {', '.join(missing)}")
-    per_market = pair_moments(enriched, ["market"], features)
+    if "entries" not in totals.columns:
+        totals = totals.withColumn("entries", F.lit(1))
+    per_market = counted_pair_moments(totals, ["market"], features, "entries")
     pooled = pool_moments(per_selection(per_market, selections), ["selection", *PAIR])
 
     a, b = map(F.col, PAIR)
@@ -97,16 +109,19 @@ def _feature_values(frame: DataFrame, *keep: str) -> DataFrame:
     return frame.unpivot(list(keep), list(AUDIO_FEATURES), "feature", "value")
 
 
-def genre_audio_profile(enriched: DataFrame) -> DataFrame:
-    """Mean, stream-weighted mean and range of each feature per market, year and genre."""
-    value, streams = F.col("value"), F.col("streams")
-    measured_streams = F.sum(F.when(value.isNotNull(), streams))
+def genre_audio_profile(totals: DataFrame) -> DataFrame:
+    """Mean, stream-weighted mean and range of each feature per market, year and genre.
+
+    ``totals`` are ``track_totals`` per market and year, with genre and features.
+    """
+    value, entries, streams = F.col("value"), F.col("entries"), F.col("streams")
+    measured, measured_streams = (F.sum(F.when(value.isNotNull(), n)) for n in (entries, streams))
     return (
-        _feature_values(with_genre(enriched), *KPI_KEY, "streams")
+        _feature_values(with_genre(totals), *KPI_KEY, "entries", "streams")
         .groupBy(*KPI_KEY, "feature")
         .agg(
-            F.count(value).alias("entries"),
-            F.avg(value).alias("mean_value"),
+            F.zeroifnull(measured).alias("entries"),
+            F.try_divide(F.sum(value * entries), measured).alias("mean_value"),
             F.try_divide(F.sum(value * streams), measured_streams).alias("weighted_mean"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),

@@ -36,6 +36,11 @@ def enrich_genre(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     return _unknown_as_other(_attach(entries, tracks, "genre_harmonized"))
 
 
+def enrich_tracks(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``enrich_audio`` and ``enrich_genre`` with a single join."""
+    return _unknown_as_other(_attach(entries, tracks, *TRACK_COLUMNS))
+
+
 def score_ceilings(entries: DataFrame) -> ScoreCeilings:
     return ScoreCeilings(*entries.agg(F.max("streams"), F.max("artist_followers")).first())
 
@@ -82,5 +87,5 @@ def enrich_charts(
 
     To enrich just a part of the entries, pass the ``charted_ceilings`` of all of them.
     """
-    joined = _unknown_as_other(_attach(entries, tracks, *TRACK_COLUMNS))
+    joined = enrich_tracks(entries, tracks)
     return success_score(joined, weights, ceilings or charted_ceilings(entries, tracks))

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from chartlens.functions.scores import TERM_INPUTS, ScoreCeilings, score_terms
 from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.kpis import count_successes
-from chartlens.operators.selections import DEFAULT_SELECTIONS, Selections, per_selection
+from chartlens.operators.selections import (
+    DEFAULT_SELECTIONS,
+    Selections,
+    per_selection,
+    selection_members,
+)
 from chartlens.primitives.joins import with_every
 from chartlens.primitives.medians import exact_medians
 from chartlens.settings import DEFAULTS, Settings
@@ -32,13 +37,19 @@ def score_summary(scores: DataFrame, selections: Selections = DEFAULT_SELECTIONS
 
     The median reads ``scores`` more than once, so pass a stored table.
     """
-    selected = per_selection(scores.select("market", "success_score"), selections)
-    medians = exact_medians(selected, "success_score", ["selection"])
-    figures = selected.groupBy("selection").agg(
-        F.count("*").alias("entries"),
-        F.min("success_score").alias("min_score"),
-        F.avg("success_score").alias("mean_score"),
-        F.max("success_score").alias("max_score"),
+    members = selection_members(scores.sparkSession, selections)
+    medians = exact_medians(scores, "success_score", ["market"], pools=members)
+    totals = [figure("success_score") for figure in (F.count, F.sum, F.min, F.max)]
+    per_market = scores.groupBy("market").agg(F.count("*"), *totals)
+    figures = (
+        per_selection(per_market.toDF("market", "rows", "scored", "sum", "min", "max"), selections)
+        .groupBy("selection")
+        .agg(
+            F.sum("rows").alias("entries"),
+            F.min("min").alias("min_score"),
+            F.try_divide(F.sum("sum"), F.sum("scored")).alias("mean_score"),
+            F.max("max").alias("max_score"),
+        )
     )
     summary = figures.join(medians.withColumnRenamed("median", "median_score"), "selection", "left")
     return (

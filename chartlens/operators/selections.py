@@ -8,24 +8,29 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import constant
+from chartlens.runtime.scratch import local_frame
 from chartlens.settings import ALL, DEFAULTS
 
 Selections = Mapping[str, Sequence[str]]
 
 FILTERED, GLOBAL = "FILTERED", "GLOBAL"
+MAX_MARKETS_FOR_ALL_SUBSETS = 8
 
 
 def selection_of(markets: Sequence[str]) -> dict[str, Sequence[str]]:
     """A single selection, named like ``DE+UK``."""
-    return {"+".join(markets): markets}
+    distinct = tuple(dict.fromkeys(markets))
+    return {"+".join(distinct): distinct}
 
 
 def market_selections(markets: Sequence[str]) -> dict[str, Sequence[str]]:
-    """Every non-empty subset of the markets. Their number doubles with each market."""
+    """Every non-empty subset of a few markets. Their number doubles with each market."""
+    if len(markets) > MAX_MARKETS_FOR_ALL_SUBSETS:
+        raise ValueError(f"{len(markets)} markets have too many subsets; name the selections")
     sizes = range(1, len(markets) + 1)
     return {"+".join(chosen): chosen for size in sizes for chosen in combinations(markets, size)}
 
@@ -43,6 +48,12 @@ def per_selection(frame: DataFrame, selections: Selections) -> DataFrame:
     return frame.select(F.explode(names).alias("selection"), "*")
 
 
+def selection_members(spark: SparkSession, selections: Selections) -> DataFrame:
+    """The selections as a table of ``selection`` and ``market``."""
+    members = [(name, market) for name, markets in selections.items() for market in markets]
+    return local_frame(spark, members, "selection string, market string")
+
+
 def per_year_filter(frame: DataFrame) -> DataFrame:
     """Repeat each row for the two values of ``year_filter`` that include it."""
     filters = F.array(F.lit(ALL), F.col("year").cast("string"))

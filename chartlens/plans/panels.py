@@ -1,25 +1,45 @@
-"""The reporting job: stored marts in, the data of every historical panel out."""
+"""The reporting jobs: stored marts in, the data of the historical panels out."""
 
 import logging
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartlens.functions.columns import as_column
 from chartlens.operators import audio, insights, score_analysis
 from chartlens.operators.kpis import kpi_cells
-from chartlens.operators.selections import Selections, market_selections
+from chartlens.operators.selections import (
+    FILTERED,
+    GLOBAL,
+    Selections,
+    market_selections,
+    selection_of,
+    slice_scope,
+)
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import materialize, pin
-from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
+from chartlens.runtime.scratch import pin
+from chartlens.settings import ALL, AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources.marts import read_marts
 from chartlens.sources.publishing import OutputFolder
 
 log = logging.getLogger(__name__)
 
-ENTRY_COLUMNS = sorted(
-    {*audio.SCATTER_COLUMNS, *AUDIO_FEATURES, "genre_harmonized", "streams", "success_score"}
-)
+Builders = dict[str, Callable[[], DataFrame]]
+
+# What tells a panel's rows apart within one filter choice.
+PANEL_KEYS = {
+    "kpi_cards": (),
+    "top_genre_shares": ("genre", "market"),
+    "other_share_alert": (),
+    "market_trend_series": ("market", "year"),
+    "market_trend_fallback": ("year", "market"),
+    "top_tracks_board": ("place",),
+    "feature_correlation": ("feature_a", "feature_b"),
+    "score_summary": (),
+    "score_histogram": ("market", "bin_no"),
+}
 
 
 def substitute_trend(kpis: DataFrame) -> DataFrame:
@@ -33,29 +53,51 @@ def _panel_builders(
     names: Mapping[str, str | None],
     settings: Settings,
     selections: Selections,
-) -> dict[str, Callable[[], DataFrame]]:
-    kpis, scouting_list = pin(marts["genre_kpis"]), marts["high_potential_tracks"]
-    # Five panels read the entries, so their text is parsed only once.
-    entries = materialize(marts["charts_enriched"].select(*ENTRY_COLUMNS), "entries")
-    cells = kpi_cells(entries, settings.success_cutoff)
+    years: Iterable[int],
+    scope: str = GLOBAL,
+) -> Builders:
+    """Only the selected markets are read, except for the headline figures of the scope GLOBAL."""
+    markets = sorted({market for selected in selections.values() for market in selected})
+    sliced = {name: slice_scope(mart, markets) for name, mart in marts.items()}
+    kpis, entries = pin(marts["genre_kpis"]), sliced["charts_enriched"]
+    in_scope = slice_scope(marts["charts_enriched"], markets, scope=scope)
+    cells = kpi_cells(in_scope, settings.success_cutoff)
+    all_markets = sorted({row.market for row in kpis.select("market").distinct().collect()})
+    sounds = audio.track_totals(entries, "market", *AUDIO_FEATURES)
     builders = {
-        "kpi_cards": lambda: insights.kpi_summary(kpis, cells, selections, settings.market_codes),
+        "kpi_cards": lambda: insights.kpi_summary(kpis, cells, selections, all_markets),
         "top_genre_shares": lambda: insights.top_genre_shares(kpis, selections),
-        "other_share_alert": lambda: insights.other_share_alert(kpis, selections, settings.years),
+        "other_share_alert": lambda: insights.other_share_alert(kpis, selections, years),
         "top_tracks_board": lambda: insights.top_tracks_board(
-            scouting_list, names, selections, settings.search_url
+            sliced["high_potential_tracks"], names, selections, settings.search_url
         ),
-        "feature_correlation": lambda: audio.feature_correlation(entries, selections),
+        "feature_correlation": lambda: audio.feature_correlation(sounds, selections),
         "score_histogram": lambda: score_analysis.score_histogram(entries),
         "score_summary": lambda: score_analysis.score_summary(entries, selections),
         "scatter_panel": lambda: audio.scatter_panel(entries),
     }
     if "market_trends" not in marts:
-        return builders | {"market_trend_fallback": lambda: substitute_trend(kpis)}
-    series = partial(insights.market_trend_series, marts["market_trends"], names, selections)
+        return builders | {"market_trend_fallback": lambda: substitute_trend(sliced["genre_kpis"])}
+    series = partial(insights.market_trend_series, sliced["market_trends"], names, selections)
     return builders | {"market_trend_series": series}
 
 
+def write_panels(spark: SparkSession, builders: Builders, folder: str) -> dict[str, DataFrame]:
+    """Replace the tables in ``folder`` by the built ones in one step, and return them as stored."""
+    stored = {}
+
+    def write_panel(name: str, path: str) -> None:
+        panel = builders[name]()
+        panel.write.parquet(path)
+        stored[name] = spark.read.schema(panel.schema).parquet(path)
+
+    def write_all(version: str) -> None:
+        run_together(spark, *[partial(write_panel, name, f"{version}/{name}") for name in builders])
+
+    OutputFolder(spark, folder).replace(write_all)
+    return {name: stored[name] for name in builders}
+
+
 def refresh_panels(
     spark: SparkSession,
     mart_folder: str,
@@ -70,16 +112,59 @@ def refresh_panels(
     """
     selections = selections or market_selections(settings.market_codes)
     marts = read_marts(spark, mart_folder)
-    builders = _panel_builders(marts, market_names or {}, settings, selections)
-    stored = {}
+    builders = _panel_builders(marts, market_names or {}, settings, selections, settings.years)
+    return write_panels(spark, builders, panel_folder)
 
-    def write_panel(name: str, path: str) -> None:
+
+def answer_choice(
+    spark: SparkSession,
+    mart_folder: str,
+    markets: Sequence[str],
+    year: int | None = None,
+    scope: str = FILTERED,
+    market_names: Mapping[str, str | None] | None = None,
+    settings: Settings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """Every panel for one reader's choice, from the stored marts alone.
+
+    ``year`` applies to genre shares, the alert and the trend; without one they cover all years. The
+    scope GLOBAL gives the headline figures of all stored markets. Nothing is rescored or rescaled.
+    """
+    if not markets or scope not in (FILTERED, GLOBAL):
+        raise ValueError(f"A choice needs a market, and the scope {FILTERED} or {GLOBAL}")
+    marts, selection = read_marts(spark, mart_folder), selection_of(markets)
+    years = [year] if year else []
+    builders = _panel_builders(marts, market_names or {}, settings, selection, years, scope)
+
+    def chosen(name: str) -> DataFrame:
         panel = builders[name]()
-        panel.write.parquet(path)
-        stored[name] = spark.read.schema(panel.schema).parquet(path)
+        for column, value in {"scope": scope, "year_filter": str(year or ALL)}.items():
+            if column in panel.columns:
+                panel = panel.where(F.col(column) == value).drop(column)
+        if name == "market_trend_fallback":
+            panel = slice_scope(panel, year=year)
+        return pin(panel.drop("selection"))
 
-    def write_all(version: str) -> None:
-        run_together(spark, *[partial(write_panel, name, f"{version}/{name}") for name in builders])
+    return dict(zip(builders, run_together(spark, *[partial(chosen, name) for name in builders])))
 
-    OutputFolder(spark, panel_folder).replace(write_all)
-    return {name: stored[name] for name in builders}
+
+def as_cells(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """The panels of one choice, but for the sample, as one row per ``item`` and ``field``."""
+
+    def cell(field: str, data_type: str):
+        text, number = (field, F.lit(None)) if data_type == "string" else (F.lit(None), field)
+        return F.struct(
+            F.lit(field).alias("field"),
+            as_column(text).cast("string").alias("text_value"),
+            as_column(number).cast("double").alias("number_value"),
+        )
+
+    def cells(name: str, key: Sequence[str]) -> DataFrame:
+        fields = [cell(*column) for column in panels[name].dtypes if column[0] not in key]
+        item = F.concat_ws("|", *[F.col(column).cast("string") for column in key])
+        return panels[name].select(
+            F.lit(name).alias("panel"), item.alias("item"), F.inline(F.array(*fields))
+        )
+
+    present = [cells(name, key) for name, key in PANEL_KEYS.items() if name in panels]
+    return reduce(DataFrame.union, present)

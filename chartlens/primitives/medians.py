@@ -23,18 +23,28 @@ SKETCH_ACCURACY = 2000
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_low"))
+    return values.groupBy(*keys, bucket).agg(
+        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+
+
+def _pooled(histogram: DataFrame, pools: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        values.groupBy(*keys, F.floor(bucket))
+        histogram.join(F.broadcast(pools), list(by))
+        .groupBy(*pools.drop(*by).columns, "_coarse")
         .agg(
-            F.count("*").alias("_rows"),
-            F.min("_value").alias("_low"),
-            F.max("_value").alias("_high"),
+            F.sum("_rows").alias("_rows"),
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
         )
-        .withColumn("_before", through - F.col("_rows"))
     )
 
 
+def _cumulated(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_low"))
+    return histogram.withColumn("_before", through - F.col("_rows"))
+
+
 def _locate(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """The bucket of each wanted position, with the value there if the bucket gives it away."""
     position, rows, low, high = map(F.col, ("_position", "_rows", "_low", "_high"))
@@ -42,17 +52,24 @@ def _locate(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         histogram.withColumn("_position", position - F.col("_before"))
         .where(position.between(1, rows))
-        .select(*by, "_side", position, low, high, found.alias("found"))
+        .select(*by, "_side", "_coarse", position, low, high, found.alias("found"))
     )
 
 
 def exact_medians(
-    frame: DataFrame, column: str, by: Sequence[str], buckets: int = BUCKETS
+    frame: DataFrame,
+    column: str,
+    by: Sequence[str],
+    buckets: int = BUCKETS,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """The exact ``median`` of a column of finite numbers, for each group that has a value.
 
     ``frame`` is read once per pass, so it should be stored. The groups must be few enough to
     list, like markets by years; rows with a null group column belong to none.
+
+    ``pools`` is a short table that assigns groups to pools, which may overlap. The medians are then
+    those of the pools, found by merging the groups' histograms and not by repeating their rows.
     """
     spark = frame.sparkSession
     values = frame.select(*by, F.col(column).cast("double").alias("_value")).dropna()
@@ -60,29 +77,36 @@ def exact_medians(
 
     # Logarithmic buckets need no pass to find the range of the values first.
     magnitude = F.signum(value) * F.log1p(F.abs(value))
-    histogram = _histogram(values, by, magnitude * BUCKETS_PER_E_FOLD)
+    values = values.withColumn("_coarse", F.floor(magnitude * BUCKETS_PER_E_FOLD))
+    histogram, keys = _histogram(values, by, F.col("_coarse")), list(by)
+    if pools is not None:
+        histogram, keys = _pooled(histogram, pools, by), pools.drop(*by).columns
     middle_rows = F.array(F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1"))
-    histogram = histogram.withColumn("_size", F.sum("_rows").over(Window.partitionBy(*by))).select(
-        "*", F.posexplode(middle_rows).alias("_side", "_position")
+    histogram = (
+        _cumulated(histogram, keys)
+        .withColumn("_size", F.sum("_rows").over(Window.partitionBy(*keys)))
+        .select("*", F.posexplode(middle_rows).alias("_side", "_position"))
     )
 
     medians = defaultdict(float)
     while True:
-        searches = _locate(histogram, by)
+        searches = _locate(histogram, keys)
         unsettled = []
         for search in collect_small(searches, "median searches"):
             if search.found is None:
                 unsettled.append(search)
             else:
-                medians[search[: len(by)]] += search.found / 2
+                medians[search[: len(keys)]] += search.found / 2
         if not unsettled:
             break
-        ranges = F.broadcast(local_frame(spark, unsettled, searches.schema))
-        inside = values.join(ranges, list(by)).where(value.between(low, high))
-        bucket = (value - low) / (high - low) * buckets
-        histogram = _histogram(inside, [*by, "_side", "_position"], bucket)
-
-    schema = StructType([*values.schema.fields[:-1], StructField("median", DoubleType())])
+        ranges = local_frame(spark, unsettled, searches.schema)
+        ranges = F.broadcast(ranges if pools is None else ranges.join(pools, keys))
+        inside = values.join(ranges, [*by, "_coarse"]).where(value.between(low, high))
+        search_keys = [*keys, "_side", "_coarse", "_position"]
+        bucket = F.floor((value - low) / (high - low) * buckets)
+        histogram = _cumulated(_histogram(inside, search_keys, bucket), search_keys)
+
+    schema = StructType([*searches.schema.fields[: len(keys)], StructField("median", DoubleType())])
     return local_frame(spark, [(*group, median) for group, median in medians.items()], schema)
 
 

@@ -82,6 +82,18 @@ def pool_moments(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def counted_pair_moments(
+    frame: DataFrame, by: Sequence[str], features: Sequence[str], copies: str
+) -> DataFrame:
+    """``pair_moments`` of rows that each stand for as many as the column ``copies`` says.
+
+    Rows with equally many copies weigh the same, so Spark's unweighted aggregates serve for them.
+    """
+    alike = pair_moments(frame, [*by, copies], features)
+    scaled = F.col("moments").withField("pairs", F.col("moments.pairs") * F.col(copies))
+    return pool_moments(alike.withColumn("moments", scaled), [*by, *PAIR])
+
+
 def _varies(moments: Column, side: str) -> Column:
     return moments[f"min_{side}"] < moments[f"max_{side}"]
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.operators import audio, insights, kpis, score_analysis
-from chartlens.operators.enrichment import charted_ceilings, enrich_charts
+from chartlens.operators.enrichment import (
+    AUDIO_COLUMNS,
+    charted_ceilings,
+    enrich_audio,
+    enrich_charts,
+    enrich_tracks,
+)
 from chartlens.plans.panels import substitute_trend
 from chartlens.queries.tables import Tables
 from chartlens.runtime.scratch import materialize, pin
@@ -71,7 +77,8 @@ def score_term_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the audio features per market selection."""
-    return audio.feature_correlation(Tables(spark, data_dir).with_audio())
+    entries, tracks = Tables(spark, data_dir).clean_and_tracks(columns=AUDIO_COLUMNS)
+    return audio.feature_correlation(enrich_audio(audio.track_totals(entries, "market"), tracks))
 
 
 def scatter_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,9 @@ def feature_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_audio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each genre sounds in each market and year."""
-    return audio.genre_audio_profile(Tables(spark, data_dir).enriched())
+    entries, tracks = Tables(spark, data_dir).clean_and_tracks()
+    totals = audio.track_totals(entries, "market", "year")
+    return audio.genre_audio_profile(enrich_tracks(totals, tracks))
 
 
 def audio_success_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

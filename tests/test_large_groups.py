@@ -9,13 +9,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartlens.operators.cleaning import first_entries
+from chartlens.primitives import joins
 from chartlens.primitives.joins import salted_join
 from chartlens.primitives.medians import exact_medians
 from chartlens.primitives.ranking import dedup_first, number_rows, sample_rows, top_rows
+from chartlens.queries.panels import feature_correlation, genre_audio_profile, score_summary
 from chartlens.queries.quality import chart_rejects
 from chartlens.queries.tables import Tables
+from chartlens.runtime import files
 from chartlens.runtime.concurrency import across_all_cores
-from chartlens.runtime.scratch import broadcast_if_small, collect_small, local_frame, pin
+from chartlens.runtime.scratch import (
+    broadcast_if_small,
+    collect_small,
+    local_frame,
+    materialize,
+    pin,
+    release,
+)
 from tests.support import assert_same_rows, by_sql, final_plan, rows
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
@@ -55,6 +65,50 @@ def test_medians_agree_with_sorting(spark, groups):
     assert_medians(spark, groups, buckets=3)
 
 
+def test_medians_of_overlapping_pools(spark):
+    random = Random(1)
+    groups = {group: [50 + random.random() / (group + 1) for _ in range(301)] for group in range(3)}
+    pools = {"one": [0], "two": [0, 2], "all": [0, 1, 2, 9]}
+    table = local_frame(spark, [(g, x) for g in groups for x in groups[g]], "g int, x double")
+    members = local_frame(spark, [(p, g) for p in pools for g in pools[p]], "p string, g int")
+    assert dict(rows(exact_medians(table, "x", ["g"], 4, members))) == {
+        pool: statistics.median(v for g in some for v in groups.get(g, []))
+        for pool, some in pools.items()
+    }
+
+
+@pytest.mark.parametrize("query", [score_summary, feature_correlation, genre_audio_profile])
+def test_entries_are_aggregated_before_any_row_is_repeated(spark, sample_dir, query):
+    def repeated_scans(node, repeating: bool) -> list[str]:
+        name, children = node.nodeName(), node.children()
+        if children.isEmpty():
+            is_repeated_scan = repeating and name == "LogicalRelation"
+            return [*node.relation().inputFiles()] if is_repeated_scan else []
+        repeating = name in ("Generate", "Expand") or (repeating and name != "Aggregate")
+        below = (repeated_scans(children.apply(n), repeating) for n in range(children.size()))
+        return [path for paths in below for path in paths]
+
+    scans = repeated_scans(query(spark, sample_dir)._jdf.queryExecution().optimizedPlan(), False)
+    assert not [path for path in scans if "/tracks-" not in path]
+
+
+def test_more_hot_keys_than_can_be_broadcast(spark, salting, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_ROWS", 5)
+    table = spark.range(3000).selectExpr("id", "id % 150 AS k")
+    per_key = spark.range(0, 200, 2).selectExpr("id AS k", "-id AS value")
+    hot = joins.HotKeys(table.groupBy("k").count(), ["k"])
+    assert rows(hot.with_slices(table, ["k"], "slices").select("slices").distinct()) == [(7,)]
+    assert rows(hot.join(table, per_key, ["k"], "left")) == rows(table.join(per_key, "k", "left"))
+
+
+def test_only_released_scratch_tables_are_removed(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/given")
+    tables = materialize(spark.range(1), "spent"), spark.read.parquet(f"{tmp_path}/given")
+    paths = [table.inputFiles()[0] for table in tables]
+    release(*tables)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
+
+
 def test_rows_are_numbered_across_partitions(spark, configure):
     configure(SKEW_AT_SMALL_SCALE)
     table = spark.range(3000).selectExpr("id", "nullif(id % 3 div 2, 1) AS g", "id % 2 AS tied")
