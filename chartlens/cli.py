@@ -10,16 +10,18 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from chartlens.operators.selections import FILTERED, GLOBAL, Selections, selection_of
 from chartlens.operators.tracks import genre_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans.etl import EtlPaths, ExportRefused, run_etl
-from chartlens.plans.panels import refresh_panels
+from chartlens.plans.live_panels import refresh_live_panels
+from chartlens.plans.panels import answer_choice, refresh_panels
 from chartlens.queries.catalog import all_queries
 from chartlens.runtime.scratch import materialize
 from chartlens.runtime.session import build_session
 from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources import inputs, schemas
-from chartlens.sources.marts import WRITERS, read_marts
+from chartlens.sources.marts import WRITERS, read_kpis
 from chartlens.sources.publishing import OutputFolder
 from chartlens.streaming import charts, feeds
 from chartlens.streaming.runner import LIVE_REFRESH, await_all, read_landed
@@ -35,6 +37,24 @@ def _rules(spark: SparkSession, args: Arguments) -> Sequence[GenreRule]:
     return inputs.read_rules(spark, args.rules) if args.rules else DEFAULT_RULES
 
 
+def _keywords(spark: SparkSession, args: Arguments) -> Sequence[GenreRule]:
+    return inputs.read_keywords(spark, args.keywords) if args.keywords else DEFAULT_KEYWORDS
+
+
+def _market_names(spark: SparkSession, args: Arguments) -> dict[str, str | None]:
+    codes = inputs.read_market_codes(spark, args.market_codes) if args.market_codes else {}
+    return codes.get("display_name", {})
+
+
+def _selections(args: Arguments) -> Selections:
+    selections = {}
+    for markets in args.selection or []:
+        if unknown := sorted(set(markets) - set(args.settings.market_codes)):
+            raise ValueError(f"The settings have no market {', '.join(unknown)}")
+        selections |= selection_of(markets)
+    return selections
+
+
 def _show_parts(spark: SparkSession, folder: str) -> int:
     for name, path in sorted(OutputFolder(spark, folder).locations().items()):
         print(f"{name}\t{path}")
@@ -55,14 +75,31 @@ def _etl(spark: SparkSession, args: Arguments) -> int:
 
 def _panels(spark: SparkSession, args: Arguments) -> int:
     """Write the data of every historical panel from exported marts."""
-    codes = inputs.read_market_codes(spark, args.market_codes) if args.market_codes else {}
-    refresh_panels(spark, args.marts, args.output, codes.get("display_name"), args.settings)
+    names = _market_names(spark, args)
+    refresh_panels(spark, args.marts, args.output, names, args.settings, _selections(args))
+    return _show_parts(spark, args.output)
+
+
+def _report(spark: SparkSession, args: Arguments) -> int:
+    """Print the historical panels for one choice of markets, year and scope."""
+    choice, names = (args.markets, args.year, args.scope), _market_names(spark, args)
+    for name, panel in answer_choice(spark, args.marts, *choice, names, args.settings).items():
+        print(name)
+        panel.show(args.rows, truncate=40)
+    return OK
+
+
+def _live_panels(spark: SparkSession, args: Arguments) -> int:
+    """Write the live panels for all landed responses, against a stored KPI table."""
+    responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(args.landing)
+    keywords, selections = _keywords(spark, args), _selections(args)
+    refresh_live_panels(args.marts, responses, keywords, args.output, args.settings, selections)
     return _show_parts(spark, args.output)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> int:
     """Check the KPI table of an export."""
-    kpis, base_year = read_marts(spark, args.marts)["genre_kpis"], args.settings.first_year
+    kpis, base_year = read_kpis(spark, args.marts), args.settings.first_year
     validate_kpis(kpis, base_year).show(truncate=False)
     findings = kpi_findings(kpis, base_year)
     if findings.isEmpty():
@@ -74,8 +111,7 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
 def _watch_feeds(spark: SparkSession, args: Arguments) -> int:
     """Keep deviations, leaderboard, listener history and outages current as responses land."""
     responses = read_landed(spark, args.landing, schemas.FEED_RESPONSES)
-    kpis = read_marts(spark, args.marts)["genre_kpis"]
-    keywords = inputs.read_keywords(spark, args.keywords) if args.keywords else DEFAULT_KEYWORDS
+    kpis, keywords = read_kpis(spark, args.marts), _keywords(spark, args)
     settings, out, refresh = args.settings, args.output, args.refresh
     await_all(
         feeds.deviation_monitor(responses, kpis, keywords, f"{out}/deviation", settings, refresh),
@@ -86,16 +122,26 @@ def _watch_feeds(spark: SparkSession, args: Arguments) -> int:
     return OK
 
 
+def _watch_panels(spark: SparkSession, args: Arguments) -> int:
+    """Keep the live panels of every market selection current as responses land."""
+    responses = read_landed(spark, args.landing, schemas.FEED_RESPONSES)
+    keywords, selections = _keywords(spark, args), _selections(args)
+    await_all(
+        feeds.selection_monitor(
+            responses, args.marts, keywords, args.output, selections, args.settings, args.refresh
+        )
+    )
+    return OK
+
+
 def _watch_charts(spark: SparkSession, args: Arguments) -> int:
     """Keep daily totals and genre shares current as chart lines land."""
     lines = read_landed(spark, args.landing, schemas.CHART_ENTRIES)
     database = inputs.read_track_database(spark, args.track_database)
     genres = materialize(genre_dimension(database, _rules(spark, args)), "genres")
-    out, refresh = args.output, args.refresh
     await_all(
-        charts.daily_totals_monitor(lines, f"{out}/ingest", args.settings, refresh),
-        charts.quarantine_lines(lines, f"{out}/ingest", refresh),
-        charts.genre_share_monitor(lines, genres, f"{out}/shares", args.settings, refresh),
+        charts.chart_monitor(lines, genres, args.output, args.settings, args.refresh),
+        charts.quarantine_lines(lines, args.output, args.refresh),
     )
     return OK
 
@@ -127,6 +173,10 @@ def _settings_file(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _market_list(text: str) -> list[str]:
+    return text.split("+")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -145,24 +195,42 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--work", metavar="PATH", help="keep stages here, so a stopped job can resume")
     etl.add_argument("--format", dest="output_format", choices=WRITERS, default="csv")
     panels = command("panels", _panels, "marts", "output")
-    panels.add_argument("--market-codes", metavar="PATH", help="table with display names")
+    report = command("report", _report, "marts")
+    report.add_argument("--markets", type=_market_list, required=True, metavar="DE+BR")
+    report.add_argument("--year", type=int, help="all years if not given")
+    report.add_argument("--scope", choices=(FILTERED, GLOBAL), default=FILTERED)
     validate = command("validate", _validate, "marts")
+    live_panels = command("live-panels", _live_panels, "landing", "marts", "output")
+    watch_panels = command("watch-panels", _watch_panels, "landing", "marts", "output")
     watch_feeds = command("watch-feeds", _watch_feeds, "landing", "marts", "output")
-    watch_feeds.add_argument("--keywords", metavar="PATH", help="table of genre keywords")
     watch_charts = command("watch-charts", _watch_charts, "landing", "output")
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to print")
     query.add_argument("--output", metavar="PATH", help="keep the tables or models that it writes")
     query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command("leftovers", _leftovers, "folder")
 
-    for job in (etl, panels, validate, watch_feeds, watch_charts):
+    for job in (query, report):
+        job.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for job in (panels, report):
+        job.add_argument("--market-codes", metavar="PATH", help="table with display names")
+    for job in (panels, live_panels, watch_panels):
+        job.add_argument(
+            "--selection",
+            type=_market_list,
+            action="append",
+            metavar="DE+BR",
+            help="can be repeated; every subset of the markets if not given",
+        )
+    for job in (live_panels, watch_panels, watch_feeds):
+        job.add_argument("--keywords", metavar="PATH", help="table of genre keywords")
+    watchers = (watch_panels, watch_feeds, watch_charts)
+    for job in (etl, panels, report, validate, live_panels, *watchers):
         job.add_argument("--settings", type=_settings_file, default=DEFAULTS, metavar="JSON_FILE")
     for job in (etl, watch_charts):
         job.add_argument("--track-database", metavar="PATH")
         job.add_argument("--rules", metavar="PATH", help="table or JSON file of genre rules")
-    for job in (watch_feeds, watch_charts):
+    for job in watchers:
         job.add_argument(
             "--once",
             dest="refresh",

@@ -5,6 +5,7 @@ works alike on tables and streams; everything after that handles a few dozen row
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,14 +38,14 @@ def _answers_in_slots(responses: DataFrame) -> DataFrame:
     return usable_answers(responses).withColumn("slot_start", slot_start("fetched_at"))
 
 
-def _chosen_answer(feed: str, market: str | None = None) -> Column:
+def _chosen_answer(feed: str, market: str | None = None, requested: int | None = None) -> Column:
     """Aggregate: the answer that counts. Listener charts are cached from their first fetch in a
     slot, while the catalogue is always asked anew."""
     eligible = F.col("feed") == feed
     if market is not None:
-        eligible &= F.col("market") == market
+        eligible &= (F.col("market") == market) & (F.col("requested") == requested)
     choose = F.min_by if feed == LISTENER else F.max_by
-    answer = F.struct("market", "feed", "response_id", "fetched_at", "tracks")
+    answer = F.struct("market", "feed", "requested", "response_id", "fetched_at", "tracks")
     return choose(answer, F.when(eligible, F.struct("fetched_at", "response_id")))
 
 
@@ -74,19 +75,41 @@ def snapshot_overview(responses: DataFrame) -> DataFrame:
     )
 
 
+def _answers_by_slot(responses: DataFrame, **columns: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Per slot, an array for each list of feed, market and request size, with their answers."""
+    _, markets, sizes = zip(*(request for requests in columns.values() for request in requests))
+    asked = F.col("requested").isin(*set(sizes)) & F.col("market").isin(*set(markets))
+    chosen = [F.array(*starmap(_chosen_answer, wanted)).alias(n) for n, wanted in columns.items()]
+    return (
+        _answers_in_slots(responses.where(asked))
+        .withColumn("tracks", F.slice("tracks", 1, F.col("requested")))
+        .groupBy("slot_start")
+        .agg(*chosen)
+    )
+
+
+def _comparison_requests(markets: Iterable[str]) -> list[tuple[str, str, int]]:
+    feeds = (CATALOG, LISTENER)
+    return [(feed, market, COMPARISON_REQUEST) for market in markets for feed in feeds]
+
+
 def slot_answers(responses: DataFrame, markets: Sequence[str] = DEFAULTS.market_codes) -> DataFrame:
     """One row per slot with the ``answers`` that count for it, one per market and feed.
 
     On a stream each update therefore carries the whole slot, which can be restated from it alone.
     """
-    asked = (F.col("requested") == COMPARISON_REQUEST) & F.col("market").isin(*markets)
-    chosen = [_chosen_answer(feed, market) for market in markets for feed in (CATALOG, LISTENER)]
-    return (
-        _answers_in_slots(responses.where(asked))
-        .withColumn("tracks", F.slice("tracks", 1, COMPARISON_REQUEST))
-        .groupBy("slot_start")
-        .agg(F.array(*chosen).alias("answers"))
-    )
+    return _answers_by_slot(responses, answers=_comparison_requests(markets))
+
+
+def panel_answers(responses: DataFrame, selections: Selections) -> DataFrame:
+    """``slot_answers`` with the ``board_answers`` that the leaderboards of the selections need."""
+    boards = {
+        (CATALOG, market, board_request(markets))
+        for markets in selections.values()
+        for market in markets
+    }
+    compared = _comparison_requests(sorted({market for _, market, _ in boards}))
+    return _answers_by_slot(responses, answers=compared, board_answers=sorted(boards))
 
 
 def _weight(listener_weight: Column | float) -> Column:
@@ -222,18 +245,25 @@ def rank_by_popularity(
     return top_rows(first_mentions, by, [F.desc("popularity"), *line_up], k).drop("song")
 
 
+def selection_boards(
+    answers: DataFrame, selections: Selections, markets: Sequence[str]
+) -> DataFrame:
+    """The boards from the latest catalogue answer per slot, market and request size."""
+    requests = {name: board_request(selected) for name, selected in selections.items()}
+    fitting = per_selection(answers.repartition("slot_start"), selections).where(
+        F.col("requested") == F.try_element_at(constant(requests, "map<string, int>"), "selection")
+    )
+    boards = rank_by_popularity(fitting, COMPARISON, markets)
+    return boards.select(*COMPARISON, "place", "market", *BOARD_COLUMNS)
+
+
 def live_leaderboard(
     responses: DataFrame,
     selections: Selections = DEFAULT_SELECTIONS,
     markets: Sequence[str] = DEFAULTS.market_codes,
 ) -> DataFrame:
     """The most popular catalogue tracks per selection and slot."""
-    requests = {name: board_request(selected) for name, selected in selections.items()}
-    requested = F.col("requested")
-    asked = responses.where(requested.isin(*requests.values()) & F.col("market").isin(*markets))
+    sizes = set(map(board_request, selections.values()))
+    asked = responses.where(F.col("requested").isin(*sizes) & F.col("market").isin(*markets))
     latest = latest_catalog_answers(asked, ["slot_start", "market", "requested"])
-    fitting = per_selection(latest.repartition("slot_start"), selections).where(
-        requested == F.try_element_at(constant(requests, "map<string, int>"), "selection")
-    )
-    boards = rank_by_popularity(fitting, COMPARISON, markets)
-    return boards.select(*COMPARISON, "place", "market", *BOARD_COLUMNS)
+    return selection_boards(latest, selections, markets)

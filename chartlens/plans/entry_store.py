@@ -1,97 +1,186 @@
-"""A stored table of first chart entries that later deliveries are merged into."""
+"""A stored table of first chart entries that later deliveries and uploads are merged into."""
 
 from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.functions.dates import DAYS_UNTIL_LATE, utc_day
-from chartlens.operators.cleaning import ENTRY_KEY, parse_lines
-from chartlens.runtime.scratch import collect_small, scratch_path
+from chartlens.functions.dates import DAYS_UNTIL_LATE, on_days, utc_day
+from chartlens.operators.cleaning import parse_lines
+from chartlens.runtime.scratch import (
+    collect_small,
+    local_frame,
+    materialize,
+    release,
+    temporary_table,
+)
 from chartlens.settings import DEFAULTS, Settings
-from chartlens.sources.publishing import Change, PartitionedTable
+from chartlens.sources.publishing import Commit, OutputFolder
 from chartlens.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
+from chartlens.sources.uploads import chart_records
 
 SCHEMA = struct_of(
     track_id=TEXT,
     chart_date=DATE,
     market=TEXT,
     year=INT,
-    month=DATE,
     row_id=LONG,
+    file_id=LONG,
+    record_no=LONG,
     chart_rank=DOUBLE,
     streams=DOUBLE,
     kept_delivery=INT,
     first_delivery=INT,
     lines=LONG,
     late_lines=LONG,
+    upload_records=LONG,
 )
+PART_SCHEMAS = {
+    "entries": SCHEMA,
+    "files": struct_of(file_id=LONG),
+    "malformed": struct_of(file_id=LONG, record_no=LONG, raw_record=TEXT),
+}
+FROM_FIRST_LINE = ("row_id", "file_id", "record_no", "chart_rank", "streams", "kept_delivery")
+COUNTS = ("lines", "late_lines", "upload_records")
+
+
+class Change(NamedTuple):
+    """Identifies an update, so that a replay of it can be told from a new one."""
+
+    source: str
+    sequence: int = 0
+
+
+def _combined(entries: DataFrame) -> DataFrame:
+    """One row per entry. Chart lines, whose ``file_id`` is null, come before uploaded records."""
+    precedence = F.struct("file_id", "record_no", "row_id")
+    return entries.groupBy("chart_date", "market", "track_id", "year").agg(
+        *[F.min_by(name, precedence).alias(name) for name in FROM_FIRST_LINE],
+        F.min("first_delivery").alias("first_delivery"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS],
+    )
 
 
 class EntryStore:
-    """One row per track, day and market, partitioned by month.
+    """One row per track, day and market.
 
     It holds what ``first_entries`` gives for all lines merged so far, in whichever order they came,
-    and counts the lines behind each entry. A merge rewrites only the months that it has lines for.
+    and counts the lines behind each entry.
+
+    A merge adds its entries as a new part, and readers combine the parts. An old part is rewritten
+    only once the newer ones together have half its size. So the parts stay few, and the cost of
+    merging follows the size of the deliveries and not that of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.table = PartitionedTable(spark, path, SCHEMA, partition_by="month")
+        self.folder = OutputFolder(spark, path)
 
-    def entries(self, months: Collection[str] | None = None) -> DataFrame:
+    def entries(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored entries. Those without a track id are included, as medians need them."""
-        return self.table.read(months)
+        commit = self.folder.latest()
+        rows = self._read(commit, "entries", commit.parts)
+        rows = rows if days is None else rows.where(on_days("chart_date", days))
+        return (_combined(rows) if len(commit.notes.get("rows", {})) > 1 else rows)[SCHEMA.names]
 
-    def identified(self, months: Collection[str] | None = None) -> DataFrame:
+    def identified(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored entries that have a track id."""
-        return self.entries(months).where(F.isnotnull("track_id"))
-
-    def merge(self, lines: DataFrame, delivery: int, change: Change | None = None) -> list[str]:
-        """Merge the raw lines of one delivery, once only, and return the months they fall in."""
-        incoming = self._as_entries(lines.withColumn("delivery", F.lit(delivery)))
-        months = self.table.partitions_of(incoming)
-        self._apply(incoming, months, change or _delivery(delivery))
-        return months
+        return self.entries(days).where(F.isnotnull("track_id"))
+
+    def applied(self) -> dict[str, int]:
+        """The latest sequence number merged from each source of chart lines."""
+        return self.folder.latest().notes.get("applied", {})
+
+    def merged_files(self) -> DataFrame:
+        """The ``file_id`` of every upload that has been merged."""
+        commit = self.folder.latest()
+        return self._read(commit, "files", commit.parts)
+
+    def malformed_records(self) -> DataFrame:
+        """The records of merged uploads that had more fields than their header."""
+        commit = self.folder.latest()
+        return self._read(commit, "malformed", commit.parts)
+
+    def merge(self, lines: DataFrame, delivery: int, change: Change | None = None) -> list[date]:
+        """Merge the raw lines of one delivery, once only, and return the days they fall on."""
+        parsed = self._delivered(lines.withColumn("delivery", F.lit(delivery)))
+        with temporary_table(self.spark, parsed) as incoming:
+            per_day = dict(collect_small(incoming.groupBy("chart_date").count(), "days"))
+            self._apply(incoming, sum(per_day.values()), change or _delivery(delivery))
+        return sorted(per_day)
 
     def merge_deliveries(self, lines: DataFrame) -> None:
         """Merge raw lines by their integer column ``delivery``, oldest first."""
-        path = scratch_path(self.spark, "deliveries")
-        self._as_entries(lines).write.partitionBy("kept_delivery").parquet(path)
-        incoming = self.spark.read.schema(SCHEMA).parquet(path)
-        contents = incoming.groupBy("kept_delivery").agg(F.collect_set("month"))
-        for delivery, months in sorted(collect_small(contents, "deliveries")):
-            delivered = incoming.where(F.col("kept_delivery") == delivery)
-            self._apply(delivered, [str(month) for month in months], _delivery(delivery))
-
-    def _as_entries(self, lines: DataFrame) -> DataFrame:
-        is_late = F.datediff(utc_day("delivered_at"), "chart_date") > DAYS_UNTIL_LATE
-        bookkeeping = {
-            "month": F.trunc("chart_date", "month"),
-            "kept_delivery": F.col("delivery"),
-            "first_delivery": F.col("delivery"),
-            "lines": F.lit(1).cast("long"),
-            "late_lines": F.zeroifnull(is_late.cast("long")),
-        }
-        return parse_lines(lines, self.settings).withColumns(bookkeeping).select(*SCHEMA.names)
-
-    def _apply(self, incoming: DataFrame, months: Collection[str], change: Change) -> None:
-        if self.table.has_applied(change):
+        by_delivery = self._delivered(lines).sortWithinPartitions("kept_delivery")
+        with temporary_table(self.spark, by_delivery) as incoming:
+            sizes = collect_small(incoming.groupBy("kept_delivery").count(), "deliveries")
+            for delivery, rows in sorted(sizes):
+                delivered = incoming.where(F.col("kept_delivery") == delivery)
+                self._apply(delivered, rows, _delivery(delivery))
+
+    def merge_uploads(self, uploads: DataFrame) -> None:
+        """Merge the uploaded chart files that are new. They never displace a delivered line."""
+        new_files = uploads.where(F.col("kind") == "charts").join(
+            self.merged_files(), "file_id", "left_anti"
+        )
+        if new_files.isEmpty():
             return
-        from_first_line = ("row_id", "chart_rank", "streams", "kept_delivery")
-        merged = (
-            self.entries(months)
-            .unionByName(incoming)
-            .groupBy(*ENTRY_KEY, "year", "month")
-            .agg(
-                *[F.min_by(name, "row_id").alias(name) for name in from_first_line],
-                F.min("first_delivery").alias("first_delivery"),
-                F.sum("lines").alias("lines"),
-                F.sum("late_lines").alias("late_lines"),
-            )
+        records = materialize(chart_records(new_files), "records")
+        accepted = self._as_entries(records.where(~F.col("malformed")), upload_records=F.lit(1))
+        self._append(
+            accepted, records.count(), {}, files=new_files, malformed=records.where("malformed")
         )
-        self.table.replace_partitions(months, merged, change)
+        release(records)
+
+    def _read(self, commit: Commit, kind: str, names: Collection[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{commit.parts[n]}" for n in names if n.startswith(kind)]
+        if not paths:
+            return local_frame(self.spark, [], PART_SCHEMAS[kind])
+        return self.spark.read.schema(PART_SCHEMAS[kind]).parquet(*paths)
+
+    def _as_entries(self, raw: DataFrame, **bookkeeping: Column) -> DataFrame:
+        parsed = parse_lines(raw, self.settings).withColumns(bookkeeping)
+        absent = {name: F.lit(None) for name in SCHEMA.names if name not in parsed.columns}
+        return parsed.withColumns(absent).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA])
+
+    def _delivered(self, lines: DataFrame) -> DataFrame:
+        return self._as_entries(
+            lines,
+            kept_delivery=F.col("delivery"),
+            first_delivery=F.col("delivery"),
+            lines=F.lit(1),
+            late_lines=F.datediff(utc_day("delivered_at"), "chart_date") > DAYS_UNTIL_LATE,
+        )
+
+    def _apply(self, incoming: DataFrame, rows: int, change: Change) -> None:
+        if self.applied().get(change.source, -1) < change.sequence:
+            self._append(incoming, rows, dict([change]))
+
+    def _append(
+        self, incoming: DataFrame, rows: int, applied: dict[str, int], **logs: DataFrame
+    ) -> None:
+        """Commit a part of at most ``rows`` new entries, and with it what is to be remembered."""
+        base = self.folder.latest()
+        sizes, absorbed = dict(base.notes.get("rows", {})), set()
+        for name in reversed(list(sizes)):
+            if sizes[name] <= 2 * rows:
+                absorbed.add(name)
+                rows += sizes.pop(name)
+        entries = _combined(incoming.unionByName(self._read(base, "entries", absorbed)))
+
+        version, number = self.folder.new_version(base), base.number + 1
+        # Sorted files let a reader of a few days skip the others.
+        for kind, part in {"entries": entries.sortWithinPartitions("chart_date"), **logs}.items():
+            part[PART_SCHEMAS[kind].names].write.parquet(f"{version}/{kind}-{number}")
+        written = self.spark.read.schema(SCHEMA).parquet(f"{version}/entries-{number}")
+        notes = {
+            "rows": sizes | {f"entries-{number}": written.count()},
+            "applied": base.notes.get("applied", {}) | applied,
+        }
+        self.folder.commit(base, version, keep=base.parts.keys() - absorbed, notes=notes)
 
 
 def _delivery(number: int) -> Change:

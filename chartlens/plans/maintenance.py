@@ -1,5 +1,6 @@
-"""Keeping stored marts current when chart lines arrive late or the genre rules change."""
+"""Keeping stored marts current when lines or metadata arrive late or the genre rules change."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -7,17 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.operators.cleaning import drop_invalid_rows, impute_group_median
-from chartlens.operators.enrichment import enrich_charts, enrich_genre
+from chartlens.operators.enrichment import (
+    TRACK_COLUMNS,
+    charted_ceilings,
+    enrich_charts,
+    enrich_genre,
+)
 from chartlens.operators.genre_upkeep import genre_moves
-from chartlens.operators.kpis import KPI_KEY, genre_kpis
+from chartlens.operators.kpis import KPI_KEY, genre_kpis, high_potential_tracks, with_genre
+from chartlens.operators.tracks import track_dimension
 from chartlens.plans.entry_store import EntryStore
+from chartlens.primitives.ranking import top_rows
 from chartlens.runtime.scratch import pin
-from chartlens.settings import DEFAULTS, Settings
-from chartlens.sources.publishing import PartitionedTable
-from chartlens.sources.schemas import CHARTS_ENRICHED, DOUBLE, GENRE_KPIS
+from chartlens.settings import DEFAULTS, GenreRule, Settings
+from chartlens.sources.publishing import PartitionedTable, read_table, write_table
+from chartlens.sources.schemas import CHARTS_CLEAN, CHARTS_ENRICHED, DOUBLE, GENRE_KPIS
+from chartlens.sources.uploads import track_records
 
 # Sums of the same fractions can differ by about this factor when added in another order.
 SUMMATION_NOISE = 1e-14
+RESTATED_FIGURES = {
+    "streams": "streams_total",
+    "success_rate": "success_rate_percent",
+    "potential": "market_potential_score",
+}
 
 
 def kpi_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -96,3 +110,62 @@ def restate_genres(
         enriched.replace_partitions(years, relabel(enriched.read(years)))
     sync_kpis(kpis, genre_kpis(enriched.read(), settings))
     return moves
+
+
+def add_uploaded_tracks(path: str, uploads: DataFrame, rules: Sequence[GenreRule]) -> DataFrame:
+    """Extend the track table at ``path`` by the tracks that only uploaded files know; returns it.
+
+    Such a track has the ``file_id`` and ``record_no`` of its first record. Files can therefore be
+    applied in any order, and again.
+    """
+    origin = ["file_id", "record_no"]
+    records = track_records(uploads).withColumn("row_id", F.struct(*origin))
+    offered = track_dimension(records, rules).select("track_id", *TRACK_COLUMNS, *origin)
+    both = offered.unionByName(read_table(uploads.sparkSession, path), allowMissingColumns=True)
+    first = top_rows(both, ["track_id"], list(map(F.asc_nulls_first, origin)), 1)
+    return write_table(first.drop("place"), path)
+
+
+def restate_tracks(
+    enriched: PartitionedTable,
+    kpis: PartitionedTable,
+    scouting_list_path: str,
+    tracks: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Restate entries, KPIs and the scouting list for the result of ``add_uploaded_tracks``.
+
+    Only years in which an entry changes are rewritten; a new most-followed artist changes them all.
+    Returns each KPI cell before and after, with the number of uploaded tracks behind it.
+    """
+    ceilings = charted_ceilings(enriched.read().select("track_id", "streams"), tracks)
+    derived = [*TRACK_COLUMNS, "success_score"]
+
+    def renewed(entries: DataFrame) -> DataFrame:
+        clean = entries.select(*CHARTS_CLEAN.names, F.struct(*derived).alias("before"))
+        return enrich_charts(clean, tracks, settings.weights, ceilings)
+
+    changed = renewed(enriched.read()).where(F.col("before") != F.struct(*derived))
+    if years := enriched.partitions_of(changed):
+        enriched.replace_partitions(years, renewed(enriched.read(years)))
+    write_table(high_potential_tracks(enriched.read(), settings), scouting_list_path)
+    old = pin(kpis.read())
+    sync_kpis(kpis, genre_kpis(enriched.read(), settings))
+
+    added = (
+        with_genre(enriched.read())
+        .join(tracks.where(F.isnotnull("file_id")), "track_id", "left_semi")
+        .groupBy(*KPI_KEY)
+        .agg(F.count_distinct("track_id").alias("added_tracks"))
+    )
+    figures = [
+        F.col(f"{side}.{column}").alias(f"{side}_{name}")
+        for name, column in RESTATED_FIGURES.items()
+        for side in ("old", "new")
+    ]
+    return (
+        old.alias("old")
+        .join(kpis.read().alias("new"), list(KPI_KEY), "full")
+        .join(added, list(KPI_KEY), "left")
+        .select(*KPI_KEY, *figures, F.zeroifnull("added_tracks").alias("added_tracks"))
+    )

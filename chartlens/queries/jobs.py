@@ -1,7 +1,6 @@
 """Whole batch jobs, each returning a table that shows what it did."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -11,19 +10,21 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.dates import utc_day
 from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT
-from chartlens.operators.kpis import genre_kpis
+from chartlens.operators.enrichment import enrich_charts
+from chartlens.operators.kpis import genre_kpis, high_potential_tracks
 from chartlens.operators.quality import column_profile
 from chartlens.operators.tracks import conform_tracks, genre_dimension
 from chartlens.plans import maintenance
 from chartlens.plans.entry_store import EntryStore
-from chartlens.plans.etl import EtlPaths, EtlResult, EtlRun, ExportRefused, run_etl
-from chartlens.plans.panels import refresh_panels
+from chartlens.plans.etl import EtlRun, attempt_etl
+from chartlens.plans.panels import answer_choice, as_cells, refresh_panels
 from chartlens.queries.tables import Tables
 from chartlens.runtime.scratch import materialize, scratch_path
-from chartlens.settings import AUDIO_FEATURES, DEFAULTS, GenreRule, Settings
+from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources import uploads
 from chartlens.sources.inputs import read_rules
 from chartlens.sources.marts import read_marts, write_marts
+from chartlens.sources.publishing import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -41,27 +42,16 @@ CONTROL_COLUMNS = {
 }
 
 
-def _attempt_etl(
-    spark: SparkSession, paths: EtlPaths, rules: Sequence[GenreRule], settings: Settings = DEFAULTS
-) -> EtlResult:
-    """Run the batch job for a report on it, which is due whether or not it may export."""
-    try:
-        return run_etl(spark, paths, rules, settings)
-    except ExportRefused as refusal:
-        log.warning("%s", refusal)
-        return refusal.result
-
-
 def market_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the batch job; gives rows, columns and streams of each mart and if it was written."""
     tables = Tables(spark, data_dir, output_dir)
-    return _attempt_etl(spark, tables.etl_paths, tables.rules).summary()
+    return attempt_etl(spark, tables.etl_paths, tables.rules).summary()
 
 
 def etl_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the batch job; gives its journal without the times and notes."""
     tables = Tables(spark, data_dir, output_dir)
-    journal = _attempt_etl(spark, tables.etl_paths, tables.rules).journal
+    journal = attempt_etl(spark, tables.etl_paths, tables.rules).journal
     return journal.drop("timestamp", "extra_info")
 
 
@@ -74,7 +64,7 @@ def etl_without_track_database(
         track_database=scratch_path(spark, "no-track-database"),
         track_features=scratch_path(spark, "no-track-features"),
     )
-    return _attempt_etl(spark, paths, rules=()).marts["genre_kpis"]
+    return attempt_etl(spark, paths, rules=()).marts["genre_kpis"]
 
 
 def etl_gate_refusal(
@@ -83,7 +73,7 @@ def etl_gate_refusal(
     """Run the batch job for one year only, where growth cannot vary; gives the failed checks."""
     tables = Tables(spark, data_dir, output_dir)
     last_year_only = Settings(first_year=DEFAULTS.last_year)
-    result = _attempt_etl(spark, tables.etl_paths, tables.rules, last_year_only)
+    result = attempt_etl(spark, tables.etl_paths, tables.rules, last_year_only)
     written = len(result.marts) if result.written else 0
     return result.checks.withColumn("outputs_written", F.lit(written))
 
@@ -93,7 +83,7 @@ def etl_all_markets(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir, output_dir)
     markets = {region: code for code, region in sorted(tables.market_codes["region"].items())}
     settings = Settings(markets=markets, first_year=2018)
-    return _attempt_etl(spark, tables.etl_paths, tables.rules, settings).marts["genre_kpis"]
+    return attempt_etl(spark, tables.etl_paths, tables.rules, settings).marts["genre_kpis"]
 
 
 def etl_resume_after_stop(
@@ -104,7 +94,7 @@ def etl_resume_after_stop(
     paths = replace(tables.etl_paths, work=tables.output("work"))
     stopped = EtlRun(spark, paths, tables.rules)
     log.info("Stopping with %d enriched entries stored", stopped.enriched.count())
-    result = _attempt_etl(spark, paths, tables.rules)
+    result = attempt_etl(spark, paths, tables.rules)
 
     if result.written:
         export = read_marts(spark, paths.output)
@@ -154,6 +144,15 @@ def panel_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return reduce(DataFrame.union, totals)
 
 
+def filter_choice_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the marts, then answer one choice from them alone: Germany and Brazil in 2020."""
+    tables = Tables(spark, data_dir, output_dir)
+    marts, names = _export_unchecked(tables), tables.market_codes["display_name"]
+    return as_cells(answer_choice(spark, marts, ["DE", "BR"], 2020, market_names=names))
+
+
 def chart_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -173,18 +172,32 @@ def track_csv_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.select("file_id", "record_no", "track_id", "raw_genre", *AUDIO_FEATURES)
 
 
+def _merged_by_year(tables: Tables) -> EntryStore:
+    store = EntryStore(tables.spark, tables.output("entries"))
+    store.merge_deliveries(tables.lines.withColumn("delivery", F.year(utc_day("delivered_at"))))
+    return store
+
+
 def charts_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the chart lines into a stored table, one year of deliveries at a time."""
-    tables = Tables(spark, data_dir, output_dir)
-    store = EntryStore(spark, tables.output("entries"))
-    store.merge_deliveries(tables.lines.withColumn("delivery", F.year(utc_day("delivered_at"))))
+    store = _merged_by_year(Tables(spark, data_dir, output_dir))
     return store.identified().select(
         *ENTRY_KEY, "row_id", "chart_rank", "streams", "first_delivery", "kept_delivery"
     )
 
 
+def upload_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge uploaded chart files into the stored entries; gives each entry and where it is from."""
+    tables = Tables(spark, data_dir, output_dir)
+    store = _merged_by_year(tables)
+    store.merge_uploads(tables.uploads)
+    return store.identified().select(
+        *ENTRY_KEY, "row_id", "file_id", "record_no", "chart_rank", "streams", "upload_records"
+    )
+
+
 def kpi_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -203,17 +216,35 @@ def kpi_incremental_refresh(
     return maintenance.refresh_kpis(store, tracks, stored)
 
 
+def _stored_marts(tables: Tables, entries: DataFrame) -> tuple[PartitionedTable, PartitionedTable]:
+    enriched = maintenance.enriched_table(tables.spark, tables.output("charts_enriched"))
+    kpis = maintenance.kpi_table(tables.spark, tables.output("genre_kpis"))
+    years = [str(year) for year in DEFAULTS.years]
+    enriched.replace_partitions(years, entries)
+    kpis.replace_partitions(years, genre_kpis(enriched.read()))
+    return enriched, kpis
+
+
 def genre_rule_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store entries and KPIs, then apply the draft genre rules; lists the streams that move."""
     tables = Tables(spark, data_dir, output_dir)
-    enriched = maintenance.enriched_table(spark, tables.output("charts_enriched"))
-    kpis = maintenance.kpi_table(spark, tables.output("genre_kpis"))
-    years = [str(year) for year in DEFAULTS.years]
-    enriched.replace_partitions(years, tables.enriched(*LISTING_TEXT))
-    kpis.replace_partitions(years, genre_kpis(enriched.read()))
-
+    enriched, kpis = _stored_marts(tables, tables.enriched(*LISTING_TEXT))
     drafts = read_rules(spark, tables.path("genre_rule_drafts"))
     genres = materialize(genre_dimension(tables.database, drafts), "genres")
     return maintenance.restate_genres(enriched, kpis, genres)
+
+
+def track_upload_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store tracks and marts, then add uploaded track files; gives the KPIs before and after."""
+    tables = Tables(spark, data_dir, output_dir)
+    entries, tracks = tables.clean_and_tracks(*LISTING_TEXT)
+    enriched, kpis = _stored_marts(tables, enrich_charts(entries, tables.store(tracks, "tracks")))
+    tables.store(high_potential_tracks(enriched.read()), "high_potential_tracks")
+
+    tracks = maintenance.add_uploaded_tracks(tables.output("tracks"), tables.uploads, tables.rules)
+    scouting_list = tables.output("high_potential_tracks")
+    return maintenance.restate_tracks(enriched, kpis, scouting_list, tracks)

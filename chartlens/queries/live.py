@@ -1,10 +1,15 @@
-"""The live feeds, analysed in batch over all landed responses."""
+"""The live feeds, analysed in batch over all landed responses.
+
+A comparison takes its history from the KPI table at ``kpi_path``. Only without one does it build
+that table from the raw charts first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.operators import feed_quality, identity, live
 from chartlens.operators.insights import historical_genre_share
 from chartlens.operators.selections import selection_of
+from chartlens.plans.live_panels import refresh_live_panels
 from chartlens.queries.tables import Tables
 from chartlens.settings import DEFAULTS
 from chartlens.sources import feeds
@@ -52,31 +57,49 @@ def live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_leaderboard(Tables(spark, data_dir).responses)
 
 
-def genre_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_deviation(spark: SparkSession, data_dir: str, kpi_path: str | None = None) -> DataFrame:
     """The genres that boom or decline in the feeds against chart history."""
-    return live.strongest_first(_deviations(Tables(spark, data_dir)))
+    return live.strongest_first(_deviations(Tables(spark, data_dir, kpi_path=kpi_path)))
 
 
-def matched_genre_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_genre_deviation(
+    spark: SparkSession, data_dir: str, kpi_path: str | None = None
+) -> DataFrame:
     """The live comparison with the real genres of known tracks; keywords guess only the rest."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, kpi_path=kpi_path)
     tracks = identity.prefer_known_genres(_live_tracks(tables), tables.database, tables.tracks)
     deviations = live.genre_deviation(live.live_genre_share(tracks), _history(tables))
     return live.strongest_first(deviations)
 
 
-def deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def deviation_summary(spark: SparkSession, data_dir: str, kpi_path: str | None = None) -> DataFrame:
     """One deviation index per live comparison, with its strongest riser and faller."""
-    return live.deviation_summary(_deviations(Tables(spark, data_dir)))
+    return live.deviation_summary(_deviations(Tables(spark, data_dir, kpi_path=kpi_path)))
 
 
-def listener_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_weight_sweep(
+    spark: SparkSession, data_dir: str, kpi_path: str | None = None
+) -> DataFrame:
     """How closely live shares follow history under listener weights from 0.5 to 2.0."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, kpi_path=kpi_path)
     all_markets = selection_of(DEFAULTS.market_codes)
     return live.listener_weight_sweep(_live_tracks(tables), _history(tables), all_markets)
 
 
+def live_panel_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kpi_path: str | None = None
+) -> DataFrame:
+    """Write the live panels; gives what could be compared per selection and quarter of an hour."""
+    tables = Tables(spark, data_dir, output_dir, kpi_path)
+    inputs = tables.kpi_path, tables.responses, tables.keywords
+    return refresh_live_panels(*inputs, tables.output("live_panels"))["slot_outcomes"]
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the catalogue's tracks are those that listeners play, per day and market."""
+    return feed_quality.feed_agreement(_live_tracks(Tables(spark, data_dir)))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed answered usefully per day and market, and how it failed otherwise."""
     tables = Tables(spark, data_dir)

@@ -14,10 +14,10 @@ def _responses(tables: Tables) -> DataFrame:
 
 
 def stream_deviation_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kpi_path: str | None = None
 ) -> DataFrame:
     """Keep the comparison of live and historical genre shares current as answers land."""
-    tables = Tables(spark, data_dir, output_dir)
+    tables = Tables(spark, data_dir, output_dir, kpi_path)
     history, folder = tables.stored_kpis(), tables.output("deviation_monitor")
     await_all(
         feeds.deviation_monitor(_responses(tables), history, tables.keywords, folder, refresh=None)
@@ -25,6 +25,16 @@ def stream_deviation_monitor(
     return read_table(spark, f"{folder}/deviations").drop("selection", "place", "slot_day")
 
 
+def stream_selection_monitors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kpi_path: str | None = None
+) -> DataFrame:
+    """Keep leaderboard and genre comparison of every market selection current in one job."""
+    tables = Tables(spark, data_dir, output_dir, kpi_path)
+    inputs = _responses(tables), tables.kpi_path, tables.keywords
+    await_all(feeds.selection_monitor(*inputs, tables.output("selection_monitor"), refresh=None))
+    return feeds.monitored_panels(spark, tables.output("selection_monitor"))
+
+
 def stream_live_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,7 +62,7 @@ def stream_feed_outages(
     tables = Tables(spark, data_dir, output_dir)
     folder = tables.output("outage_monitor")
     await_all(feeds.outage_monitor(_responses(tables), folder, refresh=None))
-    return read_table(spark, f"{folder}/spells")
+    return read_table(spark, f"{folder}/spells").drop("first_day")
 
 
 def stream_chart_ingest(
@@ -65,7 +75,7 @@ def stream_chart_ingest(
         charts.daily_totals_monitor(lines, folder, refresh=None),
         charts.quarantine_lines(lines, folder, refresh=None),
     )
-    return read_table(spark, f"{folder}/daily_totals").drop("month")
+    return read_table(spark, f"{folder}/daily_totals").drop("year")
 
 
 def stream_genre_share(
@@ -74,5 +84,6 @@ def stream_genre_share(
     """Keep genre shares and diversity per market and year current as chart lines arrive."""
     tables = Tables(spark, data_dir, output_dir)
     lines, folder = tables.stream("chart_entries", CHART_ENTRIES), tables.output("share_monitor")
-    await_all(charts.genre_share_monitor(lines, tables.tracks, folder, refresh=None))
+    genres = tables.stored_tracks(["genre_harmonized"])
+    await_all(charts.genre_share_monitor(lines, genres, folder, refresh=None))
     return read_table(spark, f"{folder}/genre_shares")

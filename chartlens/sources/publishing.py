@@ -20,13 +20,6 @@ from chartlens.runtime.scratch import collect_small, local_frame
 MAX_FILES_PER_TASK = 8
 
 
-class Change(NamedTuple):
-    """Identifies an update, so that a replay of it can be told from a new one."""
-
-    source: str
-    sequence: int = 0
-
-
 class Commit(NamedTuple):
     """The state of a folder: where each part lies, and what its writer wants to remember."""
 
@@ -173,17 +166,8 @@ class PartitionedTable:
         values = rows.select(self.partition_by).distinct()
         return sorted(str(row[0]) for row in collect_small(values, "partitions"))
 
-    def applied(self) -> dict[str, int]:
-        """The latest sequence number applied from each source of changes."""
-        return self.folder.latest().notes.get("applied", {})
-
-    def has_applied(self, change: Change) -> bool:
-        return self.applied().get(change.source, -1) >= change.sequence
-
-    def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, change: Change | None = None
-    ) -> None:
-        """Let ``rows`` be the whole content of ``partitions``, and record ``change`` with it."""
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Let ``rows`` be the whole content of ``partitions``."""
         base = self.folder.latest()
         version = self.folder.new_version(base)
         labelled = rows.select(*self.schema.names, F.col(self.partition_by).alias("part"))
@@ -191,13 +175,8 @@ class PartitionedTable:
             # This gathers small partitions in one task each and still splits large ones.
             labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(version)
-        applied = base.notes.get("applied", {}) | dict([change] if change else [])
-        self.folder.commit(
-            base,
-            version,
-            keep=base.parts.keys() - _part_names(partitions),
-            notes={"schema": self.schema.jsonValue(), "applied": applied},
-        )
+        kept = base.parts.keys() - _part_names(partitions)
+        self.folder.commit(base, version, kept, notes={"schema": self.schema.jsonValue()})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame) -> None:
         """Replace all stored rows of the keys in ``changed`` by ``rows``.

@@ -2,67 +2,89 @@
 
 A repeat can arrive after years and still displace the line that was kept, so the state is as large
 as the chart history. It therefore lives in a stored table rather than in executor memory, and each
-batch recomputes the totals of just the months that it touched.
+batch recomputes the totals of just the days that it touched.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlens.functions.dates import parse_chart_date
+from chartlens.functions.dates import on_days, parse_chart_date
 from chartlens.functions.text import extract_track_id
 from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.enrichment import enrich_genre
 from chartlens.operators.kpis import KPI_KEY, genre_totals, shannon_diversity, share_within
-from chartlens.plans.entry_store import EntryStore
+from chartlens.plans.entry_store import Change, EntryStore
 from chartlens.settings import DEFAULTS, Settings
-from chartlens.sources.publishing import Change, PartitionedTable
+from chartlens.sources.publishing import PartitionedTable
 from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch, stream_writer
 
 
-def _for_changed_months(
+def _for_changed_days(
     lines: DataFrame,
-    restate: Callable[[DataFrame, list[str]], None],
+    restatements: Sequence[Callable[[DataFrame, list[date], str], None]],
     folder: str,
     settings: Settings,
     refresh: str | None,
 ) -> StreamingQuery:
-    """Merge each batch into the table ``entries``, then pass on the entries of its months."""
+    """Merge each batch into the table ``entries``, then pass on the entries of its days."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store = EntryStore(lines.sparkSession, f"{folder}/entries", settings)
-        months = store.merge(batch, batch_id, Change("stream", batch_id))
-        restate(store.identified(months), months)
+        days = store.merge(batch, batch_id, Change("stream", batch_id))
+        for restate in restatements:
+            restate(store.identified(days), days, folder)
 
     return for_each_batch(lines, "append", merge, folder, refresh)
 
 
-def _replace(
-    spark: SparkSession, path: str, rows: DataFrame, column: str, partitions: list[str]
-) -> PartitionedTable:
-    table = PartitionedTable(spark, path, rows.schema, partition_by=column)
-    table.replace_partitions(partitions, rows)
+def _years_of(days: list[date]) -> list[str]:
+    return sorted({str(day.year) for day in days})
+
+
+def _replace_days(path: str, totals: DataFrame, days: list[date]) -> PartitionedTable:
+    """A year of totals has a few rows per day, however many entries there are."""
+    table = PartitionedTable(totals.sparkSession, path, totals.schema, partition_by="year")
+    other_days = table.read(_years_of(days)).where(~on_days("chart_date", days))
+    table.replace_partitions(_years_of(days), other_days.union(totals).hint("rebalance", "year"))
     return table
 
 
+def _restate_daily_totals(entries: DataFrame, days: list[date], folder: str) -> None:
+    totals = entries.groupBy("market", "chart_date", "year").agg(
+        F.sum("lines").alias("accepted_lines"),
+        F.sum("late_lines").alias("late_lines"),
+        F.count("*").alias("entries"),
+        F.count_if(F.isnull("streams")).alias("missing_streams"),
+        F.zeroifnull(F.sum("streams")).alias("total_streams"),
+    )
+    _replace_days(f"{folder}/daily_totals", totals, days)
+
+
+def _restate_shares(genres: DataFrame, entries: DataFrame, days: list[date], folder: str) -> None:
+    played = enrich_genre(entries.where(F.col("streams") > 0), genres)
+    totals = genre_totals(played, by=[*MARKET_YEAR, "chart_date"])
+    yearly = (
+        _replace_days(f"{folder}/daily_genre_totals", totals, days)
+        .read(_years_of(days))
+        .groupBy(*KPI_KEY)
+        .agg(F.sum("entries").alias("entries"), F.sum("streams_total").alias("streams_total"))
+        .withColumn("share_percent", share_within("streams_total", MARKET_YEAR))
+    )
+    shares = shannon_diversity(yearly)
+    table = PartitionedTable(entries.sparkSession, f"{folder}/genre_shares", shares.schema, "year")
+    table.replace_partitions(_years_of(days), shares)
+
+
 def daily_totals_monitor(
     lines: DataFrame, folder: str, settings: Settings = DEFAULTS, refresh: str | None = LIVE_REFRESH
 ) -> StreamingQuery:
     """Keep the tables ``entries`` and ``daily_totals`` (per market and day) current."""
-
-    def restate(entries: DataFrame, months: list[str]) -> None:
-        totals = entries.groupBy("market", "chart_date", "month").agg(
-            F.sum("lines").alias("accepted_lines"),
-            F.sum("late_lines").alias("late_lines"),
-            F.count("*").alias("entries"),
-            F.count_if(F.isnull("streams")).alias("missing_streams"),
-            F.zeroifnull(F.sum("streams")).alias("total_streams"),
-        )
-        _replace(lines.sparkSession, f"{folder}/daily_totals", totals, "month", months)
-
-    return _for_changed_months(lines, restate, folder, settings, refresh)
+    return _for_changed_days(lines, [_restate_daily_totals], folder, settings, refresh)
 
 
 def quarantine_lines(
@@ -86,24 +108,19 @@ def genre_share_monitor(
 ) -> StreamingQuery:
     """Keep the table ``genre_shares`` current. Missing stream counts are not filled in.
 
-    Years are summed from stored monthly totals, so a batch never rereads a whole year of entries.
+    Years are summed from stored daily totals, so a batch never rereads a whole year of entries.
+    Every batch reads ``genres``, so pass a stored table.
     """
-    spark = lines.sparkSession
-
-    def restate(entries: DataFrame, months: list[str]) -> None:
-        played = enrich_genre(entries.where(F.col("streams") > 0), genres)
-        totals = genre_totals(played, by=[*MARKET_YEAR, "month"])
-        monthly = _replace(spark, f"{folder}/monthly_totals", totals, "month", months)
-
-        years = sorted({int(month[:4]) for month in months})
-        yearly = (
-            monthly.read()
-            .where(F.col("year").isin(years))
-            .groupBy(*KPI_KEY)
-            .agg(F.sum("entries").alias("entries"), F.sum("streams_total").alias("streams_total"))
-            .withColumn("share_percent", share_within("streams_total", MARKET_YEAR))
-        )
-        shares = shannon_diversity(yearly)
-        _replace(spark, f"{folder}/genre_shares", shares, "year", [str(year) for year in years])
-
-    return _for_changed_months(lines, restate, folder, settings, refresh)
+    return _for_changed_days(lines, [partial(_restate_shares, genres)], folder, settings, refresh)
+
+
+def chart_monitor(
+    lines: DataFrame,
+    genres: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    refresh: str | None = LIVE_REFRESH,
+) -> StreamingQuery:
+    """``daily_totals_monitor`` and ``genre_share_monitor`` in one job that shares the entries."""
+    restatements = [_restate_daily_totals, partial(_restate_shares, genres)]
+    return _for_changed_days(lines, restatements, folder, settings, refresh)

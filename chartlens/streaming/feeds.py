@@ -5,24 +5,29 @@ state, which grows with time and not with the number of polls.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlens.functions.dates import utc_day
 from chartlens.operators import live
-from chartlens.operators.feed_quality import failure_bursts, outage_spells
+from chartlens.operators.feed_quality import OUTAGE_GAP_MINUTES, failure_bursts, outage_spells
 from chartlens.operators.insights import historical_genre_share
-from chartlens.operators.selections import selection_of
+from chartlens.operators.selections import Selections, market_selections, selection_of
+from chartlens.plans.live_panels import live_panels
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import pin
+from chartlens.runtime.scratch import broadcast_if_small, pin
 from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources.feeds import one_row_per_track
-from chartlens.sources.publishing import PartitionedTable, write_table
+from chartlens.sources.marts import read_kpis
+from chartlens.sources.publishing import PartitionedTable, read_table, write_table
 from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch, for_each_update
 
 SNAPSHOT_KEY = ("slot_start", "market", "requested")
+POLLED = ["feed", "market"]
 
 
 def _restate_slots(path: str, rows: DataFrame, keys: Sequence[str], changed: DataFrame) -> None:
@@ -61,6 +66,55 @@ def deviation_monitor(
     return for_each_update(live.slot_answers(responses, markets), restate, folder, refresh)
 
 
+def selection_monitor(
+    responses: DataFrame,
+    kpi_path: str,
+    keywords: Sequence[GenreRule],
+    folder: str,
+    selections: Selections | None = None,
+    settings: Settings = DEFAULTS,
+    refresh: str | None = LIVE_REFRESH,
+) -> StreamingQuery:
+    """Keep a table per live panel current, for all ``selections`` in one job.
+
+    A batch restates just the slots that it has answers for, in every selection.
+    """
+    spark = responses.sparkSession
+    selections = selections or market_selections(settings.market_codes)
+    history = pin(historical_genre_share(read_kpis(spark, kpi_path), selections))
+
+    def restate(slots: DataFrame) -> None:
+        upserts = [
+            partial(_restate_slots, f"{folder}/{name}", panel, ["slot_start"], slots)
+            for name, panel in live_panels(slots, history, keywords, selections, settings).items()
+        ]
+        run_together(spark, *upserts)
+
+    return for_each_update(live.panel_answers(responses, selections), restate, folder, refresh)
+
+
+def monitored_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The boards and deviations of a ``selection_monitor``, with the latest of each marked."""
+
+    def panel(table: str, name: str, label: str, figure: str, *more: str) -> DataFrame:
+        return read_table(spark, f"{folder}/{table}").select(
+            *live.COMPARISON,
+            F.lit(name).alias("panel"),
+            "place",
+            F.col(label).alias("label"),
+            F.col(figure).cast("double").alias("figure"),
+            *more,
+        )
+
+    boards = panel("live_leaderboard", "board", "track_name", "popularity", "market", "artist")
+    deviations = panel("genre_deviation", "deviation", "genre", "deviation", "status")
+    rows = boards.unionByName(deviations, allowMissingColumns=True)
+    latest = rows.groupBy("selection", "panel").agg(F.max("slot_start").alias("latest"))
+    return rows.join(broadcast_if_small(latest), ["selection", "panel"]).select(
+        *rows.columns, (F.col("slot_start") == F.col("latest")).alias("is_current")
+    )
+
+
 def leaderboard_monitor(
     responses: DataFrame,
     folder: str,
@@ -94,15 +148,40 @@ def listener_history(
     return for_each_update(live.slot_snapshots(responses), restate, folder, refresh)
 
 
+def _by_first_day(path: str, rows: DataFrame) -> tuple[PartitionedTable, DataFrame]:
+    rows = rows.withColumn("first_day", utc_day("first_failure"))
+    return PartitionedTable(rows.sparkSession, path, rows.schema, partition_by="first_day"), rows
+
+
+def _around(failures: DataFrame, anchors: DataFrame, minutes: int) -> DataFrame:
+    """The bursts or spells that come this close to the time which a feed's anchors span."""
+    spans = anchors.groupBy(POLLED).agg(
+        (F.min("first_failure") - timedelta(minutes=minutes)).alias("since"),
+        (F.max("last_failure") + timedelta(minutes=minutes)).alias("until"),
+    )
+    near = failures.join(broadcast_if_small(spans), POLLED)
+    return near.where("last_failure >= since AND first_failure <= until").select(*failures.columns)
+
+
+def _restate_spells(folder: str, changed: DataFrame) -> None:
+    bursts, changed = _by_first_day(f"{folder}/bursts", changed)
+    bursts.upsert(changed, [*POLLED, "stretch"], changed)
+
+    spells, _ = _by_first_day(f"{folder}/spells", outage_spells(changed))
+    old = pin(_around(spells.read(), changed, OUTAGE_GAP_MINUTES))
+    affected = _around(bursts.read(), old.unionByName(changed.drop("stretch")), minutes=0)
+    new = pin(_by_first_day(f"{folder}/spells", outage_spells(affected))[1])
+    differing = new.exceptAll(old)
+    spells.upsert(differing, [*POLLED, "first_failure"], differing.union(old.exceptAll(new)))
+
+
 def outage_monitor(
     responses: DataFrame, folder: str, refresh: str | None = LIVE_REFRESH
 ) -> StreamingQuery:
     """Keep the table ``spells`` of failed polls current; a late failure can unite two spells.
 
-    To recognise a repeat at any later time, this job also keeps the key of every failed poll.
+    A batch rewrites only the days on which a spell that it changes began. To recognise a repeat at
+    any later time, this job also keeps the key of every failed poll.
     """
-
-    def replace_spells(bursts: DataFrame, _: int) -> None:
-        write_table(outage_spells(bursts), f"{folder}/spells")
-
-    return for_each_batch(failure_bursts(responses), "complete", replace_spells, folder, refresh)
+    restate = partial(_restate_spells, folder)
+    return for_each_update(failure_bursts(responses), restate, folder, refresh)

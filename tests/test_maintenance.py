@@ -3,18 +3,28 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.operators.cleaning import LISTING_TEXT, first_entries
+from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT, first_entries, parse_lines
 from chartlens.operators.enrichment import enrich_charts
 from chartlens.operators.kpis import genre_kpis
 from chartlens.operators.tracks import track_dimension
 from chartlens.plans import maintenance
-from chartlens.plans.entry_store import EntryStore
+from chartlens.plans.entry_store import Change, EntryStore
 from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
 from chartlens.sources.inputs import read_rules
 from chartlens.sources.publishing import OutputFolder, read_table
-from chartlens.sources.schemas import CHART_ENTRIES, TRACK_DATABASE
-from tests.support import assert_same_rows, by_sql, frame, line, rows
+from chartlens.sources.schemas import CHART_ENTRIES, CSV_UPLOADS, TRACK_DATABASE
+from chartlens.sources.uploads import chart_records, track_records
+from tests.support import (
+    INPUT_SCHEMAS,
+    assert_same_rows,
+    by_sql,
+    frame,
+    line,
+    raw_rows,
+    rows,
+    write_tables,
+)
 
 
 def test_deliveries_merge_in_any_order_and_only_once(spark, messy_dir, tmp_path):
@@ -24,7 +34,85 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, messy_dir, tmp_path)
     expected = first_entries(lines, text=())
     assert_same_rows(store.entries().select(*expected.columns), expected)
     assert store.entries().agg(F.sum("lines")).first()[0] == len(by_sql(messy_dir, "parsed_lines"))
-    assert store.table.applied().keys() == {"delivery 0", "delivery 1", "delivery 2"}
+    assert store.applied().keys() == {"delivery 0", "delivery 1", "delivery 2"}
+
+
+def test_applied_changes_are_remembered_per_source(spark, tmp_path):
+    store, lines = EntryStore(spark, str(tmp_path)), frame(spark, [line(1)], CHART_ENTRIES)
+    merged = []
+    for change in [("stream", 3), ("stream", 2), ("other",), ("stream", 3), ("stream", 4)]:
+        store.merge(lines, 0, Change(*change))
+        merged += rows(store.entries(), "lines")
+    assert merged == [(1,), (1,), (2,), (2,), (3,)]
+
+
+def test_many_small_deliveries_leave_few_parts(spark, tmp_path):
+    store = EntryStore(spark, str(tmp_path))
+    for delivery in range(9):
+        store.merge(frame(spark, [line(delivery, f"t{delivery}")], CHART_ENTRIES), delivery)
+        assert len(store.folder.locations()) <= 3
+    assert store.entries().count() == 9
+
+
+def test_uploads_merge_in_any_order_and_never_displace_a_line(spark, tmp_path):
+    def upload(file_id: int, *records: str) -> dict:
+        lines = [f"2017-01-01,Germany,{record}" for record in records]
+        content = "\n".join(["date,region,url,streams", *lines])
+        return {"file_id": file_id, "kind": "charts", "content": content}
+
+    first = upload(-1, "track/a,5", "track/b,1,000", "track/b,-6", "track/b,7", "album/1,8")
+    second = upload(2, "track/b,9", "track/c,")
+    store = EntryStore(spark, str(tmp_path))
+    store.merge(frame(spark, [line(7, "a", streams=None), line(8, "d")], CHART_ENTRIES), 0)
+    for files in ([second], [first, second], [first]):
+        store.merge_uploads(frame(spark, files, CSV_UPLOADS))
+
+    origin = ("row_id", "file_id", "record_no")
+    assert rows(store.identified(), "track_id", *origin, "streams", "upload_records") == [
+        ("a", 7, None, None, None, 1),
+        ("b", None, -1, 3, 0, 3),
+        ("c", None, 2, 2, None, 1),
+        ("d", 8, None, None, 100, 0),
+    ]
+    assert rows(store.merged_files()) == [(-1,), (2,)]
+    assert rows(store.malformed_records(), "file_id", "record_no") == [(-1, 2)]
+
+
+def test_the_upload_merge_accounts_for_every_accepted_record(spark, any_dir):
+    merged = jobs.upload_merge(spark, any_dir)
+    columns = ["track_id", "chart_date", "market", "row_id", "chart_rank", "streams"]
+    originals = by_sql(any_dir, "charts_incremental_merge").select(columns)
+    assert_same_rows(merged.where("file_id IS NULL").select(columns), originals)
+
+    records = parse_lines(chart_records(Tables(spark, any_dir).uploads)).dropna(subset="track_id")
+    expected = records.groupBy(*ENTRY_KEY).count()
+    assert rows(merged.where("upload_records > 0"), *ENTRY_KEY, "upload_records") == rows(expected)
+
+
+def test_uploaded_tracks_restate_all_as_a_longer_database_would(spark, any_dir, tmp_path):
+    result = jobs.track_upload_restatement(spark, any_dir, f"{tmp_path}/out")
+    tables = Tables(spark, any_dir)
+    records = sorted(track_records(tables.uploads).collect(), key=lambda record: record[:2])
+    appended = [record.asDict() | {"row_id": 2**62 + n} for n, record in enumerate(records)]
+    inputs = {name: raw_rows(any_dir, name) for name in INPUT_SCHEMAS}
+    inputs["track_database"] += appended
+    longer = write_tables(tmp_path / "in", **inputs)
+
+    for name in ("charts_enriched", "genre_kpis", "high_potential_tracks"):
+        assert_same_rows(read_table(spark, f"{tmp_path}/out/{name}"), by_sql(longer, name))
+    for side, data_dir in {"old": any_dir, "new": longer}.items():
+        cells = result.select("market", "year", "genre", f"{side}_streams", f"{side}_potential")
+        names = [*cells.columns[:3], "streams_total", "market_potential_score"]
+        assert_same_rows(cells.dropna().toDF(*names), by_sql(data_dir, "genre_kpis").select(names))
+    old, new = ({*by_sql(d, "first_listings")["track_id"].to_pylist()} for d in (any_dir, longer))
+    added = new - old
+    cells = by_sql(longer, "scored_entries").select(["market", "year", "genre", "track_id"])
+    behind = {tuple(row.values()) for row in cells.to_pylist() if row["track_id"] in added}
+    assert sum(count for (count,) in rows(result, "added_tracks")) == len(behind)
+
+    tracks = rows(read_table(spark, f"{tmp_path}/out/tracks"))
+    again = maintenance.add_uploaded_tracks(f"{tmp_path}/out/tracks", tables.uploads, tables.rules)
+    assert rows(again) == tracks
 
 
 def test_a_merge_that_stops_within_a_delivery_resumes(spark, messy_dir, tmp_path, monkeypatch):

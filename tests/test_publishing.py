@@ -13,7 +13,6 @@ from chartlens.runtime.scratch import (
     temporary_table,
 )
 from chartlens.sources.publishing import (
-    Change,
     OutputFolder,
     PartitionedTable,
     read_table,
@@ -80,14 +79,6 @@ def test_an_upsert_rewrites_only_its_partitions(spark, tmp_path):
     assert table.folder.leftovers() == []
 
 
-def test_applied_changes_are_remembered_per_source(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), SCHEMA, "year")
-    table.replace_partitions([], table_of(spark), Change("stream", 3))
-    table.replace_partitions(["1"], table_of(spark, (1, "a", 1)))
-    asked = [Change("stream", 2), Change("stream", 3), Change("stream", 4), Change("other")]
-    assert [table.has_applied(change) for change in asked] == [True, True, False, False]
-
-
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "any").startswith(shared)

@@ -1,11 +1,13 @@
 """Streams end in the same tables as SQL over all rows, whatever the arrival order and restarts."""
 
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlens import cli
 from chartlens.queries.tables import Tables
@@ -48,6 +50,9 @@ class Landing:
     def table(self, name: str):
         return read_table(self.spark, f"{self.job}/{name}")
 
+    def files(self, name: str) -> set[Path]:
+        return set(Path(self.job, name).rglob("*.parquet"))
+
     def assert_holds(self, name: str, expected) -> None:
         assert_same_rows(self.table(name).select(*expected.column_names), expected)
 
@@ -91,6 +96,16 @@ def test_deviation_monitor(spark, messy_dir, replay):
     landing.assert_holds("summaries", summaries.filter(of_all_markets))
 
 
+def test_selection_monitor(spark, messy_dir, replay, tmp_path):
+    kpis = by_sql(messy_dir, "genre_kpis").cast(to_arrow_schema(GENRE_KPIS))
+    pq.write_table(kpis, tmp_path / "k")
+    keywords = Tables(spark, messy_dir).keywords
+    landing = replay("feed_responses", feeds.selection_monitor, f"{tmp_path}/k", keywords)
+    expected = by_sql(messy_dir, "stream_selection_monitors")
+    assert_same_rows(feeds.monitored_panels(spark, landing.job), expected)
+    landing.assert_holds("deviation_summary", by_sql(messy_dir, "deviation_summary"))
+
+
 @pytest.mark.parametrize(
     ("source", "job", "table", "expected"),
     [
@@ -133,18 +148,48 @@ def test_a_late_failure_unites_two_spells_while_the_job_runs(spark, tmp_path):
         job.stop()
 
 
+def test_one_failure_leaves_the_files_of_other_spells_alone(spark, tmp_path):
+    landing, day = Landing(spark, tmp_path, FEED_RESPONSES), 24 * 60
+
+    def fail_at(*minutes: int) -> set[Path]:
+        landing.land(*[response(minute, "catalog", None, minute, status=500) for minute in minutes])
+        await_all(feeds.outage_monitor(landing.stream, landing.job, refresh=None))
+        return landing.files("spells")
+
+    before = fail_at(0, 2 * day + 5, 2 * day + 20, 2 * day + 35, 4 * day)
+    assert len(before & fail_at(2 * day - 5)) == 2
+    spells = rows(landing.table("spells"), "first_failure", "failures")
+    assert [failures for _, failures in spells] == [1, 4, 1]
+
+
+def test_one_line_on_a_stored_year_writes_one_entry(spark, tmp_path):
+    landing = Landing(spark, tmp_path, CHART_ENTRIES)
+
+    def deliver(*lines: dict) -> set[Path]:
+        landing.land(*lines)
+        await_all(charts.daily_totals_monitor(landing.stream, landing.job, refresh=None))
+        return landing.files("entries")
+
+    days = [str(date(2017, 1, 1) + timedelta(n // 3)) for n in range(3 * 365)]
+    before = deliver(*[line(n + 1, f"t{n % 3}", day) for n, day in enumerate(days)])
+    after = deliver(line(0, "t1", "2017-06-01", streams="7"))
+    assert before < after and sum(pq.read_metadata(f).num_rows for f in after - before) == 1
+    changed = landing.table("daily_totals").where("total_streams != 300")
+    assert rows(changed, "chart_date", "entries", "total_streams") == [(date(2017, 6, 1), 3, 207)]
+
+
 def test_the_command_line_watches_charts(spark, tmp_path):
     landing = Landing(spark, tmp_path, CHART_ENTRIES)
     command = ["watch-charts", "--landing", str(landing.folder), "--output", landing.job, "--once"]
     landing.land(line(5), line(6, day="soon"), line(7, None))
     assert cli.main(command, spark) == cli.OK
-    assert rows(landing.table("shares/genre_shares"), "genre", "streams_total") == [("Other", 100)]
+    assert rows(landing.table("genre_shares"), "genre", "streams_total") == [("Other", 100)]
 
     landing.land(line(1, streams="0"))
     assert cli.main(command, spark) == cli.OK
-    assert landing.table("shares/genre_shares").isEmpty()
-    assert rows(landing.table("ingest/daily_totals"), "accepted_lines", "entries") == [(2, 1)]
-    quarantine = spark.read.parquet(f"{landing.job}/ingest/quarantine")
+    assert landing.table("genre_shares").isEmpty()
+    assert rows(landing.table("daily_totals"), "accepted_lines", "entries") == [(2, 1)]
+    quarantine = spark.read.parquet(f"{landing.job}/quarantine")
     assert rows(quarantine, "row_id", "reason") == [(6, "bad_date"), (7, "no_track_id")]
 
 
@@ -162,3 +207,6 @@ def test_the_command_line_watches_feeds(spark, tmp_path):
     assert rows(landing.table("leaderboard/board"), "track_name") == [("Hit",)]
     assert rows(landing.table("listeners/snapshots"), "track_name") == [("Love",), ("Quiet",)]
     assert rows(landing.table("outages/spells"), "failures") == [(1,)]
+    assert cli.main(["watch-panels", *paths, "--selection", "DE+BR", "--once"], spark) == cli.OK
+    assert rows(landing.table("live_leaderboard"), "selection", "track_name") == [("DE+BR", "Hit")]
+    assert cli.main(["live-panels", *paths[:-1], f"{tmp_path}/panels"], spark) == cli.OK
