@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName
 from chartlens.llm.tasks import decoded, utf8
+from chartlens.runtime.scratch import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
+MATCH_TYPE = "struct<text: string, verdict: string>"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 SEGMENT = re.compile(r"[^/]*/|[^/]+")
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-# Every Python worker holds the trie. This much rule text is about a million domains.
+# Every Python worker holds one trie at a time. This much rule text is about a million domains.
 MAX_RULE_CHARS = 20_000_000
 
 
@@ -42,13 +44,11 @@ class RuleTrie(NamedTuple):
     rules: dict[int, tuple[str, str]]
 
     @classmethod
-    def of(cls, rules: Iterable[UrlRule], max_chars: int = MAX_RULE_CHARS) -> "RuleTrie":
-        trie, chars = cls({}, {}, {}, {}), 0
+    def of(cls, rules: Iterable[UrlRule]) -> "RuleTrie":
+        trie = cls({}, {}, {}, {})
         for verdict, host, path in rules:
             if verdict not in (ALLOW, BLOCK) or not host or path[:1] not in ("", "/"):
                 raise ValueError(f"Not a URL rule: {verdict} {host}{path}")
-            if (chars := chars + len(host) + len(path)) > max_chars:
-                raise ValueError(f"The rules are longer than {max_chars} characters")
             trie._add(verdict, host.translate(LOWER_ASCII), path)
         return trie
 
@@ -75,9 +75,14 @@ class RuleTrie(NamedTuple):
                 return
             yield node
 
-    def longest_match(self, host: str, path: str) -> tuple[str, str] | None:
-        """The text and verdict of the longest rule that fits; of equally long ones, a block."""
-        node, fitting, segments = 0, [], SEGMENT.findall(path)
+    def longest_match(
+        self, host: str, path: str, rival: tuple[str, str] | None = None
+    ) -> tuple[str, str] | None:
+        """The text and verdict of the longest rule that fits; of equally long ones, a block.
+
+        A ``rival`` is the match from another trie.
+        """
+        node, fitting, segments = 0, [rival] if rival else [], SEGMENT.findall(path)
         for label in reversed(host.split(".")):
             if (node := self.labels.get((node, label))) is None:
                 break
@@ -96,6 +101,32 @@ def url_path(url: ColumnOrName) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, 2)
 
 
+def _tries(rules: Iterable[UrlRule], max_chars: int) -> Iterator[RuleTrie]:
+    """At least one trie, each with at most ``max_chars`` of rule text or a single rule."""
+    portion, chars = [], 0
+    for rule in map(UrlRule._make, rules):
+        size = len(rule.host) + len(rule.path)
+        if portion and chars + size > max_chars:
+            yield RuleTrie.of(portion)
+            portion, chars = [], 0
+        portion.append(rule)
+        chars += size
+    yield RuleTrie.of(portion)
+
+
+def _consult(pages: DataFrame, trie: RuleTrie) -> DataFrame:
+    """Replace the match in the column ``rule`` wherever this trie has a better one."""
+    tables = pages.sparkSession.sparkContext.broadcast(tuple(trie))
+
+    @F.arrow_udf(MATCH_TYPE)
+    def look_up(hosts: pa.Array, paths: pa.Array, matches: pa.Array) -> pa.Array:
+        rivals = (match and tuple(match.values()) for match in matches.to_pylist())
+        best = map(RuleTrie(*tables.value).longest_match, decoded(hosts), decoded(paths), rivals)
+        return pa.array(list(best), matches.type)
+
+    return pages.withColumn("rule", look_up(utf8("host"), utf8("path"), "rule"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Iterable[UrlRule],
@@ -108,15 +139,18 @@ def judge_urls(
     The longest rule that fits decides, and a block beats an equally long allow. Where none fits,
     the rule is null and the verdict is ``default``. So it is for a null URL or one without ``://``,
     whose host and path are empty. Columns that have one of the four names are replaced.
-    """
-    tables = pages.sparkSession.sparkContext.broadcast(tuple(RuleTrie.of(rules, max_rule_chars)))
 
-    @F.arrow_udf("struct<rule: string, verdict: string>")
-    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        matches = map(RuleTrie(*tables.value).longest_match, decoded(hosts), decoded(paths))
-        return pa.array(list(matches), pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
-    match = look_up(utf8("host"), utf8("path"))
-    return pages.withColumns({"host": url_host(url), "path": url_path(url)}).withColumns(
-        {"rule": match["rule"], "verdict": F.coalesce(match["verdict"], F.lit(default))}
+    Lists longer than ``max_rule_chars`` take one pass over the pages for each such portion.
+    """
+    judged = pages.withColumns(
+        {"host": url_host(url), "path": url_path(url), "rule": F.lit(None).cast(MATCH_TYPE)}
     )
+    stored = pages
+    for number, trie in enumerate(_tries(rules, max_rule_chars)):
+        if number:
+            judged = materialize(judged, "judged-urls")
+            release(stored)
+            stored = judged
+        judged = _consult(judged, trie)
+    verdict = F.coalesce("rule.verdict", F.lit(default))
+    return judged.withColumns({"rule": F.col("rule.text"), "verdict": verdict})

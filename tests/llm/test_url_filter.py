@@ -33,9 +33,10 @@ def test_the_query_matches_sql_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
-def test_odd_urls(spark):
+@pytest.mark.parametrize("trie_chars", [20, 1000])
+def test_odd_urls_with_several_tries_or_one(spark, trie_chars):
     pages = local_frame(spark, [(i, case[0]) for i, case in enumerate(CASES)], "n int, url string")
-    judged = judge_urls(with_clashing_columns(pages), queries.URL_RULES)
+    judged = judge_urls(with_clashing_columns(pages), queries.URL_RULES, max_rule_chars=trie_chars)
     found = rows(judged, "n", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == CASES
     assert judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
@@ -54,8 +55,6 @@ def test_the_trie_agrees_with_trying_every_rule(rules, host, path):
     assert (found and (len(found[0]), found[1])) == best
 
 
-def test_bad_and_oversized_lists_are_refused():
+def test_a_bad_rule_is_refused():
     with pytest.raises(ValueError, match="Not a URL rule"):
         RuleTrie.of([UrlRule("maybe", "net")])
-    with pytest.raises(ValueError, match="longer than"):
-        RuleTrie.of(queries.URL_RULES, max_chars=10)
