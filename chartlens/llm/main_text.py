@@ -9,6 +9,7 @@ so nothing is shuffled.
 import math
 import re
 from collections import defaultdict
+from itertools import groupby
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,13 @@ from chartlens.llm.markup import HEADINGS, Block, text_blocks
 from chartlens.llm.tasks import per_text
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
-THRESHOLD = 0.3
-# How much more a path counts inside <article> or <main>.
-ARTICLE_WEIGHT = 25
-# A Gaussian kernel over neighbouring blocks. It is scaled so that content on both sides lifts a
-# block over the threshold, and content on one side alone does not.
-KERNEL = {offset: 0.2 * math.exp(-(offset**2) / 4.5) for offset in (-2, -1, 1, 2)}
+THRESHOLD = 0.45
+# How much more a path counts inside these elements, and in the container of the page's title.
+LANDMARK_WEIGHTS = {"article": 25, "main": 5, "": 1}
+TITLE_WEIGHT = 5
+# A Gaussian kernel over neighbouring runs of blocks. It is scaled so that content on both sides
+# lifts a run over the threshold, and content on one side alone does not.
+KERNEL = {offset: 0.3 * math.exp(-(offset**2) / 4.5) for offset in (-2, -1, 1, 2)}
 
 
 def _plain_share(nodes: list[Block]) -> float:
@@ -32,29 +34,39 @@ def _plain_share(nodes: list[Block]) -> float:
 
 
 def _fused_ratios(nodes: list[Block]) -> float:
-    """A weighted geometric mean of a path's text and punctuation, in total and per node."""
+    """A weighted geometric mean of a path's text and punctuation, in total and per node.
+
+    It is shared among the path's containers: comments and teasers each have one of their own.
+    """
     length = sum(len(node.text) - node.link_chars for node in nodes)
     marks = 1 + sum(len(PUNCTUATION.findall(node.text)) for node in nodes)
     text_ratio, punctuation_ratio = length / len(nodes), marks / len(nodes)
     fused = (length * marks) ** 0.75 * (text_ratio * punctuation_ratio) ** 0.25
-    return fused * _plain_share(nodes) * (ARTICLE_WEIGHT if nodes[0].in_article else 1)
+    return fused * _plain_share(nodes) / len({node.container for node in nodes})
+
+
+def _prior(node: Block, titled: set[int]) -> int:
+    return LANDMARK_WEIGHTS[node.landmark] * (TITLE_WEIGHT if node.container in titled else 1)
 
 
 def _smoothed(blocks: list[Block], scores: dict[int, float]) -> dict[int, float]:
     """Path scores after short blocks amid content have borrowed from their surroundings.
 
-    A block takes the best score in its container, or what the kernel gives it if that is more. A
-    heading is as good as what it introduces.
+    A run of blocks in one container takes the best score in that container, or what the kernel
+    gives it if that is more. A heading at the end of a run is as good as the run it introduces.
     """
     best = defaultdict(float)
     for block in blocks:
         best[block.container] = max(best[block.container], scores[block.path])
-    levels = {index: best[block.container] for index, block in enumerate(blocks)}
+    runs = [list(run) for _, run in groupby(blocks, key=lambda block: block.container)]
+    levels = {index: best[run[0].container] for index, run in enumerate(runs)}
     by_path = defaultdict(list)
-    for index, block in enumerate(blocks):
+    for index, run in enumerate(runs):
         around = sum(weight * levels.get(index + offset, 0) for offset, weight in KERNEL.items())
-        introduced = levels.get(index + 1, 0) if block.tag in HEADINGS else 0
-        by_path[block.path].append(max(levels[index], around, introduced))
+        for block in run:
+            introduces = block is run[-1] and block.tag in HEADINGS
+            introduced = levels.get(index + 1, 0) if introduces else 0
+            by_path[block.path].append(max(levels[index], around, introduced))
     return {path: fmean(values) for path, values in by_path.items()}
 
 
@@ -63,7 +75,8 @@ def content_blocks(page: str, threshold: float = THRESHOLD) -> list[str]:
     blocks, nodes = text_blocks(page), defaultdict(list)
     for block in blocks:
         nodes[block.path].append(block)
-    scores = {path: _fused_ratios(members) for path, members in nodes.items()}
+    titled = {block.container for block in blocks if block.tag == "h1"}
+    scores = {path: _fused_ratios(some) * _prior(some[0], titled) for path, some in nodes.items()}
     cutoff = threshold * max(scores.values(), default=0)
     chosen = {
         path

@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements, by how they bear on a page's text.
@@ -60,7 +61,8 @@ class Block(NamedTuple):
     tag: str
     path: int
     container: int
-    in_article: bool
+    # "article" or "main" if the block lies in such an element, else empty.
+    landmark: str
 
 
 @dataclass(slots=True, eq=False)
@@ -106,7 +108,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
 
 def _telling_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    worded = ({word.lower() for word in WORD.findall(name)} for name in names)
+    worded = ({w.lower().rstrip(string.digits) for w in WORD.findall(name)} for name in names)
     return FURNITURE_WORDS & set().union(*(words for words in worded if not words & QUALIFIERS))
 
 
@@ -193,7 +195,7 @@ class _Reader:
             if text := " ".join("".join(text for _, text in shown).split()):
                 linked = sum(len(" ".join(text.split())) for at, text in shown if at.in_link)
                 at = shown[0][0]
-                yield Block(text, linked, at.block, at.path, at.container, bool(at.landmark))
+                yield Block(text, linked, at.block, at.path, at.container, at.landmark)
 
 
 def text_blocks(page: str) -> list[Block]:

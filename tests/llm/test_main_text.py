@@ -16,6 +16,7 @@ from tests.support import final_plan, raw_rows, rows
 FIRST, SECOND, THIRD = prose(1, 60), prose(2, 90), prose(3, 40)
 ASIDE, REMARK = prose(4, 15), prose(5, 300)
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(30))
+COMMENT = f'<div><h4>Someone</h4><p>{prose(6, 50)}</p><a href="#">Answer</a></div>'
 BODY = f"<p>{FIRST}<h2>Part two</h2><p>{SECOND}<ul><li>one<li>two</ul><p>{THIRD}</p>"
 ARTICLE = ["Title", FIRST, "Part two", SECOND, "one", "two", THIRD]
 
@@ -31,6 +32,11 @@ LAYOUTS = {
     "no hints": f"""<div class=a><ul>{MENU}</ul></div><div class=b>{ASIDE}</div>
         <div class=c><h1>Title</h1><div class=d>{BODY}</div></div>
         <div class=e><p>{ASIDE}<p>{ASIDE}</div><div class=f>Imprint, terms.</div>""",
+    "many comments without hints": f"""<div class=ad3f><h1>Title</h1>{BODY}</div>
+        <div class=c7>{COMMENT * 12}</div>""",
+    "a container per paragraph": f"""<div class=a>{ASIDE}</div><div class=b><h1>Title</h1>
+        <div><p>{FIRST}</div><h2>Part two</h2><div><p>{SECOND}</div><ul><li>one<li>two</ul>
+        <div><p>{THIRD}</div></div><div class=c><p>{ASIDE}</div>""",
     "table layout": f"""<table><tr><td class=l><ul>{MENU}</ul>{ASIDE}
         <td class=r><h1>Title</h1>{BODY}<tr><td>{ASIDE}</table>""",
     "form around the page": f"""<form id=page><div id=menu>{ASIDE}</div>
