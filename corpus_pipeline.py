@@ -5,8 +5,11 @@ unchanged, whatever further columns these have; null and empty texts go in the f
 classifiers learn from the tables in ``sf_dir``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens import build_session
 from chartlens.llm.exact_dedup import drop_exact_duplicates
 from chartlens.llm.language import keep_known_languages
 from chartlens.llm.packing import pack_batches, token_count
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to training batches.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the batches")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
