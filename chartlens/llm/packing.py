@@ -21,10 +21,8 @@ from chartlens.llm.tasks import decoded, utf8
 from chartlens.llm.vocabulary import Vocabulary
 from chartlens.runtime.scratch import materialize
 
-# A bucket is numbered in this many slices, so that no task sorts all of it. With the limit on
-# buckets, this bounds the table of the slices' offsets.
+# A bucket is numbered in this many slices, so that no task sorts all of it.
 SLICES = 4096
-MAX_BUCKETS = 64
 
 
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) -> Column:
@@ -104,7 +102,7 @@ def _with_places(sequences: DataFrame, seed: int) -> DataFrame:
     within = Window.partitionBy("bucket", "slice").orderBy("lot", "id", "segment")
     return (
         sliced.withColumn("serial", F.row_number().over(within))
-        .join(F.broadcast(offsets), ["bucket", "slice"])
+        .join(offsets, ["bucket", "slice"])
         .withColumn("place", F.col("end") - F.col("count") + F.col("serial") - 1)
     )
 
@@ -128,8 +126,8 @@ def pack_batches(
     A document whose length is null or not positive keeps one row, without tokens, bucket or batch.
     Null and repeated ids are packed like any others. Other columns are ignored.
     """
-    if not (0 < max_length <= token_budget and 0 < n_buckets <= MAX_BUCKETS):
-        raise ValueError(f"Need 0 < max_length <= token_budget, and 1 to {MAX_BUCKETS} buckets")
+    if not (0 < max_length <= token_budget and n_buckets > 0):
+        raise ValueError("Packing needs a bucket, and 0 < max_length <= token_budget")
     lengths = docs.select(doc_id, F.greatest(as_column(length).cast("long"), F.lit(0)))
     sequences = _sequences(materialize(lengths.toDF("id", "length"), "lengths"), max_length)
     filled = sequences.where("n_tokens > 0")
