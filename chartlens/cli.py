@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartlens.operators.selections import FILTERED, GLOBAL, Selections, selection_of
 from chartlens.operators.tracks import genre_dimension
@@ -24,7 +25,7 @@ from chartlens.sources import inputs, schemas
 from chartlens.sources.marts import WRITERS, read_kpis
 from chartlens.sources.publishing import OutputFolder
 from chartlens.streaming import charts, feeds
-from chartlens.streaming.runner import LIVE_REFRESH, await_all, read_landed
+from chartlens.streaming.runner import FOREVER_DAYS, LIVE_REFRESH, await_all, read_landed
 from chartlens.vocabulary import DEFAULT_KEYWORDS, DEFAULT_RULES
 
 log = logging.getLogger("chartlens")
@@ -55,6 +56,10 @@ def _selections(args: Arguments) -> Selections:
     return selections
 
 
+def _landed(spark: SparkSession, args: Arguments, schema: StructType) -> DataFrame:
+    return read_landed(spark, args.landing, schema, remembered_days=args.remember_days)
+
+
 def _show_parts(spark: SparkSession, folder: str) -> int:
     for name, path in sorted(OutputFolder(spark, folder).locations().items()):
         print(f"{name}\t{path}")
@@ -110,7 +115,7 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
 
 def _watch_feeds(spark: SparkSession, args: Arguments) -> int:
     """Keep deviations, leaderboard, listener history and outages current as responses land."""
-    responses = read_landed(spark, args.landing, schemas.FEED_RESPONSES)
+    responses = _landed(spark, args, schemas.FEED_RESPONSES)
     kpis, keywords = read_kpis(spark, args.marts), _keywords(spark, args)
     settings, out, refresh = args.settings, args.output, args.refresh
     await_all(
@@ -124,7 +129,7 @@ def _watch_feeds(spark: SparkSession, args: Arguments) -> int:
 
 def _watch_panels(spark: SparkSession, args: Arguments) -> int:
     """Keep the live panels of every market selection current as responses land."""
-    responses = read_landed(spark, args.landing, schemas.FEED_RESPONSES)
+    responses = _landed(spark, args, schemas.FEED_RESPONSES)
     keywords, selections = _keywords(spark, args), _selections(args)
     await_all(
         feeds.selection_monitor(
@@ -136,7 +141,7 @@ def _watch_panels(spark: SparkSession, args: Arguments) -> int:
 
 def _watch_charts(spark: SparkSession, args: Arguments) -> int:
     """Keep daily totals and genre shares current as chart lines land."""
-    lines = read_landed(spark, args.landing, schemas.CHART_ENTRIES)
+    lines = _landed(spark, args, schemas.CHART_ENTRIES)
     database = inputs.read_track_database(spark, args.track_database)
     genres = materialize(genre_dimension(database, _rules(spark, args)), "genres")
     await_all(
@@ -238,6 +243,12 @@ def _parser() -> argparse.ArgumentParser:
             default=LIVE_REFRESH,
             help="work off what has landed, then end",
         )
+        job.add_argument(
+            "--remember-days",
+            type=int,
+            default=FOREVER_DAYS,
+            help="forget, and ignore, files that are this much older than the newest",
+        )
     return parser
 
 

@@ -40,7 +40,11 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def _outline(lines: DataFrame) -> list[Row]:
-    """One row per file, with its ``header`` and what each of its ``splits`` does to open quotes."""
+    """One row per file, with its ``header`` and what each of its ``splits`` does to open quotes.
+
+    A line keeps the state of the quotes, flips it, or sets it whatever it was. So a split is summed
+    up by what its last such line ``sets``, and by whether the rest of it ``flips`` that.
+    """
     opens, stays_open, place = F.col("opens"), F.col("stays_open"), F.col("place")
     last_set = F.coalesce("setting.place", F.lit(-1))
     flips = F.size(F.filter("flipping", lambda flip: flip > last_set)) % 2 == 1
@@ -109,7 +113,8 @@ class CsvFiles:
             number, was_open = len(self._splits), origin is not None
             self._splits[split.split_key] = tuple(Split(number, origin, header_is_due))
             header_is_due &= not split.has_text
-            if (was_open if split.sets is None else split.sets) == split.flips:
+            ends_open = (was_open if split.sets is None else split.sets) != split.flips
+            if not ends_open:
                 origin = None
             elif split.can_close or not was_open:
                 origin = number

@@ -15,14 +15,22 @@ from chartlens.runtime.scratch import temporary_table
 
 # How often a live job refreshes. With None a job works off what has landed and then ends.
 LIVE_REFRESH = "60 seconds"
+FOREVER_DAYS = 36_500
 
 
 def read_landed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    remembered_days: int = FOREVER_DAYS,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, or a single such file, as a stream."""
-    # By default a file is ignored if its modification time is a week behind the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    """The Parquet files that land in a folder, or a single such file, as a stream.
+
+    The job keeps the names of the files of the last ``remembered_days`` in memory, and ignores a
+    file whose modification time is older. Lower it where files land with a current time.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{remembered_days}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
