@@ -19,7 +19,7 @@ from chartlens.plans.journal import build_steps, count_rows, export_steps, pipel
 from chartlens.plans.stages import Stages, fingerprint
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import local_frame, pin, scratch_path
+from chartlens.runtime.scratch import local_frame, pin, release_inputs, scratch_path
 from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources.inputs import RawInput, load_charts, load_optional, load_track_database
 from chartlens.sources.marts import write_marts
@@ -102,6 +102,8 @@ class LoadedStages(NamedTuple):
     entries: DataFrame
     tracks: DataFrame
     input_counts: dict[str, int]
+    # The CSV records that were set aside, under their output name, if there are any.
+    quarantine: dict[str, DataFrame]
 
 
 class EtlRun:
@@ -151,21 +153,17 @@ class EtlRun:
 
     @cached_property
     def loaded(self) -> LoadedStages:
-        stored = run_together(
+        entries, tracks, counts = run_together(
             self.spark,
             lambda: self.stages.table("entries", self._build_entries),
             lambda: self.stages.table("tracks", self._build_tracks),
             lambda: self.stages.figures("input_counts", self._count_inputs),
         )
-        return LoadedStages(*stored)
-
-    @cached_property
-    def quarantine(self) -> dict[str, DataFrame]:
-        """The table of CSV records that were set aside, under its name, if there are any."""
-        counts = self.loaded.input_counts
-        if not any(rows for name, rows in counts.items() if name.startswith("malformed_")):
-            return {}
-        return {"malformed_records": self.stages.table("malformed", self._build_quarantine)}
+        quarantine = {}
+        if any(rows for name, rows in counts.items() if name.startswith("malformed_")):
+            quarantine["malformed_records"] = self.stages.table("malformed", self._build_quarantine)
+        release_inputs(*(raw.rows for raw in self._raw.values()))
+        return LoadedStages(entries, tracks, counts, quarantine)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -251,7 +249,7 @@ def run_etl(
     check raises ``ExportRefused``; the journal and those records then go to the work folder.
     """
     run = EtlRun(spark, paths, rules, settings)
-    marts, genre_kpis = run.marts, run.marts["genre_kpis"]
+    marts, genre_kpis, quarantine = run.marts, run.marts["genre_kpis"], run.loaded.quarantine
     checks, counts = run_together(
         spark, lambda: pin(validate_kpis(genre_kpis, settings.first_year)), lambda: run.counts
     )
@@ -260,9 +258,9 @@ def run_etl(
 
     if not all(check.passed for check in checks.collect()):
         result = EtlResult(marts, checks, run.journal({}), False, figures, {})
-        write_marts({"journal": result.journal, **run.quarantine}, f"{run.stages.folder}/refused")
+        write_marts({"journal": result.journal, **quarantine}, f"{run.stages.folder}/refused")
         raise ExportRefused(result, kpi_findings(genre_kpis, settings.first_year))
-    times = write_marts(marts | run.quarantine, paths.output, paths.output_format, run.journal)
+    times = write_marts(marts | quarantine, paths.output, paths.output_format, run.journal)
     leftovers = _leftovers(spark, paths.output)
     return EtlResult(marts, checks, run.journal(times), True, figures, leftovers)
 

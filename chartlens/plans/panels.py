@@ -19,7 +19,7 @@ from chartlens.operators.selections import (
     slice_scope,
 )
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import pin
+from chartlens.runtime.scratch import pin, release_inputs
 from chartlens.settings import ALL, AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources.marts import read_marts
 from chartlens.sources.publishing import OutputFolder
@@ -113,7 +113,9 @@ def refresh_panels(
     selections = selections or market_selections(settings.market_codes)
     marts = read_marts(spark, mart_folder)
     builders = _panel_builders(marts, market_names or {}, settings, selections, settings.years)
-    return write_panels(spark, builders, panel_folder)
+    panels = write_panels(spark, builders, panel_folder)
+    release_inputs(*marts.values())
+    return panels
 
 
 def answer_choice(
@@ -145,7 +147,9 @@ def answer_choice(
             panel = slice_scope(panel, year=year)
         return pin(panel.drop("selection"))
 
-    return dict(zip(builders, run_together(spark, *[partial(chosen, name) for name in builders])))
+    panels = run_together(spark, *[partial(chosen, name) for name in builders])
+    release_inputs(*marts.values())
+    return dict(zip(builders, panels))
 
 
 def as_cells(panels: Mapping[str, DataFrame]) -> DataFrame:

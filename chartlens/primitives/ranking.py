@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from chartlens.functions.columns import ColumnOrName
-from chartlens.runtime.scratch import broadcast_if_small, materialize
+from chartlens.runtime.scratch import broadcast_if_small, materialize, release
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
@@ -55,13 +55,15 @@ def number_rows(
     keys = [*by, *order]
     # Were the input recomputed after a failure, a sum could come out a hair different and carry
     # its row across a partition boundary.
+    unsorted = materialize(frame, "unsorted")
     laid_out = (
-        materialize(frame, "unsorted")
-        .repartitionByRange(*keys)
+        unsorted.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    return number_chunks(materialize(laid_out, "sorted"), by, "_chunk", "_serial", name)
+    laid_out = materialize(laid_out, "sorted")
+    release(unsorted)
+    return number_chunks(laid_out, by, "_chunk", "_serial", name)
 
 
 def number_chunks(

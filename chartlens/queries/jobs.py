@@ -19,7 +19,8 @@ from chartlens.plans.entry_store import EntryStore
 from chartlens.plans.etl import EtlRun, attempt_etl
 from chartlens.plans.panels import answer_choice, as_cells, refresh_panels
 from chartlens.queries.tables import Tables
-from chartlens.runtime.scratch import materialize, scratch_path
+from chartlens.runtime import files
+from chartlens.runtime.scratch import materialize, release_inputs, scratch_path
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources import uploads
 from chartlens.sources.inputs import read_rules
@@ -117,9 +118,10 @@ def etl_resume_after_stop(
 
 
 def _export_unchecked(tables: Tables) -> str:
-    paths = tables.etl_paths
-    write_marts(EtlRun(tables.spark, paths, tables.rules).marts, paths.output)
-    return paths.output
+    run = EtlRun(tables.spark, tables.etl_paths, tables.rules)
+    write_marts(run.marts, run.paths.output)
+    files.discard(tables.spark, run.stages.folder)
+    return run.paths.output
 
 
 def marts_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -221,6 +223,7 @@ def _stored_marts(tables: Tables, entries: DataFrame) -> tuple[PartitionedTable,
     kpis = maintenance.kpi_table(tables.spark, tables.output("genre_kpis"))
     years = [str(year) for year in DEFAULTS.years]
     enriched.replace_partitions(years, entries)
+    release_inputs(entries)
     kpis.replace_partitions(years, genre_kpis(enriched.read()))
     return enriched, kpis
 

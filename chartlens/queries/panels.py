@@ -12,7 +12,7 @@ from chartlens.operators.enrichment import (
 )
 from chartlens.plans.panels import substitute_trend
 from chartlens.queries.tables import Tables
-from chartlens.runtime.scratch import materialize, pin
+from chartlens.runtime.scratch import materialize, pin, release_inputs
 from chartlens.settings import DEFAULTS
 
 
@@ -63,8 +63,10 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean and exact median of the success score per market selection."""
-    scores = Tables(spark, data_dir).enriched().select("market", "success_score")
-    return score_analysis.score_summary(materialize(scores, "scores"))
+    enriched = Tables(spark, data_dir).enriched()
+    scores = materialize(enriched.select("market", "success_score"), "scores")
+    release_inputs(enriched)
+    return score_analysis.score_summary(scores)
 
 
 def score_term_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

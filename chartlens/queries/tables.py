@@ -18,7 +18,7 @@ from chartlens.operators.enrichment import (
 from chartlens.operators.tracks import audio_dimension, track_dimension
 from chartlens.plans.etl import EtlPaths
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import materialize, scratch_path
+from chartlens.runtime.scratch import materialize, release_inputs, scratch_path
 from chartlens.settings import DEFAULTS, GenreRule
 from chartlens.sources import inputs, schemas
 from chartlens.sources.marts import read_kpis
@@ -139,7 +139,9 @@ class Tables:
     def kpi_path(self) -> str:
         """The stored KPI table that the caller named, or else one that is built now."""
         if not self._kpi_path:
-            self.store(kpis.genre_kpis(self.enriched()), "genre_kpis")
+            enriched = self.enriched()
+            self.store(kpis.genre_kpis(enriched), "genre_kpis")
+            release_inputs(enriched)
         return self._kpi_path or self.output("genre_kpis")
 
     def stored_kpis(self) -> DataFrame:

@@ -24,6 +24,7 @@ from chartlens.runtime import files
 SMALL_ROWS = 100_000
 
 _process_folders: dict[str, tuple[SparkSession, str]] = {}
+_tables: set[str] = set()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
@@ -50,6 +51,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def release_scratch() -> None:
     """Remove all scratch tables of this process. DataFrames that read them become unusable."""
     with _lock:
+        _tables.clear()
         while _process_folders:
             _, (spark, folder) = _process_folders.popitem()
             # After an interrupt the JVM may be gone already.
@@ -67,14 +69,28 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, label)
     table = _written(frame, path, frame.sparkSession)
     _table_paths[table] = path
+    _tables.add(path)
     return table
 
 
+def _remove_table(spark: SparkSession, path: str) -> None:
+    _tables.discard(path)
+    files.discard(spark, path)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of ``materialize`` after their last reader. Other DataFrames are ignored."""
     for table in tables:
         if path := _table_paths.pop(table, None):
-            files.discard(table.sparkSession, path)
+            _remove_table(table.sparkSession, path)
+
+
+def release_inputs(*frames: DataFrame) -> None:
+    """``release`` all that these DataFrames read. For a caller that built them and is done."""
+    for frame in frames:
+        folders = {file.rsplit("/", 2)[1] for file in frame.inputFiles()}
+        for path in [path for path in list(_tables) if path.rpartition("/")[2] in folders]:
+            _remove_table(frame.sparkSession, path)
 
 
 @contextmanager

@@ -25,6 +25,7 @@ from chartlens.runtime.scratch import (
     materialize,
     pin,
     release,
+    release_inputs,
 )
 from tests.support import assert_same_rows, by_sql, final_plan, rows
 
@@ -103,10 +104,12 @@ def test_more_hot_keys_than_can_be_broadcast(spark, salting, monkeypatch):
 
 def test_only_released_scratch_tables_are_removed(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/given")
-    tables = materialize(spark.range(1), "spent"), spark.read.parquet(f"{tmp_path}/given")
-    paths = [table.inputFiles()[0] for table in tables]
-    release(*tables)
-    assert [files.exists(spark, path) for path in paths] == [False, True]
+    given = spark.read.parquet(f"{tmp_path}/given")
+    first, second, third = (materialize(spark.range(1), "any") for _ in range(3))
+    paths = [table.inputFiles()[0] for table in (given, first, second, third)]
+    release(given, first, third.select("id"))
+    release_inputs(second.union(given))
+    assert [files.exists(spark, path) for path in paths] == [True, False, False, True]
 
 
 def test_rows_are_numbered_across_partitions(spark, configure):
