@@ -90,7 +90,8 @@ def word_tokens(word: Column, vocabulary: Vocabulary) -> Column:
 
     A word that is a token is just that. Any other starts as one token per byte. Each step of the
     fold merges the adjacent pair of the lowest rank, wherever it occurs and from left to right,
-    until no pair has a rank.
+    until no pair has a rank. In a trained vocabulary no merge enables one of a lower rank, so that
+    is the same as merging one pair at a time. A word takes one scan for each distinct merge in it.
     """
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
     rank_of_word = _RankMap({piece.hex().upper(): rank for piece, rank in ranks.items()})

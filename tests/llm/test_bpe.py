@@ -53,6 +53,18 @@ def test_odd_texts_match_the_library_and_come_back(spark, file):
     assert found == [(i, "extra", encode(text or ""), (text or "").encode()) for i, text in table]
 
 
+def test_no_merge_enables_one_of_a_lower_rank():
+    """This is why merging all occurrences of a pair at once equals merging them one by one."""
+    ranks = {piece: rank for rank, piece in enumerate(read_vocabulary().pieces)}
+    for piece in ranks:
+        parts, last = [bytes([value]) for value in piece], 0
+        while len(parts) > 1:
+            pairs = enumerate(map(bytes.__add__, parts, parts[1:]))
+            rank, place, pair = min((ranks[pair], n, pair) for n, pair in pairs if pair in ranks)
+            assert rank >= last
+            parts[place : place + 2], last = [pair], rank
+
+
 def test_tables_without_text(spark):
     vocabulary = read_vocabulary()
     assert bpe.encode(documents(spark, []), vocabulary).count() == 0
