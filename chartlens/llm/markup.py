@@ -16,6 +16,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+DECIMAL_ESCAPE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements, by how they bear on a page's text.
@@ -121,9 +123,11 @@ class _Reader:
         self.boundaries = 0
 
     def text(self, text: str) -> None:
-        self.pieces.append((self.boundaries, self.stack[-1], html.unescape(text)))
+        plain = html.unescape(DECIMAL_ESCAPE.sub(r"&#\1", text)) if "&" in text else text
+        self.pieces.append((self.boundaries, self.stack[-1], plain))
 
     def end(self, tag: str) -> None:
+        self.boundaries += tag == "p"
         still_open = self.open_tags[tag] - 1
         while self.open_tags[tag] > max(still_open, 0):
             closed = self.stack.pop().tag

@@ -25,7 +25,7 @@ CLASS_OF_BYTE = np.array([np.isin(range(256), list(kind)) for kind in BYTE_CLASS
 SHARES = (*BYTE_CLASSES, "short_words", "distinct_words", "commonest_word", "repeated_lines")
 STATISTICS = (*SHARES, "words", "word_length", "byte_entropy", "compressed_size")
 SHORT_WORD_BYTES = 3
-WORDS_AT_A_TIME = 100_000
+WORDS_AT_A_TIME, BYTES_AT_A_TIME = 100_000, 1 << 20
 
 
 def _word_counts(text: bytes) -> Counter:
@@ -37,6 +37,11 @@ def _word_counts(text: bytes) -> Counter:
     return counts
 
 
+def _byte_counts(text: bytes) -> np.ndarray:
+    values, starts = np.frombuffer(text, np.uint8), range(0, len(text), BYTES_AT_A_TIME)
+    return sum(np.bincount(values[at : at + BYTES_AT_A_TIME], minlength=256) for at in starts)
+
+
 def _statistics(text: bytes) -> list[float]:
     counts = _word_counts(text)
     if not counts:
@@ -44,7 +49,7 @@ def _statistics(text: bytes) -> list[float]:
     uses = np.fromiter(counts.values(), np.int64, len(counts))
     lengths = np.fromiter(map(len, counts), np.int64, len(counts))
     words = uses.sum()
-    bytes_used = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)
+    bytes_used = _byte_counts(text) / len(text)
     present = bytes_used[bytes_used > 0]
     lines = text.splitlines()
     shares = [

@@ -59,6 +59,8 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<nav>{ASIDE}</nav><div class=ad>{REMARK}</div><article><p>Hm.</article>", ["Hm."]),
         (f"<nav>{ASIDE}</nav><article></article><footer>{ASIDE}</footer>", []),
         (f"<ul>{MENU}</ul>", []),
+        ("one</p>two", ["one", "two"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("plain text", ["plain text"]),
         ("<p>cut <a href='x", ["cut"]),
     ],
