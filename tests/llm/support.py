@@ -5,9 +5,11 @@ import random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.llm.vocabulary import Vocabulary
 from chartlens.runtime.scratch import local_frame
 
 # Names that the operators use inside or in their results.
@@ -44,6 +46,13 @@ def smallest_reachable(ids: list[int], linked: np.ndarray) -> list[int]:
     return labels.tolist()
 
 
+def library_encoder(vocabulary: Vocabulary):
+    ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
+    return tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
+
+
 def run_sql(statement: str, table: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)

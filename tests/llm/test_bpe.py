@@ -5,22 +5,15 @@ import string
 
 import numpy as np
 import pytest
-import tiktoken
 
 from chartlens.llm import bpe, queries
 from chartlens.llm.vocabulary import Vocabulary, read_vocabulary
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, library_encoder, prose, with_clashing_columns
 from tests.support import evaluate, final_plan, raw_rows, rows
 
 
-def library_encoder(vocabulary: Vocabulary):
-    ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    return tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
-
-
 def odd_texts() -> list[str | None]:
+    """Made-up texts, most of them garbled on purpose."""
     draw = random.Random(0)
     alphabet = string.printable + "\x00\x1c\x85\u00a0\u2028\ufeffé\u0301ßж漢字ก😀½"
     soup = ["".join(draw.choices(alphabet, k=40)) for _ in range(300)]

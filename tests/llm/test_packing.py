@@ -9,8 +9,7 @@ from chartlens.llm import queries
 from chartlens.llm.packing import optimal_boundaries, pack_batches, token_count
 from chartlens.llm.vocabulary import read_vocabulary
 from chartlens.runtime.scratch import local_frame
-from tests.llm.support import with_clashing_columns
-from tests.llm.test_bpe import library_encoder
+from tests.llm.support import library_encoder, with_clashing_columns
 from tests.support import evaluate, raw_rows, rows
 
 SCHEMA = "doc_id long, tokens long"

@@ -9,6 +9,7 @@ from tests.llm.support import run_sql, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, rows
 
 LONG_PATH = "/en/" + "x/" * 100_000
+# Made-up URLs, with their host, path, rule and verdict.
 CASES = [
     ("http://A.Example.NET/en/1?q=/de/", "a.example.net", "/en/1", "example.net/en/", ALLOW),
     ("http://example.net/EN/1", "example.net", "/EN/1", "net/", BLOCK),
