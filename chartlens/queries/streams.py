@@ -62,7 +62,7 @@ def stream_feed_outages(
     tables = Tables(spark, data_dir, output_dir)
     folder = tables.output("outage_monitor")
     await_all(feeds.outage_monitor(_responses(tables), folder, refresh=None))
-    return read_table(spark, f"{folder}/spells").drop("first_day")
+    return read_table(spark, f"{folder}/spells").drop("last_day")
 
 
 def stream_chart_ingest(

@@ -161,6 +161,9 @@ class PartitionedTable:
         names = commit.parts if partitions is None else _part_names(partitions)
         return _read_parts(self.folder, commit, names, self.schema)
 
+    def partitions(self) -> list[str]:
+        return sorted(name.removeprefix("part=") for name in self.folder.latest().parts)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which some rows belong."""
         values = rows.select(self.partition_by).distinct()

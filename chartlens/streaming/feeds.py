@@ -5,7 +5,7 @@ state, which grows with time and not with the number of polls.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -148,29 +148,33 @@ def listener_history(
     return for_each_update(live.slot_snapshots(responses), restate, folder, refresh)
 
 
-def _by_first_day(path: str, rows: DataFrame) -> tuple[PartitionedTable, DataFrame]:
-    rows = rows.withColumn("first_day", utc_day("first_failure"))
-    return PartitionedTable(rows.sparkSession, path, rows.schema, partition_by="first_day"), rows
+def _by_last_day(path: str, rows: DataFrame) -> tuple[PartitionedTable, DataFrame]:
+    rows = rows.withColumn("last_day", utc_day("last_failure"))
+    return PartitionedTable(rows.sparkSession, path, rows.schema, partition_by="last_day"), rows
 
 
-def _around(failures: DataFrame, anchors: DataFrame, minutes: int) -> DataFrame:
-    """The bursts or spells that come this close to the time which a feed's anchors span."""
-    spans = anchors.groupBy(POLLED).agg(
-        (F.min("first_failure") - timedelta(minutes=minutes)).alias("since"),
-        (F.max("last_failure") + timedelta(minutes=minutes)).alias("until"),
+def _around(table: PartitionedTable, anchors: DataFrame, minutes: int) -> DataFrame:
+    """The stored bursts or spells that come this close to the time which a feed's anchors span."""
+    spans = broadcast_if_small(
+        anchors.groupBy(POLLED).agg(
+            (F.min("first_failure") - timedelta(minutes=minutes)).alias("since"),
+            (F.max("last_failure") + timedelta(minutes=minutes)).alias("until"),
+        )
     )
-    near = failures.join(broadcast_if_small(spans), POLLED)
-    return near.where("last_failure >= since AND first_failure <= until").select(*failures.columns)
+    earliest = str(spans.select(utc_day(F.min("since"))).first()[0] or date.max)
+    recent = table.read([day for day in table.partitions() if day >= earliest])
+    near = recent.join(spans, POLLED).where("last_failure >= since AND first_failure <= until")
+    return near.select(*recent.columns)
 
 
 def _restate_spells(folder: str, changed: DataFrame) -> None:
-    bursts, changed = _by_first_day(f"{folder}/bursts", changed)
+    bursts, changed = _by_last_day(f"{folder}/bursts", changed)
     bursts.upsert(changed, [*POLLED, "stretch"], changed)
 
-    spells, _ = _by_first_day(f"{folder}/spells", outage_spells(changed))
-    old = pin(_around(spells.read(), changed, OUTAGE_GAP_MINUTES))
-    affected = _around(bursts.read(), old.unionByName(changed.drop("stretch")), minutes=0)
-    new = pin(_by_first_day(f"{folder}/spells", outage_spells(affected))[1])
+    spells, _ = _by_last_day(f"{folder}/spells", outage_spells(changed))
+    old = pin(_around(spells, changed, OUTAGE_GAP_MINUTES))
+    affected = _around(bursts, old.unionByName(changed.drop("stretch")), minutes=0)
+    new = pin(_by_last_day(f"{folder}/spells", outage_spells(affected))[1])
     differing = new.exceptAll(old)
     spells.upsert(differing, [*POLLED, "first_failure"], differing.union(old.exceptAll(new)))
 
@@ -180,8 +184,8 @@ def outage_monitor(
 ) -> StreamingQuery:
     """Keep the table ``spells`` of failed polls current; a late failure can unite two spells.
 
-    A batch rewrites only the days on which a spell that it changes began. To recognise a repeat at
-    any later time, this job also keeps the key of every failed poll.
+    A batch reads no day before its own spells, and rewrites only the days on which these end. To
+    recognise a repeat at any later time, this job also keeps the key of every failed poll.
     """
     restate = partial(_restate_spells, folder)
     return for_each_update(failure_bursts(responses), restate, folder, refresh)

@@ -86,6 +86,7 @@ def test_the_journal_counts_every_step(spark, messy_dir, tmp_path):
 
 
 def test_flawed_csv_inputs_are_reported_and_set_aside(spark, tmp_path, caplog):
+    # Made-up records, some of them corrupted on purpose.
     lines = ["2017-01-01,Germany,track/a,1,1000", "2018-01-01,Germany,track/a,top,3000"]
     lines += ["2021-01-01,Germany,track/b,1,5", "2021-01-02,Germany,track/b,1,12,345"]
     lines += ["2017-01-01,Peru,track/a,top,n/a", "2016-01-01,Germany,track/a,top,n/a"]

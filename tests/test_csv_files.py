@@ -1,4 +1,4 @@
-"""CSV files give the same records however they are split."""
+"""CSV files give the same records however they are split. All content is made up."""
 
 import csv
 import gzip
