@@ -14,6 +14,7 @@ import struct
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import count, islice
 
 import numpy as np
@@ -34,6 +35,8 @@ BLOCK_BYTES = 1 << 20
 # A task starts afresh when the words that it remembers take this much memory.
 MEMORY_BYTES = 128 << 20
 BYTES_PER_ENTRY = 120
+# The cost of merging grows with the square of a word's length, so longer words are cut up.
+STRETCH_BYTES = 24
 FIRST_SYMBOL = 0x10000
 SYMBOL_BYTES = 4
 ENTRIES_PER_BUCKET = 3
@@ -151,14 +154,46 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))
 
 
+class _Cutter:
+    """Cuts long words at places across which no token lies. No merge could join the stretches."""
+
+    def __init__(self, pieces: Sequence[bytes]):
+        self._pieces = pieces
+
+    @cached_property
+    def _is_token(self) -> dict[bytes, bool]:
+        """For every beginning of a token, whether it is a token itself."""
+        beginnings = (piece[:end] for piece in self._pieces for end in range(1, len(piece)))
+        return dict.fromkeys(beginnings, False) | dict.fromkeys(self._pieces, True)
+
+    def _longest_token_end(self, word: bytes, start: int) -> int:
+        for end in range(start + 1, len(word) + 1):
+            if (is_token := self._is_token.get(word[start:end])) is None:
+                break
+            if is_token:
+                longest = end
+        return longest
+
+    def __call__(self, word: bytes) -> list[bytes]:
+        if len(word) <= 2 * STRETCH_BYTES:
+            return [word]
+        cuts, covered = [0], 0
+        for place in range(len(word)):
+            if place >= max(covered, cuts[-1] + STRETCH_BYTES):
+                cuts.append(place)
+            covered = max(covered, self._longest_token_end(word, place))
+        return [word[start:stop] for start, stop in zip(cuts, [*cuts[1:], None])]
+
+
 def _number_words(
-    blocks: Iterator[pa.RecordBatch], pattern: str, memory_bytes: int
+    blocks: Iterator[pa.RecordBatch], vocabulary: Vocabulary, memory_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its ``documents`` as word numbers, and the ``words`` that are new in it.
 
     The new words are numbered on from ``known_words``, which is 0 when the numbering starts afresh.
+    Each is a list of stretches that can be merged on their own.
     """
-    splitter, used = regex.compile(pattern), math.inf
+    splitter, cut, used = regex.compile(vocabulary.pattern), _Cutter(vocabulary.pieces), math.inf
     for block in blocks:
         if used > memory_bytes:
             numbers, used = defaultdict(count().__next__), 0
@@ -166,7 +201,8 @@ def _number_words(
         for text in decoded(block["text"]):
             spellings.extend(map(numbers.__getitem__, splitter.findall(text, concurrent=False)))
             ends.append(len(spellings))
-        words = pa.array(list(islice(reversed(numbers), len(numbers) - known))[::-1], pa.binary())
+        latest = islice(reversed(numbers), len(numbers) - known)
+        words = pa.array([cut(word.encode()) for word in latest][::-1], pa.list_(pa.binary()))
         used += words.nbytes + BYTES_PER_ENTRY * len(words)
         fields = [block["kept"], pa.ListArray.from_arrays(ends, np.asarray(spellings))]
         documents = pa.StructArray.from_arrays(fields, ["kept", "spelling"])
@@ -214,16 +250,20 @@ def encode(
     rows = rows.coalesce(max(cores, rows.rdd.getNumPartitions() // splits_per_task))
 
     document = StructType([rows.schema["kept"]]).add("spelling", ArrayType(IntegerType()))
-    numbered = StructType.fromDDL("known_words long, words array<binary>")
+    numbered = StructType.fromDDL("known_words long, words array<array<binary>>")
     encoded = StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType()))
-    pattern, block_bytes = vocabulary.pattern, min(BLOCK_BYTES, memory_bytes // 64 + 1)
+    block_bytes = min(BLOCK_BYTES, memory_bytes // 64 + 1)
     kept = [F.col("kept")[name].alias(name) for name in keep if name != "token_ids"]
+
+    def tokens(stretches: Column) -> Column:
+        return F.flatten(F.transform(stretches, lambda part: word_tokens(part, vocabulary)))
+
     return (
         rows.mapInArrow(
-            lambda batches: _number_words(_blocks(batches, block_bytes), pattern, memory_bytes),
+            lambda batches: _number_words(_blocks(batches, block_bytes), vocabulary, memory_bytes),
             numbered.add("documents", ArrayType(document)),
         )
-        .withColumn("words", F.transform("words", lambda word: word_tokens(word, vocabulary)))
+        .withColumn("words", F.transform("words", tokens))
         .mapInArrow(_spell_documents, encoded)
         .select(*kept, "token_ids")
     )

@@ -46,6 +46,16 @@ def test_odd_texts_match_the_library_and_come_back(spark, file):
     assert found == [(i, "extra", encode(text or ""), (text or "").encode()) for i, text in table]
 
 
+def test_endless_words_match_the_library(spark):
+    draw, vocabulary = random.Random(1), read_vocabulary()
+    alphabets = (string.ascii_letters, "的一是不了人我在有他", "ACGT", "0123456789", "-=*#._")
+    texts = ["".join(draw.choices(alphabet, k=20_000)) for alphabet in alphabets]
+    texts.append(prose(2, 5000).replace(" ", "").replace(".", ""))
+    encode = library_encoder(vocabulary)
+    found = rows(bpe.encode(documents(spark, enumerate(texts)), vocabulary))
+    assert found == list(enumerate(map(encode, texts)))
+
+
 def test_no_merge_enables_one_of_a_lower_rank():
     """This is why merging all occurrences of a pair at once equals merging them one by one."""
     ranks = {piece: rank for rank, piece in enumerate(read_vocabulary().pieces)}
