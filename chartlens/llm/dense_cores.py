@@ -1,0 +1,63 @@
+"""The middles of very large groups of near copies, whose links can be counted without pairs.
+
+Let t be the angle at which two vectors still link. A core holds the vectors within t / 2 of its
+centre, so by the triangle inequality they all link. Centres lie over 2 t apart, so vectors of
+different cores never do. That holds for any such centres: their choice only decides the work saved.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartlens.llm.binary_codes import unit_rows
+from chartlens.llm.tasks import matrix
+
+NO_CORE = -1
+# Centres are placed among about this many vectors, which shows groups of a few in a thousand.
+SCOUTS = 2048
+MIN_SCOUTS_PER_CORE = 4
+# Far more than the rounding error of a cosine.
+MARGIN = 1e-9
+
+
+class Cores(NamedTuple):
+    """Per length of vector, the unit ``centres``; and the cosine that a member has at least."""
+
+    centres: dict[int, np.ndarray]
+    reach: float
+
+    def assign(self, units: np.ndarray) -> np.ndarray:
+        """The number of each vector's core, or ``NO_CORE``."""
+        cores = np.full(len(units), NO_CORE, np.int32)
+        for number, centre in enumerate(self.centres.get(units.shape[1], ())):
+            cores[units @ centre >= self.reach] = number
+        return cores
+
+
+def _centres(units: np.ndarray, threshold: float, min_size: float) -> np.ndarray:
+    """The means of the fullest neighbourhoods, skipping those too close to an earlier one."""
+    close, apart = units @ units.T >= threshold, math.cos(2 * math.acos(threshold))
+    sizes, centres = close.sum(axis=1), units[:0]
+    for row in np.argsort(-sizes, kind="stable"):
+        if sizes[row] >= min_size and (centres @ units[row] < apart).all():
+            centre = unit_rows(units[close[row]].sum(axis=0, keepdims=True))
+            if (centres @ centre.T < apart).all():
+                centres = np.vstack([centres, centre])
+    return centres
+
+
+def find_cores(vectors: DataFrame, threshold: float, min_rows: int) -> Cores:
+    """Cores for the groups of about ``min_rows`` or more among stored ``label`` and ``vector``."""
+    total = max(vectors.count(), SCOUTS)
+    drawn = vectors.where(F.pmod(F.xxhash64("label", "vector"), F.lit(total)) < SCOUTS)
+    scouts = drawn.select("vector").limit(2 * SCOUTS).toArrow()["vector"]
+    min_size = max(MIN_SCOUTS_PER_CORE, min_rows * SCOUTS / total)
+    lengths, centres = pc.list_value_length(scouts), {}
+    for length in pc.unique(lengths).to_pylist():
+        units = unit_rows(matrix(scouts.filter(pc.equal(lengths, length))))
+        centres[length] = _centres(units, threshold, min_size)
+    return Cores(centres, math.cos(math.acos(threshold) / 2) + MARGIN)

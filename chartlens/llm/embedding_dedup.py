@@ -8,6 +8,8 @@
 4. Vectors are fetched just for the nodes of the other pairs, whose cosines are recomputed.
 
 Pairs never become rows: a task reports per node its number of links and one node that it reaches.
+A very large group of near copies would still crowd its cells. So the pairs within its dense core,
+which are sure to link, are counted at once, and only its pairs with other vectors are screened.
 """
 
 import math
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StructType
 
 from chartlens.llm.binary_codes import Codec, Codes, unit_rows
-from chartlens.llm.linking import Forest, into_tiles, label_components
+from chartlens.llm.dense_cores import NO_CORE, Cores, find_cores
+from chartlens.llm.linking import Forest, into_blocks, into_tiles, label_components
 from chartlens.llm.tasks import list_column, matrix
-from chartlens.primitives.joins import HotKeys
+from chartlens.primitives.joins import HotKeys, salted_join
 from chartlens.runtime.scratch import materialize, release
 
-CODE_COLUMNS = "dimensions int, signs array<long>, factors array<float>, cells array<int>"
+CODE_COLUMNS = "dimensions int, signs array<long>, factors array<float>, cells array<int>, core int"
 MAX_PLANES = 31
 COMPONENTS_AT_A_TIME = 1 << 18
 
@@ -67,7 +70,7 @@ class LinkSearch:
         weights = 1 << np.arange(planes, dtype=np.int32)
         return np.stack([(units @ table > 0) @ weights for table in normals], axis=1)
 
-    def encode(self, batches):
+    def encode(self, batches, cores: Cores):
         """Turn ``vector`` and ``planes`` into the ``CODE_COLUMNS``."""
         for batch in batches:
             batch = batch.append_column("dimensions", pc.list_value_length(batch["vector"]))
@@ -81,6 +84,7 @@ class LinkSearch:
                     .append_column("signs", list_column(codes.signs))
                     .append_column("factors", list_column(codes.factors))
                     .append_column("cells", list_column(self._cells(units, planes)))
+                    .append_column("core", pa.array(cores.assign(units)))
                 )
 
     def screen(self, tile: pa.Table) -> pa.Table:
@@ -94,6 +98,8 @@ class LinkSearch:
         codec = self._codec(tile["dimensions"][0].as_py())
         cosines, deviations = codec.estimate(codes.take(left), codes.take(right), self.threshold)
         undecided = cosines + self.confidence * deviations >= self.threshold
+        in_core = np.array(tile["core"]) != NO_CORE
+        undecided &= ~np.outer(in_core[left], in_core[right])
         a, b = np.nonzero(undecided if sides.any() else np.triu(undecided, 1))
         a, b = left[a], right[b]
         for cells in matrix(tile["earlier_cells"]).T:
@@ -130,31 +136,41 @@ def _comparable(vector: Column, label: Column) -> Column:
 def _coded(classes: DataFrame, search: LinkSearch) -> DataFrame:
     labels = HotKeys(classes.groupBy("label").count(), ["label"], rows_per_slice=search.cell_rows)
     planes = F.least(F.ceil(F.log2("cells")), F.lit(MAX_PLANES))
-    passed_on = classes.select("node", "label").schema
-    schema = StructType([*passed_on, *StructType.fromDDL(CODE_COLUMNS)])
+    cores = find_cores(classes, search.threshold, search.cell_rows)
+    passed_on = ["node", "label", "copies"]
+    schema = StructType([*classes.select(passed_on).schema, *StructType.fromDDL(CODE_COLUMNS)])
     return (
-        labels.with_slices(classes.select("node", "label", "vector"), ["label"], "cells")
-        .select("node", "label", "vector", planes.alias("planes"))
-        .mapInArrow(lambda batches: search.encode(batches), schema)
+        labels.with_slices(classes.select(*passed_on, "vector"), ["label"], "cells")
+        .select(*passed_on, "vector", planes.alias("planes"))
+        .mapInArrow(lambda batches: search.encode(batches, cores), schema)
     )
 
 
+def _core_links(coded: DataFrame) -> DataFrame:
+    """Every node of a core links with all its other vectors of the same label."""
+    core = ["label", "dimensions", "core"]
+    members = coded.where(F.col("core") != NO_CORE).select("node", "copies", *core)
+    totals = members.groupBy(core).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return salted_join(members, totals, core).selectExpr("node", "total - copies AS links", "root")
+
+
 def _links(classes: DataFrame, search: LinkSearch) -> DataFrame:
-    """Stored rows of ``node``, ``links`` and ``root``, one for each tile in which a node links."""
+    """Stored rows of ``node``, ``links`` and ``root``, per tile or core in which a node links."""
     coded = materialize(_coded(classes, search), "codes")
     members = coded.select("*", F.posexplode("cells").alias("table", "cell")).select(
         F.struct("label", "dimensions", "table", "cell").alias("bucket"),
         F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
-        *["node", "dimensions", "signs", "factors"],
+        *["node", "dimensions", "signs", "factors", "core"],
     )
-    tiles = into_tiles(members, search.block_rows)
+    tiles = into_tiles(into_blocks(members, search.block_rows, settled=F.col("core") != NO_CORE))
     screened = StructType([*tiles.select("tile", "node").schema])
     links = materialize(
         tiles.groupBy("tile")
         .applyInArrow(lambda t: search.screen(t), screened.add("partners", ArrayType(ByteType())))
         .join(classes.select("node", "vector", "copies"), "node")
         .groupBy("tile")
-        .applyInArrow(lambda t: search.confirm(t), "node long, links long, root long"),
+        .applyInArrow(lambda t: search.confirm(t), "node long, links long, root long")
+        .union(_core_links(coded)),
         "vector-links",
     )
     release(coded)

@@ -4,10 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.columns import indexes_below
 from chartlens.primitives.components import connected_components
 from chartlens.primitives.joins import HotKeys, salted_join
 from chartlens.runtime.scratch import materialize, release
@@ -34,21 +33,40 @@ class Forest:
             np.minimum.at(self._parent, b, a)
 
 
-def into_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Replace each ``bucket`` by tiles in which every two of its ``node``s meet exactly once.
+def _with_blocks(members: DataFrame, counted: DataFrame, block_rows: int, name: str) -> DataFrame:
+    crowded = HotKeys(counted.groupBy("bucket").count(), ["bucket"], rows_per_slice=block_rows)
+    return crowded.with_slices(members, ["bucket"], name)
 
-    A bucket is hashed into blocks of about ``block_rows``, and a ``tile`` holds one block or two.
-    With one, ``side`` is 0 and all pairs are due. With two, the pairs across sides -1 and 1 are.
+
+def into_blocks(members: DataFrame, block_rows: int, settled: Column | None = None) -> DataFrame:
+    """Hash the ``node``s of each ``bucket`` into blocks of about ``block_rows``.
+
+    A member gets its ``block``, and has to meet those from ``first_block`` to below ``blocks``.
+    Two ``settled`` members need not meet. Where they are many, they get blocks of their own, with
+    negative numbers, which meet only the ordinary blocks.
+    """
+    settled, lot = F.lit(False) if settled is None else settled, F.xxhash64("node")
+    sized = _with_blocks(members, members.where(~settled), block_rows, "blocks")
+    sized = _with_blocks(sized, members.where(settled), block_rows, "extra")
+    many = F.col("extra") > 1
+    block = F.when(many & settled, -1 - F.pmod(lot, "extra")).otherwise(F.pmod(lot, "blocks"))
+    first_block = F.when(many & ~settled, -F.col("extra")).otherwise(0)
+    return sized.withColumns({"block": block, "first_block": first_block}).drop("extra")
+
+
+def into_tiles(blocked: DataFrame) -> DataFrame:
+    """Replace the result of ``into_blocks`` by tiles, in which two members meet exactly once.
+
+    A ``tile`` holds one block or two. With one, ``side`` is 0 and all pairs are due. With two, the
+    pairs across sides -1 and 1 are.
     """
-    crowded = HotKeys(members.groupBy("bucket").count(), ["bucket"], rows_per_slice=block_rows)
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
+    own, other = F.col("block"), F.col("other")
     low, high = F.least(own, other), F.greatest(own, other)
     tile = F.struct("bucket", low.alias("low"), high.alias("high"))
     return (
-        crowded.with_slices(members, ["bucket"], "blocks")
-        .withColumn("other", F.explode(indexes_below(F.col("blocks"))))
+        blocked.withColumn("other", F.explode(F.sequence("first_block", F.col("blocks") - 1)))
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-        .drop("bucket", "blocks", "other")
+        .drop("bucket", "block", "first_block", "blocks", "other")
     )
 
 

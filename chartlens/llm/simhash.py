@@ -5,6 +5,10 @@ there is a segment from which on every chain of l consecutive segments differs i
 bits (Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search", 2018).
 Short chains give the keys on which fingerprints meet, and longer ones prune the pairs that met, so
 no link is lost.
+
+A very large group of near copies crowds its keys. Such a key is lengthened by a second ring, over
+the bits that it leaves open. At a distance of 2 at most 12 bits stay open then, so no more than
+4,096 fingerprints share a key, and the work grows only linearly with the group.
 """
 
 from itertools import repeat
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName, constant
-from chartlens.llm.linking import Forest, into_tiles, label_components
+from chartlens.llm.linking import Forest, into_blocks, into_tiles, label_components
 from chartlens.llm.survivors import keep_survivors
 from chartlens.llm.tasks import per_text
 from chartlens.primitives.joins import HotKeys
@@ -55,15 +59,19 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
 
 
 class Ring:
-    """The segments of a fingerprint, and the differences that each chain of them may hold."""
+    """The segments of a fingerprint, and the differences that each chain of them may hold.
+
+    The bits in the mask ``agreed`` are known to be equal, and belong to no segment.
+    """
 
-    def __init__(self, max_distance: int):
+    def __init__(self, max_distance: int, agreed: int = 0):
         if not 0 <= max_distance < BITS // 2:
             raise ValueError(f"The bit distance must be from 0 to {BITS // 2 - 1}")
         self.max_distance = max_distance
         size = 2 * max_distance + 1
-        cuts = [BITS * index // size for index in range(size + 1)]
-        masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+        bits = [1 << place for place in range(BITS) if not agreed >> place & 1]
+        cuts = [len(bits) * index // size for index in range(size + 1)]
+        masks = [sum(bits[low:high]) for low, high in zip(cuts, cuts[1:])]
         segments = np.array(masks, np.uint64).view(np.int64)
         # Both are indexed by the first segment and by the number of steps from it.
         self._steps = np.array([np.roll(segments, -start) for start in range(size)])
@@ -83,6 +91,10 @@ class Ring:
             for spared in list(steps[self._budgets == 1]) or [0]
         ]
 
+    def longer_masks(self, mask: int) -> list[int]:
+        """Masks under one of which linked fingerprints agree, if they do under ``mask``."""
+        return sorted({mask | key["mask"] for key in Ring(self.max_distance, mask).keys()})
+
     def viable(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The indexes of the pairs whose chains all keep their budgets, short of the whole ring."""
         pairs = np.arange(len(differences))
@@ -113,6 +125,21 @@ def _link_tiles(tiles: pa.RecordBatch, ring: Ring) -> pa.RecordBatch:
     return pa.record_batch({"a": roots, "b": nodes}).filter(roots != nodes)
 
 
+def _blocks(nodes: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
+    """The nodes in the blocks of their keys, with longer keys in place of the crowded ones."""
+
+    def by_key(keyed: DataFrame) -> DataFrame:
+        bucket = F.struct("start", "mask", F.col("node").bitwiseAND(F.col("mask")).alias("bits"))
+        return into_blocks(keyed.select("node", bucket.alias("bucket")), block_rows)
+
+    keys = constant(ring.keys(), "array<struct<start: int, mask: long>>")
+    blocked = by_key(nodes.select("node", F.inline(keys)))
+    longer = {key["mask"]: ring.longer_masks(key["mask"]) for key in ring.keys()}
+    masks = constant(longer, "map<string, array<long>>")[F.col("bucket.mask").cast("string")]
+    crowded = blocked.where("blocks > 1").withColumn("mask", F.explode(masks))
+    return blocked.where("blocks = 1").union(by_key(crowded.select("node", "bucket.start", "mask")))
+
+
 def group_fingerprints(
     prints: DataFrame, max_distance: int = 2, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -123,12 +150,8 @@ def group_fingerprints(
         prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")),
         "fingerprint-classes",
     )
-    keyed = classes.select(
-        "node", F.inline(constant(ring.keys(), "array<struct<start: int, mask: long>>"))
-    )
-    bucket = F.struct("start", "mask", F.col("node").bitwiseAND(F.col("mask")).alias("bits"))
     edges = (
-        into_tiles(keyed.select("node", bucket.alias("bucket")), block_rows)
+        into_tiles(_blocks(classes, ring, block_rows))
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list(F.struct("node", "side"))).alias("members"))
         .where(F.size("members") > 1)

@@ -4,7 +4,9 @@ import numpy as np
 
 from chartlens.llm import queries
 from chartlens.llm.binary_codes import Codec, unit_rows
+from chartlens.llm.dense_cores import NO_CORE, find_cores
 from chartlens.llm.embedding_dedup import LinkSearch, near_duplicate_vectors
+from chartlens.llm.linking import into_blocks, into_tiles
 from chartlens.runtime.scratch import local_frame
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import raw_rows, rows
@@ -48,6 +50,29 @@ def test_recall_is_complete_with_many_cells_and_a_crowd_of_near_copies(spark, sa
     assert rows(near_duplicate_vectors(table, label="label", search=search)) == expected
 
 
+def test_dense_cores_with_fringes_neighbours_and_mixed_labels(spark, salting):
+    draw = np.random.default_rng(3)
+    first = unit_rows(draw.standard_normal((1, 8)))
+    middles = np.vstack([first, at_cosine(draw, np.repeat(first, 3, axis=0), [0.97, 0.9, 0])])
+    tight = at_cosine(draw, np.repeat(middles, 200, axis=0), draw.uniform(0.994, 1, 800))
+    fringe = at_cosine(draw, np.repeat(middles, 40, axis=0), draw.uniform(0.96, 0.994, 160))
+    vectors = np.vstack([tight, fringe, tight[::50]])
+    labels, ids = draw.choice(2, len(vectors)).tolist(), draw.permutation(len(vectors)).tolist()
+
+    table = local_frame(spark, zip(ids, vectors.tolist(), labels), SCHEMA)
+    cores = find_cores(table.withColumnRenamed("embedding", "vector"), 0.98, 60).assign(tight)
+    assert len(set(cores) - {NO_CORE}) > 1
+    search = LinkSearch(cell_rows=60, block_rows=40)
+    found = near_duplicate_vectors(table, label="label", search=search)
+    assert rows(found) == brute_force(ids, vectors, labels)
+
+
+def test_the_tiles_of_a_core_grow_only_with_its_size(spark):
+    members = spark.range(10_003).selectExpr("id AS node", "0 AS bucket")
+    tiles = into_tiles(into_blocks(members, 100, settled=members["node"] >= 3))
+    assert tiles.count() == 10_000 + 3 * (1 + 100)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     table = [(i, vector, 0) for i, vector in enumerate(unusable * 2)]

@@ -54,6 +54,31 @@ def test_every_small_difference_meets_on_a_key_and_passes_its_chains(max_distanc
     assert found.all()
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_longer_keys_lose_no_small_difference(max_distance):
+    places = combinations(range(64), max_distance)
+    differences = np.array([sum(1 << b for b in bits) for bits in places], np.uint64).view(np.int64)
+    ring = Ring(max_distance)
+    for key in ring.keys():
+        met = differences[differences & key["mask"] == 0]
+        assert (met[:, None] & ring.longer_masks(key["mask"]) == 0).any(axis=1).all()
+
+
+def test_longer_keys_leave_few_bits_open():
+    ring = Ring(2)
+    masks = np.array([ring.longer_masks(key["mask"]) for key in ring.keys()])
+    assert np.bitwise_count(~masks.view(np.uint64)).max() <= 12
+
+
+def test_a_dense_cloud_of_fingerprints(spark):
+    draw = random.Random(4)
+    prints = [draw.getrandbits(17) << 5 for _ in range(900)]
+    ids = draw.sample(range(10_000), len(prints))
+    table = local_frame(spark, zip(ids, prints), "id long, fingerprint long")
+    result = group_fingerprints(table, 2, block_rows=16)
+    assert rows(result, "id", "component_id") == sorted(zip(ids, plain_components(ids, prints, 2)))
+
+
 def test_chains_prune_most_chance_meetings():
     ring = Ring(2)
     key = ring.keys()[0]
