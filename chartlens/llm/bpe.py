@@ -11,7 +11,6 @@ that stands for the token's id. A pair is then a slice of fixed width, and a mer
 import base64
 import math
 import struct
-from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
@@ -20,7 +19,6 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from chartlens.functions.columns import ColumnOrName, as_column, constant
 from chartlens.llm.tasks import decoded, utf8
 from chartlens.llm.vocabulary import Vocabulary
+from chartlens.llm.words import Splitter, word_splitter
 
 # Documents move through a task in blocks of about this much text.
 BLOCK_BYTES = 1 << 20
@@ -186,25 +185,25 @@ class _Cutter:
 
 
 def _number_words(
-    blocks: Iterator[pa.RecordBatch], vocabulary: Vocabulary, memory_bytes: int
+    blocks: Iterator[pa.RecordBatch], split: Splitter, cut: _Cutter, memory_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its ``documents`` as word numbers, and the ``words`` that are new in it.
 
     The new words are numbered on from ``known_words``, which is 0 when the numbering starts afresh.
     Each is a list of stretches that can be merged on their own.
     """
-    splitter, cut, used = regex.compile(vocabulary.pattern), _Cutter(vocabulary.pieces), math.inf
+    used = math.inf
     for block in blocks:
         if used > memory_bytes:
             numbers, used = defaultdict(count().__next__), 0
-        known, spellings, ends = len(numbers), array("i"), [0]
-        for text in decoded(block["text"]):
-            spellings.extend(map(numbers.__getitem__, splitter.findall(text, concurrent=False)))
-            ends.append(len(spellings))
+        known, texts = len(numbers), split(list(decoded(block["text"])))
+        coded = texts.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        spellings = np.fromiter(map(numbers.__getitem__, distinct), np.int32)[coded.indices]
         latest = islice(reversed(numbers), len(numbers) - known)
-        words = pa.array([cut(word.encode()) for word in latest][::-1], pa.list_(pa.binary()))
+        words = pa.array([cut(word) for word in latest][::-1], pa.list_(pa.binary()))
         used += words.nbytes + BYTES_PER_ENTRY * len(words)
-        fields = [block["kept"], pa.ListArray.from_arrays(ends, np.asarray(spellings))]
+        fields = [block["kept"], pa.ListArray.from_arrays(texts.offsets, spellings)]
         documents = pa.StructArray.from_arrays(fields, ["kept", "spelling"])
         yield pa.record_batch(
             {
@@ -253,6 +252,7 @@ def encode(
     numbered = StructType.fromDDL("known_words long, words array<array<binary>>")
     encoded = StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType()))
     block_bytes = min(BLOCK_BYTES, memory_bytes // 64 + 1)
+    split, cut = word_splitter(docs.sparkSession, vocabulary.pattern), _Cutter(vocabulary.pieces)
     kept = [F.col("kept")[name].alias(name) for name in keep if name != "token_ids"]
 
     def tokens(stretches: Column) -> Column:
@@ -260,7 +260,7 @@ def encode(
 
     return (
         rows.mapInArrow(
-            lambda batches: _number_words(_blocks(batches, block_bytes), vocabulary, memory_bytes),
+            lambda batches: _number_words(_blocks(batches, block_bytes), split, cut, memory_bytes),
             numbered.add("documents", ArrayType(document)),
         )
         .withColumn("words", F.transform("words", tokens))

@@ -56,6 +56,20 @@ def test_endless_words_match_the_library(spark):
     assert found == list(enumerate(map(encode, texts)))
 
 
+def test_recently_assigned_characters_match_the_library(spark):
+    vocabulary = read_vocabulary()
+    texts = [f"a{chr(code)}'s 1{chr(code)}." for code in range(0x10000, 0x40000, 97)]
+    found = rows(bpe.encode(documents(spark, enumerate(texts)), vocabulary))
+    assert found == list(enumerate(map(library_encoder(vocabulary), texts)))
+
+
+def test_another_split_pattern_matches_the_library(spark):
+    vocabulary = read_vocabulary(pattern=r"(\p{L})+|\p{N}{1,3}|\s+|.")
+    texts = ["", "It's 1234567  tokens.\n", prose(3)]
+    found = rows(bpe.encode(documents(spark, enumerate(texts)), vocabulary))
+    assert found == list(enumerate(map(library_encoder(vocabulary), texts)))
+
+
 def test_no_merge_enables_one_of_a_lower_rank():
     """This is why merging all occurrences of a pair at once equals merging them one by one."""
     ranks = {piece: rank for rank, piece in enumerate(read_vocabulary().pieces)}
