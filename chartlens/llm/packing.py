@@ -11,7 +11,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.columns import ColumnOrName, as_column, constant, indexes_below
 from chartlens.llm.tasks import decoded, utf8
 from chartlens.llm.vocabulary import Vocabulary
+from chartlens.llm.words import word_splitter
 from chartlens.runtime.scratch import materialize
 
 # A bucket is numbered in this many slices, so that no task sorts all of it.
@@ -28,6 +28,7 @@ SLICES = 4096
 def token_count(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName) -> Column:
     """The number of BPE tokens in a whole text, for when the ids are not needed. Null has none."""
     pieces, pattern = spark.sparkContext.broadcast(vocabulary.pieces), vocabulary.pattern
+    split = word_splitter(spark, pattern)
 
     def encoder(words: str) -> tiktoken.Encoding:
         ranks = {piece: rank for rank, piece in enumerate(pieces.value)}
@@ -38,8 +39,8 @@ def token_count(spark: SparkSession, vocabulary: Vocabulary, text: ColumnOrName)
             return len(bpe.encode_to_numpy(text))
         except ValueError:
             # The library's own splitter gives up on a run of about a million blanks.
-            unsplit = encoder("(?s).+")
-            return sum(len(unsplit.encode_to_numpy(word)) for word in regex.findall(pattern, text))
+            unsplit, words = encoder("(?s).+"), decoded(split([text]).values)
+            return sum(len(unsplit.encode_to_numpy(word)) for word in words)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
