@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from chartlens.llm.vocabulary import SPLIT_PATTERN
 from chartlens.llm.words import LETTER, NUMBER, OTHER, SPACE, character_kinds, split_words
 
-PIECES = [*"'strevmldS1.\n\t\x00\x1c\x85  　é́漢😀𝐀½", " ", "  ", "'ll", "'re"]
+CHARACTERS = "'strevmldS1.\n\t\x00\x1c\x85\u00a0\u2028\u3000é\u0301漢😀𝐀½"
+PIECES = [*CHARACTERS, " ", "  ", "'ll", "'re"]
 
 
 def assert_split_like_the_pattern(texts: list[str]) -> None:
@@ -18,7 +19,8 @@ def assert_split_like_the_pattern(texts: list[str]) -> None:
 
 
 def test_every_short_text():
-    texts = ["".join(chars) for size in range(6) for chars in product("'sl1. \n　", repeat=size)]
+    alphabet = "'sl1. \n\u3000"
+    texts = ["".join(chars) for size in range(6) for chars in product(alphabet, repeat=size)]
     assert_split_like_the_pattern(texts)
 
 
@@ -33,6 +35,11 @@ def test_no_word_reaches_into_the_next_text():
 
 
 def test_kinds_of_characters():
-    examples = {LETTER: "aßж漢𝐀", NUMBER: "7½٣", SPACE: " \n\x85　", OTHER: "'\x1ć😀"}
+    examples = {
+        LETTER: "aßж漢𝐀",
+        NUMBER: "7½٣",
+        SPACE: " \n\x85\u3000",
+        OTHER: "'\x1c\u0301😀",
+    }
     for kind, characters in examples.items():
         assert {character_kinds()[ord(character)] for character in characters} == {kind}
