@@ -1,9 +1,18 @@
 """Tracks from the landed JSON answers of the catalogue feed and the listener feed.
 
-A payload that is missing, cut off or of another shape yields no tracks and never an error.
+Every payload, whatever its size, is read in the same three steps:
+
+1. Is it exactly one valid JSON object? This looks at no field, so no type can get in the way.
+2. Its list of tracks is taken out, with each item still as JSON text.
+3. Each item is read on its own, so a field of the wrong type costs that field and nothing else.
+
+A payload that is missing, cut off or of another shape yields no tracks and never an error. Of a key
+that an object repeats, the last value of the right type counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import evaluate_once
@@ -16,20 +25,16 @@ HTTP_OK, HTTP_RATE_LIMITED = 200, 429
 # The name shown for a catalogue track that has none.
 UNNAMED_TRACK = "Unbekannt"
 
-# Both feeds in one schema. Fields whose JSON type carries meaning are kept as variants.
-PAYLOAD_SCHEMA = """struct<
-    marker string,
-    error variant,
-    tracks struct<
-        items array<struct<
-            name string,
-            popularity variant,
-            artists array<struct<name string>>,
-            album struct<images array<struct<url string>>>
-        >>,
-        track array<struct<name string, artist variant, playcount variant>>
-    >
->"""
+# A string field takes a value of any type, as JSON text. All lists are declared as strings, since
+# Spark loses its place in a payload at a list element that does not fit.
+CATALOG_PAYLOAD = "tracks struct<items array<string>>"
+CATALOG_ITEM = """name string, popularity int, artists array<string>,
+    album struct<images array<string>>"""
+LISTENER_PAYLOAD = "tracks struct<track array<string>>"
+LISTENER_ENTRY = "name string, artist string, playcount string"
+LISTENER_ARTIST = "artist struct<name string>"
+# How an object, a list, a number or a truth value begins.
+OTHER_JSON_TYPES = r"^(?:[{\[0-9-]|true|false)"
 
 # Standard JSON only, but of any size.
 STRICT_JSON = {
@@ -38,97 +43,96 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+_UNGUESSABLE_KEY = f"key{uuid.uuid4().hex}"
 
 ANSWER_COLUMNS = ("response_id", "fetched_at", "feed", "market", "requested")
 _TRACK_COLUMNS = ("response_id", "item_no", "fetched_at", "market", "requested", "track_name")
 
 
-def _parse_payload(payload: Column) -> Column:
-    """The payload in ``PAYLOAD_SCHEMA``, or null unless it is exactly one valid JSON value.
+def _read(text: Column, schema: str) -> Column:
+    """The fields of a JSON object; one that is missing or of another type is null."""
+    return F.from_json(text, schema, STRICT_JSON)
+
 
-    Spark's parsers ignore whatever follows a value. So the payload is put in an array between
-    two markers that it cannot hold itself, since they are its own digest.
+def _is_one_object(payload: Column, without: str | None = None) -> Column:
+    """Whether a payload is exactly one valid JSON object, and lacks the key ``without``.
+
+    Spark's parser ignores whatever follows a value. So the payload is put in a list before a
+    marker, which the parser only reaches in second place if there is nothing in between.
     """
+    key = _UNGUESSABLE_KEY
+    framed = F.concat(F.lit(f'{{"{key}":['), payload, F.lit(f',{{"{key}":true}}]}}'))
+    # Only a variant tells a key with the value null from no key.
+    fields = f"{key} boolean, {without} variant" if without else f"{key} boolean"
 
-    def between_markers(digest: Column) -> Column:
-        marker = F.concat(F.lit('{"marker":"'), digest, F.lit('"}'))
-        framed = F.concat(F.lit("["), marker, F.lit(","), payload, F.lit(","), marker, F.lit("]"))
-        # A variant tolerates list elements of the wrong type, but not values of tens of megabytes.
-        tolerant = F.try_variant_get(F.try_parse_json(framed), "$", f"array<{PAYLOAD_SCHEMA}>")
-        unlimited = F.from_json(
-            F.concat(F.lit('{"framed":'), framed, F.lit("}")),
-            f"framed array<{PAYLOAD_SCHEMA}>, corrupt string",
-            STRICT_JSON,
-        )
-        intact = evaluate_once(unlimited, lambda row: F.when(row.corrupt.isNull(), row.framed))
+    def is_sound(frame: Column) -> Column:
+        intact = frame["corrupt"].isNull() & F.get(frame[key], 1)[key]
+        return intact & F.get(frame[key], 0)[without].isNull() if without else intact
 
-        def middle(values: Column) -> Column:
-            first, last = (F.get(values, index)["marker"] == digest for index in (0, 2))
-            return F.when(first & last, F.get(values, 1))
+    return evaluate_once(_read(framed, f"{key} array<struct<{fields}>>, corrupt string"), is_sound)
 
-        return evaluate_once(F.coalesce(tolerant, intact), middle)
 
-    return evaluate_once(F.sha2(payload, 256), between_markers)
+def _track(name: Column, artist: Column, **figures: Column) -> Column:
+    """A track of either feed; the ``figures`` that its feed does not have are null."""
+    types = {"popularity": "int", "image_url": "string", "playcount": "long"}
+    rest = [figures.get(field, F.lit(None)).cast(of).alias(field) for field, of in types.items()]
+    return F.struct(name.alias("track_name"), artist.alias("artist"), *rest)
 
 
-def _if_typed(value: Column, json_type: str, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(data_type))
+def _catalog_track(text: Column) -> Column:
+    def of_item(item: Column) -> Column:
+        artists = F.transform(item["artists"], lambda artist: _read(artist, "name string")["name"])
+        return _track(
+            F.coalesce(item["name"], F.lit(UNNAMED_TRACK)),
+            F.concat_ws(", ", artists),
+            popularity=F.coalesce(item["popularity"], F.lit(0)),
+            image_url=_read(F.get(item["album"]["images"], 0), "url string")["url"],
+        )
 
+    return evaluate_once(_read(text, CATALOG_ITEM), of_item)
 
-def _catalog_track(item: Column) -> Column:
-    return F.struct(
-        F.coalesce(item["name"], F.lit(UNNAMED_TRACK)).alias("track_name"),
-        F.concat_ws(", ", item["artists"]["name"]).alias("artist"),
-        F.coalesce(_if_typed(item["popularity"], "BIGINT", "int"), F.lit(0)).alias("popularity"),
-        F.get(item["album"]["images"], 0)["url"].alias("image_url"),
-        F.lit(None).cast("long").alias("playcount"),
-    )
 
+def _listener_track(text: Column) -> Column:
+    def is_text(entry: Column, field: str) -> Column:
+        """An entry is read again only for a value that could be JSON of another type."""
+        declared = F.schema_of_variant(_read(text, f"{field} variant")[field])
+        return ~entry[field].rlike(OTHER_JSON_TYPES) | (declared == "STRING")
 
-def _listener_track(entry: Column) -> Column:
-    artist, plays = entry["artist"], entry["playcount"]
-    artist_name = F.coalesce(
-        F.try_variant_get(artist, "$.name", "string"), _if_typed(artist, "STRING", "string")
-    )
-    digits = _if_typed(plays, "STRING", "string")
-    playcount = (
-        F.when(plays.isNull() | F.is_variant_null(plays), 0)
-        .when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("long"))
-        .otherwise(_if_typed(plays, "BIGINT", "long"))
-    )
-    return F.struct(
-        or_empty(entry["name"]).alias("track_name"),
-        or_empty(artist_name).alias("artist"),
-        F.lit(None).cast("int").alias("popularity"),
-        F.lit(None).cast("string").alias("image_url"),
-        playcount.alias("playcount"),
-    )
+    def of_entry(entry: Column) -> Column:
+        artist, plays = entry["artist"], entry["playcount"]
+        artist_name = F.coalesce(
+            F.when(artist.startswith("{"), _read(text, LISTENER_ARTIST)["artist"]["name"]),
+            F.when(is_text(entry, "artist"), artist),
+        )
+        is_count = plays.rlike(r"^[0-9]+\z") | ~is_text(entry, "playcount")
+        playcount = F.when(plays.isNull(), 0).when(is_count, plays.try_cast("long"))
+        return _track(or_empty(entry["name"]), or_empty(artist_name), playcount=playcount)
 
+    return evaluate_once(_read(text, LISTENER_ENTRY), of_entry)
 
-def answer_tracks(spark: SparkSession) -> Column:
+
+def answer_tracks() -> Column:
     """The tracks of a response of either feed; null or empty if it is of no use.
 
-    Of a key that a JSON object repeats, the last counts. Spark allows that only per session.
+    An item that is not an object counts as a track with no fields.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    feed = F.col("feed")
-
-    def tracks_in(body: Column) -> Column:
-        items = F.slice(body["tracks"]["items"], 1, F.greatest("requested", F.lit(0)))
-        return F.when(feed == CATALOG, F.transform(items, _catalog_track)).when(
-            (feed == LISTENER) & body["error"].isNull(),
-            F.transform(body["tracks"]["track"], _listener_track),
-        )
-
-    body = _parse_payload(F.col("payload"))
-    return F.when(F.col("http_status") == HTTP_OK, evaluate_once(body, tracks_in))
+    feed, payload = F.col("feed"), F.col("payload")
+    items = _read(payload, CATALOG_PAYLOAD)["tracks"]["items"]
+    items = F.slice(items, 1, F.greatest("requested", F.lit(0)))
+    entries = _read(payload, LISTENER_PAYLOAD)["tracks"]["track"]
+    tracks = F.when(
+        (feed == CATALOG) & _is_one_object(payload), F.transform(items, _catalog_track)
+    ).when(
+        (feed == LISTENER) & _is_one_object(payload, without="error"),
+        F.transform(entries, _listener_track),
+    )
+    return F.when(F.col("http_status") == HTTP_OK, tracks)
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:
     """The responses that hold ``tracks``, repeats included. Also works on a stream."""
-    parsed = answer_tracks(responses.sparkSession)
     # A filter on the parsed column would be moved below the parsing and so parse twice.
-    if_any = F.filter(F.array(parsed), lambda tracks: F.size(tracks) > 0)
+    if_any = F.filter(F.array(answer_tracks()), lambda tracks: F.size(tracks) > 0)
     answered = across_all_cores(responses.where(F.col("http_status") == HTTP_OK))
     return answered.select(*ANSWER_COLUMNS, F.explode(if_any).alias("tracks"))
 
