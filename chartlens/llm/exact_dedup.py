@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName
-from chartlens.llm.bloom import MAX_FILTER_BYTES, possibly_repeated
+from chartlens.llm.bloom import MAX_FILTER_BYTES
+from chartlens.llm.sifting import sift_repeated
 from chartlens.llm.survivors import keep_survivors
 from chartlens.primitives.joins import HotKeys
-from chartlens.runtime.scratch import materialize
+from chartlens.runtime.scratch import materialize, release_inputs
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -35,15 +36,13 @@ def exact_duplicates(
     smallest id of a group is kept, and a null id only if there is no other. Repeated rows each
     count towards the size and get the same verdict. Other columns are ignored.
 
-    A corpus too large for ``max_filter_bytes`` gets the same result, with more digests shuffled.
+    Texts are hashed whole, however long. An empty table gives no rows. The filter has as many
+    shards of at most ``max_filter_bytes`` as the corpus needs.
     """
     digests = materialize(
         docs.select(docs[doc_id].alias("id"), text_digest(text).alias("digest")), "digests"
     )
-    short_hash = F.xxhash64("digest")
-    flagged = possibly_repeated(digests.select(short_hash), max_filter_bytes)(short_hash)
-
-    suspects = digests.where(flagged)
+    suspects, unique = sift_repeated(digests, F.xxhash64("digest"), max_filter_bytes)
     groups = materialize(
         suspects.groupBy("digest").agg(
             F.min("id").alias("keep_id"), F.count("*").alias("group_size")
@@ -51,7 +50,7 @@ def exact_duplicates(
         "copies",
     )
     grouped = HotKeys(groups, ["digest"], "group_size").join(suspects, groups, ["digest"])
-    unique = digests.where(~flagged).withColumns({"keep_id": F.col("id"), "group_size": F.lit(1)})
+    unique = unique.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1)})
     return grouped.unionByName(unique).select(
         F.col("id").alias(doc_id),
         "keep_id",
@@ -61,8 +60,15 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+) -> DataFrame:
     """Exactly one row, unchanged, of each group that ``exact_duplicates`` finds."""
-    copies = exact_duplicates(docs, doc_id, text).where("group_size > 1")
-    verdicts = copies.select(doc_id, F.unhex("text_sha256"), "kept")
-    return keep_survivors(docs, verdicts, docs[doc_id], text_digest(text))
+    groups = exact_duplicates(docs, doc_id, text, max_filter_bytes)
+    verdicts = groups.where("group_size > 1").select(doc_id, F.unhex("text_sha256"), "kept")
+    survivors = keep_survivors(docs, verdicts, doc_id, text_digest(text), max_filter_bytes)
+    release_inputs(groups)
+    return survivors

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName, constant
+from chartlens.llm.bloom import MAX_FILTER_BYTES
 from chartlens.llm.linking import Forest, into_blocks, into_tiles, label_components
 from chartlens.llm.survivors import keep_survivors
 from chartlens.llm.tasks import per_text
 from chartlens.primitives.joins import HotKeys
-from chartlens.runtime.scratch import materialize
+from chartlens.runtime.scratch import materialize, release_inputs
 
 BITS = 64
 SEED = 42
@@ -175,7 +176,8 @@ def near_duplicates(
     Documents link if their fingerprints differ in at most ``max_distance`` bits, so null and empty
     texts all link with each other. A component is named by its smallest id, which is the one that
     is kept; a null id is kept only if there is no other. Repeated rows each count towards the size
-    and get the same verdict. Other columns are ignored.
+    and get the same verdict. Other columns are ignored. Every shingle of a text counts, however
+    long the text is. An empty table gives no rows.
     """
     prints = docs.select(
         docs[doc_id].alias("id"), fingerprint(text, shingle_words).alias("fingerprint")
@@ -195,8 +197,12 @@ def drop_near_duplicates(
     text: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component that ``near_duplicates`` finds."""
     groups = near_duplicates(docs, doc_id, text, shingle_words, max_distance)
     verdicts = groups.where("component_size > 1").select(doc_id, "fingerprint", "kept")
-    return keep_survivors(docs, verdicts, docs[doc_id], fingerprint(text, shingle_words))
+    signature = fingerprint(text, shingle_words)
+    survivors = keep_survivors(docs, verdicts, doc_id, signature, max_filter_bytes)
+    release_inputs(groups)
+    return survivors

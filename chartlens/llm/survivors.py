@@ -3,19 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.llm.bloom import possibly_present
+from chartlens.llm.bloom import MAX_FILTER_BYTES
+from chartlens.llm.sifting import sift_present
 from chartlens.runtime.scratch import materialize
 
 
 def keep_survivors(
-    docs: DataFrame, verdicts: DataFrame, doc_id: Column, signature: Column
+    docs: DataFrame,
+    verdicts: DataFrame,
+    doc_id: str,
+    signature: Column,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
     ``verdicts`` has an id, a signature and whether it is kept, in that order, for at least the rows
     that have a duplicate. Of rows that agree in both id and signature, at most one stays.
 
-    A Bloom filter of the ids that lose a row picks out the few documents that need a join. All
+    A sharded Bloom filter of the ids that lose a row picks out the documents that need a join. All
     others pass straight through.
     """
     losses = materialize(
@@ -25,12 +30,12 @@ def keep_survivors(
         .where("NOT kept OR rows > 1"),
         "losses",
     )
-    at_risk = possibly_present(losses.select(F.xxhash64("key.id")))(F.xxhash64(doc_id))
-    key = F.struct(doc_id.alias("id"), signature.alias("signature"))
+    losers = losses.select(F.xxhash64("key.id"))
+    at_risk, safe = sift_present(docs, F.xxhash64(doc_id), losers, max_filter_bytes)
+    key = F.struct(F.col(doc_id).alias("id"), signature.alias("signature"))
     spared = (
-        docs.where(at_risk)
-        .select(key.alias("key"), F.struct("*").alias("document"))
+        at_risk.select(key.alias("key"), F.struct("*").alias("document"))
         .join(losses.where("NOT kept"), "key", "left_anti")
         .dropDuplicates(["key"])
     )
-    return docs.where(~at_risk).union(spared.select("document.*"))
+    return safe.union(spared.select("document.*"))

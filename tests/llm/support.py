@@ -15,7 +15,8 @@ from chartlens.runtime.scratch import local_frame
 # Names that the operators use inside or in their results.
 CLASHING = """id key kept document digest signature rows count fingerprint node bucket score
     lang_pred label statistics length segment words spelling token_ids lot host rule blocks part
-    change vector copies component_id _salt""".split()
+    change vector copies component_id _salt hash terms factor place n_tokens shard row
+    file""".split()
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
@@ -53,7 +54,27 @@ def library_encoder(vocabulary: Vocabulary):
     ).encode_ordinary
 
 
-def run_sql(statement: str, table: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, tables: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables.split():
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """The rows that each shuffle takes when a result is computed."""
+
+    def below(plan) -> list[int]:
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(plan.plan())
+        children = [plan.children().apply(index) for index in range(plan.children().size())]
+        rows = [count for child in children for count in below(child)]
+        if name == "ShuffleExchangeExec":
+            rows.append(plan.metrics().apply("shuffleRecordsWritten").value())
+        return rows
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -1,4 +1,6 @@
 import hashlib
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 from chartlens.llm import queries
 from chartlens.llm.bloom import possibly_present, possibly_repeated
 from chartlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.llm.support import documents, run_sql, with_clashing_columns
-from tests.support import assert_same_rows, rows
+from chartlens.llm.sifting import count_shards, sift_present
+from tests.llm.support import documents, run_sql, shuffled_rows, with_clashing_columns
+from tests.support import assert_same_rows, raw_rows, rows
 
 LONG = "word " * 400_000
 ODD_ROWS = [
@@ -32,6 +35,49 @@ def test_the_query_matches_sql(spark, sample_dir):
     assert_same_rows(queries.exact_copies(spark, sample_dir), expected)
 
 
+def by_dictionary(table) -> list[tuple]:
+    groups = defaultdict(list)
+    for doc_id, text in table:
+        groups[re.sub(r"\s+", " ", text or "", flags=re.ASCII)].append(doc_id)
+    return sorted(
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
+def test_the_query_matches_a_dictionary(spark, sample_dir):
+    table = [(doc["doc_id"], doc["text"]) for doc in raw_rows(sample_dir, "documents")]
+    assert rows(queries.exact_copies(spark, sample_dir)) == by_dictionary(table)
+
+
+def test_a_corpus_of_ten_shards_shuffles_few_unique_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = [(n, f"text {n % 27_000}") for n in range(27_200)]
+    assert count_shards(len(table), 4096) == 10
+    result = exact_duplicates(documents(spark, table), max_filter_bytes=4096)
+    assert 400 <= max(shuffled_rows(result)) < 400 + 0.01 * 26_800
+    assert rows(result) == by_dictionary(table)
+
+
+def test_wide_rows_are_sifted_where_they_lie(spark, tmp_path):
+    folder = f"{tmp_path}/a corpus"
+    with_clashing_columns(spark.range(24_000, numPartitions=12)).write.parquet(folder)
+    docs, hashed = spark.read.parquet(folder), F.xxhash64("id")
+    flagged, rest = sift_present(docs, hashed, docs.where("id % 5 = 0").select(hashed), 2048)
+    assert count_shards(4800, 2048) == 4 and flagged.dtypes == rest.dtypes == docs.dtypes
+    assert set(rest.inputFiles()) == set(docs.inputFiles()) and not shuffled_rows(rest)
+    found, others = rows(flagged, "id"), rows(rest, "id")
+    assert sorted(found + others) == [(n,) for n in range(24_000)]
+    assert all(n % 5 for (n,) in others) and len(found) < 4800 + 0.02 * 19_200
+
+
+def test_dropping_more_rows_than_one_shard_holds(spark):
+    docs = documents(spark, [(n, f"text {n % 1500}") for n in range(2600)])
+    kept = drop_exact_duplicates(docs.groupBy("doc_id", "text").count(), max_filter_bytes=1024)
+    assert rows(kept) == [(n, f"text {n}", 1) for n in range(1500)]
+
+
 @pytest.mark.parametrize("filter_bytes", [1, 1 << 20])
 def test_odd_rows_with_a_full_and_a_roomy_filter(spark, filter_bytes):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
