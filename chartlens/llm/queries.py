@@ -7,10 +7,12 @@ from chartlens.llm import bpe
 from chartlens.llm.embedding_dedup import LinkSearch, near_duplicate_vectors
 from chartlens.llm.exact_dedup import exact_duplicates
 from chartlens.llm.language import LanguageModel, fit_language_model, identify_languages
+from chartlens.llm.lexical_search import search_documents
 from chartlens.llm.main_text import extract_main_text
 from chartlens.llm.packing import pack_batches, token_count
 from chartlens.llm.quality import QualityModel, fit_quality_model, score_quality
 from chartlens.llm.simhash import near_duplicates
+from chartlens.llm.token_counts import count_tokens
 from chartlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from chartlens.llm.vocabulary import read_vocabulary
 
@@ -49,6 +51,31 @@ FROM evened
 WINDOW equal AS (PARTITION BY text)
 """
 
+LEXICAL_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df, count(DISTINCT id) OVER () AS docs,
+           sum(count(*)) OVER () AS all_terms
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), points AS (
+    SELECT doc_id, term, 50 + (50 * n * docs) // all_terms AS m,
+           floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 20 * m)) AS points
+    FROM counts
+)
+SELECT id AS item_id, row_number() OVER (PARTITION BY id ORDER BY sum(points) DESC, doc_id) AS rank,
+       doc_id, sum(points)::BIGINT AS score
+FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN points USING (term)
+GROUP BY id, doc_id HAVING score > 0
+QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -130,3 +157,18 @@ def training_batches(spark: SparkSession, data_dir: str, rank_file: str | None =
     """The batch and slot of every sequence of BPE tokens in the documents."""
     tokens = token_count(spark, read_vocabulary(rank_file), "text")
     return pack_batches(read_table(spark, data_dir, "documents"), tokens)
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=50)
+
+
+def document_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 1024
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds a context of ``limit``."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
