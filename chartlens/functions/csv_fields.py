@@ -27,6 +27,11 @@ def field_text(field: Column) -> Column:
     return non_empty(F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field))
 
 
+def field_texts(record: Column) -> Column:
+    """The ``field_text`` of all fields, by one loop: its code is as short for 300 as for 3."""
+    return F.transform(split_fields(record), field_text)
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether the end of a line lies within a quoted field."""
     first = f"{_REST_OF_QUOTE}[^,]*+" if starts_in_quotes else _CLOSED_FIELD

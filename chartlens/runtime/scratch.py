@@ -59,15 +59,20 @@ def release_scratch() -> None:
                 files.discard(spark, folder)
 
 
-def _written(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    frame.write.parquet(path)
+def _written(
+    frame: DataFrame, path: str, spark: SparkSession, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage by writing it as a scratch table."""
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage by writing it as a scratch table.
+
+    A filter on the columns in ``partition_by``, which move to the end, skips whole folders.
+    """
     path = scratch_path(frame.sparkSession, label)
-    table = _written(frame, path, frame.sparkSession)
+    table = _written(frame, path, frame.sparkSession, partition_by)
     _table_paths[table] = path
     _tables.add(path)
     return table
@@ -88,7 +93,7 @@ def release(*tables: DataFrame) -> None:
 def release_inputs(*frames: DataFrame) -> None:
     """``release`` all that these DataFrames read. For a caller that built them and is done."""
     for frame in frames:
-        folders = {file.rsplit("/", 2)[1] for file in frame.inputFiles()}
+        folders = {folder for file in frame.inputFiles() for folder in file.split("/")[:-1]}
         for path in [path for path in list(_tables) if path.rpartition("/")[2] in folders]:
             _remove_table(frame.sparkSession, path)
 
@@ -129,6 +134,12 @@ def pin(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     return local_frame(frame.sparkSession, rows, frame.schema)
 
 
+def pin_in_one_task(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """``pin``, such that a small summary can be grouped and sorted without any shuffle."""
+    pinned = pin(frame, max_rows)
+    return pinned.coalesce(1) if pinned.isLocal() else pinned
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """A join side that is broadcast if it has few rows, and shuffled otherwise."""
     pinned = pin(frame, max_rows)

@@ -6,18 +6,17 @@ field. The second can then join lines into records, and only those few that run
 split are shuffled.
 """
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.functions.csv_fields import ends_in_quotes, field_text, split_fields
+from chartlens.functions.csv_fields import ends_in_quotes, field_texts
 from chartlens.primitives.ranking import number_chunks
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import with_fixed_splits
-from chartlens.runtime.scratch import materialize
+from chartlens.runtime.scratch import collect_small, materialize
 from chartlens.sources import csv_lines
 from chartlens.sources.csv_lines import PIECE_SCHEMA, Split, join_lines
 
@@ -25,6 +24,8 @@ from chartlens.sources.csv_lines import PIECE_SCHEMA, Split, join_lines
 cloudpickle.register_pickle_by_value(csv_lines)
 
 MALFORMED_SCHEMA = "record_no long, raw_record string"
+# A few numbers per split are collected and broadcast. At 128 MB a split, this is about 250 TB.
+MAX_SPLITS = 2_000_000
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -71,16 +72,14 @@ def _outline(lines: DataFrame) -> list[Row]:
         .agg(header.alias("header"), F.sort_array(F.collect_list("split")).alias("splits"))
         .withColumn("header_is_cut", ends_in_quotes(F.col("header"), starts_in_quotes=False))
         .withColumn("header", F.regexp_replace("header", r"\r\z", ""))
-        .withColumn("header", F.transform(split_fields(F.col("header")), field_text))
+        .withColumn("header", field_texts(F.col("header")))
     )
-    return sorted(outlines.collect(), key=lambda outline: outline.file)
+    return sorted(collect_small(outlines, "files", MAX_SPLITS), key=lambda outline: outline.file)
 
 
-class Records(NamedTuple):
-    """Records that fit their header, and those with too many fields. Both have a ``record_no``."""
-
-    well_formed: DataFrame
-    malformed: DataFrame
+def number_records(records: DataFrame) -> DataFrame:
+    """Add to all records of ``CsvFiles.read`` a ``record_no`` that follows file names and lines."""
+    return number_chunks(records, [], "origin", "serial", "record_no")
 
 
 class CsvFiles:
@@ -92,7 +91,10 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, path: str):
         text = spark.read.text(path, lineSep="\n")
         located = text.select("value", "_metadata.file_path", "_metadata.file_block_start")
-        self._lines = with_fixed_splits(located.toDF("line", "file", "start")).withColumns(
+        lines = with_fixed_splits(located.toDF("line", "file", "start"))
+        if lines.rdd.getNumPartitions() > MAX_SPLITS:
+            raise ValueError(f"{path} has too many splits; raise spark.sql.files.maxPartitionBytes")
+        self._lines = lines.withColumns(
             {
                 "split_key": F.xxhash64("file", "start"),
                 "opens": ends_in_quotes(F.col("line"), starts_in_quotes=False),
@@ -122,28 +124,37 @@ class CsvFiles:
             raise ValueError(f"{outline.file}, or its header, ends inside a quoted field")
 
     def read(
-        self, columns: Callable[[list[Column]], Mapping[str, Column]], wanted: Column | None = None
-    ) -> Records:
-        """Parse the files once into a scratch table; ``record_no`` follows file names and lines.
-
-        ``columns`` makes the result from the texts of the fields. Where a condition ``wanted`` on
-        that result does not hold, only a row of nulls is stored.
+        self,
+        columns: Callable[[list[Column]], Mapping[str, Column]],
+        wanted: Column | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Parse the files once into a scratch table, with a row per record.
+
+        ``columns`` makes the result from the texts of the fields; each may name those before it.
+        Where a condition ``wanted`` on that result does not hold, only a row of nulls is stored.
+        So it is for a record with too many fields, which alone has a ``raw_record``.
         """
         shared = self._lines.sparkSession.sparkContext.broadcast(self._splits)
         pieces = self._lines.drop("file", "start").mapInArrow(
             lambda batches: join_lines(batches, shared.value), PIECE_SCHEMA
         )
-        width = len(self.header)
-        values = columns([field_text(F.get("fields", index)) for index in range(width)])
+        width, fits = len(self.header), F.col("fits")
+        values = columns([F.get("fields", index) for index in range(width)])
+        kept = {name: F.when(wanted, F.col(name)) for name in values if wanted is not None}
 
         def parsed(texts: DataFrame) -> DataFrame:
-            fits = F.col("whole") & (F.size("fields") <= width)
-            apart = {"fields": F.when(fits, F.col("fields")), "text": F.when(~fits, F.col("text"))}
-            typed = texts.withColumn("fields", split_fields(F.col("text"))).withColumns(apart)
-            kept = {name: F.when(wanted, F.col(name)) for name in values if wanted is not None}
-            return typed.withColumns(values).withColumns(kept).drop("fields")
-
-        stored = materialize(parsed(pieces), "csv")
+            # Unquoting is a step of its own, so that using a field's text twice does not repeat it.
+            typed = (
+                texts.withColumn("fields", field_texts(F.col("text")))
+                .withColumn("fits", F.col("whole") & (F.size("fields") <= width))
+                .withColumn("fields", F.when(fits, F.col("fields")))
+                .withColumn("text", F.when(~fits, F.col("text")))
+                .select("*", *(value.alias(name) for name, value in values.items()))
+            )
+            return materialize(typed.withColumns(kept).drop("fields", "fits"), "csv", partition_by)
+
+        stored = parsed(pieces)
         in_order = F.sort_array(F.collect_list(F.struct("split", "text")))["text"]
         mended = (
             stored.where(~F.col("whole"))
@@ -153,9 +164,5 @@ class CsvFiles:
         )
         records = stored.where("whole").drop("split")
         if any(Split(*split).continues is not None for split in self._splits.values()):
-            records = records.unionByName(materialize(parsed(mended), "csv-mended"))
-        records = number_chunks(records, [], "origin", "serial", "record_no")
-        return Records(
-            records.where(F.isnull("text")).select("record_no", *values),
-            records.where(F.isnotnull("text")).selectExpr("record_no", "text AS raw_record"),
-        )
+            records = records.unionByName(parsed(mended))
+        return records.select("origin", "serial", F.col("text").alias("raw_record"), *values)

@@ -12,7 +12,7 @@ from chartlens.runtime import files
 from chartlens.runtime.scratch import collect_small, local_frame
 from chartlens.settings import GenreRule
 from chartlens.sources import schemas
-from chartlens.sources.csv_files import MALFORMED_SCHEMA, CsvFiles, holds_csv
+from chartlens.sources.csv_files import MALFORMED_SCHEMA, CsvFiles, holds_csv, number_records
 from chartlens.vocabulary import rules_in_order
 
 log = logging.getLogger(__name__)
@@ -55,10 +55,11 @@ def _load(
         found = {name: texts[position] for name, position in positions.items()}
         return {f.name: found.get(f.name, F.lit(None)).try_cast(f.dataType) for f in schema}
 
-    rows, malformed = source.read(typed, wanted)
+    records, fits = number_records(source.read(typed, wanted)), F.isnull("raw_record")
+    malformed = records.where(~fits).select("record_no", "raw_record")
     if set_aside := malformed.count():
         log.warning("%d records of %s have more fields than the header", set_aside, path)
-    rows = rows.withColumn("row_id", F.col("record_no")).select(*schema.names)
+    rows = records.where(fits).withColumn("row_id", F.col("record_no")).select(*schema.names)
     return RawInput(rows, malformed, lambda name: name not in positions)
 
 

@@ -1,7 +1,7 @@
 """The four exported marts, as headed CSV or as Parquet."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
+from chartlens.runtime.scratch import materialize, release_inputs
 from chartlens.sources import schemas
-from chartlens.sources.csv_files import CsvFiles, holds_csv, write_csv
+from chartlens.sources.csv_files import CsvFiles, holds_csv, number_records, write_csv
 from chartlens.sources.publishing import OutputFolder, read_table, utc_now
 
 MART_SCHEMAS = {
@@ -21,6 +22,8 @@ MART_SCHEMAS = {
     "market_trends": schemas.MARKET_TRENDS,
 }
 OPTIONAL_MARTS = {"market_trends"}
+# How ``copy_marts`` lays out the marts that grow with the charts.
+PARTITIONS = {"charts_enriched": ("market", "year"), "high_potential_tracks": ("market",)}
 
 # Patterns for what older exports call a column. Names are compared in lower case.
 OLDER_NAMES = {
@@ -80,60 +83,132 @@ def _positions(path: str, stored: Sequence[str | None], schema: StructType) -> d
     return {name: names.index(name) for name in schema.names}
 
 
-def _read_csv_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_csv_mart(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Sequence[str],
+    wanted: Column | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     source = CsvFiles(spark, path)
     positions = _positions(path, source.header, schema)
 
-    def typed(texts: list[Column]) -> dict[str, Column]:
-        values = {f.name: texts[positions[f.name]].try_cast(f.dataType) for f in schema}
-        unreadable = [
-            F.when(texts[positions[name]].isNotNull() & value.isNull(), name)
-            for name, value in values.items()
+    def typed(fields: list[Column]) -> dict[str, Column]:
+        texts = {name: fields[positions[name]] for name in columns}
+        values = {name: text.try_cast(schema[name].dataType) for name, text in texts.items()}
+        lost = [
+            F.when(F.isnull(name) & text.isNotNull(), name)
+            for name, text in texts.items()
             if schema[name].dataType != schemas.TEXT
         ]
-        return values | {"unreadable": F.coalesce(*unreadable, F.lit(None).cast("string"))}
+        return values | {"unreadable": F.coalesce(*lost, F.lit(None).cast("string"))}
 
-    rows, malformed = source.read(typed)
-    faults = rows.select("record_no", F.concat(F.lit("a bad value for "), "unreadable")).dropna()
-    if fault := faults.union(malformed.select("record_no", F.lit("too many fields"))).first():
-        raise ValueError(f"Record {fault[0]} of {path} has {fault[1]}")
-    return rows.select(*schema.names)
+    records = source.read(typed, wanted, partition_by)
+    damaged = F.isnotnull("unreadable") | F.isnotnull("raw_record")
+    if records.where(damaged).count():
+        first = number_records(records).where(damaged).orderBy("record_no").first()
+        fault = f"a bad value for {first.unreadable}" if first.unreadable else "too many fields"
+        release_inputs(records)
+        raise ValueError(f"Record {first.record_no} of {path} has {fault}")
+    return records.select(*columns)
 
 
-def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One mart with exactly the declared columns. A missing column or bad value is an error."""
+def read_mart(
+    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One mart with exactly the declared columns, or some of them.
+
+    It is an error if any declared column is missing, or if a value that is read does not fit.
+    """
+    columns = columns or schema.names
     if holds_csv(spark, path):
-        return _read_csv_mart(spark, path, schema)
+        return _read_csv_mart(spark, path, schema, columns)
     stored = spark.read.parquet(path).columns
     positions = _positions(path, stored, schema)
-    as_stored = StructType([StructField(stored[positions[f.name]], f.dataType) for f in schema])
-    return spark.read.schema(as_stored).parquet(path).select(*as_stored.names).toDF(*schema.names)
+    as_stored = StructType([StructField(stored[positions[n]], schema[n].dataType) for n in columns])
+    return spark.read.schema(as_stored).parquet(path).select(*as_stored.names).toDF(*columns)
 
 
-def _mart_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+def _part_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     named = [(name, f"{folder}/{name}{ending}") for name in MART_SCHEMAS for ending in ("", ".csv")]
     candidates = OutputFolder(spark, folder).locations().items() or named
     return {name: path for name, path in candidates if files.exists(spark, path)}
 
 
-def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The marts of the latest export to ``folder``, or the files there that are named after them.
+def mart_paths(spark: SparkSession, folder: str | None = None, **elsewhere: str) -> dict[str, str]:
+    """Where each mart lies: at its own path, else in the latest export to ``folder``, else in the
+    file there that is named after it.
 
     An optional mart that is absent is left out; missing required ones are named in an error.
     """
-    paths = _mart_paths(spark, folder)
-    present = [name for name in MART_SCHEMAS if name in paths]
-    if missing := sorted(MART_SCHEMAS.keys() - present - OPTIONAL_MARTS):
-        raise FileNotFoundError(f"{folder} lacks the marts {', '.join(missing)}")
-    reads = [partial(read_mart, spark, paths[name], MART_SCHEMAS[name]) for name in present]
-    return dict(zip(present, run_together(spark, *reads)))
+    named = (_part_paths(spark, folder) if folder else {}) | elsewhere
+    paths = {n: named[n] for n in MART_SCHEMAS if n in named and files.exists(spark, named[n])}
+    if missing := sorted(MART_SCHEMAS.keys() - paths.keys() - OPTIONAL_MARTS):
+        raise FileNotFoundError(f"{folder or 'The input'} lacks the marts {', '.join(missing)}")
+    return paths
+
+
+def _load_all(
+    spark: SparkSession, names: Collection[str], load: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Load marts side by side. If one fails, no scratch table of the others stays behind."""
+    marts = {}
+
+    def keep(name: str) -> None:
+        marts[name] = load(name)
+
+    try:
+        run_together(spark, *[partial(keep, name) for name in names])
+    except Exception:
+        release_inputs(*marts.values())
+        raise
+    return {name: marts[name] for name in names}
+
+
+def read_marts(
+    spark: SparkSession,
+    folder: str | None = None,
+    columns: Mapping[str, Sequence[str]] | None = None,
+    **elsewhere: str,
+) -> dict[str, DataFrame]:
+    """The marts at ``mart_paths``; ``columns`` can narrow some of them."""
+    paths, columns = mart_paths(spark, folder, **elsewhere), columns or {}
+
+    def read(name: str) -> DataFrame:
+        return read_mart(spark, paths[name], MART_SCHEMAS[name], columns.get(name))
+
+    return _load_all(spark, paths, read)
+
+
+def copy_marts(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    columns: Mapping[str, Sequence[str]],
+    markets: Collection[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Scratch copies of the marts, of all or some markets, which outlive the export.
+
+    Each file is parsed once, straight into the ``PARTITIONS``. ``release_inputs`` frees the copies.
+    """
+    wanted = F.lit(True) if markets is None else F.col("market").isin(list(markets))
+
+    def copy(name: str) -> DataFrame:
+        path, schema, layout = paths[name], MART_SCHEMAS[name], PARTITIONS.get(name, ())
+        kept = columns.get(name, schema.names)
+        if holds_csv(spark, path):
+            return _read_csv_mart(spark, path, schema, kept, wanted, layout).where(wanted)
+        rows = read_mart(spark, path, schema, kept).where(wanted)
+        return materialize(rows, name, layout).select(*kept)
+
+    return _load_all(spark, paths, copy)
 
 
 def read_kpis(spark: SparkSession, path: str) -> DataFrame:
     """The KPI table alone: from an export, from a stored table, or from CSV or Parquet files."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no genre_kpis table at {path}")
-    parts = {} if files.is_file(spark, path) else _mart_paths(spark, path)
+    parts = {} if files.is_file(spark, path) else _part_paths(spark, path)
     if parts.keys() & MART_SCHEMAS.keys():
         if "genre_kpis" not in parts:
             raise FileNotFoundError(f"{path} lacks the mart genre_kpis")

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.csv_fields import RECORD, field_text, split_fields
+from chartlens.functions.csv_fields import RECORD, field_text, field_texts, split_fields
 from chartlens.runtime.concurrency import across_all_cores
 from chartlens.sources.schemas import CHART_HEADERS, TRACK_HEADERS
 
@@ -26,7 +26,7 @@ def _text() -> Column:
 
 
 def _header() -> Column:
-    return F.transform(split_fields(F.regexp_extract(_text(), RECORD, 0)), field_text)
+    return field_texts(F.regexp_extract(_text(), RECORD, 0))
 
 
 def split_records(uploads: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -68,3 +68,9 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def compiled_code_only(configure):
+    """Fail where generated code is too long to compile, instead of falling back on slower code."""
+    configure({"spark.sql.codegen.fallback": "false"})

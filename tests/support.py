@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlens.queries import sql
-from chartlens.runtime.scratch import local_frame
+from chartlens.runtime.scratch import local_frame, scratch_path
 from chartlens.sources import schemas
 
 INPUT_SCHEMAS = {
@@ -127,3 +127,11 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def jobs_so_far(spark) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def scratch_files(spark) -> set[Path]:
+    return set(Path(scratch_path(spark, "any").removeprefix("file:")).parent.rglob("*.parquet"))

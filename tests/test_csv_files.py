@@ -74,3 +74,10 @@ def test_a_damaged_mart_is_refused(spark, tmp_path, record, fault):
     (tmp_path / "trends.csv").write_text(f"{','.join(MARKET_TRENDS.names)}\n2017,DE,,1\n{record}")
     with pytest.raises(ValueError, match=f"Record 2 .* {fault}"):
         read_mart(spark, f"{tmp_path}/trends.csv", MARKET_TRENDS)
+
+
+def test_a_mart_of_many_typed_columns_compiles(spark, tmp_path, compiled_code_only):
+    schema, table = struct_of(**{f"n{n}": LONG for n in range(90)}), [tuple(range(90))]
+    write_csv(local_frame(spark, table, schema), f"{tmp_path}/wide")
+    assert rows(read_mart(spark, f"{tmp_path}/wide", schema)) == table
+    assert rows(read_mart(spark, f"{tmp_path}/wide", schema, ["n7", "n3"])) == [(7, 3)]
