@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.dates import parse_chart_date
 from chartlens.functions.numbers import is_corrupt
 from chartlens.functions.text import market_of
-from chartlens.settings import AUDIO_FEATURES, CHART_RANGES, OTHER, Settings
+from chartlens.settings import AUDIO_FEATURES, CHART_RANGES, Settings
 from chartlens.sources.inputs import RawInput
 
 log = logging.getLogger(__name__)
@@ -22,51 +22,29 @@ PER_ENTRY_FLAGS = ("corrupt_artist_followers", "corrupt_top10_dummy")
 TRACK_FLAGS = (*PER_TRACK_FLAGS, *PER_ENTRY_FLAGS)
 
 
-def _tally(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    named = [F.struct(F.lit(name), F.zeroifnull(count)) for name, count in counts.items()]
-    return frame.agg(F.array(*named).alias("counts")).select(F.inline("counts"))
-
-
 def input_counts(inputs: Mapping[str, RawInput], settings: Settings) -> dict[str, int]:
-    """Rows and malformed records of each input, and what a single pass over the lines tells."""
-    in_markets, in_years = F.col("in_markets"), F.col("in_years")
+    """Rows and malformed records of each input, and what a single pass over the lines tells.
+
+    Unlike metrics observed along the way, these counts stay exact when a lost stage is rerun.
+    """
+    in_markets, in_years = F.col("market_lines"), F.col("dated_lines")
     year = F.year(parse_chart_date("chart_date"))
+    analysed = year.between(settings.first_year, settings.last_year)
     lines = (
         inputs["raw_lines"]
-        .rows.withColumn("in_markets", F.isnotnull(market_of(F.col("region"), settings.markets)))
-        .withColumn("in_years", in_markets & year.between(settings.first_year, settings.last_year))
+        .rows.withColumn("market_lines", F.isnotnull(market_of(F.col("region"), settings.markets)))
+        .withColumn("dated_lines", in_markets & analysed)
+        .withColumns({f"corrupt_{name}": in_years & is_corrupt(name) for name in CHART_RANGES})
+        .select(in_markets, in_years, *LINE_FLAGS)
     )
-    of_lines = {
-        "raw_lines": F.count("*"),
-        "market_lines": F.count_if(in_markets),
-        "dated_lines": F.count_if(in_years),
-        **{f"corrupt_{name}": F.count_if(in_years & is_corrupt(name)) for name in CHART_RANGES},
-    }
-    plain = {name: raw.rows for name, raw in inputs.items() if name not in of_lines}
-    plain |= {f"malformed_{name}": raw.malformed for name, raw in inputs.items()}
-    tallies = [_tally(rows, {name: F.count("*")}) for name, rows in plain.items()]
-    counts = dict(reduce(DataFrame.union, tallies, _tally(lines, of_lines)).collect())
-    return counts | {"id_column_missing": int(inputs["track_database"].lacks("uri"))}
-
-
-def track_counts(entries: DataFrame, tracks: DataFrame, settings: Settings) -> dict[str, int]:
-    """How far the tracks cover the entries, and how often their values are corrupt."""
-    genre, rows, latest = F.col("genre_harmonized"), F.col("rows"), F.col("latest_rows")
-    charted = entries.groupBy("track_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("year") == settings.last_year).alias("latest_rows"),
+    tables = {name: raw.rows.select() for name, raw in inputs.items()} | {"raw_lines": lines}
+    tables |= {f"malformed_{name}": raw.malformed.select() for name, raw in inputs.items()}
+    flags = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [rows.withColumn(name, F.lit(True)) for name, rows in tables.items()],
     )
-    counts = {
-        "tracks": F.count(genre),
-        "other_tracks": F.count_if(genre == OTHER),
-        "matched_entries": F.sum(F.when(genre.isNotNull(), rows)),
-        "known_entries": F.sum(F.when(genre != OTHER, rows)),
-        "latest_entries": F.sum(latest),
-        "known_latest_entries": F.sum(F.when(genre != OTHER, latest)),
-        **{flag: F.count_if(flag) for flag in PER_TRACK_FLAGS},
-        **{flag: F.sum(F.when(F.col(flag), rows)) for flag in PER_ENTRY_FLAGS},
-    }
-    return dict(_tally(charted.join(tracks, "track_id", "full"), counts).collect())
+    counts = dict(zip(flags.columns, flags.agg(*map(F.count_if, flags.columns)).first()))
+    return counts | {"id_column_missing": int(inputs["track_database"].lacks("uri"))}
 
 
 def measures(counts: Mapping[str, int], settings: Settings) -> dict[str, float | None]:

@@ -7,19 +7,29 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.functions.scores import ScoreCeilings
 from chartlens.operators import cleaning, kpis
+from chartlens.operators.cleaning import MARKET_YEAR
 from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans import diagnostics
-from chartlens.plans.journal import build_steps, count_rows, export_steps, pipeline_journal
+from chartlens.plans.journal import build_steps, export_steps, pipeline_journal
+from chartlens.plans.profile import MEDIANS_SCHEMA, EntryProfile, profile_entries
 from chartlens.plans.stages import Stages, fingerprint
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import local_frame, pin, release_inputs, scratch_path
+from chartlens.runtime.scratch import (
+    collect_small,
+    local_frame,
+    pin,
+    pin_in_one_task,
+    release_inputs,
+    scratch_path,
+)
 from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources.inputs import RawInput, load_charts, load_optional, load_track_database
 from chartlens.sources.marts import write_marts
@@ -29,12 +39,13 @@ from chartlens.vocabulary import DEFAULT_RULES
 
 log = logging.getLogger(__name__)
 
-STREAMS_COLUMNS = {
-    "genre_kpis": "streams_total",
-    "charts_enriched": "streams",
-    "high_potential_tracks": "total_streams",
-    "market_trends": "total_streams",
-}
+SUMMARY_SCHEMA = """output_name string, row_count long, column_count int, streams_sum double,
+    written boolean"""
+
+
+class Totals(NamedTuple):
+    rows: int
+    streams: float
 
 
 @dataclass(frozen=True)
@@ -58,6 +69,7 @@ class EtlResult:
     """
 
     marts: dict[str, DataFrame]
+    totals: dict[str, Totals]
     checks: DataFrame
     journal: DataFrame
     written: bool
@@ -72,17 +84,12 @@ class EtlResult:
 
     def summary(self) -> DataFrame:
         """Rows, columns and total streams of each mart."""
-        totals = [
-            mart.agg(
-                F.lit(name).alias("output_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(mart.columns)).alias("column_count"),
-                F.zeroifnull(F.sum(STREAMS_COLUMNS[name])).alias("streams_sum"),
-                F.lit(self.written).alias("written"),
-            )
+        totals = self.totals
+        lines = [
+            (name, totals[name].rows, len(mart.columns), totals[name].streams, self.written)
             for name, mart in self.marts.items()
         ]
-        return reduce(DataFrame.union, totals)
+        return local_frame(self.checks.sparkSession, lines, SUMMARY_SCHEMA)
 
 
 class ExportRefused(Exception):
@@ -106,6 +113,13 @@ class LoadedStages(NamedTuple):
     quarantine: dict[str, DataFrame]
 
 
+class Aggregates(NamedTuple):
+    """The two passes over the enriched entries, from which all other marts and counts follow."""
+
+    cells: DataFrame
+    summaries: DataFrame
+
+
 class EtlRun:
     """The tables of one run. Each is built and stored when first needed, unless it is stored."""
 
@@ -166,57 +180,86 @@ class EtlRun:
         return LoadedStages(entries, tracks, counts, quarantine)
 
     @cached_property
-    def clean(self) -> DataFrame:
-        return cleaning.drop_invalid_rows(cleaning.impute_group_median(self.loaded.entries))
+    def profile(self) -> EntryProfile:
+        def build() -> dict:
+            return profile_entries(self.loaded.entries, self.loaded.tracks, self.settings)._asdict()
 
-    @cached_property
-    def enriched(self) -> DataFrame:
-        return self.stages.table(
-            "enriched", lambda: enrich_charts(self.clean, self.loaded.tracks, self.settings.weights)
-        )
+        return EntryProfile(**self.stages.figures("profile", build))
+
+    def _build_enriched(self) -> DataFrame:
+        profile, loaded = self.profile, self.loaded
+        medians = local_frame(self.spark, profile.medians, MEDIANS_SCHEMA)
+        filled = cleaning.fill_from_medians(loaded.entries, "streams", MARKET_YEAR, medians)
+        clean = cleaning.drop_invalid_rows(filled)
+        ceilings = ScoreCeilings(profile.most_streams, profile.most_followers)
+        return enrich_charts(clean, loaded.tracks, self.settings.weights, ceilings)
 
     @cached_property
-    def recent(self) -> DataFrame:
-        return kpis.latest_years(self.enriched, self.settings.recent_years)
+    def enriched(self) -> DataFrame:
+        return self.stages.table("enriched", self._build_enriched)
 
     @cached_property
-    def summaries(self) -> DataFrame:
-        return self.stages.table("summaries", lambda: kpis.track_summaries(self.recent))
+    def aggregates(self) -> Aggregates:
+        enriched, stage = self.enriched, self.stages.table
+        cells = kpis.kpi_cells(enriched, self.settings.success_cutoff)
+        recent = enriched.where(F.col("year").isin(self.profile.recent_years))
+        return Aggregates(
+            *run_together(
+                self.spark,
+                lambda: pin_in_one_task(stage("kpi_cells", lambda: cells)),
+                lambda: stage("summaries", lambda: kpis.track_summaries(recent)),
+            )
+        )
 
     @cached_property
     def marts(self) -> dict[str, DataFrame]:
-        enriched = self.enriched
-        genre_kpis, summaries = run_together(
-            self.spark,
-            lambda: self.stages.table("kpis", lambda: kpis.genre_kpis(enriched, self.settings)),
-            lambda: self.summaries,
-        )
-        # The KPI cells already hold all streams, so the trends need no pass over the entries.
-        trends = kpis.market_trends(genre_kpis.withColumnRenamed("streams_total", "streams"))
+        cells, summaries = self.aggregates
+        genre_kpis = pin_in_one_task(kpis.rate_cells(cells, self.settings.first_year))
+        trends = kpis.market_trends(cells.withColumnRenamed("streams_total", "streams"))
         scouting_list = kpis.with_enough_streams(summaries, self.settings.min_streams)
         return {
             "genre_kpis": genre_kpis.orderBy("year", "market", "genre"),
-            "charts_enriched": enriched,
+            "charts_enriched": self.enriched,
             "high_potential_tracks": kpis.best_first(scouting_list),
             "market_trends": trends.orderBy("year", "market"),
         }
 
+    @cached_property
+    def totals(self) -> dict[str, Totals]:
+        """Of each mart and each table on the way to one, from the ``aggregates`` alone."""
+        cells, summaries = self.aggregates
+        by_year = cells.groupBy(*MARKET_YEAR).agg(
+            F.count("*").alias("cells"),
+            F.sum("entries").alias("entries"),
+            F.sum("streams_total").alias("streams"),
+        )
+        listed = F.col("total_streams") >= self.settings.min_streams
+        by_verdict = summaries.groupBy(listed.alias("listed")).agg(
+            F.count("*").alias("tracks"), F.sum("total_streams").alias("streams")
+        )
+        years, verdicts = run_together(
+            self.spark, lambda: collect_small(by_year, "markets and years"), by_verdict.collect
+        )
+
+        def total(groups: list[Row], rows: str | None) -> Totals:
+            count = sum(group[rows] for group in groups) if rows else len(groups)
+            return Totals(count, sum((group.streams for group in groups), 0.0))
+
+        recent = [group for group in years if group.year in self.profile.recent_years]
+        return {
+            "genre_kpis": total(years, "cells"),
+            "charts_enriched": total(years, "entries"),
+            "market_trends": total(years, None),
+            "recent_entries": total(recent, "entries"),
+            "track_summaries": total(verdicts, "tracks"),
+            "high_potential_tracks": total([group for group in verdicts if group.listed], "tracks"),
+        }
+
     @cached_property
     def counts(self) -> dict[str, int]:
         """The rows of every table of the run, and all else that journal and diagnostics count."""
-        tables = {
-            **self.marts,
-            "first_entries": self.loaded.entries,
-            "charts_clean": self.clean,
-            "recent_entries": self.recent,
-            "track_summaries": self.summaries,
-        }
-        rows, coverage = run_together(
-            self.spark,
-            lambda: count_rows(tables),
-            lambda: diagnostics.track_counts(self.enriched, self.loaded.tracks, self.settings),
-        )
-        return self.loaded.input_counts | rows | coverage
+        rows = {name: totals.rows for name, totals in self.totals.items()}
+        return self.loaded.input_counts | self.profile.counts | rows
 
     def journal(self, exported_at: Mapping[str, str]) -> DataFrame:
         """The run's journal, with an export step for each mart that has a time of export."""
@@ -257,12 +300,12 @@ def run_etl(
     diagnostics.announce(figures)
 
     if not all(check.passed for check in checks.collect()):
-        result = EtlResult(marts, checks, run.journal({}), False, figures, {})
+        result = EtlResult(marts, run.totals, checks, run.journal({}), False, figures, {})
         write_marts({"journal": result.journal, **quarantine}, f"{run.stages.folder}/refused")
         raise ExportRefused(result, kpi_findings(genre_kpis, settings.first_year))
     times = write_marts(marts | quarantine, paths.output, paths.output_format, run.journal)
     leftovers = _leftovers(spark, paths.output)
-    return EtlResult(marts, checks, run.journal(times), True, figures, leftovers)
+    return EtlResult(marts, run.totals, checks, run.journal(times), True, figures, leftovers)
 
 
 def attempt_etl(

@@ -1,11 +1,9 @@
 """The audit trail of the batch job: rows before and after every step."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.operators.cleaning import ENTRY_KEY
 from chartlens.plans import diagnostics
@@ -32,16 +30,6 @@ class Step(NamedTuple):
 _WITHOUT_ROWS_BEFORE = {"load", "aggregate", "export"}
 
 
-def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The rows of each table, from one query.
-
-    Unlike metrics observed along the way, these counts stay exact when a lost stage is rerun.
-    """
-    tagged = [table.select(F.lit(tag).alias("tag")) for tag, table in enumerate(tables.values())]
-    counts = dict(reduce(DataFrame.union, tagged).groupBy("tag").count().collect())
-    return {name: counts.get(tag, 0) for tag, name in enumerate(tables)}
-
-
 def build_steps(
     sources: tuple[str, str, str],
     settings: Settings,
@@ -55,7 +43,7 @@ def build_steps(
     """
     charts, database, features = sources
     entries, tracks, enriched, kpis, summaries = map(
-        finished_at, ("entries", "tracks", "enriched", "kpis", "summaries")
+        finished_at, ("entries", "tracks", "enriched", "kpi_cells", "summaries")
     )
     figures = {**counts, **diagnostics.measures(counts, settings)}
 

@@ -36,8 +36,8 @@ class Stages:
             return read_table(self.spark, path)
         return write_table(build(), path, notes={"fingerprint": self.fingerprint})
 
-    def figures(self, name: str, build: Callable[[], dict[str, int]]) -> dict[str, int]:
-        """Like ``table``, for a few named numbers."""
+    def figures(self, name: str, build: Callable[[], dict]) -> dict:
+        """Like ``table``, for a few named values that JSON can hold."""
         folder = OutputFolder(self.spark, f"{self.folder}/{name}")
         if folder.latest().notes.get("fingerprint") != self.fingerprint:
             notes = {"fingerprint": self.fingerprint, "figures": build()}

@@ -16,7 +16,16 @@ from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
 from chartlens.sources import marts
 from chartlens.sources.publishing import OutputFolder, read_table
-from tests.support import assert_same_rows, by_sql, line, link, raw_rows, rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    jobs_so_far,
+    line,
+    link,
+    raw_rows,
+    rows,
+    write_tables,
+)
 
 
 def exported_records(spark, folder, name: str) -> list[dict]:
@@ -85,6 +94,29 @@ def test_the_journal_counts_every_step(spark, messy_dir, tmp_path):
     assert scores and scores == sorted(scores, reverse=True)
 
 
+def test_the_exported_marts_equal_sql_and_take_at_most_fifty_spark_jobs(spark, any_dir, tmp_path):
+    tables, before = Tables(spark, any_dir, str(tmp_path)), jobs_so_far(spark)
+    result = etl.attempt_etl(spark, tables.etl_paths, tables.rules)
+    result.summary().collect()
+    assert not result.written or jobs_so_far(spark) - before <= 50
+    for name, mart in result.marts.items():
+        assert_same_rows(mart, by_sql(any_dir, name))
+
+
+def test_the_profile_counts_an_entry_without_streams_only_where_a_median_fills_it(spark, tmp_path):
+    lines = [line(1, "a", streams="10"), line(2, None, streams="90"), line(3, "b", streams=None)]
+    lines += [line(4, "c", "2018-01-01", streams=None), line(5, "d", "2018-01-01", streams="0")]
+    listings = [
+        {"row_id": n, "uri": link(track), "artist_followers": str(n)}
+        for n, track in enumerate("abcd", start=1)
+    ]
+    data_dir = write_tables(tmp_path / "in", chart_entries=lines, track_database=listings)
+    profile = etl.EtlRun(spark, Tables(spark, data_dir).etl_paths).profile
+    assert (profile.most_streams, profile.most_followers, profile.recent_years) == (50, 2, [2017])
+    counted = ("first_entries", "charts_clean", "matched_entries", "tracks")
+    assert [profile.counts[name] for name in counted] == [5, 2, 2, 4]
+
+
 def test_flawed_csv_inputs_are_reported_and_set_aside(spark, tmp_path, caplog):
     # Made-up records, some of them corrupted on purpose.
     lines = ["2017-01-01,Germany,track/a,1,1000", "2018-01-01,Germany,track/a,top,3000"]
@@ -139,7 +171,7 @@ def test_a_rerun_replaces_and_reports_the_export_of_another_process(spark, paths
     assert str(earlier) in caplog.text
 
 
-def test_reloaded_marts_have_lost_nothing(spark, any_dir):
+def test_reloaded_marts_have_lost_nothing(spark, any_dir, compiled_code_only):
     expected = []
     for mart in marts.MART_SCHEMAS:
         table = by_sql(any_dir, mart)
@@ -150,6 +182,7 @@ def test_reloaded_marts_have_lost_nothing(spark, any_dir):
     assert rows(jobs.marts_reload(spark, any_dir)) == sorted(expected)
 
 
+@pytest.mark.usefixtures("compiled_code_only")
 def test_panels_from_the_export_equal_the_direct_queries(spark, any_dir, tmp_path):
     refreshed = jobs.panel_refresh(spark, any_dir, str(tmp_path))
     summary = {name: figures for name, *figures in rows(refreshed)}
@@ -198,6 +231,7 @@ def test_a_run_that_dies_while_exporting_resumes_without_redoing_stages(spark, p
 
     monkeypatch.setattr(etl, "load_charts", must_not_run)
     monkeypatch.setattr(cleaning, "first_entries", must_not_run)
+    monkeypatch.setattr(etl, "profile_entries", must_not_run)
     monkeypatch.setattr(etl, "enrich_charts", must_not_run)
     for _ in range(2):
         etl.run_etl(spark, paths)
