@@ -81,16 +81,21 @@ def feed_agreement(tracks: DataFrame) -> DataFrame:
     )
 
 
+def failed_polls(responses: DataFrame) -> DataFrame:
+    """The polls that got no answer or an error status, without payloads; repeats included."""
+    failed = responses.where(~F.col("http_status").eqNullSafe(HTTP_OK))
+    return failed.select("response_id", "feed", "market", "fetched_at", "http_status")
+
+
 def failure_bursts(responses: DataFrame, gap_minutes: int = OUTAGE_GAP_MINUTES) -> DataFrame:
-    """Distinct failed polls per feed, market and stretch of ``gap_minutes``; also for streams.
+    """Distinct failed polls per feed, market and stretch of ``gap_minutes``.
 
     The failures of one stretch always belong to one outage, so outages can be assembled from these
     rows, whose number depends on the time covered and not on the number of polls.
     """
     status = F.col("http_status")
     return (
-        responses.where(status.isNull() | (status != HTTP_OK))
-        .select("response_id", "feed", "market", "fetched_at", "http_status")
+        failed_polls(responses)
         .distinct()
         .groupBy("feed", "market", slot_start("fetched_at", gap_minutes).alias("stretch"))
         .agg(

@@ -4,8 +4,9 @@ However often a feed is polled, one answer stands for a slot. It is chosen by an
 works alike on tables and streams; everything after that handles a few dozen rows per slot.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import starmap
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain, product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from chartlens.settings import DEFAULTS, LISTENER_WEIGHT, GenreRule
 from chartlens.sources.feeds import CATALOG, LISTENER, one_row_per_track, usable_answers
 
 COMPARISON = ("selection", "slot_start")
+SNAPSHOT_KEY = ("slot_start", "market", "requested")
 BOARD_COLUMNS = ("track_name", "artist", "popularity", "image_url")
 
 # Tracks asked of each feed and market for the genre comparison.
@@ -34,7 +36,19 @@ SOLO_BOARD_REQUEST, SHARED_BOARD_REQUEST = 12, 7
 NO_GENRE = "Keines"
 
 
-def _answers_in_slots(responses: DataFrame) -> DataFrame:
+class Request(NamedTuple):
+    """What a poll asks for. One answer stands for each request in each slot."""
+
+    feed: str
+    market: str
+    requested: int
+
+
+def answers_in_slots(responses: DataFrame, requests: Iterable[Request] | None = None) -> DataFrame:
+    """The usable answers with their ``slot_start``, in the markets and sizes of ``requests``."""
+    if requests is not None:
+        _, markets, sizes = map(set, zip(*requests))
+        responses = responses.where(F.col("requested").isin(sizes) & F.col("market").isin(markets))
     return usable_answers(responses).withColumn("slot_start", slot_start("fetched_at"))
 
 
@@ -49,67 +63,75 @@ def _chosen_answer(feed: str, market: str | None = None, requested: int | None =
     return choose(answer, F.when(eligible, F.struct("fetched_at", "response_id")))
 
 
+def standing_answers(answers: DataFrame) -> DataFrame:
+    """Of ``answers_in_slots``, the one that counts for each slot and request.
+
+    Choosing among earlier choices and new answers gives the same as choosing among all at once.
+    """
+    chosen = F.coalesce(_chosen_answer(CATALOG), _chosen_answer(LISTENER)).alias("answer")
+    per_request = answers.groupBy("slot_start", *Request._fields).agg(chosen)
+    return per_request.select("slot_start", "answer.*")
+
+
+def listener_answers(responses: DataFrame) -> DataFrame:
+    return answers_in_slots(responses.where(F.col("feed") == LISTENER))
+
+
 def slot_snapshots(responses: DataFrame) -> DataFrame:
     """The listener answer that stands for each slot, market and request size, with its tracks."""
-    key = ("slot_start", "market", "requested")
-    return (
-        _answers_in_slots(responses.where(F.col("feed") == LISTENER))
-        .groupBy(*key)
-        .agg(_chosen_answer(LISTENER).alias("answer"))
-        .select(*key, "answer.response_id", "answer.tracks")
-    )
+    snapshots = standing_answers(listener_answers(responses))
+    return snapshots.select(*SNAPSHOT_KEY, "response_id", "tracks")
 
 
 def snapshot_overview(responses: DataFrame) -> DataFrame:
     """``slot_snapshots`` with the number of tracks, and of distinct answers to choose from."""
-    key = ("slot_start", "market", "requested")
+    of_answer = ("answer.response_id", "answer.fetched_at", "answer.tracks")
     return (
-        _answers_in_slots(responses.where(F.col("feed") == LISTENER))
+        listener_answers(responses)
         .withColumn("tracks", F.size("tracks").cast("long"))
         .distinct()
-        .groupBy(*key)
+        .groupBy(*SNAPSHOT_KEY)
         .agg(_chosen_answer(LISTENER).alias("answer"), F.count("*").alias("usable_responses"))
-        .select(
-            *key, "answer.response_id", "answer.fetched_at", "answer.tracks", "usable_responses"
-        )
+        .select(*SNAPSHOT_KEY, *of_answer, "usable_responses")
     )
 
 
-def _answers_by_slot(responses: DataFrame, **columns: Sequence[tuple[str, str, int]]) -> DataFrame:
-    """Per slot, an array for each list of feed, market and request size, with their answers."""
-    _, markets, sizes = zip(*(request for requests in columns.values() for request in requests))
-    asked = F.col("requested").isin(*set(sizes)) & F.col("market").isin(*set(markets))
+def comparison_requests(markets: Iterable[str]) -> dict[str, list[Request]]:
+    """The ``answers`` that a genre comparison needs: one per market and feed."""
+    asked = product(markets, (CATALOG, LISTENER))
+    return {"answers": [Request(feed, market, COMPARISON_REQUEST) for market, feed in asked]}
+
+
+def panel_requests(selections: Selections) -> dict[str, list[Request]]:
+    """``comparison_requests``, and the ``board_answers`` that the selections' leaderboards need."""
+    boards = {
+        Request(CATALOG, market, board_request(markets))
+        for markets in selections.values()
+        for market in markets
+    }
+    compared = comparison_requests(sorted({request.market for request in boards}))
+    return compared | {"board_answers": sorted(boards)}
+
+
+def gather_slots(answers: DataFrame, columns: Mapping[str, Sequence[Request]]) -> DataFrame:
+    """One row per slot, with an array of the answers that count for each list of requests."""
     chosen = [F.array(*starmap(_chosen_answer, wanted)).alias(n) for n, wanted in columns.items()]
-    return (
-        _answers_in_slots(responses.where(asked))
-        .withColumn("tracks", F.slice("tracks", 1, F.col("requested")))
-        .groupBy("slot_start")
-        .agg(*chosen)
-    )
+    shortened = answers.withColumn("tracks", F.slice("tracks", 1, F.col("requested")))
+    return shortened.groupBy("slot_start").agg(*chosen)
 
 
-def _comparison_requests(markets: Iterable[str]) -> list[tuple[str, str, int]]:
-    feeds = (CATALOG, LISTENER)
-    return [(feed, market, COMPARISON_REQUEST) for market in markets for feed in feeds]
+def _slots_for(responses: DataFrame, columns: Mapping[str, Sequence[Request]]) -> DataFrame:
+    return gather_slots(answers_in_slots(responses, chain(*columns.values())), columns)
 
 
 def slot_answers(responses: DataFrame, markets: Sequence[str] = DEFAULTS.market_codes) -> DataFrame:
-    """One row per slot with the ``answers`` that count for it, one per market and feed.
-
-    On a stream each update therefore carries the whole slot, which can be restated from it alone.
-    """
-    return _answers_by_slot(responses, answers=_comparison_requests(markets))
+    """``gather_slots`` for the ``comparison_requests``."""
+    return _slots_for(responses, comparison_requests(markets))
 
 
 def panel_answers(responses: DataFrame, selections: Selections) -> DataFrame:
-    """``slot_answers`` with the ``board_answers`` that the leaderboards of the selections need."""
-    boards = {
-        (CATALOG, market, board_request(markets))
-        for markets in selections.values()
-        for market in markets
-    }
-    compared = _comparison_requests(sorted({market for _, market, _ in boards}))
-    return _answers_by_slot(responses, answers=compared, board_answers=sorted(boards))
+    """``gather_slots`` for the ``panel_requests``."""
+    return _slots_for(responses, panel_requests(selections))
 
 
 def _weight(listener_weight: Column | float) -> Column:
@@ -225,7 +247,7 @@ def board_request(markets: Sequence[str]) -> int:
 def latest_catalog_answers(responses: DataFrame, by: Sequence[str]) -> DataFrame:
     """The last fetched usable catalogue answer per group; ``by`` can include ``slot_start``."""
     return (
-        _answers_in_slots(responses.where(F.col("feed") == CATALOG))
+        answers_in_slots(responses.where(F.col("feed") == CATALOG))
         .groupBy(*by)
         .agg(_chosen_answer(CATALOG).alias("answer"))
         .select(*by, "answer.response_id", "answer.fetched_at", "answer.tracks")

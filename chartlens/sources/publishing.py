@@ -181,13 +181,19 @@ class PartitionedTable:
         kept = base.parts.keys() - _part_names(partitions)
         self.folder.commit(base, version, kept, notes={"schema": self.schema.jsonValue()})
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        changed: DataFrame,
+        partitions: Collection[str] | None = None,
+    ) -> None:
         """Replace all stored rows of the keys in ``changed`` by ``rows``.
 
-        ``changed`` also holds the partition column. A changed key without new rows is deleted.
-        Repeating an upsert is harmless.
+        ``changed`` also holds the partition column, unless its ``partitions`` are given. A changed
+        key without new rows is deleted. Repeating an upsert is harmless.
         """
-        partitions = self.partitions_of(changed)
+        partitions = self.partitions_of(changed) if partitions is None else partitions
         if partitions or not self.folder.latest().number:
             untouched = self.read(partitions).join(changed.select(*keys), list(keys), "left_anti")
             self.replace_partitions(partitions, untouched.unionByName(rows))

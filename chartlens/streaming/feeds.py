@@ -1,20 +1,26 @@
 """Jobs over the stream of landed feed responses.
 
-They run the same aggregates as the batch operators. Spark keeps the chosen answer of each slot as
-state, which grows with time and not with the number of polls.
+They run the same aggregates as the batch operators. Only the leaderboard has stream state, one row
+per market; the others merge each batch with their stored slots.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlens.functions.dates import utc_day
+from chartlens.functions.dates import slot_start, utc_day
 from chartlens.operators import live
-from chartlens.operators.feed_quality import OUTAGE_GAP_MINUTES, failure_bursts, outage_spells
+from chartlens.operators.feed_quality import (
+    OUTAGE_GAP_MINUTES,
+    failed_polls,
+    failure_bursts,
+    outage_spells,
+)
 from chartlens.operators.insights import historical_genre_share
 from chartlens.operators.selections import Selections, market_selections, selection_of
 from chartlens.plans.live_panels import live_panels
@@ -24,18 +30,28 @@ from chartlens.settings import DEFAULTS, GenreRule, Settings
 from chartlens.sources.feeds import one_row_per_track
 from chartlens.sources.marts import read_kpis
 from chartlens.sources.publishing import PartitionedTable, read_table, write_table
-from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch, for_each_update
+from chartlens.streaming.runner import LIVE_REFRESH, for_each_batch
+from chartlens.streaming.slots import SLOT, ChangedSlots, for_each_changed_slot
 
-SNAPSHOT_KEY = ("slot_start", "market", "requested")
 POLLED = ["feed", "market"]
 
 
-def _restate_slots(path: str, rows: DataFrame, keys: Sequence[str], changed: DataFrame) -> None:
-    """Replace what the table at ``path`` holds for the changed keys; it is partitioned by day."""
-    day = utc_day("slot_start")
-    rows = rows.withColumn("slot_day", day)
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, partition_by="slot_day")
-    table.upsert(rows, keys, changed.withColumn("slot_day", day))
+def _panel_monitor(
+    responses: DataFrame,
+    requests: Mapping[str, Sequence[live.Request]],
+    panels_of: Callable[[DataFrame], Mapping[str, DataFrame]],
+    folder: str,
+    refresh: str | None,
+) -> StreamingQuery:
+    """Keep a table per panel current. A slot is restated from all the answers that count for it."""
+
+    def restate(changed: ChangedSlots) -> None:
+        panels = panels_of(live.gather_slots(changed.rows, requests))
+        upserts = [partial(changed.restate, f"{folder}/{name}", panels[name]) for name in panels]
+        run_together(responses.sparkSession, *upserts)
+
+    answers = live.answers_in_slots(responses, chain(*requests.values()))
+    return for_each_changed_slot(answers, live.standing_answers, restate, folder, refresh)
 
 
 def deviation_monitor(
@@ -51,19 +67,16 @@ def deviation_monitor(
     selection = selection_of(markets)
     history = pin(historical_genre_share(kpis, selection))
 
-    def restate(slots: DataFrame) -> None:
+    def panels_of(slots: DataFrame) -> dict[str, DataFrame]:
         tracks = live.live_track_genres(slots, keywords, settings.listener_weight)
         deviations = live.genre_deviation(live.live_genre_share(tracks, selection), history)
         index = F.avg(F.abs("deviation")).over(Window.partitionBy(*live.COMPARISON))
-        placed = live.strongest_first(deviations).withColumn("deviation_index", index)
-        summaries = live.deviation_summary(deviations)
-        run_together(
-            slots.sparkSession,
-            lambda: _restate_slots(f"{folder}/deviations", placed, ["slot_start"], slots),
-            lambda: _restate_slots(f"{folder}/summaries", summaries, ["slot_start"], slots),
-        )
+        return {
+            "deviations": live.strongest_first(deviations).withColumn("deviation_index", index),
+            "summaries": live.deviation_summary(deviations),
+        }
 
-    return for_each_update(live.slot_answers(responses, markets), restate, folder, refresh)
+    return _panel_monitor(responses, live.comparison_requests(markets), panels_of, folder, refresh)
 
 
 def selection_monitor(
@@ -75,22 +88,14 @@ def selection_monitor(
     settings: Settings = DEFAULTS,
     refresh: str | None = LIVE_REFRESH,
 ) -> StreamingQuery:
-    """Keep a table per live panel current, for all ``selections`` in one job.
-
-    A batch restates just the slots that it has answers for, in every selection.
-    """
-    spark = responses.sparkSession
+    """Keep a table per live panel current, for all ``selections`` in one job."""
     selections = selections or market_selections(settings.market_codes)
-    history = pin(historical_genre_share(read_kpis(spark, kpi_path), selections))
+    history = pin(historical_genre_share(read_kpis(responses.sparkSession, kpi_path), selections))
 
-    def restate(slots: DataFrame) -> None:
-        upserts = [
-            partial(_restate_slots, f"{folder}/{name}", panel, ["slot_start"], slots)
-            for name, panel in live_panels(slots, history, keywords, selections, settings).items()
-        ]
-        run_together(spark, *upserts)
+    def panels_of(slots: DataFrame) -> dict[str, DataFrame]:
+        return live_panels(slots, history, keywords, selections, settings)
 
-    return for_each_update(live.panel_answers(responses, selections), restate, folder, refresh)
+    return _panel_monitor(responses, live.panel_requests(selections), panels_of, folder, refresh)
 
 
 def monitored_panels(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +144,14 @@ def listener_history(
 ) -> StreamingQuery:
     """Keep the table ``snapshots`` at the tracks of the listener answer chosen for each slot."""
 
-    def restate(snapshots: DataFrame) -> None:
-        tracks = one_row_per_track(snapshots).select(
-            *SNAPSHOT_KEY, "item_no", "response_id", "track_name", "artist", "playcount"
+    def restate(changed: ChangedSlots) -> None:
+        tracks = one_row_per_track(changed.rows).select(
+            *live.SNAPSHOT_KEY, "item_no", "response_id", "track_name", "artist", "playcount"
         )
-        _restate_slots(f"{folder}/snapshots", tracks, SNAPSHOT_KEY, snapshots)
+        changed.restate(f"{folder}/snapshots", tracks)
 
-    return for_each_update(live.slot_snapshots(responses), restate, folder, refresh)
+    answers = live.listener_answers(responses)
+    return for_each_changed_slot(answers, live.standing_answers, restate, folder, refresh)
 
 
 def _by_last_day(path: str, rows: DataFrame) -> tuple[PartitionedTable, DataFrame]:
@@ -167,9 +173,9 @@ def _around(table: PartitionedTable, anchors: DataFrame, minutes: int) -> DataFr
     return near.select(*recent.columns)
 
 
-def _restate_spells(folder: str, changed: DataFrame) -> None:
-    bursts, changed = _by_last_day(f"{folder}/bursts", changed)
-    bursts.upsert(changed, [*POLLED, "stretch"], changed)
+def _restate_spells(folder: str, slots: ChangedSlots) -> None:
+    bursts, changed = _by_last_day(f"{folder}/bursts", pin(failure_bursts(slots.rows)))
+    bursts.upsert(changed, [*POLLED, "stretch"], changed, slots.days)
 
     spells, _ = _by_last_day(f"{folder}/spells", outage_spells(changed))
     old = pin(_around(spells, changed, OUTAGE_GAP_MINUTES))
@@ -184,8 +190,9 @@ def outage_monitor(
 ) -> StreamingQuery:
     """Keep the table ``spells`` of failed polls current; a late failure can unite two spells.
 
-    A batch reads no day before its own spells, and rewrites only the days on which these end. To
-    recognise a repeat at any later time, this job also keeps the key of every failed poll.
+    A batch reads no day before its own spells, and rewrites only the days on which these end. A
+    repeat is recognised at any later time by the failed polls that are stored for its slot.
     """
+    failed = failed_polls(responses).withColumn(SLOT, slot_start("fetched_at", OUTAGE_GAP_MINUTES))
     restate = partial(_restate_spells, folder)
-    return for_each_update(failure_bursts(responses), restate, folder, refresh)
+    return for_each_changed_slot(failed, lambda polls: polls.distinct(), restate, folder, refresh)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chartlens.runtime import files
-from chartlens.runtime.scratch import temporary_table
 
 # How often a live job refreshes. With None a job works off what has landed and then ends.
 LIVE_REFRESH = "60 seconds"
@@ -57,19 +56,6 @@ def for_each_batch(
     return writer.outputMode(mode).foreachBatch(handle).start()
 
 
-def for_each_update(
-    aggregate: DataFrame, handle: Callable[[DataFrame], None], folder: str, refresh: str | None
-) -> StreamingQuery:
-    """Start a job that is given the changed rows of an aggregate, stored for repeated use."""
-
-    def handle_stored(batch: DataFrame, _: int) -> None:
-        # A stateful batch's own session has adaptive execution turned off; the job's has not.
-        with temporary_table(aggregate.sparkSession, batch) as changed:
-            handle(changed)
-
-    return for_each_batch(aggregate, "update", handle_stored, folder, refresh)
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

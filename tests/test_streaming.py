@@ -32,6 +32,7 @@ from tests.support import (
 )
 
 POP_HISTORY = [{"market": "DE", "year": 2017, "genre": "Pop", "market_share_percent": 40.0}]
+YEAR_MINUTES = 365 * 24 * 60
 
 
 class Landing:
@@ -134,6 +135,64 @@ def test_a_displaced_answer_takes_its_genres_with_it(spark, tmp_path):
         assert rows(landing.table("summaries"), "top_booming", "deviation_index") == expected
 
 
+@pytest.mark.parametrize("name", ["deviation", "selection", "listeners", "outages"])
+def test_no_state_builds_up_and_an_answer_that_is_years_late_counts(spark, tmp_path, name):
+    landing, kpis = Landing(spark, tmp_path, FEED_RESPONSES), frame(spark, POP_HISTORY, GENRE_KPIS)
+    kpis.write.parquet(f"{tmp_path}/k")
+    job, inputs, table, figure, before, after = {
+        "deviation": (feeds.deviation_monitor, [kpis], "deviations", "deviation", 60, 10),
+        "selection": (
+            feeds.selection_monitor, [f"{tmp_path}/k"], "genre_deviation", "deviation", 60, 10
+        ),
+        "listeners": (feeds.listener_history, [], "snapshots", "track_name", "Love", "Quiet"),
+        "outages": (feeds.outage_monitor, [], "spells", "failures", 1, 2),
+    }[name]
+
+    def poll(track: str, *minutes: int) -> set[Path]:
+        for_minute = [
+            ("listener", listener_payload(track), 200),
+            ("catalog", catalog_payload("Love") if track == "Love" else None, 200),
+            ("catalog", None, 500),
+        ]
+        landing.land(
+            *[
+                response(3 * minute + n, feed, payload, minute, status=status)
+                for minute in minutes
+                for n, (feed, payload, status) in enumerate(for_minute)
+            ]
+        )
+        static = [*inputs, DEFAULT_KEYWORDS] if inputs else []
+        running = job(landing.stream, *static, landing.job, refresh=None)
+        await_all(running)
+        assert running.lastProgress.numInputRows and not running.lastProgress.stateOperators
+        return landing.files("slots") | landing.files(table)
+
+    stored = poll("Love", *range(5, 5 * YEAR_MINUTES, YEAR_MINUTES))
+    assert set(rows(landing.table(table), figure)) == {(before,)}
+    restated = poll("Quiet", 1)
+    assert {path.parent.name for path in stored ^ restated} == {"part=2025-03-03"}
+    figures = [value for (value,) in rows(landing.table(table), figure)]
+    assert 4 * figures.count(after) == figures.count(before) > 0
+    assert poll("Quiet", 1) == restated
+
+
+def test_a_stop_just_before_the_slots_are_stored_loses_nothing(spark, tmp_path, monkeypatch):
+    landing, commit = Landing(spark, tmp_path, FEED_RESPONSES), OutputFolder.commit
+
+    def die_at_slots(folder, *args, **kwargs):
+        if folder.path.endswith("/slots"):
+            raise RuntimeError("cluster lost")
+        commit(folder, *args, **kwargs)
+
+    landing.land(response(1, "listener", listener_payload("First"), minute=1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(OutputFolder, "commit", die_at_slots)
+        await_all(feeds.listener_history(landing.stream, landing.job, refresh=None))
+    landing.land(response(2, "listener", listener_payload("Second"), minute=2))
+    await_all(feeds.listener_history(landing.stream, landing.job, refresh=None))
+    assert rows(landing.table("snapshots"), "track_name") == [("First",)]
+
+
 def test_a_late_failure_unites_two_spells_while_the_job_runs(spark, tmp_path):
     landing = Landing(spark, tmp_path, FEED_RESPONSES)
     landing.land(*[response(minute, "catalog", None, minute, status=429) for minute in (0, 30)])
