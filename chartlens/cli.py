@@ -4,19 +4,23 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chartlens.operators.comparison import AGREES
 from chartlens.operators.selections import FILTERED, GLOBAL, Selections, selection_of
 from chartlens.operators.tracks import genre_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
+from chartlens.plans.audit import audit_marts
 from chartlens.plans.etl import EtlPaths, ExportRefused, run_etl
 from chartlens.plans.live_panels import refresh_live_panels
-from chartlens.plans.panels import answer_choice, refresh_panels
+from chartlens.plans.panels import refresh_panels
+from chartlens.plans.reader import Choice, ReaderSession, answer_choice
 from chartlens.queries.catalog import all_queries
 from chartlens.runtime.scratch import materialize
 from chartlens.runtime.session import build_session
@@ -85,15 +89,53 @@ def _panels(spark: SparkSession, args: Arguments) -> int:
     return _show_parts(spark, args.output)
 
 
+def _show_panels(panels: Mapping[str, DataFrame], rows: int) -> None:
+    for name, panel in panels.items():
+        print(name)
+        panel.show(rows, truncate=40)
+
+
 def _report(spark: SparkSession, args: Arguments) -> int:
     """Print the historical panels for one choice of markets, year and scope."""
     choice, names = (args.markets, args.year, args.scope), _market_names(spark, args)
-    for name, panel in answer_choice(spark, args.marts, *choice, names, args.settings).items():
-        print(name)
-        panel.show(args.rows, truncate=40)
+    _show_panels(answer_choice(spark, args.marts, *choice, names, args.settings), args.rows)
     return OK
 
 
+def _serve(session: ReaderSession, request: str, rows: int) -> None:
+    if request == "reload":
+        session.reload()
+        return
+    _show_panels(session.answer(Choice.from_text(*request.split(maxsplit=2))), rows)
+    if session.has_newer_export():
+        log.info("There is a newer export; enter reload to take it up")
+
+
+def _session(spark: SparkSession, args: Arguments) -> int:
+    """Load the marts once, then answer lines of input such as DE+BR 2020 GLOBAL, or reload."""
+    status = OK
+    with ReaderSession(spark, args.marts, _market_names(spark, args), args.settings) as session:
+        for request in filter(None, map(str.strip, sys.stdin)):
+            try:
+                _serve(session, request, args.rows)
+            except (FileNotFoundError, ValueError) as error:
+                log.error("%s: %s", request, error)
+                status = BAD_INPUT
+    return status
+
+
+def _audit(spark: SparkSession, args: Arguments) -> int:
+    """Check that the summary marts follow from the enriched table."""
+    elsewhere = {"charts_enriched": args.enriched} if args.enriched else {}
+    audit = audit_marts(spark, args.marts, args.settings, **elsewhere)
+    for (mart, finding), rows in audit.counts.items():
+        print(f"{mart}\t{finding}\t{rows}")
+    if audit.belong_together:
+        return OK
+    audit.findings.where(audit.findings["finding"] != AGREES).show(args.rows, truncate=False)
+    return CHECKS_FAILED
+
+
 def _live_panels(spark: SparkSession, args: Arguments) -> int:
     """Write the live panels for all landed responses, against a stored KPI table."""
     responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(args.landing)
@@ -204,7 +246,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--markets", type=_market_list, required=True, metavar="DE+BR")
     report.add_argument("--year", type=int, help="all years if not given")
     report.add_argument("--scope", choices=(FILTERED, GLOBAL), default=FILTERED)
+    session = command("session", _session, "marts")
     validate = command("validate", _validate, "marts")
+    audit = command("audit", _audit, "marts")
+    audit.add_argument("--enriched", metavar="PATH", help="if it does not lie with the other marts")
     live_panels = command("live-panels", _live_panels, "landing", "marts", "output")
     watch_panels = command("watch-panels", _watch_panels, "landing", "marts", "output")
     watch_feeds = command("watch-feeds", _watch_feeds, "landing", "marts", "output")
@@ -215,9 +260,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command("leftovers", _leftovers, "folder")
 
-    for job in (query, report):
+    for job in (query, report, session, audit):
         job.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    for job in (panels, report):
+    for job in (panels, report, session):
         job.add_argument("--market-codes", metavar="PATH", help="table with display names")
     for job in (panels, live_panels, watch_panels):
         job.add_argument(
@@ -230,7 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (live_panels, watch_panels, watch_feeds):
         job.add_argument("--keywords", metavar="PATH", help="table of genre keywords")
     watchers = (watch_panels, watch_feeds, watch_charts)
-    for job in (etl, panels, report, validate, live_panels, *watchers):
+    for job in (etl, panels, report, session, validate, audit, live_panels, *watchers):
         job.add_argument("--settings", type=_settings_file, default=DEFAULTS, metavar="JSON_FILE")
     for job in (etl, watch_charts):
         job.add_argument("--track-database", metavar="PATH")

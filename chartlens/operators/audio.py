@@ -30,12 +30,8 @@ def track_totals(entries: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def feature_correlation(
-    totals: DataFrame,
-    selections: Selections = DEFAULT_SELECTIONS,
-    features: Sequence[str] = AUDIO_FEATURES,
-) -> DataFrame:
-    """The full Pearson matrix of the features per selection, dropping nulls pair by pair.
+def market_moments(totals: DataFrame, features: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
+    """The moments of each pair of features per market, from which any selection's follow.
 
     ``totals`` are ``track_totals`` per market with the features; without ``entries``, a row is one.
     """
@@ -43,7 +39,22 @@ def feature_correlation(
         raise ValueError(f"Missing audio feature columns: {', '.join(missing)}")
     if "entries" not in totals.columns:
         totals = totals.withColumn("entries", F.lit(1))
-    per_market = counted_pair_moments(totals, ["market"], features, "entries")
+    return counted_pair_moments(totals, ["market"], features, "entries")
+
+
+def feature_correlation(
+    totals: DataFrame,
+    selections: Selections = DEFAULT_SELECTIONS,
+    features: Sequence[str] = AUDIO_FEATURES,
+) -> DataFrame:
+    """The ``correlation_matrix`` of the ``market_moments``."""
+    return correlation_matrix(market_moments(totals, features), selections, features)
+
+
+def correlation_matrix(
+    per_market: DataFrame, selections: Selections, features: Sequence[str] = AUDIO_FEATURES
+) -> DataFrame:
+    """The full Pearson matrix of the features per selection, dropping nulls pair by pair."""
     pooled = pool_moments(per_selection(per_market, selections), ["selection", *PAIR])
 
     a, b = map(F.col, PAIR)

@@ -1,7 +1,9 @@
 """The reporting jobs: stored marts in, the data of the historical panels out."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,11 @@ from pyspark.sql import functions as F
 from chartlens.functions.columns import as_column
 from chartlens.operators import audio, insights, score_analysis
 from chartlens.operators.kpis import kpi_cells
-from chartlens.operators.selections import (
-    FILTERED,
-    GLOBAL,
-    Selections,
-    market_selections,
-    selection_of,
-    slice_scope,
-)
+from chartlens.operators.selections import Selections, market_selections, slice_scope
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import pin, release_inputs
-from chartlens.settings import ALL, AUDIO_FEATURES, DEFAULTS, Settings
-from chartlens.sources.marts import read_marts
+from chartlens.runtime.scratch import collect_small, pin_in_one_task, release_inputs
+from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
+from chartlens.sources.marts import PARTITIONS, copy_marts, mart_paths
 from chartlens.sources.publishing import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -40,6 +35,11 @@ PANEL_KEYS = {
     "score_summary": (),
     "score_histogram": ("market", "bin_no"),
 }
+# All that the panels read of the enriched entries.
+ENTRY_COLUMNS = (
+    *("row_id", "track_id", "market", "year", "title", "artist"),
+    *("streams", "genre_harmonized", "success_score", *AUDIO_FEATURES),
+)
 
 
 def substitute_trend(kpis: DataFrame) -> DataFrame:
@@ -48,38 +48,71 @@ def substitute_trend(kpis: DataFrame) -> DataFrame:
     return insights.mean_share_trend(kpis)
 
 
-def _panel_builders(
-    marts: Mapping[str, DataFrame],
-    names: Mapping[str, str | None],
-    settings: Settings,
-    selections: Selections,
-    years: Iterable[int],
-    scope: str = GLOBAL,
-) -> Builders:
-    """Only the selected markets are read, except for the headline figures of the scope GLOBAL."""
-    markets = sorted({market for selected in selections.values() for market in selected})
-    sliced = {name: slice_scope(mart, markets) for name, mart in marts.items()}
-    kpis, entries = pin(marts["genre_kpis"]), sliced["charts_enriched"]
-    in_scope = slice_scope(marts["charts_enriched"], markets, scope=scope)
-    cells = kpi_cells(in_scope, settings.success_cutoff)
-    all_markets = sorted({row.market for row in kpis.select("market").distinct().collect()})
-    sounds = audio.track_totals(entries, "market", *AUDIO_FEATURES)
-    builders = {
-        "kpi_cards": lambda: insights.kpi_summary(kpis, cells, selections, all_markets),
-        "top_genre_shares": lambda: insights.top_genre_shares(kpis, selections),
-        "other_share_alert": lambda: insights.other_share_alert(kpis, selections, years),
-        "top_tracks_board": lambda: insights.top_tracks_board(
-            sliced["high_potential_tracks"], names, selections, settings.search_url
-        ),
-        "feature_correlation": lambda: audio.feature_correlation(sounds, selections),
-        "score_histogram": lambda: score_analysis.score_histogram(entries),
-        "score_summary": lambda: score_analysis.score_summary(entries, selections),
-        "scatter_panel": lambda: audio.scatter_panel(entries),
+@dataclass(frozen=True)
+class LoadedMarts:
+    """One export, ready for any choice of markets, and independent of its files.
+
+    The large ``marts`` are partitioned by market, so a choice reads only its own. What can be
+    pooled from figures per market is in the ``summaries``, and takes a choice no entry at all.
+    """
+
+    paths: Mapping[str, str]
+    marts: Mapping[str, DataFrame]
+    summaries: Mapping[str, DataFrame]
+    markets: Sequence[str]
+    settings: Settings
+
+    def builders(
+        self, names: Mapping[str, str | None], selections: Selections, years: Iterable[int]
+    ) -> Builders:
+        """How to make each panel for some selections. ``names`` are the markets' display names."""
+        markets = sorted({market for selected in selections.values() for market in selected})
+        tables = {**self.marts, **self.summaries}
+        sliced = {name: slice_scope(table, markets) for name, table in tables.items()}
+        kpis, entries = sliced["genre_kpis"], sliced["charts_enriched"]
+        builders = {
+            "kpi_cards": lambda: insights.kpi_summary(
+                tables["genre_kpis"], tables["cells"], selections, self.markets
+            ),
+            "top_genre_shares": lambda: insights.top_genre_shares(kpis, selections),
+            "other_share_alert": lambda: insights.other_share_alert(kpis, selections, years),
+            "top_tracks_board": lambda: insights.top_tracks_board(
+                sliced["high_potential_tracks"], names, selections, self.settings.search_url
+            ),
+            "feature_correlation": lambda: audio.correlation_matrix(sliced["moments"], selections),
+            "score_histogram": lambda: sliced["histogram"],
+            "score_summary": lambda: score_analysis.score_summary(entries, selections),
+            "scatter_panel": lambda: audio.scatter_panel(entries),
+        }
+        if "market_trends" not in tables:
+            return builders | {"market_trend_fallback": lambda: substitute_trend(kpis)}
+        series = partial(insights.market_trend_series, sliced["market_trends"], names, selections)
+        return builders | {"market_trend_series": series}
+
+    def close(self) -> None:
+        """Free the storage that this load takes."""
+        release_inputs(*self.marts.values(), *self.summaries.values())
+
+
+def load_marts(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    markets: Collection[str] | None = None,
+) -> LoadedMarts:
+    """Load the current export in ``folder``, or just some ``markets`` of it."""
+    paths = mart_paths(spark, folder)
+    marts = copy_marts(spark, paths, {"charts_enriched": ENTRY_COLUMNS}, markets)
+    entries = marts["charts_enriched"]
+    summaries = {name: mart for name, mart in marts.items() if name not in PARTITIONS} | {
+        "cells": kpi_cells(entries, settings.success_cutoff),
+        "moments": audio.market_moments(audio.track_totals(entries, "market", *AUDIO_FEATURES)),
+        "histogram": score_analysis.score_histogram(entries),
     }
-    if "market_trends" not in marts:
-        return builders | {"market_trend_fallback": lambda: substitute_trend(sliced["genre_kpis"])}
-    series = partial(insights.market_trend_series, sliced["market_trends"], names, selections)
-    return builders | {"market_trend_series": series}
+    held = run_together(spark, *[partial(pin_in_one_task, table) for table in summaries.values()])
+    summaries = dict(zip(summaries, held))
+    rated = collect_small(summaries["genre_kpis"].select("market").dropna().distinct(), "markets")
+    return LoadedMarts(paths, marts, summaries, sorted(row.market for row in rated), settings)
 
 
 def write_panels(spark: SparkSession, builders: Builders, folder: str) -> dict[str, DataFrame]:
@@ -111,45 +144,9 @@ def refresh_panels(
     The panels cover every subset of the markets unless ``selections`` names the wanted ones.
     """
     selections = selections or market_selections(settings.market_codes)
-    marts = read_marts(spark, mart_folder)
-    builders = _panel_builders(marts, market_names or {}, settings, selections, settings.years)
-    panels = write_panels(spark, builders, panel_folder)
-    release_inputs(*marts.values())
-    return panels
-
-
-def answer_choice(
-    spark: SparkSession,
-    mart_folder: str,
-    markets: Sequence[str],
-    year: int | None = None,
-    scope: str = FILTERED,
-    market_names: Mapping[str, str | None] | None = None,
-    settings: Settings = DEFAULTS,
-) -> dict[str, DataFrame]:
-    """Every panel for one reader's choice, from the stored marts alone.
-
-    ``year`` applies to genre shares, the alert and the trend; without one they cover all years. The
-    scope GLOBAL gives the headline figures of all stored markets. Nothing is rescored or rescaled.
-    """
-    if not markets or scope not in (FILTERED, GLOBAL):
-        raise ValueError(f"A choice needs a market, and the scope {FILTERED} or {GLOBAL}")
-    marts, selection = read_marts(spark, mart_folder), selection_of(markets)
-    years = [year] if year else []
-    builders = _panel_builders(marts, market_names or {}, settings, selection, years, scope)
-
-    def chosen(name: str) -> DataFrame:
-        panel = builders[name]()
-        for column, value in {"scope": scope, "year_filter": str(year or ALL)}.items():
-            if column in panel.columns:
-                panel = panel.where(F.col(column) == value).drop(column)
-        if name == "market_trend_fallback":
-            panel = slice_scope(panel, year=year)
-        return pin(panel.drop("selection"))
-
-    panels = run_together(spark, *[partial(chosen, name) for name in builders])
-    release_inputs(*marts.values())
-    return dict(zip(builders, panels))
+    with closing(load_marts(spark, mart_folder, settings)) as loaded:
+        builders = loaded.builders(market_names or {}, selections, settings.years)
+        return write_panels(spark, builders, panel_folder)
 
 
 def as_cells(panels: Mapping[str, DataFrame]) -> DataFrame:

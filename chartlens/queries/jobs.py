@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.functions.dates import utc_day
-from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT
+from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT, clean_charts
 from chartlens.operators.enrichment import enrich_charts
 from chartlens.operators.kpis import genre_kpis, high_potential_tracks
 from chartlens.operators.quality import column_profile
-from chartlens.operators.tracks import conform_tracks, genre_dimension
+from chartlens.operators.selections import GLOBAL
+from chartlens.operators.tracks import conform_tracks, genre_dimension, track_dimension
 from chartlens.plans import maintenance
+from chartlens.plans.audit import audit_marts
 from chartlens.plans.entry_store import EntryStore
 from chartlens.plans.etl import EtlRun, attempt_etl
-from chartlens.plans.panels import answer_choice, as_cells, refresh_panels
+from chartlens.plans.panels import as_cells, refresh_panels
+from chartlens.plans.reader import Choice, ReaderSession, answer_choice
 from chartlens.queries.tables import Tables
 from chartlens.runtime import files
+from chartlens.runtime.concurrency import run_together
 from chartlens.runtime.scratch import materialize, release_inputs, scratch_path
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources import uploads
 from chartlens.sources.inputs import read_rules
 from chartlens.sources.marts import read_marts, write_marts
-from chartlens.sources.publishing import PartitionedTable
+from chartlens.sources.publishing import OutputFolder, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +121,8 @@ def etl_resume_after_stop(
     )
 
 
-def _export_unchecked(tables: Tables) -> str:
-    run = EtlRun(tables.spark, tables.etl_paths, tables.rules)
+def _export_unchecked(tables: Tables, settings: Settings = DEFAULTS) -> str:
+    run = EtlRun(tables.spark, tables.etl_paths, tables.rules, settings)
     write_marts(run.marts, run.paths.output)
     files.discard(tables.spark, run.stages.folder)
     return run.paths.output
@@ -155,6 +159,50 @@ def filter_choice_report(
     return as_cells(answer_choice(spark, marts, ["DE", "BR"], 2020, market_names=names))
 
 
+def reader_session(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer four choices from loaded marts, while a new year is exported and then reloaded."""
+    tables = Tables(spark, data_dir, output_dir)
+    folder = _export_unchecked(tables, Settings(last_year=DEFAULTS.last_year - 1))
+    new_year = Choice(["UK", "BR"], DEFAULTS.last_year)
+    with ReaderSession(spark, folder, tables.market_codes["display_name"]) as session:
+        answers = [session.answer(Choice(DEFAULTS.market_codes))]
+        answers.append(session.answer(Choice(["DE"], 2019, GLOBAL)))
+        _export_unchecked(tables)
+        answers.append(session.answer(new_year))
+        session.reload()
+        answers.append(session.answer(new_year))
+    numbered = [
+        as_cells(panels).select(F.lit(number).alias("request_no"), "*")
+        for number, panels in enumerate(answers, start=1)
+    ]
+    return reduce(DataFrame.union, numbered)
+
+
+def _export_draft_entries(tables: Tables, cutoff: datetime) -> str:
+    """The enriched table of a run under the draft rules, as it was possible at ``cutoff``."""
+    drafts = read_rules(tables.spark, tables.path("genre_rule_drafts"))
+    entries = clean_charts(tables.lines.where(F.col("delivered_at") < cutoff))
+    tracks = materialize(track_dimension(tables.database, drafts), "tracks")
+    enriched, folder = enrich_charts(entries, tracks), tables.output("draft_entries")
+    write_marts({"charts_enriched": enriched}, folder)
+    release_inputs(enriched)
+    return OutputFolder(tables.spark, folder).locations()["charts_enriched"]
+
+
+def marts_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = datetime(2022, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Set the summary marts against the enriched table of an earlier run under the draft rules."""
+    tables = Tables(spark, data_dir, output_dir)
+    summaries, enriched = run_together(
+        spark, lambda: _export_unchecked(tables), lambda: _export_draft_entries(tables, cutoff)
+    )
+    return audit_marts(spark, summaries, charts_enriched=enriched).findings
+
+
 def chart_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,20 @@ import pyarrow as pa
 import pytest
 
 from chartlens import cli
-from chartlens.plans.panels import PANEL_KEYS, answer_choice
+from chartlens.plans.panels import PANEL_KEYS
+from chartlens.plans.reader import answer_choice
 from chartlens.queries import jobs, live
 from chartlens.sources.marts import MART_SCHEMAS, read_kpis, write_marts
 from chartlens.sources.publishing import OutputFolder
-from tests.support import assert_same_rows, by_sql, frame, rows
+from tests.support import (
+    INPUT_SCHEMAS,
+    assert_same_rows,
+    by_sql,
+    frame,
+    raw_rows,
+    rows,
+    write_tables,
+)
 
 
 def of_choice(data_dir: str, panel: str, **choice: str) -> list[dict]:
@@ -31,16 +40,38 @@ def marts(spark, messy_dir, tmp_path_factory) -> str:
     return folder
 
 
-def test_the_report_has_every_cell_of_its_choice(spark, any_dir):
-    choice, expected = {"selection": "DE+BR", "year_filter": "2020", "scope": "FILTERED"}, []
+def cells_by_sql(data_dir: str, selection: str, year_filter: str, scope: str) -> list[tuple]:
+    choice, expected = {"selection": selection, "year_filter": year_filter, "scope": scope}, []
     for panel in PANEL_KEYS.keys() - {"market_trend_fallback"}:
-        for row in of_choice(any_dir, panel, **choice):
+        for row in of_choice(data_dir, panel, **choice):
             item = "|".join(str(row.pop(name)) for name in PANEL_KEYS[panel])
             for field, value in row.items():
                 is_text = value is None or isinstance(value, str)
                 cell = (value, None) if is_text else (None, pytest.approx(float(value), abs=1e-9))
                 expected.append((panel, item, field, *cell))
-    assert rows(jobs.filter_choice_report(spark, any_dir)) == sorted(expected)
+    return sorted(expected)
+
+
+def test_the_report_has_every_cell_of_its_choice(spark, any_dir, compiled_code_only):
+    expected = cells_by_sql(any_dir, "DE+BR", "2020", "FILTERED")
+    assert rows(jobs.filter_choice_report(spark, any_dir)) == expected
+
+
+def test_a_session_takes_up_a_new_year_only_on_reload(spark, messy_dir, tmp_path):
+    tables = {name: raw_rows(messy_dir, name) for name in INPUT_SCHEMAS}
+    older = [row for row in tables["chart_entries"] if "2021" not in str(row["chart_date"])]
+    before = write_tables(tmp_path, **tables | {"chart_entries": older})
+    requests = [
+        (before, "DE+UK+BR", "ALL", "FILTERED"),
+        (before, "DE", "2019", "GLOBAL"),
+        (before, "UK+BR", "2021", "FILTERED"),
+        (messy_dir, "UK+BR", "2021", "FILTERED"),
+    ]
+    assert rows(jobs.reader_session(spark, messy_dir)) == [
+        (number, *cell)
+        for number, request in enumerate(requests, start=1)
+        for cell in cells_by_sql(*request)
+    ]
 
 
 def test_a_global_choice_without_the_trend_mart(spark, messy_dir, marts, caplog):
