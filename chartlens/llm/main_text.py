@@ -2,88 +2,152 @@
 
 The paragraphs of an article share a path from the root of the page, and that path gathers much text
 and punctuation in few nodes. Menus and notices gather little, in many nodes, and much of it is link
-text (Wu, Li, Hu and Wu, "Web news extraction via path ratios", 2013). Each page is judged alone,
-so nothing is shuffled.
+text (Wu, Li, Hu and Wu, "Web news extraction via path ratios", 2013). So for each page:
+
+1. Text length and punctuation are added up per path, and set against its nodes and their parents.
+2. The two ratios are fused, and weighted by what the markup and the title's position suggest.
+3. The scores are smoothed: strong paths lend to their neighbours, less with each boundary between
+   them, so that the headings, lists and tables of an article rise with its paragraphs.
+4. The paths that reach the threshold are the main text.
+
+Each page is judged alone, so nothing is shuffled.
 """
 
 import math
 import re
 from collections import defaultdict
-from itertools import groupby
+from collections.abc import Collection, Iterable
+from itertools import takewhile
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from chartlens.llm.markup import HEADINGS, Block, text_blocks
+from chartlens.llm.markup import HEADINGS, Block, Outline, read_outline
+from chartlens.llm.page_hints import OPEN, Place, block_weight, place_elements
 from chartlens.llm.tasks import per_text
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
 THRESHOLD = 0.45
-# How much more a path counts inside these elements, and in the container of the page's title.
-LANDMARK_WEIGHTS = {"article": 25, "main": 5, "": 1}
-TITLE_WEIGHT = 5
-# A Gaussian kernel over neighbouring runs of blocks. It is scaled so that content on both sides
-# lifts a run over the threshold, and content on one side alone does not.
-KERNEL = {offset: 0.3 * math.exp(-(offset**2) / 4.5) for offset in (-2, -1, 1, 2)}
-
-
-def _plain_share(nodes: list[Block]) -> float:
-    """The part of a path's text that is not link text. A title may link to its own page."""
-    linked = sum(node.link_chars for node in nodes if node.tag != "h1")
-    return 1 - linked / sum(len(node.text) for node in nodes)
+# Scores are relative to the best, but never to less than that of one character of plain text.
+LEAST_BEST = 1
+# The weight of a path that begins before the title. One that follows it with no boundary between
+# weighs more with each of its first paragraphs, since a single one may be just the lead.
+BEFORE_TITLE, PER_TITLED_PARAGRAPH, TITLED_PARAGRAPHS = 0.04, 2, 3
+# A first-level heading that weighs less than this names the site or a widget.
+MIN_TITLE_WEIGHT = 0.1
 
 
-def _fused_ratios(nodes: list[Block]) -> float:
-    """A weighted geometric mean of a path's text and punctuation, in total and per node.
-
-    It is shared among the path's containers: comments and teasers each have one of their own.
-    """
-    length = sum(len(node.text) - node.link_chars for node in nodes)
+def _fused_ratios(nodes: list[Block], among: float) -> float:
+    """The geometric mean of a path's plain text and its punctuation, shared ``among`` so many."""
     marks = 1 + sum(len(PUNCTUATION.findall(node.text)) for node in nodes)
-    text_ratio, punctuation_ratio = length / len(nodes), marks / len(nodes)
-    fused = (length * marks) ** 0.75 * (text_ratio * punctuation_ratio) ** 0.25
-    return fused * _plain_share(nodes) / len({node.container for node in nodes})
-
+    return math.sqrt(sum(node.plain_chars for node in nodes) * marks) / among
 
-def _prior(node: Block, titled: set[int]) -> int:
-    return LANDMARK_WEIGHTS[node.landmark] * (TITLE_WEIGHT if node.container in titled else 1)
 
+def _scatter(nodes: list[Block]) -> float:
+    """How far a path's text is split up. Comments and teasers each have a parent of their own."""
+    leaves = [node.element for node in nodes]
+    parents = {leaf if leaf.tag == "div" else leaf.parent for leaf in leaves}
+    return len(parents) ** 0.5 * len(nodes) ** 0.25
 
-def _smoothed(blocks: list[Block], scores: dict[int, float]) -> dict[int, float]:
-    """Path scores after short blocks amid content have borrowed from their surroundings.
 
-    A run of blocks in one container takes the best score in that container, or what the kernel
-    gives it if that is more. A heading at the end of a run is as good as the run it introduces.
-    """
-    best = defaultdict(float)
-    for block in blocks:
-        best[block.container] = max(best[block.container], scores[block.path])
-    runs = [list(run) for _, run in groupby(blocks, key=lambda block: block.container)]
-    levels = {index: best[run[0].container] for index, run in enumerate(runs)}
-    by_path = defaultdict(list)
-    for index, run in enumerate(runs):
-        around = sum(weight * levels.get(index + offset, 0) for offset, weight in KERNEL.items())
-        for block in run:
-            introduces = block is run[-1] and block.tag in HEADINGS
-            introduced = levels.get(index + 1, 0) if introduces else 0
-            by_path[block.path].append(max(levels[index], around, introduced))
-    return {path: fmean(values) for path, values in by_path.items()}
-
-
-def content_blocks(page: str, threshold: float = THRESHOLD) -> list[str]:
-    """The texts, in page order, on the paths that reach ``threshold`` times the best score."""
-    blocks, nodes = text_blocks(page), defaultdict(list)
-    for block in blocks:
-        nodes[block.path].append(block)
-    titled = {block.container for block in blocks if block.tag == "h1"}
-    scores = {path: _fused_ratios(some) * _prior(some[0], titled) for path, some in nodes.items()}
-    cutoff = threshold * max(scores.values(), default=0)
-    chosen = {
-        path
-        for path, score in _smoothed(blocks, scores).items()
-        if score * _plain_share(nodes[path]) > cutoff
-    }
-    return [block.text for block in blocks if block.path in chosen]
+def _plain_share(nodes: list[Block]) -> float:
+    """The part of a path's text that is not link text. Headings often link to themselves."""
+    if nodes[0].element.tag in HEADINGS:
+        return 1
+    return sum(node.plain_chars for node in nodes) / sum(len(node.text) for node in nodes)
+
+
+class _Page:
+    def __init__(self, outline: Outline):
+        self.outline, self.places = outline, place_elements(outline)
+        self.blocks = [node for node in outline if isinstance(node, Block)]
+        self.own_weights = {block: block_weight(block, self.place(block)) for block in self.blocks}
+        by_path = defaultdict(list)
+        for block in self.blocks:
+            by_path[self.place(block).path, self.weight(block)].append(block)
+        self.paths: list[list[Block]] = list(by_path.values())
+
+        headings = (block for block in self.blocks if block.element.tag == "h1")
+        titles = [block for block in headings if self.weight(block) >= MIN_TITLE_WEIGHT]
+        self.title = max(titles, key=lambda block: block.element.parent.plain_chars, default=None)
+        self.titled = self.blocks[self.blocks.index(self.title) :] if self.title else self.blocks
+
+    def place(self, block: Block) -> Place:
+        return self.places[block.element]
+
+    def weight(self, block: Block) -> float:
+        return self.place(block).weight * self.own_weights[block]
+
+    def reach(self, way: Iterable, lenders: Collection[Block]) -> dict[Block, float]:
+        """What arrives at each block from the ``lenders`` before it, along or against the page."""
+        arriving, levels, inside = {}, [0.0], [None]
+        for node in way:
+            if isinstance(node, Block):
+                arriving[node] = levels[-1] * self.own_weights[node]
+                levels[-1] = max(levels[-1], node in lenders)
+            elif node is inside[-1]:
+                leaving = levels.pop() * self.places[inside.pop()].outward
+                levels[-1] = max(levels[-1], leaving)
+            else:
+                inside.append(node)
+                levels.append(levels[-1] * self.places[node].inward)
+        return arriving
+
+    def scores(self) -> list[float]:
+        """The weighted, fused ratios of each path, relative to the best."""
+        near_title, titled = self.reach(self.outline, [self.title]), set(self.titled)
+
+        def position_weight(nodes: list[Block]) -> float:
+            if lengths := [len(node.text) for node in nodes if near_title[node] >= OPEN]:
+                return PER_TITLED_PARAGRAPH * min(sum(lengths) / max(lengths), TITLED_PARAGRAPHS)
+            return 1 if nodes[0] in titled else BEFORE_TITLE
+
+        def score(nodes: list[Block]) -> float:
+            weight = self.weight(nodes[0]) * position_weight(nodes) * _plain_share(nodes)
+            return weight * _fused_ratios(nodes, _scatter(nodes))
+
+        scores = list(map(score, self.paths))
+        best = max([LEAST_BEST, *scores])
+        return [score / best for score in scores]
+
+    def reaching(self, scores: list[float], threshold: float) -> set[Block]:
+        return {node for nodes, of in zip(self.paths, scores) if of >= threshold for node in nodes}
+
+    def smoothed(self, scores: list[float], threshold: float) -> list[float]:
+        """Each path's own score, or the mean of what its nodes borrow if that is more.
+
+        A heading needs content to follow it. Between the title and the first strong path, a
+        lead is measured against one paragraph instead of all.
+        """
+        strong = self.reaching(scores, threshold)
+        lenders = strong | {self.title}
+        from_before = self.reach(self.outline, lenders)
+        from_after = self.reach(reversed(self.outline), strong)
+        leads = set(takewhile(lambda block: block not in strong, self.titled))
+        _, body = max(zip(scores, self.paths), key=lambda scored: scored[0])
+        paragraph = _fused_ratios(body, len(body)) * self.weight(body[0])
+
+        borrowed, following = {}, 0
+        for node in reversed(self.blocks):
+            level = from_before[node] + from_after[node]
+            if self.title and strong and node in leads:
+                level = max(level, _fused_ratios([node], paragraph) * self.weight(node))
+            if node.element.tag in HEADINGS:
+                level = min(level, max(following, 2 * from_after[node]))
+            borrowed[node] = following = 1 if node in lenders else min(level, 1)
+        return [
+            max(own, fmean(map(borrowed.get, nodes)) * _plain_share(nodes))
+            for nodes, own in zip(self.paths, scores)
+        ]
+
+
+def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
+    """The texts, in page order, on the paths whose smoothed score reaches ``threshold``."""
+    page = _Page(read_outline(html))
+    if not page.blocks:
+        return []
+    chosen = page.reaching(page.smoothed(page.scores(), threshold), threshold)
+    return [block.text for block in page.blocks if block in chosen]
 
 
 def extract_main_text(
@@ -92,7 +156,8 @@ def extract_main_text(
     """Add ``blocks`` to every row: the article's headings, paragraphs and list items, in order.
 
     Pages are read whole, however long or deeply nested. A null or empty page, or one with nothing
-    but furniture and links, has no blocks. A column that is named ``blocks`` is replaced.
+    but links and a little furniture, has no blocks. Paths that tie are all kept. Repeated rows all
+    stay, and an empty table gives no rows. A column that is named ``blocks`` is replaced.
     """
 
     def extract(page: bytes) -> list[str]:

@@ -1,12 +1,13 @@
-"""Reading forgiving HTML into blocks of visible text, each with its tag path."""
+"""Reading forgiving HTML into an outline of block-level elements and their visible text.
+
+Nothing is judged here. All that a browser shows as text is kept, menus and adverts included.
+"""
 
 import html
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 TOKEN = re.compile(
@@ -15,7 +16,6 @@ TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
 DECIMAL_ESCAPE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -23,25 +23,14 @@ NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # HTML elements, by how they bear on a page's text.
 RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+WITHOUT_RUNNING_TEXT = set("audio button canvas object select svg template video".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-LAYOUT = set("article aside body center div footer form html main nav td".split())
+CONTAINERS = set("article aside body center dialog div footer form html main nav".split())
+LISTS = set("dl menu ol ul".split())
 FLOW = set(
-    """address blockquote caption dd details dialog dl dt fieldset figcaption figure header hgroup
-    hr li menu ol p pre section summary table tbody tfoot th thead tr ul""".split()
-)
-FURNITURE = set(
-    """aside audio button canvas dialog footer header label menu nav object select svg template
-    video""".split()
-)
-# Words in a class, id or role that announce something other than the article.
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """address blockquote caption dd details dt fieldset figcaption figure header hgroup hr li p pre
+    section summary table tbody td tfoot th thead tr""".split()
 )
-# A class name with one of these words describes a state or topic, as in "has-sidebar".
-QUALIFIERS = set("category has no tag with without".split())
 # The open elements that a start tag ends, beside a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -51,48 +40,47 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-BLOCKS = HEADINGS | LAYOUT | FLOW
+BLOCKS = HEADINGS | CONTAINERS | LISTS | FLOW
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
-class Block(NamedTuple):
-    """A run of text between block-level tags. Equal numbers mean the same path or container."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """A block-level element, with totals of all that it holds."""
 
-    text: str
-    link_chars: int
     tag: str
-    path: int
-    container: int
-    # "article" or "main" if the block lies in such an element, else empty.
-    landmark: str
+    attributes: dict[str, str]
+    parent: "Element | None"
+    # Per tag, the children that hold text. The element's own blocks count under the empty tag.
+    children: dict[str, int] = field(default_factory=dict)
+    plain_chars: int = 0
+    blocks: int = 0
+    list_items: int = 0
 
 
 @dataclass(slots=True, eq=False)
-class _Furniture:
-    """An element whose tag or attributes say that it is not part of the article."""
+class Block:
+    """A run of text between block-level tags; ``plain_chars`` are those outside links."""
 
-    outer: "_Furniture | None"
-    certain: bool
-    heads_article: bool
-    chars: int = 0
-    has_title: bool = False
-    excluded: bool = True
+    text: str
+    plain_chars: int
+    element: Element
+    # The attributes of an inline element that holds the whole text, if there is one.
+    attributes: dict[str, str]
 
 
-class _Element(NamedTuple):
-    """An open element, with what it passes on to its content."""
+# A page in reading order. An element stands once where it opens and once where it closes.
+Outline = list[Element | Block]
 
-    tag: str = ""
-    block: str = ""
-    path: int = 0
-    container: int = 0
-    landmark: str = ""
-    in_link: bool = False
-    furniture: _Furniture | None = None
 
+class _Open(NamedTuple):
+    """An open tag, with what it passes on to its content."""
 
-def _is_excluded(furniture: _Furniture | None) -> bool:
-    return furniture is not None and furniture.excluded
+    tag: str
+    element: Element
+    inline: dict[str, str]
+    in_link: bool = False
+    shown: bool = True
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
@@ -108,105 +96,90 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str | None]]:
     yield page[position:], "", None
 
 
-def _telling_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    worded = ({w.lower().rstrip(string.digits) for w in WORD.findall(name)} for name in names)
-    return FURNITURE_WORDS & set().union(*(words for words in worded if not words & QUALIFIERS))
+def _is_shown(tag: str, attributes: dict[str, str]) -> bool:
+    hidden = "hidden" in attributes or NOT_DISPLAYED.search(attributes.get("style", ""))
+    return not (hidden or tag in WITHOUT_RUNNING_TEXT) or tag in ("html", "body", "main")
 
 
 class _Reader:
     def __init__(self):
-        self.stack, self.open_tags = [_Element()], Counter()
-        self.paths: dict[tuple, int] = {}
-        self.furniture: list[_Furniture] = []
-        self.pieces: list[tuple[int, _Element, str]] = []
-        self.boundaries = 0
+        root = Element("", {}, None)
+        self.outline: Outline = [root]
+        self.stack, self.open_tags = [_Open("", root, {})], Counter()
+        self.pieces: list[tuple[_Open, str]] = []
 
     def text(self, text: str) -> None:
-        plain = html.unescape(DECIMAL_ESCAPE.sub(r"&#\1", text)) if "&" in text else text
-        self.pieces.append((self.boundaries, self.stack[-1], plain))
+        if self.stack[-1].shown:
+            plain = html.unescape(DECIMAL_ESCAPE.sub(r"&#\1", text)) if "&" in text else text
+            self.pieces.append((self.stack[-1], plain))
+
+    def _end_block(self) -> None:
+        pieces, self.pieces = self.pieces, []
+        if pieces and (text := " ".join("".join(text for _, text in pieces).split())):
+            linked = sum(len(" ".join(text.split())) for at, text in pieces if at.in_link)
+            first, *others = (at for at, text in pieces if not text.isspace())
+            wrapping = first.inline if all(at.inline is first.inline for at in others) else {}
+            block = Block(text, len(text) - linked, first.element, wrapping)
+            self.outline.append(block)
+            self._add_to(block.element, "", block.plain_chars, 1)
+
+    @staticmethod
+    def _add_to(element: Element, tag: str, plain_chars: int, blocks: int) -> None:
+        element.children[tag] = element.children.get(tag, 0) + 1
+        element.plain_chars += plain_chars
+        element.blocks += blocks
+
+    def _close(self) -> None:
+        tag, element, *_ = self.stack.pop()
+        self.open_tags[tag] -= 1
+        if tag in BLOCKS:
+            self._end_block()
+            if not element.blocks:
+                self.outline.pop()
+                return
+            self.outline.append(element)
+            self._add_to(element.parent, tag, element.plain_chars, element.blocks)
+            element.parent.list_items += element.list_items + (tag in ("li", "dd", "dt"))
 
     def end(self, tag: str) -> None:
-        self.boundaries += tag == "p"
-        still_open = self.open_tags[tag] - 1
-        while self.open_tags[tag] > max(still_open, 0):
-            closed = self.stack.pop().tag
-            self.open_tags[closed] -= 1
-            self.boundaries += closed in BLOCKS
+        if tag == "p":
+            self._end_block()
+        still_open = max(self.open_tags[tag] - 1, 0)
+        while self.open_tags[tag] > still_open:
+            self._close()
 
     def start(self, tag: str, source: str) -> None:
         if tag in BLOCKS:
-            self.boundaries += 1
-            while (block := self.stack[-1].block) == "p" or block in IMPLIED_ENDS.get(tag, ()):
+            self._end_block()
+            while (block := self.stack[-1].element.tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self.end(block)
         elif tag == "br":
             self.text(" ")
-        if tag not in VOID and not (tag == "svg" and source.endswith("/")):
-            attributes = {key.lower(): text.strip("\"'") for key, text in ATTRIBUTE.findall(source)}
-            self.stack.append(self._element(tag, attributes, self.stack[-1]))
-            self.open_tags[tag] += 1
-
-    def _element(self, tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
-        _, block, path, container, landmark, in_link, _ = parent
+        if tag in VOID or (tag == "svg" and source.endswith("/")):
+            return
+        attributes = {key.lower(): text.strip("\"'") for key, text in ATTRIBUTE.findall(source)}
+        _, element, inline, in_link, shown = self.stack[-1]
         if tag in BLOCKS:
-            name = (attributes.get("class") or attributes.get("id")) if tag in LAYOUT else None
-            block, path = tag, self.paths.setdefault((path, tag, name), len(self.paths) + 1)
-            if tag == "article" or (tag in LAYOUT and landmark != "article"):
-                container = self.boundaries
-                landmark = tag if tag in ("article", "main") else landmark
-        in_link = in_link or (tag == "a" and "href" in attributes)
-        furniture = self._furniture(tag, attributes, parent)
-        return _Element(tag, block, path, container, landmark, in_link, furniture)
-
-    def _furniture(
-        self, tag: str, attributes: dict[str, str], parent: _Element
-    ) -> _Furniture | None:
-        around = parent.furniture
-        if around and tag in HEADINGS and around.heads_article:
-            around = around.outer
-        if around and tag in ("h1", "main"):
-            around.has_title = True
-        if tag in ("html", "body", "main") or not (attributes or tag in FURNITURE or tag == "form"):
-            return around
-        hidden = "hidden" in attributes or bool(NOT_DISPLAYED.search(attributes.get("style", "")))
-        signs = _telling_words(attributes) | ({tag} & {"form", *FURNITURE})
-        if not (signs or hidden):
-            return around
-        heads_article = signs == {"header"} and bool(parent.landmark)
-        self.furniture.append(_Furniture(around, hidden or tag in FURNITURE, heads_article))
-        return self.furniture[-1]
-
-    def _clear_page_wrappers(self) -> None:
-        """A form or oddly named element around the title and most of the text is no furniture."""
-        total = 0
-        for _, element, text in self.pieces:
-            chars = 0 if element.in_link or element.block in HEADINGS else len(text.strip())
-            total += chars
-            if element.furniture:
-                element.furniture.chars += chars
-        for inner in reversed(self.furniture):
-            if inner.outer:
-                inner.outer.chars += inner.chars
-                inner.outer.has_title |= inner.has_title
-        for inner in self.furniture:
-            wraps_page = not inner.certain and inner.has_title and 2 * inner.chars > total
-            inner.excluded = not wraps_page or _is_excluded(inner.outer)
-
-    def blocks(self) -> Iterator[Block]:
-        self._clear_page_wrappers()
-        for _, run in groupby(self.pieces, key=lambda piece: piece[0]):
-            shown = [(at, text) for _, at, text in run if not _is_excluded(at.furniture)]
-            if text := " ".join("".join(text for _, text in shown).split()):
-                linked = sum(len(" ".join(text.split())) for at, text in shown if at.in_link)
-                at = shown[0][0]
-                yield Block(text, linked, at.block, at.path, at.container, at.landmark)
-
-
-def text_blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order, with references decoded and white space evened.
-
-    Scripts, hidden elements and whatever the markup itself declares to be page furniture are left
-    out. Missing and stray end tags are tolerated, and the time taken is linear in the page's size.
+            element = Element(tag, attributes, element)
+            self.outline.append(element)
+        inline = {} if tag in BLOCKS else inline or attributes
+        in_link = in_link or (tag == "a" and "href" in attributes) or tag == "label"
+        shown = shown and _is_shown(tag, attributes)
+        self.stack.append(_Open(tag, element, inline, in_link, shown))
+        self.open_tags[tag] += 1
+
+    def finish(self) -> Outline:
+        while len(self.stack) > 1:
+            self._close()
+        self._end_block()
+        return [*self.outline, self.outline[0]]
+
+
+def read_outline(page: str) -> Outline:
+    """The non-empty blocks of a page, references decoded and white space evened, in their elements.
+
+    Scripts, hidden elements, controls and embedded objects are left out. Missing and stray end tags
+    are tolerated, and the time taken is linear in the page's size.
     """
     reader = _Reader()
     for text, tag, attributes in _tokens(page):
@@ -216,4 +189,4 @@ def text_blocks(page: str) -> list[Block]:
             reader.end(tag)
         elif tag:
             reader.start(tag, attributes)
-    return list(reader.blocks())
+    return reader.finish()

@@ -1,14 +1,19 @@
 """The pages in these tests are made up."""
 
 import html
+import math
 import re
+from collections import defaultdict
+from random import Random
+from statistics import fmean
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chartlens.llm import queries
+from chartlens.llm import main_text, queries
 from chartlens.llm.main_text import content_blocks, extract_main_text
+from chartlens.llm.markup import Block, read_outline
 from chartlens.runtime.scratch import local_frame
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import final_plan, raw_rows, rows
@@ -41,6 +46,23 @@ LAYOUTS = {
         <td class=r><h1>Title</h1>{BODY}<tr><td>{ASIDE}</table>""",
     "form around the page": f"""<form id=page><div id=menu>{ASIDE}</div>
         <div><h1><a href="/">Title</a></h1>{BODY}<ol>{MENU}</ol></div></form>""",
+    "a telling word on the article": f"""<div>{ASIDE}</div>
+        <article class="post comments-open"><h2>Title</h2>{BODY}</article><div>{ASIDE}</div>""",
+    "telling words around it": f"""<div class="content-sidebar-wrap">
+        <article class="post comments-open"><h2>Title</h2>{BODY}</article>
+        <div class="sidebar"><p>{REMARK}</div></div><div>{ASIDE}</div>""",
+    "hints in another language": f"""<article><h1>Title</h1>
+        {BODY.replace("<h2>", f'<div class="werbung"><p>{ASIDE}</div><h2>')}
+        <div id="kommentare"><h3>Kommentare</h3>{f"<p>{prose(7, 40)}" * 4}</div></article>""",
+    "comments in a section of the article": f"""<article><h1>Title</h1>
+        <div class="werbung">{ASIDE}</div>{BODY}
+        <section id="kommentare"><h2>Kommentare</h2>{f"<p>{prose(7, 40)}" * 3}</section>""",
+    "letters after the text": f"""<main><h1>Title</h1>{BODY}<h3>Letters</h3>
+        <ul>{f"<li>{prose(8, 40)}" * 4}</ul><ol>{"<li><b>Someone</b><p>Fine." * 3}</ol></main>""",
+    "a teaser in an article tag": f"""<div class=story><h1>Title</h1>{BODY}</div>
+        <article><h2>Elsewhere</h2><p>{prose(9, 40)}</article>""",
+    "an inline advert and a named header": f"""<article><div class="entry-header"><h1>Title</h1>
+        </div><span class="ad">{ASIDE}</span>{BODY}<button>Like</button></article>""",
 }
 
 
@@ -49,6 +71,92 @@ def test_the_article_is_found_in_any_layout(layout):
     assert content_blocks(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    ("passage", "blocks"),
+    [
+        (
+            f"""<section id="social-impact"><h2>Impact</h2><p>{ASIDE}</section>
+            <section id="related-work"><p>Little.</section>""",
+            ["Impact", ASIDE, "Little."],
+        ),
+        ('<h2 id="comments">Comments</h2><p>None.', ["Comments", "None."]),
+        ('<p>It is <span class="share-price">42 euros</span> today', ["It is 42 euros today"]),
+        ('<h2><a href="#s">Sub</a></h2><p>More.', ["Sub", "More."]),
+        ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
+        ('<div class="scroll"><pre>x = 1</pre></div>', ["x = 1"]),
+        ('<p>In short:<ul class="points"><li>one<li>two</ul>', ["In short:", "one", "two"]),
+        ("<figure><img><figcaption>A view</figure><blockquote><p>So.", ["A view", "So."]),
+    ],
+)
+def test_parts_of_an_article_stay_in_its_middle_and_at_its_end(container, passage, blocks):
+    for ending in ([THIRD], []):
+        text = f"<p>{FIRST}<p>{SECOND}</p>{passage}{''.join(f'<p>{last}' for last in ending)}"
+        page = f"<ul>{MENU}</ul><{container}><h1>Title</h1>{text}</{container}><p>{ASIDE}"
+        assert content_blocks(page) == ["Title", FIRST, SECOND, *blocks, *ending]
+
+
+@pytest.mark.parametrize("size", [2, 12])
+@pytest.mark.parametrize(
+    "head",
+    [
+        "<div class=head><h1>Title</h1><p>{}</div><div class=body>",
+        "<div><h1>Title</h1><p>{}</div><div>",
+        "<h1>Title</h1><div class=lead>{}</div><div class=body>",
+    ],
+)
+def test_title_and_lead_apart_from_the_paragraphs(head, size):
+    paragraphs = [prose(seed, 50) for seed in range(size)]
+    page = f"<div>{head.format(THIRD)}<p>{'<p>'.join(paragraphs)}</div></div><div>{ASIDE}</div>"
+    assert content_blocks(page) == ["Title", THIRD, *paragraphs]
+
+
+def random_page(draw: Random, ancestors: tuple = ()) -> tuple[str, list[tuple]]:
+    """Nested containers, and for each paragraph its text and the number and class of each one."""
+    page, paragraphs = "", []
+    for _ in range(draw.randint(1, 4)):
+        if len(ancestors) < 3 and draw.random() < 0.5:
+            name = draw.choice(["", "", "a", "b"])
+            inner, more = random_page(draw, (*ancestors, (draw.random(), name)))
+            page, paragraphs = f'{page}<div class="{name}">{inner}</div>', paragraphs + more
+        else:
+            tag, text = draw.choice(["p", "dd"]), prose(draw.random(), draw.choice([2, 20, 90]))
+            page, paragraphs = f"{page}<{tag}>{text}</{tag}>", [*paragraphs, (text, ancestors, tag)]
+    return page, paragraphs
+
+
+def by_definition(paragraphs: list[tuple], smooth: bool = True) -> list[str]:
+    """Ratios, smoothing and threshold, with the boundaries between all pairs multiplied out."""
+    paths = defaultdict(list)
+    for index, (_, ancestors, tag) in enumerate(paragraphs):
+        paths[*(name for _, name in ancestors), tag].append(index)
+
+    def ratio(nodes: list[int]) -> float:
+        texts, parents, _ = zip(*(paragraphs[node] for node in nodes))
+        fused = math.sqrt(len("".join(texts)) * (1 + "".join(texts).count(".")))
+        return fused / len(set(parents)) ** 0.5 / len(nodes) ** 0.25
+
+    def borrowed(node: int, lenders) -> float:
+        crossed = (set(paragraphs[node][1]) ^ set(paragraphs[other][1]) for other in lenders)
+        return max((math.prod(0.2 if name else 0.4 for _, name in c) for c in crossed), default=0)
+
+    def from_both_sides(node: int) -> float:
+        sides = ([n for n in strong if n < node], [n for n in strong if n > node])
+        return min(sum(borrowed(node, side) for side in sides), 1) * smooth
+
+    cutoff = 0.45 * max(map(ratio, paths.values()))
+    strong = {node for nodes in paths.values() if ratio(nodes) >= cutoff for node in nodes}
+    lifted = [nodes for nodes in paths.values() if fmean(map(from_both_sides, nodes)) >= 0.45]
+    return [paragraphs[node][0] for node in sorted(strong.union(*lifted))]
+
+
+def test_random_pages_match_the_definition():
+    pages = [random_page(Random(seed)) for seed in range(300)]
+    assert all(content_blocks(page) == by_definition(paragraphs) for page, paragraphs in pages)
+    assert sum(len(by_definition(some)) < len(some) for _, some in pages) > 100
+    assert sum(by_definition(some) != by_definition(some, False) for _, some in pages) > 50
+
+
 @pytest.mark.parametrize(
     "page, blocks",
     [
@@ -77,11 +185,26 @@ def test_any_soup_gives_trimmed_blocks(page):
     assert all(block and block == " ".join(block.split()) for block in content_blocks(page))
 
 
-def test_the_query_returns_each_article_without_a_shuffle(spark, sample_dir):
-    def article(page: str) -> str:
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+def article(page: str) -> str:
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+
+def test_the_sample_pages_need_no_hint(sample_dir):
+    for page in (page["html"] for page in raw_rows(sample_dir, "pages")):
+        bare = re.sub("(</?)(?:article|nav|footer|div)[^>]*", r"\1div", page)
+        assert " ".join(content_blocks(bare)) == article(page)
 
+
+def test_no_shown_text_is_dropped_but_by_its_score(sample_dir, monkeypatch):
+    page = raw_rows(sample_dir, "pages")[0]["html"]
+    shown = [node.text for node in read_outline(page) if isinstance(node, Block)]
+    assert content_blocks(page, threshold=0) == shown and "©" in shown[-1]
+    monkeypatch.setattr(main_text, "_fused_ratios", lambda nodes, among: 0)
+    assert content_blocks(LAYOUTS["no hints"]) == ["Title"]
+
+
+def test_the_query_returns_each_article_without_a_shuffle(spark, sample_dir):
     texts = {page["page_id"]: article(page["html"]) for page in raw_rows(sample_dir, "pages")}
     result = queries.page_texts(spark, sample_dir)
     expected = sorted((page_id, text, len(text)) for page_id, text in texts.items())
