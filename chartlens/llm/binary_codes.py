@@ -48,7 +48,7 @@ class Codec:
         factors = np.abs(rotated).sum(axis=2) / math.sqrt(self._bits)
         return Codes(signs, factors.astype(np.float32))
 
-    def _restore(self, codes: Codes, which: int) -> tuple[np.ndarray, np.ndarray]:
+    def restore(self, codes: Codes, which: int) -> tuple[np.ndarray, np.ndarray]:
         """Unbiased guesses of the vectors, and the variance of their noise along any axis."""
         bits = np.unpackbits(codes.signs.view(np.uint8), axis=1).reshape(-1, 2, self._bits)
         factors = codes.factors[:, which]
@@ -57,10 +57,11 @@ class Codec:
         guesses /= factors[:, None] * math.sqrt(self._bits)
         return guesses, np.maximum(factors**-2 - 1, 0) / (self._bits - 1)
 
+    def deviation(self, x_noise: np.ndarray, y_noise: np.ndarray, at: float) -> np.ndarray:
+        """The largest standard deviation of an estimate whose true cosine is ``at`` or more."""
+        return np.sqrt((x_noise + y_noise) * (1 - at**2) + x_noise * y_noise * self._bits)
+
     def estimate(self, left: Codes, right: Codes, at: float) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated cosine of each left with each right vector, and the standard deviation
-        that the estimate has at most if the true cosine is ``at`` or more."""
-        (x, x_noise), (y, y_noise) = self._restore(left, 0), self._restore(right, 1)
-        variances = np.add.outer(x_noise, y_noise) * (1 - at**2)
-        variances += np.outer(x_noise, y_noise * self._bits)
-        return x @ y.T, np.sqrt(variances)
+        """The estimated cosine of each left with each right vector, and its ``deviation``."""
+        (x, x_noise), (y, y_noise) = self.restore(left, 0), self.restore(right, 1)
+        return x @ y.T, self.deviation(x_noise[:, None], y_noise, at)

@@ -1,178 +1,198 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed exactly.
 
 1. Identical vectors collapse into one node, and each node is stored with its binary code.
-2. Random hyperplanes cut each label into cells, in as many tables as it takes for two vectors at
-   the threshold to share a cell all but surely. Only codes travel to the cells.
-3. In a cell, a pair is dismissed if even the upper confidence bound of its estimated cosine is
-   below the threshold.
-4. Vectors are fetched just for the nodes of the other pairs, whose cosines are recomputed.
+2. Random hyperplanes cut a large region into cells, in as many tables as it takes for two vectors
+   at the threshold to share a cell all but surely. Only codes travel to the cells.
+3. Where a cell is crowded, the crowd becomes a region of its own, with codes and cells around its
+   own centre. This repeats for crowds within crowds.
+4. A pair is dismissed if even the upper confidence bound of its estimate is below the threshold.
+   Only the others are recomputed from their vectors.
 
 Pairs never become rows: a task reports per node its number of links and one node that it reaches.
-A very large group of near copies would still crowd its cells. So the pairs within its dense core,
-which are sure to link, are counted at once, and only its pairs with other vectors are screened.
+The links within the core of a crowd are counted at once. Where nearly all pairs of a crowd lie
+close to the threshold, no bound can settle them together; each is then estimated exactly once.
 """
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType, StructType
-
-from chartlens.llm.binary_codes import Codec, Codes, unit_rows
-from chartlens.llm.dense_cores import NO_CORE, Cores, find_cores
-from chartlens.llm.linking import Forest, into_blocks, into_tiles, label_components
-from chartlens.llm.tasks import list_column, matrix
+from pyspark.sql.types import StructType
+
+from chartlens.functions.columns import indexes_below
+from chartlens.llm.binary_codes import unit_rows
+from chartlens.llm.crowds import OPEN_SPACE, Ball, ball_around, distinct_balls, visits
+from chartlens.llm.link_search import CODE_COLUMNS, CORE, GUEST, MAX_PLANES, LinkSearch
+from chartlens.llm.linking import into_blocks, into_tiles, label_components
+from chartlens.llm.tasks import matrix
 from chartlens.primitives.joins import HotKeys, salted_join
-from chartlens.runtime.scratch import materialize, release
+from chartlens.primitives.ranking import top_rows
+from chartlens.runtime.scratch import materialize, pin, release
 
-CODE_COLUMNS = "dimensions int, signs array<long>, factors array<float>, cells array<int>, core int"
-MAX_PLANES = 31
-COMPONENTS_AT_A_TIME = 1 << 18
+REGION = ["label", "dimensions", "ball"]
+CODES = ["node", "dimensions", "signs", "factors", "offset"]
+LINKS = "node long, links long, root long"
+# A cell is crowded with this many times the rows that it is meant to have.
+CROWDING = 4
+# Each of so many rounds looks at so many vectors from so many of the fullest cells. That bounds
+# what is collected and broadcast; a crowd that is left over only costs more work.
+MAX_ROUNDS, CELLS_PER_ROUND, SCOUTS_PER_CELL = 4, 128, 96
 
 
-@dataclass(frozen=True)
-class LinkSearch:
-    """What counts as a link, and the steps that tasks take to find the links.
+def _comparable(vector: Column, label: Column) -> Column:
+    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+    return label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
 
-    A pair at the threshold shares no cell with probability ``miss_rate``, and is dismissed only if
-    its estimate is over ``confidence`` standard deviations too low. Closer pairs are safer still.
-    """
 
-    threshold: float = 0.98
-    miss_rate: float = 1e-6
-    confidence: float = 6.0
-    cell_rows: int = 512
-    block_rows: int = 1024
-    seed: int = 0
-    _codecs: dict[int, Codec] = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
-            raise ValueError("The threshold and the miss rate must lie between 0 and 1")
-
-    def _codec(self, dimensions: int) -> Codec:
-        if dimensions not in self._codecs:
-            self._codecs[dimensions] = Codec(dimensions, self.seed)
-        return self._codecs[dimensions]
-
-    def tables(self, planes: int) -> int:
-        """How many tables of so many hyperplanes keep to the miss rate."""
-        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss_rate, apart)) if planes else 1
-
-    def _cells(self, units: np.ndarray, planes: int) -> np.ndarray:
-        shape = self.tables(planes), units.shape[1], planes
-        normals = np.random.default_rng([self.seed, 1]).standard_normal(shape)
-        weights = 1 << np.arange(planes, dtype=np.int32)
-        return np.stack([(units @ table > 0) @ weights for table in normals], axis=1)
-
-    def encode(self, batches, cores: Cores):
-        """Turn ``vector`` and ``planes`` into the ``CODE_COLUMNS``."""
-        for batch in batches:
-            batch = batch.append_column("dimensions", pc.list_value_length(batch["vector"]))
-            kinds = np.column_stack([batch["dimensions"], batch["planes"]])
-            for dimensions, planes in np.unique(kinds, axis=0).tolist():
-                alike = batch.filter((kinds == (dimensions, planes)).all(axis=1))
-                units = unit_rows(matrix(alike["vector"]))
-                codes = self._codec(dimensions).encode(units)
-                yield (
-                    alike.drop_columns(["vector", "planes"])
-                    .append_column("signs", list_column(codes.signs))
-                    .append_column("factors", list_column(codes.factors))
-                    .append_column("cells", list_column(self._cells(units, planes)))
-                    .append_column("core", pa.array(cores.assign(units)))
-                )
-
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The nodes of undecided pairs, each with a bit per such node that marks its ``partners``.
-
-        A pair is left to the first table in which it shares a cell, so it is counted once.
-        """
-        tile = tile.sort_by("node")
-        codes, sides = Codes(matrix(tile["signs"]), matrix(tile["factors"])), np.array(tile["side"])
-        left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        codec = self._codec(tile["dimensions"][0].as_py())
-        cosines, deviations = codec.estimate(codes.take(left), codes.take(right), self.threshold)
-        undecided = cosines + self.confidence * deviations >= self.threshold
-        in_core = np.array(tile["core"]) != NO_CORE
-        undecided &= ~np.outer(in_core[left], in_core[right])
-        a, b = np.nonzero(undecided if sides.any() else np.triu(undecided, 1))
-        a, b = left[a], right[b]
-        for cells in matrix(tile["earlier_cells"]).T:
-            first_meeting = cells[a] != cells[b]
-            a, b = a[first_meeting], b[first_meeting]
-
-        involved = np.union1d(a, b)
-        marks = np.zeros((len(involved), len(involved)), bool)
-        marks[np.searchsorted(involved, a), np.searchsorted(involved, b)] = True
-        partners = list_column(np.packbits(marks, axis=1).view(np.int8))
-        return tile.select(["tile", "node"]).take(involved).append_column("partners", partners)
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Per node with exact links in a screened tile: how many vectors they reach, and a root."""
-        tile = tile.sort_by("node")
-        units, copies = unit_rows(matrix(tile["vector"])), np.array(tile["copies"])
-        pairs = np.argwhere(np.unpackbits(matrix(tile["partners"]).view(np.uint8), axis=1))
-        forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-        portions = math.ceil(len(pairs) * units.shape[1] / COMPONENTS_AT_A_TIME)
-        for portion in np.array_split(pairs, portions):
-            cosines = np.einsum("ij,ij->i", units[portion[:, 0]], units[portion[:, 1]])
-            linked = portion[cosines >= self.threshold]
-            np.add.at(links, linked.ravel(), copies[linked[:, ::-1].ravel()])
-            forest.link(*linked.T)
-        found = {"node": tile["node"], "links": links, "root": tile["node"].take(forest.roots())}
-        return pa.table(found).filter(links > 0)
+def _with_fields(frame: DataFrame, fields: str) -> StructType:
+    return StructType([*frame.schema, *StructType.fromDDL(fields)])
 
 
-def _comparable(vector: Column, label: Column) -> Column:
-    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
-    return label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+def _alike(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    kinds = np.column_stack([batch[name] for name in columns])
+    for kind in np.unique(kinds, axis=0):
+        yield kind.tolist(), batch.filter((kinds == kind).all(axis=1))
 
 
-def _coded(classes: DataFrame, search: LinkSearch) -> DataFrame:
-    labels = HotKeys(classes.groupBy("label").count(), ["label"], rows_per_slice=search.cell_rows)
-    planes = F.least(F.ceil(F.log2("cells")), F.lit(MAX_PLANES))
-    cores = find_cores(classes, search.threshold, search.cell_rows)
-    passed_on = ["node", "label", "copies"]
-    schema = StructType([*classes.select(passed_on).schema, *StructType.fromDDL(CODE_COLUMNS)])
-    return (
-        labels.with_slices(classes.select(*passed_on, "vector"), ["label"], "cells")
-        .select(*passed_on, "vector", planes.alias("planes"))
-        .mapInArrow(lambda batches: search.encode(batches, cores), schema)
+def _placed(nodes: DataFrame, balls: Sequence[Ball], reach: float) -> DataFrame:
+    """A row per node and ``ball`` in which it is at home or a ``guest``."""
+    in_open_space = nodes.withColumns({"ball": F.lit(OPEN_SPACE), "guest": F.lit(False)})
+
+    def place(batches):
+        for _, alike in (some for batch in batches for some in _alike(batch, "dimensions")):
+            units, spaces = unit_rows(matrix(alike["vector"])), np.array(alike["space"])
+            for number, rows, guests in visits(units, spaces, balls, reach):
+                numbered = alike.take(rows).append_column("ball", np.full(len(rows), number, "i4"))
+                yield numbered.append_column("guest", guests)
+
+    if not balls:
+        return in_open_space
+    return materialize(nodes.mapInArrow(place, in_open_space.schema), "placed-vectors")
+
+
+def _coded(nodes: DataFrame, balls: Sequence[Ball], search: LinkSearch) -> DataFrame:
+    """Stored ``CODE_COLUMNS`` per node and region. Only central nodes keep their vector."""
+
+    def encode(batches):
+        kinds = (of for batch in batches for of in _alike(batch, "ball", "planes", "dimensions"))
+        for (ball, planes, _), alike in kinds:
+            centre = 0 if ball == OPEN_SPACE else balls[ball].centre
+            units, guests = unit_rows(matrix(alike["vector"])), np.array(alike["guest"])
+            passed_on = dict(zip(alike.column_names, alike.columns))
+            yield pa.record_batch(passed_on | search.encode(units, centre, guests, planes))
+
+    placed = _placed(nodes, balls, search.reach)
+    large = HotKeys(placed.groupBy(REGION).count(), REGION, rows_per_slice=search.cell_rows)
+    sized = large.with_slices(placed, REGION, "planes").withColumn(
+        "planes", F.least(F.ceil(F.log2("planes")), F.lit(MAX_PLANES))
+    )
+    coded = sized.mapInArrow(encode, _with_fields(sized, CODE_COLUMNS))
+    coded = materialize(coded.withColumn("vector", F.when(coded.central, coded.vector)), "codes")
+    release(placed)
+    return coded
+
+
+def _crowds(coded: DataFrame, nodes: DataFrame, search: LinkSearch) -> list[Ball]:
+    """Balls for the crowded cells of the first table. The middle of a ball counts as a cell too."""
+    may_crowd = (F.size("cells") > 0) | (F.col("ball") != OPEN_SPACE)
+    members = coded.where(may_crowd & (F.col("flags").bitwiseAND(GUEST | CORE) == 0)).select(
+        F.xxhash64("space", "ball", F.get("cells", 0)).alias("cell"), "node", "offset"
     )
+    crowded = members.groupBy("cell").count().where(F.col("count") > CROWDING * search.cell_rows)
+    fullest = pin(crowded.orderBy(F.desc("count"), "cell").limit(CELLS_PER_ROUND))
+    if fullest.isEmpty():
+        return []
+    inside = members.join(F.broadcast(fullest), "cell")
+    drawn = top_rows(inside, ["cell"], [F.xxhash64("node")], SCOUTS_PER_CELL)
+    scouts = nodes.join(F.broadcast(drawn), "node").drop("label").toArrow()
+    found = [
+        ball_around(space, unit_rows(matrix(of["vector"])), np.median(of["offset"]), search.reach)
+        for (_, _, space), of in _alike(scouts, "count", "cell", "space")
+    ]
+    return distinct_balls([ball for ball in reversed(found) if ball])
+
+
+def coded_by_region(nodes: DataFrame, search: LinkSearch) -> DataFrame:
+    """The codes of stored nodes, after their crowds have been split off round by round."""
+    nodes = nodes.select("node", "label", "copies", "vector", F.size("vector").alias("dimensions"))
+    nodes, balls = nodes.withColumn("space", F.xxhash64("label", "dimensions")), []
+    coded = _coded(nodes, balls, search)
+    for _ in range(MAX_ROUNDS):
+        if not (inner := _crowds(coded, nodes, search)):
+            break
+        release(coded)
+        balls = inner + balls
+        coded = _coded(nodes, balls, search)
+    return coded
 
 
 def _core_links(coded: DataFrame) -> DataFrame:
-    """Every node of a core links with all its other vectors of the same label."""
-    core = ["label", "dimensions", "core"]
-    members = coded.where(F.col("core") != NO_CORE).select("node", "copies", *core)
-    totals = members.groupBy(core).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
-    return salted_join(members, totals, core).selectExpr("node", "total - copies AS links", "root")
+    """Every node of a core links with all its other vectors."""
+    members = coded.where(F.col("flags") == CORE).select("node", "copies", *REGION)
+    cores = members.groupBy(REGION).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return salted_join(members, cores, REGION).selectExpr("node", "total - copies AS links", "root")
+
+
+def central_tiles(coded: DataFrame, block_rows: int) -> DataFrame:
+    """The central nodes in tiles of two blocks, in which any two that share no flag meet once."""
+    members = coded.where("central").select("label", "ball", *CODES, "flags", "copies", "vector")
+    rows = F.greatest(block_rows * F.least(128 / F.col("dimensions"), F.lit(1)), F.lit(1))
+    kind = F.struct("flags", F.ceil(F.col("count") / rows).alias("blocks"))
+    blocks_by_flags = F.map_from_entries(F.collect_list(kind))
+    regions = materialize(
+        members.groupBy(*REGION, "flags")
+        .count()
+        .groupBy(REGION)
+        .agg(blocks_by_flags.alias("blocks"), F.sum("count").alias("count")),
+        "central-blocks",
+    )
+    flags, index = F.col("flags"), F.pmod(F.xxhash64("node"), F.col("blocks")[F.col("flags")])
+    own, other = F.array(flags, index), F.array("other_flags", "other_index")
+    side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
+    return (
+        HotKeys(regions, REGION)
+        .join(members, regions, REGION)
+        .select("*", F.explode("blocks").alias("other_flags", "other_blocks"))
+        .where(flags.bitwiseAND(F.col("other_flags")) == 0)
+        .withColumn("other_index", F.explode(indexes_below(F.col("other_blocks"))))
+        .select(
+            F.struct(*REGION, F.least(own, other), F.greatest(own, other)).alias("tile"),
+            side.cast("byte").alias("side"),
+            *[*CODES, "flags", "copies", "vector"],
+        )
+    )
 
 
-def _links(classes: DataFrame, search: LinkSearch) -> DataFrame:
-    """Stored rows of ``node``, ``links`` and ``root``, per tile or core in which a node links."""
-    coded = materialize(_coded(classes, search), "codes")
+def outer_tiles(coded: DataFrame, block_rows: int) -> DataFrame:
+    """The codes of the outer nodes, in a tile per cell or per two blocks of a crowded cell."""
     members = coded.select("*", F.posexplode("cells").alias("table", "cell")).select(
-        F.struct("label", "dimensions", "table", "cell").alias("bucket"),
+        F.struct(*REGION, "table", "cell").alias("bucket"),
         F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
-        *["node", "dimensions", "signs", "factors", "core"],
-    )
-    tiles = into_tiles(into_blocks(members, search.block_rows, settled=F.col("core") != NO_CORE))
-    screened = StructType([*tiles.select("tile", "node").schema])
-    links = materialize(
-        tiles.groupBy("tile")
-        .applyInArrow(lambda t: search.screen(t), screened.add("partners", ArrayType(ByteType())))
-        .join(classes.select("node", "vector", "copies"), "node")
-        .groupBy("tile")
-        .applyInArrow(lambda t: search.confirm(t), "node long, links long, root long")
-        .union(_core_links(coded)),
-        "vector-links",
+        F.col("flags").bitwiseAND(GUEST).alias("flags"),
+        *CODES,
     )
+    return into_tiles(into_blocks(members, block_rows, settled=F.col("flags") == GUEST))
+
+
+def _links(classes: DataFrame, search: LinkSearch) -> DataFrame:
+    """Stored rows of ``node``, ``links`` and ``root``, per tile or core in which a node links."""
+    coded = coded_by_region(classes, search)
+    central = central_tiles(coded, search.block_rows).groupBy("tile")
+    links = central.applyInArrow(lambda t: search.compare(t), LINKS).union(_core_links(coded))
+    if not coded.where(F.size("cells") > 0).isEmpty():
+        tiles = outer_tiles(coded, min(search.block_rows, CROWDING * search.cell_rows))
+        screened = _with_fields(tiles.select("tile", "node"), "partners array<byte>")
+        links = links.union(
+            tiles.groupBy("tile")
+            .applyInArrow(lambda t: search.screen(t), screened)
+            .join(classes.select("node", "vector", "copies"), "node")
+            .groupBy("tile")
+            .applyInArrow(lambda t: search.confirm(t), LINKS)
+        )
+    links = materialize(links, "vector-links")
     release(coded)
     return links
 
@@ -191,7 +211,8 @@ def near_duplicate_vectors(
     that are null, empty or zero, or hold a null or non-finite value, link with nothing.
 
     A component is named by its smallest id, which is the one that is kept; a null id is kept only
-    if there is no other. Repeated rows link with each other. Other columns are ignored.
+    if there is no other. Repeated rows link with each other. Other columns are ignored, and an
+    empty table gives no rows.
     """
     values, group = embeddings[vector], embeddings[label] if label else F.lit(0)
     digest = F.struct(*(F.xxhash64(F.lit(half), group, values).alias(half) for half in "ab"))

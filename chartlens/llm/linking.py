@@ -32,6 +32,14 @@ class Forest:
             a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
             np.minimum.at(self._parent, b, a)
 
+    def link_marked(self, left: np.ndarray, right: np.ndarray, marks: np.ndarray) -> None:
+        """Link the marked pairs without listing them: each pass joins every set to some other."""
+        while (marks := marks & (self.roots(left)[:, None] != self.roots(right))).any():
+            rows, columns = marks.any(axis=1), marks.any(axis=0)
+            self.link(left[rows], right[marks[rows].argmax(axis=1)])
+            if len(np.unique(self.roots(right[columns]))) > 1:
+                self.link(left[marks[:, columns].argmax(axis=0)], right[columns])
+
 
 def _with_blocks(members: DataFrame, counted: DataFrame, block_rows: int, name: str) -> DataFrame:
     crowded = HotKeys(counted.groupBy("bucket").count(), ["bucket"], rows_per_slice=block_rows)

@@ -1,13 +1,20 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from chartlens.llm import queries
 from chartlens.llm.binary_codes import Codec, unit_rows
-from chartlens.llm.dense_cores import NO_CORE, find_cores
-from chartlens.llm.embedding_dedup import LinkSearch, near_duplicate_vectors
+from chartlens.llm.embedding_dedup import (
+    central_tiles,
+    coded_by_region,
+    near_duplicate_vectors,
+    outer_tiles,
+)
+from chartlens.llm.link_search import CORE, GUEST, OUTER, LinkSearch
 from chartlens.llm.linking import into_blocks, into_tiles
-from chartlens.runtime.scratch import local_frame
+from chartlens.runtime.scratch import local_frame, materialize
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import raw_rows, rows
 
@@ -29,6 +36,16 @@ def at_cosine(draw, units, cosines):
     return cosines * units + np.sqrt(1 - cosines**2) * aside
 
 
+def around(draw, centre, size: int, cosines):
+    return at_cosine(draw, np.repeat(centre, size, axis=0), cosines)
+
+
+def as_nodes(spark, vectors, labels=0):
+    columns = {"node": np.arange(len(vectors)), "vector": vectors.tolist()}
+    columns |= {"label": np.resize(labels, len(vectors)), "copies": [1] * len(vectors)}
+    return materialize(spark.createDataFrame(pa.table(columns)), "nodes")
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     table = [row.values() for row in raw_rows(sample_dir, "embeddings")]
     assert rows(queries.embedding_groups(spark, sample_dir)) == brute_force(*zip(*table))
@@ -44,7 +61,7 @@ def test_recall_is_complete_with_many_cells_and_a_crowd_of_near_copies(spark, sa
     labels, ids = [label % 2 for label in labels], draw.permutation(len(vectors)).tolist()
 
     table = local_frame(spark, zip(ids, vectors.tolist(), labels), SCHEMA)
-    search = LinkSearch(cell_rows=50, block_rows=100)
+    search = LinkSearch(cell_rows=20, block_rows=100)
     expected = brute_force(ids, vectors, labels)
     assert sum(links for _, links, *_ in expected) > 10_000
     assert rows(near_duplicate_vectors(table, label="label", search=search)) == expected
@@ -60,13 +77,64 @@ def test_dense_cores_with_fringes_neighbours_and_mixed_labels(spark, salting):
     labels, ids = draw.choice(2, len(vectors)).tolist(), draw.permutation(len(vectors)).tolist()
 
     table = local_frame(spark, zip(ids, vectors.tolist(), labels), SCHEMA)
-    cores = find_cores(table.withColumnRenamed("embedding", "vector"), 0.98, 60).assign(tight)
-    assert len(set(cores) - {NO_CORE}) > 1
-    search = LinkSearch(cell_rows=60, block_rows=40)
+    search = LinkSearch(cell_rows=16, block_rows=40)
+    cores = coded_by_region(as_nodes(spark, vectors, labels), search).where(f"flags = {CORE}")
+    assert len(set(rows(cores, "ball"))) > 2
     found = near_duplicate_vectors(table, label="label", search=search)
     assert rows(found) == brute_force(ids, vectors, labels)
 
 
+@pytest.mark.parametrize(("dimensions", "threshold"), [(3, 0.9995), (6, 0.99), (48, 0.98)])
+def test_crowds_within_crowds_lose_no_link_at_their_edges(spark, dimensions, threshold):
+    draw = np.random.default_rng(dimensions)
+    centre = unit_rows(draw.standard_normal((1, dimensions)))
+    wide = around(draw, centre, 900, draw.uniform(0.7, 1, 900))
+    inner = around(draw, wide[:1], 500, draw.uniform(0.97, 1, 500))
+    innermost = around(draw, inner[:1], 200, draw.uniform(0.9995, 1, 200))
+    borderline = at_cosine(draw, wide[::3], threshold + draw.uniform(-1e-4, 1e-4, 300))
+    vectors = np.vstack([wide, inner, innermost, borderline])
+    search = LinkSearch(threshold, cell_rows=16, block_rows=150)
+
+    coded = rows(coded_by_region(as_nodes(spark, vectors), search), "ball", "flags")
+    assert len({ball for ball, _ in coded}) > 2 and {0, GUEST, OUTER} <= {f for _, f in coded}
+    ids, labels = list(range(len(vectors))), [0] * len(vectors)
+    table = local_frame(spark, zip(ids, vectors.tolist(), labels), SCHEMA)
+    found = rows(near_duplicate_vectors(table, search=search))
+    assert found == brute_force(ids, vectors, labels, threshold)
+
+
+def test_vectors_with_a_common_direction_are_shuffled_nearly_in_proportion(spark):
+    draw, search = np.random.default_rng(4), LinkSearch(cell_rows=64)
+    vectors = around(draw, unit_rows(draw.standard_normal((1, 64))), 16_000, 0.85)
+
+    def tile_rows(size: int) -> int:
+        coded = coded_by_region(as_nodes(spark, vectors[:size]), search)
+        return central_tiles(coded, 256).count() + outer_tiles(coded, 256).count()
+
+    assert tile_rows(16_000) < 2.5 * tile_rows(8000)
+
+
+def test_each_pair_of_a_crowd_at_the_threshold_is_estimated_once(spark):
+    draw = np.random.default_rng(5)
+    vectors = around(draw, unit_rows(draw.standard_normal((1, 64))), 3000, 0.992)
+    coded = coded_by_region(as_nodes(spark, vectors), LinkSearch(cell_rows=64))
+    sizes = central_tiles(coded, 1000).groupBy("tile").pivot("side", [-1, 0, 1]).count().fillna(0)
+    pairs = sum(left * right + math.comb(own, 2) for _, left, own, right in sizes.collect())
+    assert pairs == math.comb(3000, 2) and outer_tiles(coded, 1000).isEmpty()
+
+
+def test_codes_around_its_centre_tell_a_crowd_apart():
+    draw, search = np.random.default_rng(6), LinkSearch()
+    crowd = around(draw, unit_rows(draw.standard_normal((1, 64))), 400, 0.85)
+
+    def undecided(centre) -> int:
+        codes = search.encode(crowd, centre, np.zeros(400, bool), planes=0)
+        tile = pa.table(codes | {"side": [0] * 400, "dimensions": [64] * 400})
+        return sum(marks.sum() for *_, marks in search.undecided(tile))
+
+    assert undecided(crowd.mean(axis=0)) < 200 and undecided(0) > 40_000
+
+
 def test_the_tiles_of_a_core_grow_only_with_its_size(spark):
     members = spark.range(10_003).selectExpr("id AS node", "0 AS bucket")
     tiles = into_tiles(into_blocks(members, 100, settled=members["node"] >= 3))
