@@ -9,7 +9,8 @@ An event has these columns:
   ``regenerate`` discard its text and start over with their own, and ``delete`` withdraws it.
 - ``role`` and ``text``: either may be null. The last role given counts.
 
-A conversation is handled in parts of a fixed number of turns, so none is too long for a task.
+A conversation is handled in parts of a fixed number of turns, so none is too long for a task. Where
+many messages claim the same turn, or none, a part is cut further into pieces of as many messages.
 """
 
 import re
@@ -20,11 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.columns import ColumnOrName, as_column, map_codes
+from chartlens.primitives.joins import HotKeys
+from chartlens.primitives.ranking import number_rows
+from chartlens.runtime.scratch import materialize, release
 
 TURNS_PER_PART = 128
 EVENTS_PER_RUN = 1024
 RESTARTS = ("message", "edit", "regenerate", "delete")
 PART = ["conv_id", "part"]
+PIECE = [*PART, "piece"]
 MESSAGE = [*PART, "turn", "message_id"]
 
 
@@ -126,14 +131,7 @@ def _folded(*order: ColumnOrName) -> Column:
     return F.aggregate(history, nothing, _followed_by).alias("change")
 
 
-def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The messages as their last event left them: ``conv_id, part, turn, role, text``.
-
-    Events may come in any order, and one that was logged twice counts once. A null ``seq`` comes
-    first; at equal ``seq``, deltas come last and otherwise the texts decide. Events of a null or
-    unknown kind are skipped. A null role or text reads as empty, and nulls in the three keys are
-    values like any other. Other columns are ignored.
-    """
+def _changes(events: DataFrame, turns_per_part: int) -> DataFrame:
     kind, is_delta = F.col("kind"), F.col("kind") == "delta"
     change = F.struct(
         (~is_delta).alias("restarts"),
@@ -142,21 +140,35 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         F.coalesce("text", F.lit("")).alias("text"),
     )
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    return events.where(is_delta | kind.isin(*RESTARTS)).select(
+        "conv_id", part, "turn", "message_id", "seq", change.alias("change")
+    )
+
+
+def _messages(changes: DataFrame) -> DataFrame:
     return (
-        events.where(is_delta | kind.isin(*RESTARTS))
-        .select("conv_id", part, "turn", "message_id", "seq", change.alias("change"))
-        .repartition(*PART)
-        .groupBy(*MESSAGE, F.floor(F.col("seq") / EVENTS_PER_RUN).alias("run"))
+        changes.groupBy(*MESSAGE, F.floor(F.col("seq") / EVENTS_PER_RUN).alias("run"))
         .agg(_folded("seq", ~F.col("change.restarts")))
         .groupBy(*MESSAGE)
         .agg(_folded("run"))
         .where(~F.col("change.deleted"))
-        .select(*PART, "turn", F.coalesce("change.role", F.lit("")).alias("role"), "change.text")
+        .select(*MESSAGE, F.coalesce("change.role", F.lit("")).alias("role"), "change.text")
     )
 
 
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The messages as their last event left them: ``conv_id, part, turn, message_id, role, text``.
+
+    Events may come in any order, and one that was logged twice counts once. A null ``seq`` comes
+    first; at equal ``seq``, deltas come last and otherwise the texts decide. Events of a null or
+    unknown kind are skipped. A null role or text reads as empty, and nulls in the three keys are
+    values like any other. Other columns are ignored.
+    """
+    return _messages(_changes(events, turns_per_part).repartition(*MESSAGE))
+
+
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per part of a conversation: ``conv_id, part, n_turns, text, loss_spans``.
+    """One row per piece of a conversation: ``conv_id, part, piece, n_turns, text, loss_spans``.
 
     Messages are ordered by turn, then role, then text. Those without a turn form the null part,
     which follows all others. A loss span is the ``start`` (from 0) and ``length``, in code points,
@@ -170,7 +182,7 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
             "closing": template.closing(role),
         }
     ).withColumn("whole", F.concat("opening", "body", "closing"))
-    so_far = Window.partitionBy(*PART).orderBy("turn", "role", "text")
+    so_far = Window.partitionBy(*PIECE).orderBy("turn", "role", "text")
     end = F.sum(F.length("whole")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     start = F.col("end") - F.length("closing") - F.length("body")
     span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
@@ -178,7 +190,7 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     spans = F.sort_array(F.collect_list(F.when(role.isin(*template.trained_roles), span)))
     return (
         marked.withColumn("end", end)
-        .groupBy(*PART)
+        .groupBy(*PIECE)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(in_order, "").alias("text"),
@@ -190,5 +202,71 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
 def format_chats(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """``render`` the ``final_messages`` of an event log. The events are shuffled once."""
-    return render(final_messages(events, turns_per_part), template)
+    """``render`` the ``final_messages`` of an event log; ``whole`` marks a conversation's only row.
+
+    A row has at most ``turns_per_part`` messages, each kept whole however long. The events of a
+    conversation that fits one row are shuffled once. An empty log gives no rows.
+    """
+
+    def in_one_row(changes: DataFrame) -> DataFrame:
+        messages = _messages(changes.repartition(*PART)).withColumn("piece", F.lit(0).cast("long"))
+        return render(messages, template).withColumn("whole", F.lit(True))
+
+    def in_pieces(changes: DataFrame) -> DataFrame:
+        numbered = number_rows(_messages(changes), PART, ["turn", "role", "text", "message_id"])
+        messages = numbered.withColumn("piece", F.expr(f"(place - 1) DIV {turns_per_part}"))
+        return render(messages, template).withColumn("whole", F.lit(False))
+
+    changes = _changes(events, turns_per_part).withColumn("key", F.struct("conv_id"))
+    part = F.struct("part")
+    is_long = (F.count("*") > turns_per_part) | (F.min(part) != F.max(part))
+    long_ones = materialize(
+        changes.groupBy("key", *MESSAGE[1:])
+        .count()
+        .groupBy("key")
+        .agg(is_long.alias("is_long"), F.sum("count").alias("count"))
+        .where("is_long"),
+        "long-conversations",
+    )
+    if long_ones.isEmpty():
+        release(long_ones)
+        return in_one_row(changes)
+    hot = HotKeys(long_ones, ["key"])
+    short, long = (hot.join(changes, long_ones, ["key"], how) for how in ("left_anti", "left_semi"))
+    return in_one_row(short).union(in_pieces(long))
+
+
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per conversation, sizes and digests of the turns and of the masked text that its rows hold.
+
+    Set against the same digests of the source, they prove that nothing was lost or faked. Each row
+    is read on its own; a digest is sequential, so the bytes of a longer conversation are gathered.
+    """
+    line_end = F.lit("\n")
+    lines = F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end))
+    read = formatted.withColumn("turns", template.read_turns("text")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("said"),
+        F.array_join(template.read_masked("text", "loss_spans"), "").alias("trained"),
+        F.struct(F.isnull("part"), "part", "piece").alias("order"),
+        "whole",
+    )
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("order", name)))[name], "")
+
+    gathered = (
+        read.where("NOT whole")
+        .groupBy("conv_id")
+        .agg(F.sum("n_turns"), F.sum("formatted_chars"), joined("said"), joined("trained"))
+    )
+    return read.where("whole").drop("order", "whole").union(gathered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

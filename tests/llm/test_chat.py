@@ -1,10 +1,12 @@
 """The chat turns in these tests are made up."""
 
+import hashlib
 import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from chartlens.llm.chat import ChatTemplate, final_messages, format_chats
+from chartlens.llm.chat import ChatTemplate, final_messages, format_chats, read_back
 from chartlens.runtime.scratch import local_frame
 from tests.llm.support import with_clashing_columns
 from tests.support import final_plan, rows
@@ -61,8 +63,8 @@ def test_rendering_and_mask_by_hand(spark):
     ]
     text = r"[INST]😀 [\INST][/INST][REPLY]</s>[REPLY]a\\<\/s></s>[ROLE]tool[SAYS]b[/ROLE]"
     assert rows(format_chats(log(spark, events))) == [
-        (1, 0, 4, text, [(29, 0), (40, 8)]),
-        (None, None, 1, "[INST]c[/INST]", []),
+        (1, 0, 0, 4, text, [(29, 0), (40, 8)], True),
+        (None, None, 0, 1, "[INST]c[/INST]", [], True),
     ]
 
 
@@ -88,9 +90,54 @@ def test_hostile_texts_are_read_back_from_a_conversation_in_many_parts(spark):
     assert parts.agg(F.max("n_turns")).first()[0] == 128
 
 
+def replayed(events) -> dict:
+    """Per conversation, the roles and texts that are left when its events are applied in order."""
+    messages, conversations = {}, defaultdict(list)
+    for *key, _, kind, role, text in sorted(set(events), key=lambda event: event[3]):
+        old_role, old_text, deleted = messages.get(tuple(key), ("", "", False))
+        if kind != "delta":
+            old_text, deleted = "", kind == "delete"
+        messages[*key] = role or old_role, old_text + (text or ""), deleted
+    for (conv_id, turn, _), (role, text, deleted) in messages.items():
+        if not deleted:
+            conversations[conv_id].append((turn is None, turn, role, text))
+    return {conv_id: [said[2:] for said in sorted(of)] for conv_id, of in conversations.items()}
+
+
+def test_random_logs_match_a_plain_replay(spark, salting):
+    draw, kinds = random.Random(2), ["message", "edit", "regenerate", "delete", *["delta"] * 5]
+    roles, texts = ["user", "assistant", "tool", None], [None, "a", "</s>", "\\", "[INST", "]"]
+    events = [
+        (conv_id, turn, message_id, seq, *map(draw.choice, (kinds, roles, texts)))
+        for conv_id, turns, size in [(None, 2, 60), *((n, n, n) for n in range(1, 40))]
+        for message_id, turn in enumerate(draw.choices([None, *range(turns)], k=size))
+        for seq in draw.sample(range(3000), draw.randint(1, 6))
+    ]
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def digests(turns: list[tuple]) -> tuple:
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        return len(turns), digest(said), len(trained), digest(trained)
+
+    found = read_back(format_chats(log(spark, events + events[::7]), turns_per_part=8)).collect()
+    expected = {conv_id: digests(turns) for conv_id, turns in replayed(events).items()}
+    assert len(found) == len(expected) and {row[0]: row[1:5] for row in found} == expected
+
+
+def test_null_and_tied_turns_give_bounded_rows(spark):
+    events = [(1, n % 2 or None, n, 0, "message", "user", f"{n % 50}") for n in range(40_000)]
+    pieces = rows(format_chats(log(spark, events)), "part", "piece", "n_turns", "text")
+    assert max(n_turns for _, _, n_turns, _ in pieces) == 128
+    expected = "".join(f"[INST]{text}[/INST]" for _, text in replayed(events)[1])
+    assert "".join(text for *_, text in pieces) == expected
+
+
 def test_one_shuffle_and_no_python(spark):
     events = history(0, "user", ("message", "a"), ("delta", "b"))
-    plan = final_plan(format_chats(log(spark, events)))
+    plan = final_plan(read_back(format_chats(log(spark, events))))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
