@@ -8,6 +8,7 @@ positives explain are taken off.
 
 import math
 import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -40,9 +41,10 @@ BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 @cache
 def _letter_table() -> np.ndarray:
-    """For each code point, its lower case if it is a letter, and zero otherwise."""
+    """For each code point, its lower case if it is a letter or a mark on one, and else zero."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in characters], np.uint32)
+    codes = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else 0 for c in characters)
+    return np.fromiter(codes, np.uint32)
 
 
 def _grams(texts: Iterable[str], letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,9 +87,13 @@ class LanguageModel:
 
 
 def _hits(texts: pa.Array, masks: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, how many of its n-grams each filter reports, and how many it has."""
+    """Per text, how many of its n-grams each filter reports, and how many it has.
+
+    Marks alone, such as the one that makes a symbol an emoji, are no word.
+    """
+    texts = [text if any(map(str.isalpha, text)) else "" for text in decoded(texts)]
     hits, totals = np.zeros((len(texts), len(masks), 8)), np.zeros(len(texts))
-    for owners, hashes in _grams(decoded(texts), letters):
+    for owners, hashes in _grams(texts, letters):
         slots = list(probes(hashes, ADDRESS_BITS, PROBES))
         rows, span = slice(owners[0], owners[-1] + 1), owners[-1] + 1 - owners[0]
         offsets = (owners - owners[0]) * 256
@@ -106,8 +112,7 @@ def _gram_counts(examples: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             for language in pc.unique(batch["language"]).to_pylist():
-                # Copies of one text would pass for the habits of its language.
-                texts = pc.unique(batch["text"].filter(pc.equal(batch["language"], language)))
+                texts = batch["text"].filter(pc.equal(batch["language"], language))
                 for _, hashes in _grams(decoded(texts), letters.value):
                     grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
                     yield pa.record_batch(
@@ -155,7 +160,8 @@ def fit_language_model(
     """Learn each non-null value of ``lang`` from whole texts.
 
     Of a language with more than ``docs_per_language`` rows, about that many are drawn by a hash of
-    id and text. Null texts count as empty. A table without labelled rows gives no languages.
+    id and text. Null texts count as empty, and copies once, so the model does not depend on how
+    the table is laid out. A table without labelled rows gives no languages.
     """
     rows = docs.select(
         docs[lang].cast("string").alias("lang"),
@@ -168,7 +174,8 @@ def fit_language_model(
     language = constant(known, "map<string, struct<index: long, rows: long>>")[F.col("lang")]
     drawn = rows.where(F.pmod("lot", language["rows"]) < docs_per_language)
 
-    counts = _gram_counts(drawn.select(language["index"].alias("language"), "text"))
+    # Copies of one text would pass for the habits of its language.
+    counts = _gram_counts(drawn.select(language["index"].alias("language"), "text").distinct())
     counts = materialize(counts, "gram-counts")
     model = LanguageModel(tuple(known), _filters(counts, len(known)))
     release(counts)
@@ -200,7 +207,10 @@ def language_guess(spark: SparkSession, model: LanguageModel, text: ColumnOrName
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add the ``language_guess`` of every row as ``lang_pred`` and ``score``, replacing such."""
+    """Add the ``language_guess`` of every row as ``lang_pred`` and ``score``, replacing such.
+
+    Repeated rows all stay, and an empty table gives no rows.
+    """
     guess = language_guess(docs.sparkSession, model, text)
     return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
 

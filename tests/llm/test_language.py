@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,6 +37,48 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.98
 
 
+def test_the_model_does_not_depend_on_the_layout(spark):
+    names = list(SYLLABLES)
+    examples = [(i, prose(i % 5, 60, SYLLABLES[name]), name) for name in names for i in range(7)]
+    docs = local_frame(spark, examples + examples[:1] * 500, SCHEMA)
+    one, seven = (fit_language_model(docs.repartition(n)) for n in (1, 7))
+    assert one.languages == seven.languages and np.array_equal(one.masks, seven.masks)
+
+
+def test_scores_match_exact_sets_of_grams(spark, model):
+    def grams(text: str) -> list[str]:
+        words = [f" {word} " for word in re.findall(r"\w+", text.lower())]
+        found = (w[i : i + n] for w in words for n in (1, 3, 5) for i in range(len(w) - n + 1))
+        return [gram for gram in found if gram != " "]
+
+    counts = {
+        name: Counter(grams(f"{prose(1, 100, parts)} {prose(2, 100, parts)}"))
+        for name, parts in SYLLABLES.items()
+    }
+
+    def is_typical(gram: str, name: str) -> bool:
+        rates = {other: of[gram] / of.total() for other, of in counts.items()}
+        return rates[name] > 0 and rates[name] * language.MAX_RIVAL_RATIO >= max(rates.values())
+
+    names = list(SYLLABLES)
+    mixes = (f"{SYLLABLES[a]} {SYLLABLES[a]} {SYLLABLES[b]} zu" for a, b in zip(names, names[3:]))
+    texts = [prose(seed, 150, mix) for seed, mix in enumerate(mixes)]
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    for row in found:
+        shares = {name: np.mean([is_typical(g, name) for g in grams(row.text)]) for name in names}
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.score == pytest.approx(shares[row.lang_pred], abs=1e-3)
+
+
+def test_marks_belong_to_their_word_but_are_none_themselves(spark, model):
+    def longest_grams(text: str) -> int:
+        return len(list(language._grams([text], language._letter_table()))[-1][1])
+
+    assert longest_grams("किताबें") == longest_grams("abcdefg")
+    heart = documents(spark, [(1, "\N{HEAVY BLACK HEART}\N{VARIATION SELECTOR-16}")])
+    assert rows(identify_languages(heart, model), "lang_pred", "score") == [("und", 0)]
+
+
 def test_more_than_eight_languages(spark, model):
     docs = documents(spark, enumerate(prose(9, 8, parts).upper() for parts in SYLLABLES.values()))
     assert rows(identify_languages(docs, model), "doc_id", "lang_pred") == [*enumerate(SYLLABLES)]
