@@ -183,7 +183,10 @@ def quality_score(model: QualityModel, text: ColumnOrName) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add the ``quality_score`` of every row as ``score``, replacing a column of that name."""
+    """Add the ``quality_score`` of every row as ``score``, replacing a column of that name.
+
+    Repeated rows all stay, and an empty table gives no rows.
+    """
     return docs.withColumn("score", quality_score(model, text))
 
 

@@ -139,6 +139,7 @@ def judge_urls(
     The longest rule that fits decides, and a block beats an equally long allow. Where none fits,
     the rule is null and the verdict is ``default``. So it is for a null URL or one without ``://``,
     whose host and path are empty. Columns that have one of the four names are replaced.
+    A URL is judged whole, however long. Repeated rows all stay, and an empty table gives no rows.
 
     Lists longer than ``max_rule_chars`` take one pass over the pages for each such portion.
     """

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartlens.llm import queries
 from chartlens.llm.quality import (
+    FOLDS,
+    PENALTIES,
     FourierFeatures,
     fit_quality_model,
     isotonic_curve,
@@ -45,6 +48,38 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
         assert np.mean([(row.score - label) ** 2 for row in unseen]) < 0.08
 
 
+def test_the_fit_matches_plain_ridge_and_isotonic_regression(spark):
+    texts = [(i, (prose if i % 3 else shouting)(i, 10 + i)) for i in range(150)]
+    marks = [(i, int((i % 3 > 0) != (i % 7 == 0))) for i in range(150)]
+    docs, y = documents(spark, texts), np.array(marks)[:, 1]
+    fitted = fit_quality_model(docs, local_frame(spark, marks, LABELS))
+
+    statistics = text_statistics("text")
+    table = rows(docs.select("doc_id", statistics, F.pmod(F.hash(statistics), F.lit(FOLDS))))
+    _, measured, folds = map(np.array, zip(*table))
+    x = fitted.features(measured)
+
+    def ridge(chosen: np.ndarray, penalty: float) -> np.ndarray:
+        stacked = np.vstack([x[chosen], penalty**0.5 * np.eye(x.shape[1])])
+        return np.linalg.lstsq(stacked, np.r_[y[chosen], np.zeros(x.shape[1])])[0]
+
+    def unseen(penalty: float) -> np.ndarray:
+        return np.choose(folds, [x @ ridge(folds != fold, penalty) for fold in range(FOLDS)])
+
+    penalty = min(PENALTIES, key=lambda penalty: ((unseen(penalty) - y) ** 2).sum())
+    raw = np.round(unseen(penalty).clip(0, 1) * 500) / 500
+    steps = np.unique(raw)
+    means = {(a, b): y[(raw >= a) & (raw <= b)].mean() for a in steps for b in steps if a <= b}
+    rising = np.array(
+        [max(min(means[a, b] for b in steps[steps >= r]) for a in steps[steps <= r]) for r in raw]
+    )
+    levels = np.unique(rising)
+    pools = [raw[rising == level].mean() for level in levels]
+    expected = np.interp(x @ ridge(folds >= 0, penalty), pools, levels)
+    scores = [score for _, score in rows(score_quality(docs, fitted), "doc_id", "score")]
+    assert len(levels) > 2 and scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", " \n", shouting(500), shouting(1, 300_000), prose(501), prose(2, 300_000)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *[(None, prose(9))] * 2]))
