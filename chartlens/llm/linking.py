@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlens.primitives.components import connected_components
 from chartlens.primitives.joins import HotKeys, salted_join
-from chartlens.runtime.scratch import materialize, release
+from chartlens.runtime.scratch import materialize, release_inputs
 
 EDGES_PER_TASK = 500_000
 
@@ -96,9 +96,10 @@ def label_components(classes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").distinct(), "links")
     batch = F.pmod(F.xxhash64("a", "b"), F.lit(math.ceil(edges.count() / EDGES_PER_TASK) or 1))
     stars = materialize(edges.groupBy(batch).applyInArrow(_as_stars, "a long, b long"), "stars")
-    linked = classes.select("node", "first_id", "copies").join(connected_components(stars), "node")
+    components = connected_components(stars)
+    linked = classes.select("node", "first_id", "copies").join(components, "node")
     linked = materialize(linked, "linked")
-    release(edges, stars)
+    release_inputs(edges, stars, components)
 
     totals = linked.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")

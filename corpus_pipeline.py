@@ -1,8 +1,8 @@
 """From raw documents to training batches.
 
-Every stage works on all that the one before it kept. The first four return rows of their input
-unchanged, whatever further columns these have; null and empty texts go in the first. The two
-classifiers learn from the tables in ``sf_dir``.
+Every stage works on all that the one before it kept, and reads each text whole, however long. The
+first four return rows of their input unchanged, whatever further columns these have. An empty table
+passes every stage as an empty one. The two classifiers learn from the tables in ``sf_dir``.
 """
 
 import argparse
@@ -17,31 +17,46 @@ from chartlens.llm.quality import keep_good_quality
 from chartlens.llm.queries import language_model, quality_model, read_table
 from chartlens.llm.simhash import drop_near_duplicates
 from chartlens.llm.vocabulary import read_vocabulary
-from chartlens.runtime.scratch import materialize, release
+from chartlens.runtime.scratch import materialize, release_inputs
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or resemble none of the corpus's languages."""
+    """Drop the documents that have no letter, or resemble none of the corpus's languages.
+
+    Null and empty texts go. Repeated rows all stay or all go.
+    """
     return keep_known_languages(docs, language_model(spark, sf_dir))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no word, or are more likely poor than good."""
+    """Drop the documents that have no word, or are more likely poor than good.
+
+    Null and empty texts go, and an even chance stays. Repeated rows all stay or all go.
+    """
     return keep_good_quality(docs, quality_model(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal up to white space, keep one row with the smallest id."""
+    """Of texts that are equal up to white space, keep one row with the smallest id.
+
+    Null and empty texts are equal. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that close SimHash fingerprints link, keep one row with the smallest id."""
+    """Of texts that close SimHash fingerprints link, keep one row with the smallest id.
+
+    Null and empty texts link. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every sequence of tokens in a batch. A text without tokens gets a row but no batch."""
+    """Place every sequence of tokens in a batch. A text without tokens gets a row but no batch.
+
+    A long text is cut into several sequences. Null ids and repeated rows are packed like others.
+    """
     return pack_batches(docs, token_count(spark, read_vocabulary(), "text"))
 
 
@@ -58,8 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
-        release(previous)
+        result = stage(spark, docs, sf_dir)
+        previous, docs = docs, materialize(result, name)
+        release_inputs(previous, result)
     return docs
 
 

@@ -5,7 +5,7 @@ import corpus_pipeline
 from chartlens.llm.queries import read_table
 from chartlens.runtime.scratch import local_frame, materialize
 from tests.llm.support import with_clashing_columns
-from tests.support import raw_rows
+from tests.support import raw_rows, scratch_files
 
 FILTERS = corpus_pipeline.STAGES[:-1]
 
@@ -40,11 +40,37 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, sample_di
         assert "dedup" in name or len(gone & good) <= len(good) // 100
         docs = kept
 
+    earlier = scratch_files(spark)
     batches = corpus_pipeline.run(spark, sample_dir)
+    left = {file.parent.name.rpartition("-")[0] for file in scratch_files(spark) - earlier}
+    assert left == {"packing"}
     assert sorted(ids(batches.where("segment = 0"))) == sorted(ids(docs))
     assert batches.where(F.isnull("batch_id")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("quality_classifier", [3, 3, None]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None, None]),
+    ],
+)
+def test_every_stage_takes_odd_rows_on_its_own(spark, sample_dir, name, expected):
+    texts = {doc["doc_id"]: doc["text"] for doc in raw_rows(sample_dir, "documents")}
+    good = [texts[row["doc_id"]] for row in raw_rows(sample_dir, "labels") if row["quality"]]
+    table = [(1, None), (2, ""), (None, None), (3, good[0]), (3, good[0]), (None, good[1])]
+    table.append((4, f"{good[2][:80]}\n" * 40_000))
+    docs = with_clashing_columns(local_frame(spark, table, "doc_id long, text string"))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir), name)
+    if name == "packing":
+        assert result.where("doc_id = 4").agg(F.sum("n_tokens")).first()[0] > 500_000
+        result = result.where("segment = 0")
+    assert sorted(ids(result), key=str) == expected
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_passes_every_stage(spark, sample_dir, stage):
     docs = read_table(spark, sample_dir, "documents").limit(0)
