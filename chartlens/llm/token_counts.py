@@ -18,8 +18,8 @@ from chartlens.llm.length_table import MAX_WORD_BYTES, LengthTable
 from chartlens.llm.pre_tokens import WordEncoder, character_kinds, read_tokenizer
 from chartlens.llm.tasks import decoded, utf8
 
-# The survey reads about so many words at each of so many places, spread over the corpus.
-SURVEY_PLACES, SURVEY_WORDS = 16, 400_000
+# At so many places of the corpus, the survey reads about so many words and names so many of them.
+SURVEY_PLACES, SURVEY_WORDS, NOMINATIONS = 16, 400_000, 16_000
 # A table of this many words takes 4.5 MB, and the largest allowed one 71 MB.
 TABLE_WORDS, MAX_TABLE_WORDS = 130_000, 2_000_000
 # A full cache takes about 50 MB in each worker.
@@ -47,7 +47,7 @@ def _frequent_words(texts: DataFrame, shared: Broadcast, table_words: int) -> Le
             if (seen := seen + len(words.values)) >= SURVEY_WORDS:
                 break
         if counts:
-            found = _most_frequent(pa.concat_tables(counts), ["word"], table_words)
+            found = _most_frequent(pa.concat_tables(counts), ["word"], NOMINATIONS)
             is_short = pc.binary_length(pc.field("word")) <= MAX_WORD_BYTES
             for batch in found.filter(is_short & (pc.field("count") > 1)).to_batches():
                 yield batch.append_column("length", pa.array(encoder.lengths(batch["word"])))
