@@ -34,6 +34,8 @@ TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 ITEMS_PER_BLOCK, TERMS_PER_BLOCK, MAX_BLOCK_TERMS = 10_000, 500_000, 4_000_000
 # How many scores and postings a task works on at a time.
 CELLS_AT_A_TIME = 1 << 20
+# A scoring task names its best for every item whatever its size, so it should have many classes.
+DOCUMENTS_PER_TASK = 250_000
 CLASS_KEY = ("hash", "factor", "terms", "tfs")
 
 
@@ -199,6 +201,8 @@ def _search_block(texts: DataFrame, item_terms: DataFrame, k: int, formula: Bm25
         .withColumn("hash", F.xxhash64("hash", "factor")),
         k,
     )
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    classes = classes.coalesce(max(2 * cores, documents // DOCUMENTS_PER_TASK))
     schema = StructType().add("item_id", item_terms.schema["item_id"].dataType)
     schema = schema.add("score", LongType()).add("doc_id", texts.schema["doc_id"].dataType)
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]
