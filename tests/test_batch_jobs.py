@@ -13,6 +13,7 @@ from chartlens.operators import cleaning
 from chartlens.plans import etl
 from chartlens.plans.panels import refresh_panels
 from chartlens.queries import jobs
+from chartlens.queries.marts import track_genre_dimension
 from chartlens.queries.tables import Tables
 from chartlens.sources import marts
 from chartlens.sources.publishing import OutputFolder, read_table
@@ -117,6 +118,49 @@ def test_the_profile_counts_an_entry_without_streams_only_where_a_median_fills_i
     assert [profile.counts[name] for name in counted] == [5, 2, 2, 4]
 
 
+@pytest.fixture
+def two_markets(tmp_path) -> str:
+    lines = [line(1, "a", "2017-01-01", streams="50"), line(2, "a", "2018-01-01", streams="100")]
+    lines += [line(3, "b", "2018-01-01", streams="300"), line(4, "a", "2019-01-01", streams="150")]
+    lines += [line(5, "b", "2019-01-01", "Japan", streams="7")]
+    styles = [("a", " POP rock"), ("a", "rock"), ("b", "rock pop"), ("c", None), (None, "pop")]
+    return write_tables(
+        tmp_path,
+        chart_entries=lines,
+        track_database=[
+            {"row_id": n, "uri": link(track), "genre": of} for n, (track, of) in enumerate(styles)
+        ],
+        genre_rules=[
+            {"priority": 1, "pattern": "pop", "label": "Pop"},
+            {"priority": 2, "pattern": "rock pop", "label": "Rock"},
+        ],
+        market_codes=[{"market": "DE", "region": "Germany"}, {"market": "JP", "region": "Japan"}],
+    )
+
+
+def test_a_tracks_first_style_takes_its_exact_rule_before_an_earlier_one(spark, two_markets):
+    assert rows(track_genre_dimension(spark, two_markets)) == [
+        ("a", " POP rock", "Pop"),
+        ("b", "rock pop", "Rock"),
+        ("c", None, "Other"),
+    ]
+
+
+def test_the_job_under_other_settings_and_without_metadata(spark, two_markets):
+    figures = ("market", "year", "genre", "market_share_percent", "index_growth")
+    assert rows(jobs.etl_all_markets(spark, two_markets), *figures) == [
+        ("DE", 2018, "Pop", 25, 100),
+        ("DE", 2018, "Rock", 75, 100),
+        ("DE", 2019, "Pop", 100, 150),
+        ("JP", 2019, "Rock", 100, 100),
+    ]
+    assert rows(jobs.etl_without_track_database(spark, two_markets), *figures) == [
+        ("DE", 2017, "Other", 100, 100),
+        ("DE", 2018, "Other", 100, 800),
+        ("DE", 2019, "Other", 100, 300),
+    ]
+
+
 def test_flawed_csv_inputs_are_reported_and_set_aside(spark, tmp_path, caplog):
     # Made-up records, some of them corrupted on purpose.
     lines = ["2017-01-01,Germany,track/a,1,1000", "2018-01-01,Germany,track/a,top,3000"]

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlens import cli
+from chartlens.operators.live import slot_snapshots
 from chartlens.queries.tables import Tables
+from chartlens.sources.feeds import one_row_per_track
 from chartlens.sources.marts import MART_SCHEMAS, write_marts
 from chartlens.sources.publishing import OutputFolder, read_table
 from chartlens.sources.schemas import CHART_ENTRIES, FEED_RESPONSES, GENRE_KPIS
@@ -120,6 +122,12 @@ def test_job_without_static_inputs(messy_dir, replay, source, job, table, expect
     replay(source, job).assert_holds(table, by_sql(messy_dir, expected))
 
 
+def test_the_batch_operator_picks_the_snapshots_that_the_stream_keeps(spark, messy_dir):
+    snapshots = one_row_per_track(slot_snapshots(Tables(spark, messy_dir).responses))
+    expected = by_sql(messy_dir, "stream_listener_slots")
+    assert_same_rows(snapshots.select(*expected.column_names), expected)
+
+
 def test_genre_share_monitor(spark, messy_dir, replay):
     landing = replay("chart_entries", charts.genre_share_monitor, Tables(spark, messy_dir).tracks)
     landing.assert_holds("genre_shares", by_sql(messy_dir, "stream_genre_share"))
@@ -139,11 +147,10 @@ def test_a_displaced_answer_takes_its_genres_with_it(spark, tmp_path):
 def test_no_state_builds_up_and_an_answer_that_is_years_late_counts(spark, tmp_path, name):
     landing, kpis = Landing(spark, tmp_path, FEED_RESPONSES), frame(spark, POP_HISTORY, GENRE_KPIS)
     kpis.write.parquet(f"{tmp_path}/k")
+    pop = ("deviation", 100 - 40, pytest.approx(100 / (1 + 1.2) - 40))
     job, inputs, table, figure, before, after = {
-        "deviation": (feeds.deviation_monitor, [kpis], "deviations", "deviation", 60, 10),
-        "selection": (
-            feeds.selection_monitor, [f"{tmp_path}/k"], "genre_deviation", "deviation", 60, 10
-        ),
+        "deviation": (feeds.deviation_monitor, [kpis], "deviations", *pop),
+        "selection": (feeds.selection_monitor, [f"{tmp_path}/k"], "genre_deviation", *pop),
         "listeners": (feeds.listener_history, [], "snapshots", "track_name", "Love", "Quiet"),
         "outages": (feeds.outage_monitor, [], "spells", "failures", 1, 2),
     }[name]
