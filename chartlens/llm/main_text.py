@@ -23,7 +23,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from chartlens.llm.markup import HEADINGS, Block, Outline, read_outline
-from chartlens.llm.page_hints import OPEN, Place, block_weight, place_elements
+from chartlens.llm.page_hints import LOW, OPEN, Place, name_weight, place_elements
 from chartlens.llm.tasks import per_text
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
@@ -33,8 +33,9 @@ LEAST_BEST = 1
 # The weight of a path that begins before the title. One that follows it with no boundary between
 # weighs more with each of its first paragraphs, since a single one may be just the lead.
 BEFORE_TITLE, PER_TITLED_PARAGRAPH, TITLED_PARAGRAPHS = 0.04, 2, 3
-# A first-level heading that weighs less than this names the site or a widget.
 MIN_TITLE_WEIGHT = 0.1
+# A node with the text and punctuation of a typical paragraph borrows this much more.
+LIKENESS_GAIN = 0.5
 
 
 def _fused_ratios(nodes: list[Block], among: float) -> float:
@@ -61,16 +62,23 @@ class _Page:
     def __init__(self, outline: Outline):
         self.outline, self.places = outline, place_elements(outline)
         self.blocks = [node for node in outline if isinstance(node, Block)]
-        self.own_weights = {block: block_weight(block, self.place(block)) for block in self.blocks}
+        self.own_weights = {b: name_weight(b.element.tag, b.attributes) for b in self.blocks}
         by_path = defaultdict(list)
         for block in self.blocks:
             by_path[self.place(block).path, self.weight(block)].append(block)
         self.paths: list[list[Block]] = list(by_path.values())
 
-        headings = (block for block in self.blocks if block.element.tag == "h1")
-        titles = [block for block in headings if self.weight(block) >= MIN_TITLE_WEIGHT]
+        titles = [block for block in self.blocks if self.may_be_title(block, "h1")]
         self.title = max(titles, key=lambda block: block.element.parent.plain_chars, default=None)
-        self.titled = self.blocks[self.blocks.index(self.title) :] if self.title else self.blocks
+
+    def may_be_title(self, block: Block, tag: str) -> bool:
+        """A heading that weighs little, or a lone link outside any landmark, names the site."""
+        if block.element.tag != tag or self.weight(block) < MIN_TITLE_WEIGHT:
+            return False
+        return block.element.parent.plain_chars > 0 or self.place(block).in_landmark
+
+    def since(self, block: Block | None) -> list[Block]:
+        return self.blocks[self.blocks.index(block) :] if block else self.blocks
 
     def place(self, block: Block) -> Place:
         return self.places[block.element]
@@ -95,7 +103,7 @@ class _Page:
 
     def scores(self) -> list[float]:
         """The weighted, fused ratios of each path, relative to the best."""
-        near_title, titled = self.reach(self.outline, [self.title]), set(self.titled)
+        near_title, titled = self.reach(self.outline, [self.title]), set(self.since(self.title))
 
         def position_weight(nodes: list[Block]) -> float:
             if lengths := [len(node.text) for node in nodes if near_title[node] >= OPEN]:
@@ -116,25 +124,31 @@ class _Page:
     def smoothed(self, scores: list[float], threshold: float) -> list[float]:
         """Each path's own score, or the mean of what its nodes borrow if that is more.
 
-        A heading needs content to follow it. Between the title and the first strong path, a
-        lead is measured against one paragraph instead of all.
+        The more a node reads like a paragraph of the best path, the more it makes of what it
+        borrows; between the title and the first strong path, that alone makes it the lead. A
+        heading shares the fate of what follows it.
         """
         strong = self.reaching(scores, threshold)
-        lenders = strong | {self.title}
+        opening = list(takewhile(lambda block: block not in strong, self.since(self.title)))
+        subtitles = (block for block in reversed(opening) if self.may_be_title(block, "h2"))
+        title = self.title or next(subtitles, None)
+        leads = set(opening) & set(self.since(title)) if title and strong else set()
+        lenders = strong | {title}
         from_before = self.reach(self.outline, lenders)
         from_after = self.reach(reversed(self.outline), strong)
-        leads = set(takewhile(lambda block: block not in strong, self.titled))
         _, body = max(zip(scores, self.paths), key=lambda scored: scored[0])
-        paragraph = _fused_ratios(body, len(body)) * self.weight(body[0])
+        paragraph = max(_fused_ratios(body, len(body)) * self.weight(body[0]), LEAST_BEST)
 
         borrowed, following = {}, 0
         for node in reversed(self.blocks):
-            level = from_before[node] + from_after[node]
-            if self.title and strong and node in leads:
-                level = max(level, _fused_ratios([node], paragraph) * self.weight(node))
+            if node in lenders:
+                borrowed[node] = following = 1
+                continue
+            likeness = min(_fused_ratios([node], paragraph) * self.weight(node), 1)
+            level = (from_before[node] + from_after[node]) * (1 + LIKENESS_GAIN * likeness**3)
             if node.element.tag in HEADINGS:
-                level = min(level, max(following, 2 * from_after[node]))
-            borrowed[node] = following = 1 if node in lenders else min(level, 1)
+                level = max(following * (level >= LOW), min(level, 2 * from_after[node]))
+            borrowed[node] = following = min(max(level, likeness * (node in leads)), 1)
         return [
             max(own, fmean(map(borrowed.get, nodes)) * _plain_share(nodes))
             for nodes, own in zip(self.paths, scores)

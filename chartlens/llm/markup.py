@@ -56,6 +56,7 @@ class Element:
     plain_chars: int = 0
     blocks: int = 0
     list_items: int = 0
+    paragraphs: int = 0
 
 
 @dataclass(slots=True, eq=False)
@@ -140,6 +141,7 @@ class _Reader:
             self.outline.append(element)
             self._add_to(element.parent, tag, element.plain_chars, element.blocks)
             element.parent.list_items += element.list_items + (tag in ("li", "dd", "dt"))
+            element.parent.paragraphs += element.paragraphs + (tag == "p")
 
     def end(self, tag: str) -> None:
         if tag == "p":

@@ -4,7 +4,7 @@ import re
 from collections.abc import Set
 from typing import NamedTuple
 
-from chartlens.llm.markup import CONTAINERS, HEADINGS, LISTS, Block, Element, Outline
+from chartlens.llm.markup import CONTAINERS, HEADINGS, LISTS, Element, Outline
 
 WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+")
 DIGITS = re.compile(r"\d+\b")
@@ -24,9 +24,9 @@ OFTEN_WRAPPED = HEADINGS | set("blockquote figure pre table".split())
 
 # The weight of text in what is plainly named as furniture, and in a landmark.
 FURNITURE_WEIGHT, LANDMARK_WEIGHT = 0.005, 2
-# How much of a score passes an element's boundary. It takes content on both sides to lift what lies
-# behind a low one, and even that does not lift what lies behind a high one.
-OPEN, LOW, HIGH = 1, 0.4, 0.2
+# How much of a score passes an element's boundary. Text behind a low one needs content on both
+# sides or has to read like the content, behind a firm one it needs the first, and else both.
+OPEN, LOW, FIRM, HIGH = 1, 0.4, 0.25, 0.2
 LONG_ITEM_CHARS = 100
 
 
@@ -64,16 +64,14 @@ def name_weight(tag: str, attributes: dict[str, str], harmless: Set[str] = froze
     return 1 if tag == "article" and share < 1 else FURNITURE_WEIGHT ** (share**2)
 
 
-def block_weight(block: Block, place: Place) -> float:
-    """The weight of a block beside its element's. Of an article's header, only headings count."""
-    if place.in_header and block.element.tag not in HEADINGS:
-        return FURNITURE_WEIGHT
-    return name_weight(block.element.tag, block.attributes)
+def _heads_article(element: Element, around: Place) -> bool:
+    beside_text = "p" in element.parent.children and around.container != "body"
+    return element.tag == "header" and (around.in_landmark or beside_text)
 
 
 def _own_weight(element: Element, around: Place, wraps_page: bool) -> float:
     tag = element.tag
-    if tag == "header" and around.in_landmark:
+    if _heads_article(element, around):
         return 1
     if tag in FURNITURE_TAGS or (tag == "form" and not wraps_page):
         return FURNITURE_WEIGHT
@@ -89,25 +87,32 @@ def _name(element: Element) -> str:
 
 def _holds_records(element: Element, around: Place) -> bool:
     """Whether a list looks like one of comments or teasers, rather than of points in a text."""
-    if _name(element) or element.blocks > element.list_items:
-        return True
-    is_wordy = element.plain_chars > LONG_ITEM_CHARS * element.blocks
-    return is_wordy and around.container in ("main", "body")
+    signs = [
+        bool(_name(element)),
+        element.paragraphs > 0,
+        element.blocks >= 2 * element.list_items,
+        element.plain_chars > LONG_ITEM_CHARS * element.blocks,
+        around.container in ("main", "body"),
+    ]
+    return sum(signs) >= 2
 
 
 def _boundary(element: Element, around: Place, is_announced: bool) -> tuple[float, float]:
     """How well scores pass into an element and out of it."""
     tag, children = element.tag, element.children
+    if around.in_header and not HEADINGS & {tag, *children}:
+        return HIGH, OPEN
     if tag in CONTAINERS:
         if sum(children.values()) == 1 and children.keys() <= OFTEN_WRAPPED:
             return OPEN, OPEN
-        return (LOW, LOW) if tag in ("div", "center") and not _name(element) else (HIGH, HIGH)
+        return (LOW, FIRM) if tag in ("div", "center") and not _name(element) else (HIGH, HIGH)
     if tag in ("td", "th"):
         return OPEN, HIGH
     if tag in LISTS and not is_announced and _holds_records(element, around):
-        return LOW, LOW
-    if tag == "section" and _name(element) and element.parent.children[tag] == 1:
-        return LOW, OPEN
+        return FIRM, FIRM
+    # Sections of a text come in numbers, or are named after their titles.
+    if tag == "section" and _name(element).isalpha() and element.parent.children[tag] == 1:
+        return FIRM, OPEN
     return OPEN, OPEN
 
 
@@ -145,6 +150,6 @@ def place_elements(outline: Outline) -> dict[Element, Place]:
                 outward,
                 node.tag if node.tag in CONTAINERS else around.container,
                 around.in_landmark or node.tag in LANDMARKS,
-                around.in_header or (around.in_landmark and node.tag == "header"),
+                around.in_header or _heads_article(node, around),
             )
     return places

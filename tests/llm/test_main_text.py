@@ -61,6 +61,9 @@ LAYOUTS = {
         <ul>{f"<li>{prose(8, 40)}" * 4}</ul><ol>{"<li><b>Someone</b><p>Fine." * 3}</ol></main>""",
     "a teaser in an article tag": f"""<div class=story><h1>Title</h1>{BODY}</div>
         <article><h2>Elsewhere</h2><p>{prose(9, 40)}</article>""",
+    "a header beside the text": f"<div class=post><header><h1>Title</h1></header>{BODY}</div>",
+    "a logo and a lesser title": f"""<div id=top><h1><a href="/">Site</a></h1></div>
+        <div class=post><h2>Title</h2><div class=text>{BODY}</div></div>""",
     "an inline advert and a named header": f"""<article><div class="entry-header"><h1>Title</h1>
         </div><span class="ad">{ASIDE}</span>{BODY}<button>Like</button></article>""",
 }
@@ -86,6 +89,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
         ('<div class="scroll"><pre>x = 1</pre></div>', ["x = 1"]),
         ('<p>In short:<ul class="points"><li>one<li>two</ul>', ["In short:", "one", "two"]),
+        ('<ul class="plain-list"><li>one<li>two</ul>', ["one", "two"]),
+        (f"<div><h2>More</h2><p>{REMARK[:600]}.</div>", ["More", f"{REMARK[:600]}."]),
+        (f'<section id="further-work"><p>{ASIDE}</section>', [ASIDE]),
         ("<figure><img><figcaption>A view</figure><blockquote><p>So.", ["A view", "So."]),
     ],
 )
@@ -103,6 +109,8 @@ def test_parts_of_an_article_stay_in_its_middle_and_at_its_end(container, passag
         "<div class=head><h1>Title</h1><p>{}</div><div class=body>",
         "<div><h1>Title</h1><p>{}</div><div>",
         "<h1>Title</h1><div class=lead>{}</div><div class=body>",
+        "<div class=head><h2>Title</h2><p>{}</div><div class=body>",
+        "<article><header><h1>Title</h1><address>By someone</address><p>{}</header><div>",
     ],
 )
 def test_title_and_lead_apart_from_the_paragraphs(head, size):
@@ -131,20 +139,27 @@ def by_definition(paragraphs: list[tuple], smooth: bool = True) -> list[str]:
     for index, (_, ancestors, tag) in enumerate(paragraphs):
         paths[*(name for _, name in ancestors), tag].append(index)
 
+    def fused(nodes: list[int]) -> float:
+        text = "".join(paragraphs[node][0] for node in nodes)
+        return math.sqrt(len(text) * (1 + text.count(".")))
+
     def ratio(nodes: list[int]) -> float:
-        texts, parents, _ = zip(*(paragraphs[node] for node in nodes))
-        fused = math.sqrt(len("".join(texts)) * (1 + "".join(texts).count(".")))
-        return fused / len(set(parents)) ** 0.5 / len(nodes) ** 0.25
+        parents = {paragraphs[node][1] for node in nodes}
+        return fused(nodes) / len(parents) ** 0.5 / len(nodes) ** 0.25
 
-    def borrowed(node: int, lenders) -> float:
-        crossed = (set(paragraphs[node][1]) ^ set(paragraphs[other][1]) for other in lenders)
-        return max((math.prod(0.2 if name else 0.4 for _, name in c) for c in crossed), default=0)
+    def passing(lender: int, node: int) -> float:
+        there, here = set(paragraphs[lender][1]), set(paragraphs[node][1])
+        left = [0.2 if name else 0.25 for _, name in there - here]
+        return math.prod(left + [0.2 if name else 0.4 for _, name in here - there])
 
     def from_both_sides(node: int) -> float:
         sides = ([n for n in strong if n < node], [n for n in strong if n > node])
-        return min(sum(borrowed(node, side) for side in sides), 1) * smooth
+        arriving = sum(max((passing(n, node) for n in side), default=0) for side in sides)
+        likeness = min(fused([node]) * len(best) / fused(best), 1)
+        return min(arriving * (1 + likeness**3 / 2), 1) * smooth
 
-    cutoff = 0.45 * max(map(ratio, paths.values()))
+    best = max(paths.values(), key=ratio)
+    cutoff = 0.45 * ratio(best)
     strong = {node for nodes in paths.values() if ratio(nodes) >= cutoff for node in nodes}
     lifted = [nodes for nodes in paths.values() if fmean(map(from_both_sides, nodes)) >= 0.45]
     return [paragraphs[node][0] for node in sorted(strong.union(*lifted))]
