@@ -34,6 +34,8 @@ LEAST_BEST = 1
 # weighs more with each of its first paragraphs, since a single one may be just the lead.
 BEFORE_TITLE, PER_TITLED_PARAGRAPH, TITLED_PARAGRAPHS = 0.04, 2, 3
 MIN_TITLE_WEIGHT = 0.1
+# Teasers and comments are articles too, so only the one that holds the title weighs this much more.
+TITLED_ARTICLE = 5
 # A node with the text and punctuation of a typical paragraph borrows this much more.
 LIKENESS_GAIN = 0.5
 
@@ -104,6 +106,7 @@ class _Page:
     def scores(self) -> list[float]:
         """The weighted, fused ratios of each path, relative to the best."""
         near_title, titled = self.reach(self.outline, [self.title]), set(self.since(self.title))
+        article = self.title and self.place(self.title).article
 
         def position_weight(nodes: list[Block]) -> float:
             if lengths := [len(node.text) for node in nodes if near_title[node] >= OPEN]:
@@ -112,6 +115,8 @@ class _Page:
 
         def score(nodes: list[Block]) -> float:
             weight = self.weight(nodes[0]) * position_weight(nodes) * _plain_share(nodes)
+            if article and any(self.place(node).article is article for node in nodes):
+                weight *= TITLED_ARTICLE
             return weight * _fused_ratios(nodes, _scatter(nodes))
 
         scores = list(map(score, self.paths))

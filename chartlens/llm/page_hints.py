@@ -18,6 +18,8 @@ FURNITURE_WORDS = set(
 )
 # A class name with one of these words describes a state or topic, as in "has-sidebar".
 QUALIFIERS = set("category has no tag with without".split())
+# The last word of a name says what a thing is, as in "site-footer", and so counts for this much.
+LAST_WORD_SHARE = 0.75
 LANDMARKS = ("article", "main")
 # A container with nothing but one of these inside is there for styling only.
 OFTEN_WRAPPED = HEADINGS | set("blockquote figure pre table".split())
@@ -40,13 +42,18 @@ class Place(NamedTuple):
     container: str = "body"
     in_landmark: bool = False
     in_header: bool = False
+    article: Element | None = None
 
 
 def _telling_share(names: str, telling: Set[str]) -> float:
     """The largest share of furniture words in a name: all of "ad-banner", half of "share-price"."""
-    worded = ({word.lower() for word in WORD.findall(n)} for n in DIGITS.sub("", names).split())
-    neutral = (words for words in worded if words and not words & QUALIFIERS)
-    return max((len(words & telling) / len(words) for words in neutral), default=0)
+    shares = [0]
+    for name in DIGITS.sub("", names).split():
+        words = [word.lower() for word in WORD.findall(name)]
+        if words and QUALIFIERS.isdisjoint(words):
+            shares.append(sum(word in telling for word in words) / len(words))
+            shares.append(LAST_WORD_SHARE * (words[-1] in telling))
+    return max(shares)
 
 
 def name_weight(tag: str, attributes: dict[str, str], harmless: Set[str] = frozenset()) -> float:
@@ -151,5 +158,6 @@ def place_elements(outline: Outline) -> dict[Element, Place]:
                 node.tag if node.tag in CONTAINERS else around.container,
                 around.in_landmark or node.tag in LANDMARKS,
                 around.in_header or _heads_article(node, around),
+                node if node.tag == "article" else around.article,
             )
     return places

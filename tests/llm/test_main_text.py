@@ -180,6 +180,8 @@ def test_random_pages_match_the_definition():
         ('<script>"</p><p>no"</SCRIPT ><style>p{}</style><p id="a>b">yes<!-- <p>no -->', ["yes"]),
         ("<article><p><b>one<br><p>two</div></span></article>", ["one", "two"]),
         (f"<nav>{ASIDE}</nav><div class=ad>{REMARK}</div><article><p>Hm.</article>", ["Hm."]),
+        (f"<article><h1>T</h1><p>{ASIDE}</article><div class=x><p>{SECOND}", ["T", ASIDE]),
+        (f"<div><h1>T</h1><p>{ASIDE}</div><div class=user-comments><p>{SECOND}", ["T", ASIDE]),
         (f"<nav>{ASIDE}</nav><article></article><footer>{ASIDE}</footer>", []),
         (f"<ul>{MENU}</ul>", []),
         ("one</p>two", ["one", "two"]),
