@@ -33,7 +33,7 @@ LEAST_BEST = 1
 # The weight of a path that begins before the title. One that follows it with no boundary between
 # weighs more with each of its first paragraphs, since a single one may be just the lead.
 BEFORE_TITLE, PER_TITLED_PARAGRAPH, TITLED_PARAGRAPHS = 0.04, 2, 3
-MIN_TITLE_WEIGHT = 0.1
+MIN_TITLE_WEIGHT = 0.02
 # Teasers and comments are articles too, so only the one that holds the title weighs this much more.
 TITLED_ARTICLE = 5
 # A node with the text and punctuation of a typical paragraph borrows this much more.
