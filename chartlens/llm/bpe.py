@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from chartlens.functions.columns import ColumnOrName, as_column, constant
-from chartlens.llm.tasks import decoded, utf8
+from chartlens.llm.tasks import decoded, estimated_bytes, utf8
 from chartlens.llm.vocabulary import Vocabulary
 from chartlens.llm.words import Splitter, word_splitter
 
 # Documents move through a task in blocks of about this much text.
 BLOCK_BYTES = 1 << 20
 # A task starts afresh when the words that it remembers take this much memory.
-MEMORY_BYTES = 128 << 20
+MEMORY_BYTES = 96 << 20
+# Input splits smaller than this are combined.
+TASK_BYTES = 48 << 20
 BYTES_PER_ENTRY = 120
 # The cost of merging grows with the square of a word's length, so longer words are cut up.
 STRETCH_BYTES = 24
@@ -233,20 +235,22 @@ def encode(
     vocabulary: Vocabulary,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
-    splits_per_task: int = 4,
+    task_bytes: int = TASK_BYTES,
     memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """One row per input row: the columns named in ``keep``, and the ``token_ids`` of its text.
 
     There are no special tokens: their strings are ordinary text. A null or empty text has no
     tokens, and a long one is encoded whole. A kept column that is named ``token_ids`` is replaced.
+    Repeated rows all stay, and an empty table gives no rows.
 
-    The more text a task sees, the fewer of its words are new. It therefore takes several splits of
-    the input, as long as that leaves a task for every core.
+    The more text a task sees, the fewer of its words are new. Small splits are therefore combined
+    into tasks of about ``task_bytes``, as long as that leaves equally many tasks for every core.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), utf8(text).alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    rows = rows.coalesce(max(cores, rows.rdd.getNumPartitions() // splits_per_task))
+    waves = estimated_bytes(docs) // (cores * task_bytes) + 1
+    rows = rows.coalesce(min(waves * cores, 2**31 - 1))
 
     document = StructType([rows.schema["kept"]]).add("spelling", ArrayType(IntegerType()))
     numbered = StructType.fromDDL("known_words long, words array<array<binary>>")

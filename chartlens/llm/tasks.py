@@ -47,6 +47,11 @@ def per_text(text: ColumnOrName, function: Callable[[bytes], object], returns: s
     return of_text(utf8(text))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner assumes, found without running anything. It errs high."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as the rows of a matrix."""
     values = np.asarray(pc.list_flatten(lists))
