@@ -16,7 +16,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from chartlens.runtime import files
 
@@ -115,6 +115,9 @@ def local_frame(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    # Spark hands out times in the process's zone without saying so, and Arrow would read UTC.
+    for name in (field.name for field in schema if field.dataType == TimestampType()):
+        columns[name] = [time and time.astimezone() for time in columns[name]]
     return spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
 
 

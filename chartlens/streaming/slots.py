@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlens.functions.dates import utc_day
-from chartlens.runtime.scratch import temporary_table
+from chartlens.runtime.scratch import broadcast_if_small, collect_small, temporary_table
 from chartlens.sources.publishing import PartitionedTable
 from chartlens.streaming.runner import for_each_batch
 
@@ -24,17 +24,25 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, utc_day(SLOT))
 
 
+def _slots_of(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The distinct slots of some rows, to join with however many rows one has, and their days."""
+    slots = broadcast_if_small(rows.select(SLOT).distinct())
+    days = collect_small(slots.coalesce(1).select(utc_day(SLOT)).distinct(), "days")
+    return slots, [str(day) for (day,) in days]
+
+
 class ChangedSlots(NamedTuple):
-    """All ``rows`` that now stand for the slots which a batch has changed, and their ``days``."""
+    """All current ``rows`` of the ``slots`` that a batch has changed, and the ``days`` of these."""
 
     rows: DataFrame
+    slots: DataFrame
     days: Sequence[str]
 
     def restate(self, path: str, results: DataFrame) -> None:
         """Let ``results`` be all that the table at ``path`` holds for these slots."""
         results = _with_day(results)
         table = PartitionedTable(results.sparkSession, path, results.schema, DAY)
-        table.upsert(results, [SLOT], self.rows, self.days)
+        table.upsert(results, [SLOT], self.slots, self.days)
 
 
 def for_each_changed_slot(
@@ -55,17 +63,15 @@ def for_each_changed_slot(
     """
     spark, path = responses.sparkSession, f"{folder}/slots"
 
-    def changes(landed: DataFrame, table: PartitionedTable) -> DataFrame:
-        before = table.read(table.partitions_of(landed)).join(landed, SLOT, "left_semi")
-        after = _with_day(choose(before.unionByName(landed).drop(DAY)))
-        return after.join(after.join(before, "response_id", "left_anti"), SLOT, "left_semi")
-
     def merge(batch: DataFrame, _: int) -> None:
-        with temporary_table(spark, _with_day(choose(batch))) as landed:
-            table = PartitionedTable(spark, path, landed.schema, DAY)
-            with temporary_table(spark, changes(landed, table)) as rows:
-                changed = ChangedSlots(rows, table.partitions_of(rows))
+        with temporary_table(spark, choose(batch)) as landed:
+            slots, days = _slots_of(landed)
+            stored = PartitionedTable(spark, path, _with_day(landed).schema, DAY).read(days)
+            before = stored.drop(DAY).join(slots, SLOT, "left_semi")
+            with temporary_table(spark, choose(before.unionByName(landed))) as after:
+                slots, days = _slots_of(after.join(before, "response_id", "left_anti"))
+                changed = ChangedSlots(after.join(slots, SLOT, "left_semi"), slots, days)
                 handle(changed)
-                changed.restate(path, rows)
+                changed.restate(path, changed.rows)
 
     return for_each_batch(responses, "append", merge, folder, refresh)

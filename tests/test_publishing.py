@@ -1,4 +1,5 @@
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from chartlens.runtime import files
 from chartlens.runtime.scratch import (
     local_frame,
     materialize,
+    pin,
     release_scratch,
     scratch_path,
     temporary_table,
@@ -93,3 +95,13 @@ def test_scratch_can_be_released_and_used_again(spark):
     release_scratch()
     assert not files.exists(spark, file)
     assert materialize(spark.range(3), "any").count() == 3
+
+
+def test_pinned_times_do_not_depend_on_the_zone_of_the_process(spark, monkeypatch):
+    times = spark.range(2).selectExpr("timestamp_seconds(nullif(id, 0) * 1e9) AS moment")
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", "AAA+5")
+        time.tzset()
+        pinned = pin(times)
+    time.tzset()
+    assert rows(pinned.selectExpr("unix_seconds(moment)")) == [(10**9,), (None,)]
