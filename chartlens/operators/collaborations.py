@@ -81,22 +81,27 @@ def collaboration_graph(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _spread(seeds: DataFrame, members: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``WAVE_SCHEMA`` for all who get a genre. Only the last wave votes, for those who wait."""
-    spark, labelled, waiting = seeds.sparkSession, seeds, members
+    """``WAVE_SCHEMA`` for all who get a genre. Only the last wave votes, for those who wait.
+
+    A wave carries forward just the links that lead to a waiting party, so the work shrinks.
+    """
+    spark, labelled, waiting, spent = seeds.sparkSession, seeds, members, []
     folder, reader = scratch_path(spark, "waves"), spark.read.schema(WAVE_SCHEMA)
     for step in count():
         labelled.withColumn("round_no", F.lit(step)).write.parquet(f"{folder}/{step}")
         wave = reader.parquet(f"{folder}/{step}")
         if wave.isEmpty():
-            release(waiting)
+            release(*spent)
             return reader.parquet(f"{folder}/*")
-        before, waiting = waiting, materialize(waiting.join(wave, "artist_name", "anti"), "waiting")
-        release(before)
+        waiting = materialize(waiting.join(wave, "artist_name", "anti"), "waiting")
+        open_links = hubs.join(links, waiting.select("party").distinct(), ["party"], "left_semi")
+        links = materialize(open_links, "open-links")
+        release(*spent)
+        spent = [waiting, links]
 
         cast = members.join(wave, "artist_name").groupBy(F.col("party").alias("partner"), "genre")
-        open_links = hubs.join(links, waiting.select("party").distinct(), ["party"], "left_semi")
         votes = (
-            hubs.join(open_links, cast.count(), ["partner"])
+            hubs.join(links, cast.count(), ["partner"])
             .groupBy("party", "genre")
             .agg(F.sum("count").alias("votes"))
         )
