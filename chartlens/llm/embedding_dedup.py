@@ -30,13 +30,14 @@ from chartlens.llm.linking import into_blocks, into_tiles, label_components
 from chartlens.llm.tasks import matrix
 from chartlens.primitives.joins import HotKeys, salted_join
 from chartlens.primitives.ranking import top_rows
-from chartlens.runtime.scratch import materialize, pin, release
+from chartlens.runtime.scratch import materialize, pin, release, release_inputs
 
 REGION = ["label", "dimensions", "ball"]
 CODES = ["node", "dimensions", "signs", "factors", "offset"]
 LINKS = "node long, links long, root long"
-# A cell is crowded with this many times the rows that it is meant to have.
-CROWDING = 4
+# A cell is crowded with this many times the rows that it is meant to have. One table may happen to
+# cut through a crowd, so a few are looked at.
+CROWDING, PROBED_TABLES = 4, 3
 # Each of so many rounds looks at so many vectors from so many of the fullest cells. That bounds
 # what is collected and broadcast; a crowd that is left over only costs more work.
 MAX_ROUNDS, CELLS_PER_ROUND, SCOUTS_PER_CELL = 4, 128, 96
@@ -96,10 +97,12 @@ def _coded(nodes: DataFrame, balls: Sequence[Ball], search: LinkSearch) -> DataF
 
 
 def _crowds(coded: DataFrame, nodes: DataFrame, search: LinkSearch) -> list[Ball]:
-    """Balls for the crowded cells of the first table. The middle of a ball counts as a cell too."""
+    """Balls for the crowded cells of the first tables. The middle of a ball is a cell too."""
     may_crowd = (F.size("cells") > 0) | (F.col("ball") != OPEN_SPACE)
-    members = coded.where(may_crowd & (F.col("flags").bitwiseAND(GUEST | CORE) == 0)).select(
-        F.xxhash64("space", "ball", F.get("cells", 0)).alias("cell"), "node", "offset"
+    members = (
+        coded.where(may_crowd & (F.col("flags").bitwiseAND(GUEST | CORE) == 0))
+        .select("*", F.posexplode_outer(F.slice("cells", 1, PROBED_TABLES)).alias("table", "cell"))
+        .select(F.xxhash64("space", "ball", "table", "cell").alias("cell"), "node", "offset")
     )
     crowded = members.groupBy("cell").count().where(F.col("count") > CROWDING * search.cell_rows)
     fullest = pin(crowded.orderBy(F.desc("count"), "cell").limit(CELLS_PER_ROUND))
@@ -180,8 +183,8 @@ def outer_tiles(coded: DataFrame, block_rows: int) -> DataFrame:
 def _links(classes: DataFrame, search: LinkSearch) -> DataFrame:
     """Stored rows of ``node``, ``links`` and ``root``, per tile or core in which a node links."""
     coded = coded_by_region(classes, search)
-    central = central_tiles(coded, search.block_rows).groupBy("tile")
-    links = central.applyInArrow(lambda t: search.compare(t), LINKS).union(_core_links(coded))
+    central = central_tiles(coded, search.block_rows)
+    links = central.groupBy("tile").applyInArrow(lambda t: search.compare(t), LINKS)
     if not coded.where(F.size("cells") > 0).isEmpty():
         tiles = outer_tiles(coded, min(search.block_rows, CROWDING * search.cell_rows))
         screened = _with_fields(tiles.select("tile", "node"), "partners array<byte>")
@@ -192,8 +195,8 @@ def _links(classes: DataFrame, search: LinkSearch) -> DataFrame:
             .groupBy("tile")
             .applyInArrow(lambda t: search.confirm(t), LINKS)
         )
-    links = materialize(links, "vector-links")
-    release(coded)
+    links = materialize(links.union(_core_links(coded)), "vector-links")
+    release_inputs(coded, central)
     return links
 
 
