@@ -6,7 +6,8 @@ Every payload, whatever its size, is read in the same three steps:
 2. Its list of tracks is taken out, with each item still as JSON text.
 3. Each item is read on its own, so a field of the wrong type costs that field and nothing else.
 
-A payload that is missing, cut off or of another shape yields no tracks and never an error. Of a key
+A payload that is missing, cut off or of another shape yields no tracks and never an error. So does
+one with an item that is nested over 1,000 levels deep, which Spark cannot hand on as text. Of a key
 that an object repeats, the last value of the right type counts.
 """
 
