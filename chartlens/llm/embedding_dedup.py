@@ -38,9 +38,9 @@ LINKS = "node long, links long, root long"
 # A cell is crowded with this many times the rows that it is meant to have. One table may happen to
 # cut through a crowd, so a few are looked at.
 CROWDING, PROBED_TABLES = 4, 3
-# Each of so many rounds looks at so many vectors from so many of the fullest cells. That bounds
+# Each of so many levels looks at so many vectors from so many of the fullest cells. That bounds
 # what is collected and broadcast; a crowd that is left over only costs more work.
-MAX_ROUNDS, CELLS_PER_ROUND, SCOUTS_PER_CELL = 4, 128, 96
+MAX_LEVELS, CELLS_PER_LEVEL, SCOUTS_PER_CELL = 4, 128, 96
 
 
 def _comparable(vector: Column, label: Column) -> Column:
@@ -105,7 +105,7 @@ def _crowds(coded: DataFrame, nodes: DataFrame, search: LinkSearch) -> list[Ball
         .select(F.xxhash64("space", "ball", "table", "cell").alias("cell"), "node", "offset")
     )
     crowded = members.groupBy("cell").count().where(F.col("count") > CROWDING * search.cell_rows)
-    fullest = pin(crowded.orderBy(F.desc("count"), "cell").limit(CELLS_PER_ROUND))
+    fullest = pin(crowded.orderBy(F.desc("count"), "cell").limit(CELLS_PER_LEVEL))
     if fullest.isEmpty():
         return []
     inside = members.join(F.broadcast(fullest), "cell")
@@ -119,11 +119,11 @@ def _crowds(coded: DataFrame, nodes: DataFrame, search: LinkSearch) -> list[Ball
 
 
 def coded_by_region(nodes: DataFrame, search: LinkSearch) -> DataFrame:
-    """The codes of stored nodes, after their crowds have been split off round by round."""
+    """The codes of stored nodes, after their crowds have been split off level by level."""
     nodes = nodes.select("node", "label", "copies", "vector", F.size("vector").alias("dimensions"))
     nodes, balls = nodes.withColumn("space", F.xxhash64("label", "dimensions")), []
     coded = _coded(nodes, balls, search)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_LEVELS):
         if not (inner := _crowds(coded, nodes, search)):
             break
         release(coded)

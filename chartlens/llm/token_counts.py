@@ -4,7 +4,7 @@
 2. Any other word is encoded once and then remembered by the Python worker, from task to task.
 
 What either tier holds decides only how fast a text is counted, never its count. So the frequent
-words are found by a short survey of the corpus rather than by a pass over all of it.
+words are found by a short look at the corpus rather than by a pass over all of it.
 """
 
 import numpy as np
@@ -18,8 +18,8 @@ from chartlens.llm.length_table import MAX_WORD_BYTES, LengthTable
 from chartlens.llm.pre_tokens import WordEncoder, character_kinds, read_tokenizer
 from chartlens.llm.tasks import decoded, utf8
 
-# At so many places of the corpus, the survey reads about so many words and names so many of them.
-SURVEY_PLACES, SURVEY_WORDS, NOMINATIONS = 16, 400_000, 16_000
+# So many scouts, spread over the corpus, each read about so many words and name so many of them.
+SCOUTS, WORDS_PER_SCOUT, NOMINATIONS = 16, 400_000, 16_000
 # A table of this many words takes 4.5 MB, and the largest allowed one 71 MB.
 TABLE_WORDS, MAX_TABLE_WORDS = 130_000, 2_000_000
 # A full cache takes about 50 MB in each worker.
@@ -40,11 +40,11 @@ def _most_frequent(counts: pa.Table, keys: list[str], limit: int) -> pa.Table:
 
 
 def _frequent_words(texts: DataFrame, shared: Broadcast, table_words: int) -> LengthTable:
-    def survey(batches):
+    def scout(batches):
         encoder, counts, seen = _encoder(shared), [], 0
         for _, _, words in encoder.blocks(text for batch in batches for text in decoded(batch[0])):
             counts.append(pa.table(pc.value_counts(words.values).flatten(), ["word", "count"]))
-            if (seen := seen + len(words.values)) >= SURVEY_WORDS:
+            if (seen := seen + len(words.values)) >= WORDS_PER_SCOUT:
                 break
         if counts:
             found = _most_frequent(pa.concat_tables(counts), ["word"], NOMINATIONS)
@@ -52,9 +52,8 @@ def _frequent_words(texts: DataFrame, shared: Broadcast, table_words: int) -> Le
             for batch in found.filter(is_short & (pc.field("count") > 1)).to_batches():
                 yield batch.append_column("length", pa.array(encoder.lengths(batch["word"])))
 
-    places = texts.coalesce(SURVEY_PLACES)
-    surveyed = places.mapInArrow(survey, "word binary, count long, length long")
-    found = _most_frequent(surveyed.toArrow(), ["word", "length"], table_words)
+    named = texts.coalesce(SCOUTS).mapInArrow(scout, "word binary, count long, length long")
+    found = _most_frequent(named.toArrow(), ["word", "length"], table_words)
     words = found["word"].cast(pa.binary()).combine_chunks()
     return LengthTable.of(words, found["length"].to_numpy())
 
