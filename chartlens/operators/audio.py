@@ -17,7 +17,7 @@ from chartlens.primitives.moments import (
     moments_of,
     pool_moments,
 )
-from chartlens.primitives.ranking import sample_rows
+from chartlens.primitives.ranking import sample_per_group, sample_rows
 from chartlens.settings import AUDIO_FEATURES, SUCCESS_CUTOFF
 
 SCATTER_COLUMNS = ("row_id", "market", "year", "title", "artist", "danceability", "energy")
@@ -103,6 +103,11 @@ def sample_highlights(sample: DataFrame, k: int = 3) -> DataFrame:
     return sample.withColumn("highlight", F.when(place <= k, place))
 
 
+def scatter_candidates(enriched: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """At most ``n`` entries per market, which give any selection the same ``scatter_panel``."""
+    return sample_per_group(enriched.select(*SCATTER_COLUMNS, "success_score"), ["market"], n, seed)
+
+
 def scatter_panel(enriched: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """A repeatable sample for the danceability-energy plot, with highlights and market fits."""
     sample = sample_rows(enriched.select(*SCATTER_COLUMNS, "success_score"), n, seed)

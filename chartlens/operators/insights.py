@@ -172,14 +172,21 @@ def mean_share_trend(kpis: DataFrame) -> DataFrame:
     )
 
 
+def _best_first() -> list[Column]:
+    return [comparable("success_score").desc(), F.col("track_id"), F.col("market")]
+
+
+def board_finalists(high_potential: DataFrame, k: int = 20) -> DataFrame:
+    """Each market's ``k`` best rows. No other can be among the ``top_tracks`` of a selection."""
+    return top_rows(high_potential, ["market"], _best_first(), k).drop("place")
+
+
 def top_tracks(
     high_potential: DataFrame, selections: Selections = DEFAULT_SELECTIONS, k: int = 20
 ) -> DataFrame:
     """The ``k`` best-scoring rows per selection; a track can appear for several markets."""
-    order = [comparable("success_score").desc(), "track_id", "market"]
-    # Only a market's own best can be among the best of a selection.
-    finalists = top_rows(high_potential, ["market"], order, k)
-    return top_rows(per_selection(finalists, selections), ["selection"], order, k)
+    finalists = per_selection(board_finalists(high_potential, k), selections)
+    return top_rows(finalists, ["selection"], _best_first(), k)
 
 
 def track_labels(tracks: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:

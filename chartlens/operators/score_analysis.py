@@ -13,7 +13,8 @@ from chartlens.operators.selections import (
     selection_members,
 )
 from chartlens.primitives.joins import with_every
-from chartlens.primitives.medians import exact_medians
+from chartlens.primitives.medians import exact_medians, value_buckets
+from chartlens.runtime.scratch import pin_in_one_task
 from chartlens.settings import DEFAULTS, Settings
 
 MAX_SCORE = 100.0
@@ -32,23 +33,31 @@ def score_histogram(enriched: DataFrame, by: str = "market", bins: int = 40) ->
     )
 
 
-def score_summary(scores: DataFrame, selections: Selections = DEFAULT_SELECTIONS) -> DataFrame:
+def score_buckets(scores: DataFrame) -> DataFrame:
+    """A few hundred rows per market, which settle a ``score_summary`` but for its median."""
+    return value_buckets(scores, "success_score", ["market"])
+
+
+def score_summary(
+    scores: DataFrame, selections: Selections = DEFAULT_SELECTIONS, buckets: DataFrame | None = None
+) -> DataFrame:
     """Count, range, mean and exact median of ``success_score``, pooled per selection.
 
-    The median reads ``scores`` more than once, so pass a stored table.
+    ``scores`` should be stored. They are read for their ``score_buckets``, unless these are given,
+    and then only to look inside the buckets in which the medians lie.
     """
+    buckets = pin_in_one_task(score_buckets(scores)) if buckets is None else buckets
     members = selection_members(scores.sparkSession, selections)
-    medians = exact_medians(scores, "success_score", ["market"], pools=members)
-    totals = [figure("success_score") for figure in (F.count, F.sum, F.min, F.max)]
-    per_market = scores.groupBy("market").agg(F.count("*"), *totals)
+    medians = exact_medians(scores, "success_score", ["market"], pools=members, first_pass=buckets)
+    scored = F.sum(F.when(F.isnotnull("bucket"), F.col("rows")))
     figures = (
-        per_selection(per_market.toDF("market", "rows", "scored", "sum", "min", "max"), selections)
+        per_selection(buckets, selections)
         .groupBy("selection")
         .agg(
             F.sum("rows").alias("entries"),
-            F.min("min").alias("min_score"),
-            F.try_divide(F.sum("sum"), F.sum("scored")).alias("mean_score"),
-            F.max("max").alias("max_score"),
+            F.min("low").alias("min_score"),
+            F.try_divide(F.sum("total"), scored).alias("mean_score"),
+            F.max("high").alias("max_score"),
         )
     )
     summary = figures.join(medians.withColumnRenamed("median", "median_score"), "selection", "left")

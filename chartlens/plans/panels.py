@@ -14,7 +14,7 @@ from chartlens.operators import audio, insights, score_analysis
 from chartlens.operators.kpis import kpi_cells
 from chartlens.operators.selections import Selections, market_selections, slice_scope
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import collect_small, pin_in_one_task, release_inputs
+from chartlens.runtime.scratch import collect_small, materialize, pin_in_one_task, release_inputs
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources.marts import PARTITIONS, copy_marts, mart_paths
 from chartlens.sources.publishing import OutputFolder
@@ -52,12 +52,14 @@ def substitute_trend(kpis: DataFrame) -> DataFrame:
 class LoadedMarts:
     """One export, ready for any choice of markets, and independent of its files.
 
-    The large ``marts`` are partitioned by market, so a choice reads only its own. What can be
-    pooled from figures per market is in the ``summaries``, and takes a choice no entry at all.
+    The ``summaries`` hold figures per market that can be pooled. The ``extracts`` hold the bounded
+    number of rows per market from which the board, the sample and the score summary follow. So only
+    the exact median goes back to the ``entries``. These and the extracts are partitioned by market.
     """
 
     paths: Mapping[str, str]
-    marts: Mapping[str, DataFrame]
+    entries: DataFrame
+    extracts: Mapping[str, DataFrame]
     summaries: Mapping[str, DataFrame]
     markets: Sequence[str]
     settings: Settings
@@ -67,9 +69,10 @@ class LoadedMarts:
     ) -> Builders:
         """How to make each panel for some selections. ``names`` are the markets' display names."""
         markets = sorted({market for selected in selections.values() for market in selected})
-        tables = {**self.marts, **self.summaries}
+        tables = {**self.extracts, **self.summaries}
         sliced = {name: slice_scope(table, markets) for name, table in tables.items()}
-        kpis, entries = sliced["genre_kpis"], sliced["charts_enriched"]
+        sliced |= {name: sliced[name].coalesce(1) for name in self.extracts}
+        kpis, entries = sliced["genre_kpis"], slice_scope(self.entries, markets)
         builders = {
             "kpi_cards": lambda: insights.kpi_summary(
                 tables["genre_kpis"], tables["cells"], selections, self.markets
@@ -77,12 +80,14 @@ class LoadedMarts:
             "top_genre_shares": lambda: insights.top_genre_shares(kpis, selections),
             "other_share_alert": lambda: insights.other_share_alert(kpis, selections, years),
             "top_tracks_board": lambda: insights.top_tracks_board(
-                sliced["high_potential_tracks"], names, selections, self.settings.search_url
+                sliced["finalists"], names, selections, self.settings.search_url
             ),
             "feature_correlation": lambda: audio.correlation_matrix(sliced["moments"], selections),
             "score_histogram": lambda: sliced["histogram"],
-            "score_summary": lambda: score_analysis.score_summary(entries, selections),
-            "scatter_panel": lambda: audio.scatter_panel(entries),
+            "score_summary": lambda: score_analysis.score_summary(
+                entries, selections, sliced["score_buckets"]
+            ),
+            "scatter_panel": lambda: audio.scatter_panel(sliced["candidates"]),
         }
         if "market_trends" not in tables:
             return builders | {"market_trend_fallback": lambda: substitute_trend(kpis)}
@@ -91,7 +96,7 @@ class LoadedMarts:
 
     def close(self) -> None:
         """Free the storage that this load takes."""
-        release_inputs(*self.marts.values(), *self.summaries.values())
+        release_inputs(self.entries, *self.extracts.values(), *self.summaries.values())
 
 
 def load_marts(
@@ -109,10 +114,27 @@ def load_marts(
         "moments": audio.market_moments(audio.track_totals(entries, "market", *AUDIO_FEATURES)),
         "histogram": score_analysis.score_histogram(entries),
     }
-    held = run_together(spark, *[partial(pin_in_one_task, table) for table in summaries.values()])
-    summaries = dict(zip(summaries, held))
-    rated = collect_small(summaries["genre_kpis"].select("market").dropna().distinct(), "markets")
-    return LoadedMarts(paths, marts, summaries, sorted(row.market for row in rated), settings)
+    extracts = {
+        "finalists": insights.board_finalists(marts["high_potential_tracks"]),
+        "candidates": audio.scatter_candidates(entries),
+        "score_buckets": score_analysis.score_buckets(entries),
+    }
+
+    def hold(name: str) -> None:
+        if name in extracts:
+            extracts[name] = materialize(extracts[name], name, ["market"])
+        else:
+            summaries[name] = pin_in_one_task(summaries[name])
+
+    try:
+        run_together(spark, *[partial(hold, name) for name in summaries | extracts])
+        rated = summaries["genre_kpis"].select("market").dropna().distinct()
+        rated = sorted(row.market for row in collect_small(rated, "markets"))
+    except Exception:
+        release_inputs(*marts.values(), *extracts.values(), *summaries.values())
+        raise
+    release_inputs(*(mart for mart in marts.values() if mart is not entries))
+    return LoadedMarts(paths, entries, extracts, summaries, rated, settings)
 
 
 def write_panels(spark: SparkSession, builders: Builders, folder: str) -> dict[str, DataFrame]:

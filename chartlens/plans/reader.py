@@ -15,6 +15,17 @@ from chartlens.runtime.scratch import pin
 from chartlens.settings import ALL, DEFAULTS, Settings
 from chartlens.sources.marts import mart_paths
 
+# The panels to which a choice's year applies, and the one to which its scope does.
+YEARLY_PANELS = (
+    "top_genre_shares",
+    "other_share_alert",
+    "market_trend_series",
+    "market_trend_fallback",
+)
+SCOPED_PANEL = "kpi_cards"
+# How many computed panels a session keeps. The largest is the sample, with 1,000 rows.
+KEPT_PANELS = 256
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -37,6 +48,12 @@ class Choice:
         """A choice as readers write it: ``DE+BR``, then ``2020`` or ``ALL``, then the scope."""
         return cls(markets.split("+"), None if year == ALL else int(year), scope)
 
+    def view_of(self, panel: str) -> tuple:
+        """All of this choice that matters to a panel. Choices that agree in it share the panel."""
+        is_global = panel == SCOPED_PANEL and self.scope == GLOBAL
+        markets = GLOBAL if is_global else frozenset(self.markets)
+        return panel, markets, self.year if panel in YEARLY_PANELS else None
+
 
 class ReaderSession:
     """Loads a mart folder once, and then answers any number of choices in turn.
@@ -58,6 +75,7 @@ class ReaderSession:
         self._names = market_names or {}
         self._load = partial(load_marts, spark, mart_folder, settings, markets)
         self._loaded: LoadedMarts | None = self._load()
+        self._kept: dict[tuple, DataFrame] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -66,8 +84,8 @@ class ReaderSession:
         self.close()
 
     def close(self) -> None:
-        """Free the loaded marts."""
-        loaded, self._loaded = self._loaded, None
+        """Free the loaded marts, and forget the panels that were computed from them."""
+        loaded, self._loaded, self._kept = self._loaded, None, {}
         if loaded:
             loaded.close()
 
@@ -107,13 +125,19 @@ class ReaderSession:
         return {name: partial(chosen, name) for name in builders}
 
     def answer(self, choice: Choice) -> dict[str, DataFrame]:
-        """Every panel for one choice. Nothing is rescored or rescaled."""
+        """Every panel for one choice. Nothing is rescored or rescaled.
+
+        Recently shown panels are kept, so a change of year or scope computes only what it affects.
+        """
         builders = self.plan(choice)
 
         def computed(name: str) -> DataFrame:
-            return pin(builders[name]())
+            kept = self._kept.pop(choice.view_of(name), None)
+            return pin(builders[name]()) if kept is None else kept
 
         panels = run_together(self._spark, *[partial(computed, name) for name in builders])
+        latest_last = [*self._kept.items(), *zip(map(choice.view_of, builders), panels)]
+        self._kept = dict(latest_last[-KEPT_PANELS:])
         return dict(zip(builders, panels))
 
 

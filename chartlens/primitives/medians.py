@@ -28,6 +28,25 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFr
     )
 
 
+def _coarse_bucket(value: Column) -> Column:
+    """Logarithmic buckets need no pass to find the range of the values first."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)
+
+
+def value_buckets(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The first pass of ``exact_medians``, to keep for a table whose groups are pooled many times.
+
+    Gives ``rows``, ``low``, ``high`` and ``total`` per group and ``bucket``. Nulls have their own.
+    """
+    value = F.col(column).cast("double")
+    return frame.groupBy(*by, _coarse_bucket(value).alias("bucket")).agg(
+        F.count("*").alias("rows"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum(value).alias("total"),
+    )
+
+
 def _pooled(histogram: DataFrame, pools: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         histogram.join(F.broadcast(pools), list(by))
@@ -62,6 +81,7 @@ def exact_medians(
     by: Sequence[str],
     buckets: int = BUCKETS,
     pools: DataFrame | None = None,
+    first_pass: DataFrame | None = None,
 ) -> DataFrame:
     """The exact ``median`` of a column of finite numbers, for each group that has a value.
 
@@ -70,15 +90,17 @@ def exact_medians(
 
     ``pools`` is a short table that assigns groups to pools, which may overlap. The medians are then
     those of the pools, found by merging the groups' histograms and not by repeating their rows.
+    ``first_pass`` takes the ``value_buckets`` of ``frame``, where these are at hand.
     """
     spark = frame.sparkSession
     values = frame.select(*by, F.col(column).cast("double").alias("_value")).dropna()
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
 
-    # Logarithmic buckets need no pass to find the range of the values first.
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    values = values.withColumn("_coarse", F.floor(magnitude * BUCKETS_PER_E_FOLD))
+    values = values.withColumn("_coarse", _coarse_bucket(value))
     histogram, keys = _histogram(values, by, F.col("_coarse")), list(by)
+    if first_pass is not None:
+        known = first_pass.select(*by, "bucket", "rows", "low", "high")
+        histogram = known.dropna().toDF(*histogram.columns)
     if pools is not None:
         histogram, keys = _pooled(histogram, pools, by), pools.drop(*by).columns
     middle_rows = F.array(F.expr("(_size + 1) div 2"), F.expr("_size div 2 + 1"))

@@ -87,6 +87,17 @@ def number_chunks(
     )
 
 
+def _drawing_order(seed: int, key: str) -> list[ColumnOrName]:
+    return [F.xxhash64(F.lit(seed), key), key]
+
+
 def sample_rows(frame: DataFrame, n: int = 1000, seed: int = 42, key: str = "row_id") -> DataFrame:
     """A uniform sample of exactly min(n, rows) rows that depends only on their unique ``key``."""
-    return frame.orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)
+    return frame.orderBy(*_drawing_order(seed, key)).limit(n)
+
+
+def sample_per_group(
+    frame: DataFrame, by: Sequence[str], n: int = 1000, seed: int = 42, key: str = "row_id"
+) -> DataFrame:
+    """``sample_rows`` of each group. The sample of any union of groups lies within theirs."""
+    return top_rows(frame, by, _drawing_order(seed, key), n, "_place").drop("_place")

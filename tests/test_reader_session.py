@@ -3,14 +3,18 @@
 import io
 import re
 from pathlib import Path
+from random import Random
+from statistics import mean, median
 
 import pytest
 
 from chartlens import cli
+from chartlens.operators import audio
+from chartlens.plans import panels, reader
 from chartlens.plans.reader import Choice, ReaderSession
 from chartlens.sources import marts
 from chartlens.sources.marts import MART_SCHEMAS, write_marts
-from tests.support import final_plan, frame, rows, scratch_files
+from tests.support import assert_same_rows, final_plan, frame, jobs_so_far, rows, scratch_files
 
 SCORES = {"DE": 10.0, "UK": 20.0, "BR": 90.0}
 
@@ -42,6 +46,66 @@ def test_a_choice_reads_only_its_markets_and_no_export(spark, tmp_path, monkeypa
         assert "FileScan" not in final_plan(cards)
 
 
+def test_extracts_give_the_panels_of_all_rows(spark, tmp_path):
+    draw, stored = Random(0), []
+    for number in range(6000):
+        score = draw.choice([None, 50.0, draw.uniform(0, 100), draw.uniform(49, 50)])
+        stored.append(
+            {"row_id": number, "track_id": f"t{number}", "year": 2017, "success_score": score}
+            | {"market": draw.choice(["DE", "DE", "UK", "BR"])}
+            | {"danceability": draw.random(), "energy": draw.random()}
+        )
+    tables = {
+        name: frame(spark, stored if name in marts.PARTITIONS else [], schema)
+        for name, schema in MART_SCHEMAS.items()
+    }
+    write_marts(tables, str(tmp_path), "parquet")
+    chosen = [row for row in stored if row["market"] != "UK"]
+    ranked = sorted((-r["success_score"], r["track_id"]) for r in chosen if r["success_score"])
+    scores = [-score for score, _ in ranked]
+
+    with ReaderSession(spark, str(tmp_path)) as session:
+        builders = session.plan(Choice(["DE", "BR"]))
+        board, sample, summary = built = [
+            builders[name]() for name in ("top_tracks_board", "scatter_panel", "score_summary")
+        ]
+        assert rows(board, "place", "track_id") == [(n + 1, ranked[n][1]) for n in range(20)]
+        entries = tables["charts_enriched"].where("market != 'UK'")
+        assert_same_rows(sample, audio.scatter_panel(entries))
+        assert rows(summary) == [
+            (len(chosen), min(scores), pytest.approx(mean(scores)), median(scores), max(scores))
+        ]
+        for panel in built:
+            assert spark.read.parquet(*panel.inputFiles()).count() <= 3 * 1000
+
+
+def test_a_choice_computes_only_the_panels_that_it_changes(spark, tmp_path, monkeypatch):
+    def changed(choice: Choice) -> set[str]:
+        return {name for name, panel in session.answer(choice).items() if panel is not first[name]}
+
+    with ReaderSession(spark, export(spark, tmp_path, file_format="parquet")) as session:
+        first, before = session.answer(Choice(["DE", "UK"])), jobs_so_far(spark)
+        assert not changed(Choice(["UK", "DE"])) and jobs_so_far(spark) == before
+        assert changed(Choice(["DE", "UK"], scope="GLOBAL")) == {"kpi_cards"}
+
+        monkeypatch.setattr(reader, "KEPT_PANELS", len(first))
+        yearly = {"top_genre_shares", "other_share_alert", "market_trend_series"}
+        assert changed(Choice(["DE", "UK"], 2017)) == yearly == changed(Choice(["DE", "UK"]))
+
+        export(spark, tmp_path, bonus=2, file_format="parquet")
+        session.reload()
+        summary = session.answer(Choice(["DE", "UK"]))["score_summary"]
+        assert rows(summary, "median_score") == [(17,)]
+
+
+def test_a_load_that_fails_late_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    others, folder = scratch_files(spark), export(spark, tmp_path, file_format="parquet")
+    monkeypatch.setattr(panels, "pin_in_one_task", None)
+    with pytest.raises(TypeError):
+        ReaderSession(spark, folder)
+    assert scratch_files(spark) == others
+
+
 def test_a_reload_replaces_everything_or_nothing_and_frees_the_earlier_load(spark, tmp_path):
     others = scratch_files(spark)
     with ReaderSession(spark, export(spark, tmp_path)) as session:
