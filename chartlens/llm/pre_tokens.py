@@ -8,6 +8,7 @@ import json
 import os
 import re
 import sys
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
@@ -67,42 +68,25 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-class WordEncoder:
+class CachingEncoder(ABC):
     """A tokenizer that remembers the lengths of up to ``cache_words`` recently used words."""
 
-    def __init__(self, definition: str, kinds: np.ndarray, cache_words: int):
-        self._tokenizer, self._kinds = Tokenizer.from_str(definition), kinds
-        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self._is_plain = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
-        self._special = re.compile("|".join(longest_first) or "(?!)")
+    def __init__(self, cache_words: int):
         self._generation = max(cache_words // 2, 1)
         self._recent: dict[bytes, int] = {}
         self._older: dict[bytes, int] = {}
 
+    @abstractmethod
     def _pieces(self, text: str) -> Iterator[tuple[int, str]]:
         """Stretches that can be split on their own, each after 0 or 1 special tokens."""
-        for number, between in enumerate(self._special.split(text)):
-            start, specials = 0, min(number, 1)
-            while start < len(between) or specials:
-                earliest = start + BLOCK_CHARS if self._is_plain else len(between)
-                stop = SURE_CUT.search(between, earliest).start()
-                yield specials, between[start:stop]
-                start, specials = stop, 0
 
+    @abstractmethod
     def _split(self, pieces: list[str]) -> pa.ListArray:
-        if self._is_plain:
-            return split_words(pieces, self._kinds)
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        evened = map(normalizer.normalize_str, pieces) if normalizer else pieces
-        words = ([word.encode() for word, _ in splitter.pre_tokenize_str(p)] for p in evened)
-        return pa.array(words, pa.list_(pa.binary()))
+        """The bytes of the words of each piece."""
+
+    @abstractmethod
+    def encoded_length(self, word: bytes) -> int:
+        """The number of tokens of one word, found without the cache."""
 
     def blocks(self, texts: Iterable[str]) -> Iterator[tuple[list[int], list[int], pa.ListArray]]:
         """Blocks of pieces; for each, the index of its text, its special tokens and its words."""
@@ -119,10 +103,6 @@ class WordEncoder:
         if pieces:
             yield owners, specials, self._split(pieces)
 
-    def encoded_length(self, word: bytes) -> int:
-        text = word.decode("latin-1").translate(BYTE_SPELLING) if self._is_plain else word.decode()
-        return len(self._model.tokenize(text))
-
     def _recall(self, word: bytes) -> int:
         length = self._older.get(word) or self.encoded_length(word)
         if len(word) <= MAX_CACHED_BYTES:
@@ -135,3 +115,42 @@ class WordEncoder:
         """The number of tokens of each word, from the cache where possible."""
         found = (self._recent.get(word) or self._recall(word) for word in words.to_numpy(False))
         return np.fromiter(found, np.int64, len(words))
+
+
+class WordEncoder(CachingEncoder):
+    """The words and tokens of the result of ``read_tokenizer``."""
+
+    def __init__(self, definition: str, kinds: np.ndarray, cache_words: int):
+        super().__init__(cache_words)
+        self._tokenizer, self._kinds = Tokenizer.from_str(definition), kinds
+        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._is_plain = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+        )
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._special = re.compile("|".join(longest_first) or "(?!)")
+
+    def _pieces(self, text: str) -> Iterator[tuple[int, str]]:
+        for number, between in enumerate(self._special.split(text)):
+            start, specials = 0, min(number, 1)
+            while start < len(between) or specials:
+                earliest = start + BLOCK_CHARS if self._is_plain else len(between)
+                stop = SURE_CUT.search(between, earliest).start()
+                yield specials, between[start:stop]
+                start, specials = stop, 0
+
+    def _split(self, pieces: list[str]) -> pa.ListArray:
+        if self._is_plain:
+            return split_words(pieces, self._kinds)
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        evened = map(normalizer.normalize_str, pieces) if normalizer else pieces
+        words = ([word.encode() for word, _ in splitter.pre_tokenize_str(p)] for p in evened)
+        return pa.array(words, pa.list_(pa.binary()))
+
+    def encoded_length(self, word: bytes) -> int:
+        text = word.decode("latin-1").translate(BYTE_SPELLING) if self._is_plain else word.decode()
+        return len(self._model.tokenize(text))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.llm.length_table import MAX_WORD_BYTES, LengthTable
-from chartlens.llm.pre_tokens import WordEncoder, character_kinds, read_tokenizer
+from chartlens.llm.piece_words import MODEL_SUFFIX, PieceEncoder, read_piece_model
+from chartlens.llm.pre_tokens import CachingEncoder, WordEncoder, character_kinds, read_tokenizer
 from chartlens.llm.tasks import decoded, utf8
 
 # So many scouts, spread over the corpus, each read about so many words and name so many of them.
@@ -26,10 +27,18 @@ TABLE_WORDS, MAX_TABLE_WORDS = 130_000, 2_000_000
 CACHE_WORDS = 500_000
 
 
-def _encoder(shared: Broadcast) -> WordEncoder:
+def _recipe(tokenizer_file: str | None, cache_words: int) -> dict:
+    """What a worker needs to make the encoder for a file."""
+    if str(tokenizer_file).endswith(MODEL_SUFFIX):
+        return {"kind": PieceEncoder, "arguments": (read_piece_model(tokenizer_file), cache_words)}
+    arguments = read_tokenizer(tokenizer_file), character_kinds(), cache_words
+    return {"kind": WordEncoder, "arguments": arguments}
+
+
+def _encoder(shared: Broadcast) -> CachingEncoder:
     """A worker keeps the value of a broadcast between tasks, and with it this encoder's cache."""
     if "encoder" not in shared.value:
-        shared.value["encoder"] = WordEncoder(*shared.value["arguments"])
+        shared.value["encoder"] = shared.value["kind"](*shared.value["arguments"])
     return shared.value["encoder"]
 
 
@@ -67,15 +76,17 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` to every row, replacing any columns of these names.
 
-    The count is that of the ``tokenizers`` library with no tokens added, and neither truncation nor
-    padding. A special string inside a text is one token. Null and empty texts count 0, and a long
-    text is counted whole, in blocks. Repeated rows all stay; an empty table gives no rows.
+    The count is that of ``sentencepiece`` for a ``.model`` file and of ``tokenizers`` for any
+    other, with no tokens added, and neither truncation nor padding. As in these libraries, a
+    special string inside a text is ordinary text for the first and one token for the second.
+
+    Null and empty texts count 0, and a long text is counted whole, in blocks. Repeated rows all
+    stay; an empty table gives no rows.
     """
     if not 0 <= table_words <= MAX_TABLE_WORDS:
         raise ValueError(f"The table is broadcast, and holds at most {MAX_TABLE_WORDS} words")
     broadcast = docs.sparkSession.sparkContext.broadcast
-    arguments = read_tokenizer(tokenizer_file), character_kinds(), cache_words
-    shared = broadcast({"arguments": arguments})
+    shared = broadcast(_recipe(tokenizer_file, cache_words))
     table = broadcast(tuple(_frequent_words(docs.select(utf8(text)), shared, table_words)))
 
     @F.arrow_udf("long")

@@ -9,10 +9,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartlens.llm import pre_tokens, queries, token_counts
+from chartlens.llm import piece_words, pre_tokens, queries, token_counts
 from chartlens.llm.length_table import MAX_WORD_BYTES, LengthTable
+from chartlens.llm.piece_words import PieceEncoder, read_piece_model
 from chartlens.llm.pre_tokens import DEFAULT_FILE, WordEncoder, character_kinds, read_tokenizer
 from chartlens.llm.tasks import utf8
 from chartlens.llm.token_counts import count_tokens
@@ -20,10 +22,11 @@ from chartlens.llm.words import SURROGATES
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import final_plan, raw_rows, rows
 
-END = "<|endoftext|>"
+END, PIECE_MODEL = "<|endoftext|>", "piece_bpe_32k.model"
 PIECES = [*" \n\t\r\x00\x1c\x85\xa0\xad'.a1é漢😀٣", "  ", "'s", "'ll", "word", END, "<|end", "\u2028"]
 ODD_TEXTS = [None, "", " ", END, END * 3, f"a {END} b{END}", "x" * 50_000, prose(1, 400_000)]
 ODD_TEXTS += ["".join(Random(seed).choices(PIECES, k=seed % 20)) for seed in range(400)]
+ODD_TEXTS += ["<s>a</s> <unk> <0x41>", "▁", "a▁ ▁b▁", "a" + " " * 70 + "b" + " " * 33]
 
 
 def tokenizer_file(name: str = DEFAULT_FILE) -> str:
@@ -31,6 +34,9 @@ def tokenizer_file(name: str = DEFAULT_FILE) -> str:
 
 
 def by_library(texts, name: str = DEFAULT_FILE) -> list[int]:
+    if name == PIECE_MODEL:
+        model = SentencePieceProcessor(model_file=tokenizer_file(name))
+        return [len(model.encode(text or "")) for text in texts]
     encode = Tokenizer.from_file(tokenizer_file(name)).encode_batch_fast
     return list(map(len, encode([text or "" for text in texts], add_special_tokens=False)))
 
@@ -50,6 +56,7 @@ def test_the_query_matches_the_library_without_a_shuffle(spark, sample_dir):
         (DEFAULT_FILE, {}),
         (DEFAULT_FILE, {"table_words": 0, "cache_words": 4}),
         ("word_bpe_49k.json", {"table_words": 50}),
+        (PIECE_MODEL, {"table_words": 50, "cache_words": 100}),
     ],
 )
 def test_odd_texts_whatever_the_tiers_hold(spark, name, sizes):
@@ -90,7 +97,7 @@ def test_the_table_holds_exactly_its_short_words():
 def test_the_table_answers_for_most_words_of_a_corpus(spark, sample_dir):
     arguments = read_tokenizer(), character_kinds(), 10
     texts = queries.read_table(spark, sample_dir, "documents").select(utf8("text"))
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    shared = spark.sparkContext.broadcast({"kind": WordEncoder, "arguments": arguments})
     table = token_counts._frequent_words(texts, shared, 20_000)
     corpus = (doc["text"] for doc in raw_rows(sample_dir, "documents"))
     *_, words = next(WordEncoder(*arguments).blocks(corpus))
@@ -112,3 +119,27 @@ def test_a_tokenizer_with_random_merges_is_refused(tmp_path):
     Path(tmp_path, "random.json").write_text(json.dumps(parts))
     with pytest.raises(ValueError, match="word by word"):
         read_tokenizer(f"{tmp_path}/random.json")
+
+
+# Appended protocol buffer fields: none, no blank before the text, and extra blanks removed.
+@pytest.mark.parametrize("option", ["", "1a02 1800", "1a02 2001"])
+def test_piece_counts_in_small_blocks_under_any_normaliser(monkeypatch, sample_dir, option):
+    monkeypatch.setattr(piece_words, "BLOCK_CHARS", 5)
+    definition = read_piece_model(tokenizer_file(PIECE_MODEL)) + bytes.fromhex(option)
+    texts = [text for text in ODD_TEXTS if text is not None and len(text) < 1000]
+    texts += [doc["text"] for doc in raw_rows(sample_dir, "documents")]
+    encoder, found = PieceEncoder(definition, 100_000), np.zeros(len(texts))
+    for owners, _, words in encoder.blocks(texts):
+        owner_of_word = np.repeat(owners, words.value_lengths())
+        found += np.bincount(owner_of_word, encoder.lengths(words.values), len(texts))
+    library = SentencePieceProcessor(model_proto=definition)
+    assert found.tolist() == [len(library.encode(text)) for text in texts]
+
+
+# Appended protocol buffer fields: a made-up piece that spans two words, and the unigram algorithm.
+@pytest.mark.parametrize("change", ["0a07 0a05" + "a▁b".encode().hex(), "1202 1801"])
+def test_a_piece_model_whose_words_depend_on_each_other_is_refused(tmp_path, change):
+    definition = read_piece_model(tokenizer_file(PIECE_MODEL))
+    Path(tmp_path, "changed.model").write_bytes(definition + bytes.fromhex(change))
+    with pytest.raises(ValueError, match="word by word"):
+        read_piece_model(f"{tmp_path}/changed.model")
