@@ -10,6 +10,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens import build_session
+from chartlens.llm import bpe
+from chartlens.llm.batches import padded_batches
 from chartlens.llm.exact_dedup import drop_exact_duplicates
 from chartlens.llm.language import keep_known_languages
 from chartlens.llm.packing import pack_batches, token_count
@@ -69,22 +71,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, storing each result as Parquet."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         result = stage(spark, docs, sf_dir)
         previous, docs = docs, materialize(result, name)
         release_inputs(previous, result)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, storing each result as Parquet."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def filled_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but packs the token ids themselves. The first unused id is the padding."""
+    kept, vocabulary = _apply(spark, sf_dir, STAGES[:-1]), read_vocabulary()
+    batches = padded_batches(bpe.encode(kept, vocabulary), pad_id=len(vocabulary.pieces))
+    release_inputs(kept)
+    return batches
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to training batches.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new Parquet folder for the batches")
+    parser.add_argument(
+        "--token-ids", action="store_true", help="write each batch as a padded matrix of token ids"
+    )
     args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    job = filled_batches if args.token_ids else run
+    job(build_session(), args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
