@@ -17,12 +17,12 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from chartlens.llm.markup import HEADINGS, Block, Outline, read_outline
+from chartlens.llm.markup import HEADINGS, LISTS, Block, Outline, read_outline
 from chartlens.llm.page_hints import LOW, OPEN, Place, name_weight, place_elements
 from chartlens.llm.tasks import per_text
 
@@ -60,14 +60,22 @@ def _plain_share(nodes: list[Block]) -> float:
     return sum(node.plain_chars for node in nodes) / sum(len(node.text) for node in nodes)
 
 
+def _link_lists(blocks: list[Block]) -> set[Block]:
+    """The items and headings of lists that hold nothing but links. They share no other's path."""
+    parents = ((block, block.element.parent) for block in blocks)
+    items = {block for block, of in parents if of and of.tag in LISTS and not of.plain_chars}
+    before = (block for block, following in pairwise(blocks) if following in items)
+    return items | {block for block in before if block.element.tag in HEADINGS}
+
+
 class _Page:
     def __init__(self, outline: Outline):
         self.outline, self.places = outline, place_elements(outline)
         self.blocks = [node for node in outline if isinstance(node, Block)]
         self.own_weights = {b: name_weight(b.element.tag, b.attributes) for b in self.blocks}
-        by_path = defaultdict(list)
+        by_path, link_lists = defaultdict(list), _link_lists(self.blocks)
         for block in self.blocks:
-            by_path[self.place(block).path, self.weight(block)].append(block)
+            by_path[self.place(block).path, self.weight(block), block in link_lists].append(block)
         self.paths: list[list[Block]] = list(by_path.values())
 
         titles = [block for block in self.blocks if self.may_be_title(block, "h1")]
@@ -131,7 +139,7 @@ class _Page:
 
         The more a node reads like a paragraph of the best path, the more it makes of what it
         borrows; between the title and the first strong path, that alone makes it the lead. A
-        heading shares the fate of what follows it.
+        heading shares the fate of what follows it, links aside.
         """
         strong = self.reaching(scores, threshold)
         opening = list(takewhile(lambda block: block not in strong, self.since(self.title)))
@@ -153,7 +161,9 @@ class _Page:
             level = (from_before[node] + from_after[node]) * (1 + LIKENESS_GAIN * likeness**3)
             if node.element.tag in HEADINGS:
                 level = max(following * (level >= LOW), min(level, 2 * from_after[node]))
-            borrowed[node] = following = min(max(level, likeness * (node in leads)), 1)
+            borrowed[node] = min(max(level, likeness * (node in leads)), 1)
+            if node.plain_chars or node.element.tag in HEADINGS:
+                following = borrowed[node]
         return [
             max(own, fmean(map(borrowed.get, nodes)) * _plain_share(nodes))
             for nodes, own in zip(self.paths, scores)

@@ -57,6 +57,8 @@ class Element:
     blocks: int = 0
     list_items: int = 0
     paragraphs: int = 0
+    # For a container around just one thing, through any further containers, that thing's tag.
+    wraps: str = ""
 
 
 @dataclass(slots=True, eq=False)
@@ -129,6 +131,7 @@ class _Reader:
         element.children[tag] = element.children.get(tag, 0) + 1
         element.plain_chars += plain_chars
         element.blocks += blocks
+        element.wraps = ""
 
     def _close(self) -> None:
         tag, element, *_ = self.stack.pop()
@@ -140,6 +143,8 @@ class _Reader:
                 return
             self.outline.append(element)
             self._add_to(element.parent, tag, element.plain_chars, element.blocks)
+            if element.parent.blocks == element.blocks:
+                element.parent.wraps = element.wraps if tag in CONTAINERS else tag
             element.parent.list_items += element.list_items + (tag in ("li", "dd", "dt"))
             element.parent.paragraphs += element.paragraphs + (tag == "p")
 

@@ -92,6 +92,23 @@ def _name(element: Element) -> str:
     return element.attributes.get("class") or element.attributes.get("id", "")
 
 
+def _variant_names(elements: list[Element]) -> dict[Element, str]:
+    """The plain names of containers that only add modifiers to a sibling's, as in "text last".
+
+    A sibling that holds the title is an article in itself, which nothing beside it continues.
+    """
+    named = [(e, e.attributes.get("class", "").split()) for e in elements if e.tag in CONTAINERS]
+    titled = _around([element for element in elements if element.tag == "h1"])
+    plain = {(e.parent, *names) for e, names in named if len(names) == 1 and e not in titled}
+    return {e: names[0] for e, names in named if titled and (e.parent, *names[:1]) in plain}
+
+
+def _is_subsection(element: Element) -> bool:
+    """Whether a container has a heading, and the name of the one that it lies in."""
+    repeats_name = _name(element) == _name(element.parent) != ""
+    return repeats_name and not HEADINGS.isdisjoint(element.children)
+
+
 def _holds_records(element: Element, around: Place) -> bool:
     """Whether a list looks like one of comments or teasers, rather than of points in a text."""
     signs = [
@@ -110,7 +127,8 @@ def _boundary(element: Element, around: Place, is_announced: bool) -> tuple[floa
     if around.in_header and not HEADINGS & {tag, *children}:
         return HIGH, OPEN
     if tag in CONTAINERS:
-        if sum(children.values()) == 1 and children.keys() <= OFTEN_WRAPPED:
+        only_styles = element.wraps in OFTEN_WRAPPED or (element.wraps in LISTS and is_announced)
+        if only_styles or _is_subsection(element):
             return OPEN, OPEN
         return (LOW, FIRM) if tag in ("div", "center") and not _name(element) else (HIGH, HIGH)
     if tag in ("td", "th"):
@@ -123,14 +141,20 @@ def _boundary(element: Element, around: Place, is_announced: bool) -> tuple[floa
     return OPEN, OPEN
 
 
-def _page_wrappers(elements: list[Element]) -> set[Element]:
-    """The elements around the title and most of the text, whose names say nothing against it."""
-    titles = [element for element in elements if element.tag in ("h1", "main")]
+def _around(elements: list[Element]) -> set[Element]:
+    """These elements and all that they lie in."""
     around = set()
-    for element in titles or [element for element in elements if element.tag in HEADINGS][:1]:
+    for element in elements:
         while element and element not in around:
             around.add(element)
             element = element.parent
+    return around
+
+
+def _page_wrappers(elements: list[Element]) -> set[Element]:
+    """The elements around the title and most of the text, whose names say nothing against it."""
+    titles = [element for element in elements if element.tag in ("h1", "main")]
+    around = _around(titles or [element for element in elements if element.tag in HEADINGS][:1])
     return {element for element in around if 2 * element.plain_chars > elements[0].plain_chars}
 
 
@@ -138,10 +162,11 @@ def place_elements(outline: Outline) -> dict[Element, Place]:
     """The ``Place`` of every element.
 
     Elements share a path if they agree in tag and weight all the way from the root, and in their
-    names wherever there is a boundary.
+    names, modifiers aside, wherever there is a boundary.
     """
     places, paths, last_text = {outline[0]: Place()}, {}, ""
-    wrappers = _page_wrappers([node for node in outline if isinstance(node, Element)])
+    elements = list(dict.fromkeys(node for node in outline if isinstance(node, Element)))
+    wrappers, variants = _page_wrappers(elements), _variant_names(elements)
     for node in outline:
         if not isinstance(node, Element):
             last_text = node.text
@@ -149,7 +174,8 @@ def place_elements(outline: Outline) -> dict[Element, Place]:
             around = places[node.parent]
             weight = _own_weight(node, around, node in wrappers)
             inward, outward = _boundary(node, around, last_text.endswith((":", "：")))
-            name = DIGITS.sub("", _name(node)) if min(inward, outward) < OPEN else ""
+            name = variants.get(node) or _name(node)
+            name = DIGITS.sub("", name) if min(inward, outward) < OPEN else ""
             places[node] = Place(
                 paths.setdefault((around.path, node.tag, name, weight, inward), len(paths) + 1),
                 min(around.weight * weight, LANDMARK_WEIGHT ** len(LANDMARKS)),

@@ -61,6 +61,14 @@ LAYOUTS = {
         <ul>{f"<li>{prose(8, 40)}" * 4}</ul><ol>{"<li><b>Someone</b><p>Fine." * 3}</ol></main>""",
     "a teaser in an article tag": f"""<div class=story><h1>Title</h1>{BODY}</div>
         <article><h2>Elsewhere</h2><p>{prose(9, 40)}</article>""",
+    "headings over lists of links": f"""<article><h1>Title</h1>{BODY}
+        <h2>Elsewhere</h2><ul>{MENU}</ul><h2>Most read</h2><ol>{MENU}</ol></article>""",
+    "a heading over links and text": f"""<article><h1>Title</h1>
+        {BODY.replace("</h2>", f"</h2><ol>{MENU}</ol>")}</article>""",
+    "a variant of the container with the title": f"""<div class=box><h1>Title</h1>{BODY}</div>
+        <div class="box kommentare"><p>{prose(7, 40)}</div>""",
+    "a variant that is named as furniture": f"""<div><h1>Title</h1><div class=box>{BODY}</div>
+        <div class="box comments"><p>{prose(7, 40)}</div></div>""",
     "a header beside the text": f"<div class=post><header><h1>Title</h1></header>{BODY}</div>",
     "a logo and a lesser title": f"""<div id=top><h1><a href="/">Site</a></h1></div>
         <div class=post><h2>Title</h2><div class=text>{BODY}</div></div>""",
@@ -88,6 +96,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<h2><a href="#s">Sub</a></h2><p>More.', ["Sub", "More."]),
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", ["a", "b", "1", "2"]),
         ('<div class="scroll"><pre>x = 1</pre></div>', ["x = 1"]),
+        ("<div class=python><div class=colour><pre>x = 1</pre></div></div>", ["x = 1"]),
+        ("<div class=wide><div class=scroll><table><td>a<td>b</table></div></div>", ["a", "b"]),
+        ("<p>Namely:<div class=points><ul><li>one<li>two</ul></div>", ["Namely:", "one", "two"]),
         ('<p>In short:<ul class="points"><li>one<li>two</ul>', ["In short:", "one", "two"]),
         ('<ul class="plain-list"><li>one<li>two</ul>', ["one", "two"]),
         (f"<div><h2>More</h2><p>{REMARK[:600]}.</div>", ["More", f"{REMARK[:600]}."]),
@@ -119,6 +130,21 @@ def test_title_and_lead_apart_from_the_paragraphs(head, size):
     assert content_blocks(page) == ["Title", THIRD, *paragraphs]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        """<h1>Title</h1><div class="text first"><p>{}</div><div class=text><p>{}</div>
+        <div class=werbung>Buy now.</div><div class="text text--last"><h2>End</h2><p>So.</div>""",
+        """<div class=part><h1>Title</h1><p>{}<p>{}</p>
+        <div class=part><h2>End</h2><p>So.</div></div>""",
+    ],
+)
+def test_a_short_last_part_in_a_container_of_its_own(page):
+    paragraphs = [prose(seed, 50) for seed in range(8)]
+    page = f"<div>{page.format(ASIDE, '<p>'.join(paragraphs))}</div><div>{THIRD}</div>"
+    assert content_blocks(page) == ["Title", ASIDE, *paragraphs, "End", "So."]
+
+
 def random_page(draw: Random, ancestors: tuple = ()) -> tuple[str, list[tuple]]:
     """Nested containers, and for each paragraph its text and the number and class of each one."""
     page, paragraphs = "", []
