@@ -12,6 +12,7 @@ from chartlens.functions.columns import constant
 from chartlens.functions.dates import parse_chart_date
 from chartlens.functions.numbers import clean_numeric
 from chartlens.functions.text import extract_track_id, market_of, trim_space
+from chartlens.primitives.layout import dedup_together
 from chartlens.primitives.medians import exact_medians
 from chartlens.primitives.ranking import dedup_first
 from chartlens.runtime.scratch import collect_small, materialize
@@ -68,9 +69,13 @@ def first_entries(
     """The first parsed line per track, day and market, with the listed ``text`` columns.
 
     Lines without a track id or streams are still here, since they take part in the medians.
+    With text, the entries of a track are adjacent, which makes them far smaller to store and move.
     """
     columns = [name for name in CHARTS_CLEAN.names if name in text or name not in LISTING_TEXT]
-    return dedup_first(parse_lines(lines, settings).select(*columns), ENTRY_KEY)
+    parsed = parse_lines(lines, settings).select(*columns)
+    if text:
+        return dedup_together(parsed, ENTRY_KEY, ["track_id"])
+    return dedup_first(parsed, ENTRY_KEY)
 
 
 def fill_from_medians(
@@ -109,8 +114,8 @@ def clean_charts(
 ) -> DataFrame:
     """Parse, deduplicate, fill missing streams and drop what is still invalid.
 
-    The raw lines are scanned and shuffled once; the medians and the result read the stored first
-    entries. From here on no track is a hot key: it has at most one row per day and market.
+    The raw lines are shuffled once; the medians and the result read the stored first entries.
+    From here on no track is a hot key: it has at most one row per day and market.
     """
     entries = materialize(first_entries(lines, settings, text), "entries")
     return drop_invalid_rows(impute_group_median(entries))

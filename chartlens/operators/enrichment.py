@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.scores import TERM_INPUTS, ScoreCeilings, score_terms
 from chartlens.operators.tracks import METADATA
+from chartlens.primitives.layout import in_bounded_tasks
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, OTHER, ScoreWeights
 
 AUDIO_COLUMNS = (*AUDIO_FEATURES, *METADATA)
@@ -89,3 +90,13 @@ def enrich_charts(
     """
     joined = enrich_tracks(entries, tracks)
     return success_score(joined, weights, ceilings or charted_ceilings(entries, tracks))
+
+
+def by_track(entries: DataFrame, rows: int | None = None) -> DataFrame:
+    """Clean entries in tasks of bounded size, ready to be joined with their tracks and stored."""
+    return in_bounded_tasks(entries, ["track_id"], rows)
+
+
+def enrich_by_track(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """``enrich_charts`` in tasks of bounded size, for entries that carry their text."""
+    return enrich_charts(by_track(entries), tracks, ceilings=charted_ceilings(entries, tracks))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.dates import utc_day
 from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT, clean_charts
-from chartlens.operators.enrichment import enrich_charts
+from chartlens.operators.enrichment import enrich_by_track, enrich_charts
 from chartlens.operators.kpis import genre_kpis, high_potential_tracks
 from chartlens.operators.quality import column_profile
 from chartlens.operators.selections import GLOBAL
@@ -183,7 +183,7 @@ def _export_draft_entries(tables: Tables, cutoff: datetime) -> str:
     drafts = read_rules(tables.spark, tables.path("genre_rule_drafts"))
     entries = clean_charts(tables.lines.where(F.col("delivered_at") < cutoff))
     tracks = materialize(track_dimension(tables.database, drafts), "tracks")
-    enriched, folder = enrich_charts(entries, tracks), tables.output("draft_entries")
+    enriched, folder = enrich_by_track(entries, tracks), tables.output("draft_entries")
     write_marts({"charts_enriched": enriched}, folder)
     release_inputs(enriched)
     return OutputFolder(tables.spark, folder).locations()["charts_enriched"]

@@ -33,9 +33,9 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in path.rpartition("/")[2].lower() or files.exists(spark, f"{path}/*.csv*")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write headed UTF-8 CSV that keeps all text as it is."""
-    frame.write.csv(
+def write_csv(frame: DataFrame, path: str, **options: str | int) -> None:
+    """Write headed UTF-8 CSV that keeps all text as it is, with any further writer ``options``."""
+    frame.write.options(**options).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -24,6 +24,8 @@ MART_SCHEMAS = {
 OPTIONAL_MARTS = {"market_trends"}
 # How ``copy_marts`` lays out the marts that grow with the charts.
 PARTITIONS = {"charts_enriched": ("market", "year"), "high_potential_tracks": ("market",)}
+# A CSV export of more entries than this, which is about 140 MB of text, is compressed.
+MAX_PLAIN_ENTRIES = 500_000
 
 # Patterns for what older exports call a column. Names are compared in lower case.
 OLDER_NAMES = {
@@ -40,7 +42,15 @@ def _write_parquet(frame: DataFrame, path: str) -> None:
     frame.write.parquet(path, partitionBy=["market", "year"] if is_large else None)
 
 
-WRITERS = {"csv": write_csv, "parquet": _write_parquet}
+def _write_compact_csv(frame: DataFrame, path: str) -> None:
+    """Every entry repeats its track's texts and metadata, so a long table of them is gzipped."""
+    if frame.columns == schemas.CHARTS_ENRICHED.names and frame.count() > MAX_PLAIN_ENTRIES:
+        write_csv(frame, path, compression="gzip")
+    else:
+        write_csv(frame, path)
+
+
+WRITERS = {"csv": _write_compact_csv, "plain-csv": write_csv, "parquet": _write_parquet}
 
 
 def write_marts(
