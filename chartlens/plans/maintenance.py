@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartlens.operators.cleaning import drop_invalid_rows, impute_group_median
 from chartlens.operators.enrichment import (
     TRACK_COLUMNS,
+    by_track,
     charted_ceilings,
     enrich_charts,
     enrich_genre,
@@ -103,7 +104,8 @@ def restate_genres(
     """
 
     def relabel(entries: DataFrame) -> DataFrame:
-        return enrich_genre(entries.withColumnRenamed("genre_harmonized", "old_genre"), genres)
+        labelled = by_track(entries).withColumnRenamed("genre_harmonized", "old_genre")
+        return enrich_genre(labelled, genres)
 
     moves = pin(genre_moves(relabel(enriched.read())))
     if years := enriched.partitions_of(moves):

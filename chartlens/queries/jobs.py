@@ -281,7 +281,7 @@ def genre_rule_restatement(
 ) -> DataFrame:
     """Store entries and KPIs, then apply the draft genre rules; lists the streams that move."""
     tables = Tables(spark, data_dir, output_dir)
-    enriched, kpis = _stored_marts(tables, tables.enriched(*LISTING_TEXT))
+    enriched, kpis = _stored_marts(tables, enrich_by_track(*tables.clean_and_tracks(*LISTING_TEXT)))
     drafts = read_rules(spark, tables.path("genre_rule_drafts"))
     genres = materialize(genre_dimension(tables.database, drafts), "genres")
     return maintenance.restate_genres(enriched, kpis, genres)

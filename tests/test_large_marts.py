@@ -2,9 +2,11 @@
 
 import csv
 import gzip
+from collections import Counter
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartlens.operators.cleaning import first_entries
@@ -12,7 +14,7 @@ from chartlens.primitives import joins, layout
 from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
 from chartlens.sources import marts
-from chartlens.sources.publishing import OutputFolder
+from chartlens.sources.publishing import OutputFolder, read_table
 from chartlens.sources.schemas import CHARTS_ENRICHED
 from tests.support import assert_same_rows, by_sql, frame, line, link, rows, write_tables
 
@@ -96,3 +98,35 @@ def test_which_exports_are_compressed(spark, tmp_path, monkeypatch, file_format,
     table = frame(spark, [{"row_id": n} for n in range(entries)], CHARTS_ENRICHED)
     marts.write_marts({"charts_enriched": table}, str(tmp_path), file_format)
     assert {part.suffix for part in tmp_path.rglob("part-*")} == {ending}
+
+
+@pytest.fixture
+def largest_tasks(monkeypatch) -> list[int]:
+    """For each version of a stored enriched table, the most rows that one task wrote."""
+    largest, commit = [], OutputFolder.commit
+
+    def count_and_commit(folder, base, version, *args, **kwargs):
+        if folder.path.endswith("/charts_enriched"):
+            by_task = Counter()
+            for part in Path(version).rglob("part-*"):
+                by_task[part.name.split("-")[1]] += pq.read_metadata(part).num_rows
+            largest.append(max(by_task.values()))
+        commit(folder, base, version, *args, **kwargs)
+
+    monkeypatch.setattr(OutputFolder, "commit", count_and_commit)
+    return largest
+
+
+@pytest.fixture(params=["10m", "-1"])
+def either_join(request, configure):
+    """Let the tracks be broadcast, or shuffled."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": request.param})
+
+
+@pytest.mark.usefixtures("either_join")
+def test_genres_are_restated_in_tasks_of_bounded_size(spark, long_dir, tmp_path, largest_tasks):
+    moves = jobs.genre_rule_restatement(spark, long_dir, str(tmp_path))
+    assert rows(moves, "old_genre", "new_genre", "tracks") == [("Pop", "Rock", len(TRACKS) - 1)] * 3
+    stored = read_table(spark, f"{tmp_path}/charts_enriched").groupBy("genre_harmonized").count()
+    assert rows(stored) == [("Other", len(DAYS)), ("Rock", ENTRIES - len(DAYS))]
+    assert len(largest_tasks) == 2 and max(largest_tasks) <= 2 * ROWS_PER_TASK
