@@ -145,7 +145,7 @@ def restate_tracks(
 
     def renewed(entries: DataFrame) -> DataFrame:
         clean = entries.select(*CHARTS_CLEAN.names, F.struct(*derived).alias("before"))
-        return enrich_charts(clean, tracks, settings.weights, ceilings)
+        return enrich_charts(by_track(clean), tracks, settings.weights, ceilings)
 
     changed = renewed(enriched.read()).where(F.col("before") != F.struct(*derived))
     if years := enriched.partitions_of(changed):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.dates import utc_day
 from chartlens.operators.cleaning import ENTRY_KEY, LISTING_TEXT, clean_charts
-from chartlens.operators.enrichment import enrich_by_track, enrich_charts
+from chartlens.operators.enrichment import enrich_by_track
 from chartlens.operators.kpis import genre_kpis, high_potential_tracks
 from chartlens.operators.quality import column_profile
 from chartlens.operators.selections import GLOBAL
@@ -293,7 +293,7 @@ def track_upload_restatement(
     """Store tracks and marts, then add uploaded track files; gives the KPIs before and after."""
     tables = Tables(spark, data_dir, output_dir)
     entries, tracks = tables.clean_and_tracks(*LISTING_TEXT)
-    enriched, kpis = _stored_marts(tables, enrich_charts(entries, tables.store(tracks, "tracks")))
+    enriched, kpis = _stored_marts(tables, enrich_by_track(entries, tables.store(tracks, "tracks")))
     tables.store(high_potential_tracks(enriched.read()), "high_potential_tracks")
 
     tracks = maintenance.add_uploaded_tracks(tables.output("tracks"), tables.uploads, tables.rules)

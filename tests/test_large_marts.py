@@ -130,3 +130,12 @@ def test_genres_are_restated_in_tasks_of_bounded_size(spark, long_dir, tmp_path,
     stored = read_table(spark, f"{tmp_path}/charts_enriched").groupBy("genre_harmonized").count()
     assert rows(stored) == [("Other", len(DAYS)), ("Rock", ENTRIES - len(DAYS))]
     assert len(largest_tasks) == 2 and max(largest_tasks) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.usefixtures("either_join")
+def test_uploads_are_restated_in_tasks_of_bounded_size(spark, long_dir, tmp_path, largest_tasks):
+    cells = jobs.track_upload_restatement(spark, long_dir, str(tmp_path))
+    assert rows(cells, "genre", "added_tracks") == [("Other", 0)] * 3 + [("Pop", 1)] * 3
+    stored = read_table(spark, f"{tmp_path}/charts_enriched").groupBy("genre_harmonized").count()
+    assert rows(stored) == [("Pop", ENTRIES)]
+    assert len(largest_tasks) == 2 and max(largest_tasks) <= 2 * ROWS_PER_TASK
