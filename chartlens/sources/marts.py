@@ -26,6 +26,8 @@ OPTIONAL_MARTS = {"market_trends"}
 PARTITIONS = {"charts_enriched": ("market", "year"), "high_potential_tracks": ("market",)}
 # A CSV export of more entries than this, which is about 140 MB of text, is compressed.
 MAX_PLAIN_ENTRIES = 500_000
+# A compressed file cannot be split, so only short ones let a reader use all of its cores.
+ENTRIES_PER_FILE = 100_000
 
 # Patterns for what older exports call a column. Names are compared in lower case.
 OLDER_NAMES = {
@@ -45,7 +47,7 @@ def _write_parquet(frame: DataFrame, path: str) -> None:
 def _write_compact_csv(frame: DataFrame, path: str) -> None:
     """Every entry repeats its track's texts and metadata, so a long table of them is gzipped."""
     if frame.columns == schemas.CHARTS_ENRICHED.names and frame.count() > MAX_PLAIN_ENTRIES:
-        write_csv(frame, path, compression="gzip")
+        write_csv(frame, path, compression="gzip", maxRecordsPerFile=ENTRIES_PER_FILE)
     else:
         write_csv(frame, path)
 

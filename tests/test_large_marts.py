@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartlens.operators.cleaning import first_entries
+from chartlens.plans.reader import Choice, ReaderSession
 from chartlens.primitives import joins, layout
 from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
@@ -139,3 +140,17 @@ def test_uploads_are_restated_in_tasks_of_bounded_size(spark, long_dir, tmp_path
     stored = read_table(spark, f"{tmp_path}/charts_enriched").groupBy("genre_harmonized").count()
     assert rows(stored) == [("Pop", ENTRIES)]
     assert len(largest_tasks) == 2 and max(largest_tasks) <= 2 * ROWS_PER_TASK
+
+
+def test_a_session_loads_a_long_export_from_short_compressed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(marts, "MAX_PLAIN_ENTRIES", 50)
+    monkeypatch.setattr(marts, "ENTRIES_PER_FILE", 40)
+    entry = {"market": "DE", "year": 2017, "title": 'a, "b"\nc'}
+    entries = [entry | {"row_id": n, "success_score": float(n)} for n in range(101)]
+    tables = {name: frame(spark, [], schema) for name, schema in marts.MART_SCHEMAS.items()}
+    tables["charts_enriched"] = frame(spark, entries, CHARTS_ENRICHED).coalesce(1)
+    marts.write_marts(tables, str(tmp_path))
+
+    assert sorted(map(len, gzipped_entries(spark, str(tmp_path)))) == [21, 40, 40]
+    with ReaderSession(spark, str(tmp_path)) as session:
+        assert rows(session.plan(Choice(["DE"]))["score_summary"]()) == [(101, 0, 50, 50, 100)]
