@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.scores import ScoreCeilings
 from chartlens.operators import cleaning, kpis
 from chartlens.operators.cleaning import MARKET_YEAR
-from chartlens.operators.enrichment import TRACK_COLUMNS, enrich_charts
+from chartlens.operators.enrichment import TRACK_COLUMNS, by_track, enrich_charts
 from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans import diagnostics
@@ -190,7 +190,7 @@ class EtlRun:
         profile, loaded = self.profile, self.loaded
         medians = local_frame(self.spark, profile.medians, MEDIANS_SCHEMA)
         filled = cleaning.fill_from_medians(loaded.entries, "streams", MARKET_YEAR, medians)
-        clean = cleaning.drop_invalid_rows(filled)
+        clean = by_track(cleaning.drop_invalid_rows(filled), profile.counts["charts_clean"])
         ceilings = ScoreCeilings(profile.most_streams, profile.most_followers)
         return enrich_charts(clean, loaded.tracks, self.settings.weights, ceilings)
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartlens.operators.cleaning import first_entries
+from chartlens.plans.etl import run_etl
 from chartlens.plans.reader import Choice, ReaderSession
 from chartlens.primitives import joins, layout
 from chartlens.queries import jobs
@@ -107,7 +109,7 @@ def largest_tasks(monkeypatch) -> list[int]:
     largest, commit = [], OutputFolder.commit
 
     def count_and_commit(folder, base, version, *args, **kwargs):
-        if folder.path.endswith("/charts_enriched"):
+        if folder.path.endswith(("/charts_enriched", "/enriched")):
             by_task = Counter()
             for part in Path(version).rglob("part-*"):
                 by_task[part.name.split("-")[1]] += pq.read_metadata(part).num_rows
@@ -154,3 +156,15 @@ def test_a_session_loads_a_long_export_from_short_compressed_files(spark, tmp_pa
     assert sorted(map(len, gzipped_entries(spark, str(tmp_path)))) == [21, 40, 40]
     with ReaderSession(spark, str(tmp_path)) as session:
         assert rows(session.plan(Choice(["DE"]))["score_summary"]()) == [(101, 0, 50, 50, 100)]
+
+
+def test_the_batch_job_enriches_in_bounded_tasks_and_exports_compactly(
+    spark, long_dir, tmp_path, largest_tasks
+):
+    tables = Tables(spark, long_dir, str(tmp_path))
+    paths = replace(tables.etl_paths, work=f"{tmp_path}/work")
+    result = run_etl(spark, paths, tables.rules)
+    assert_same_rows(result.marts["charts_enriched"], by_sql(long_dir, "charts_enriched"))
+    assert dict(rows(result.diagnostics()))["outputs_written"] == 4
+    assert sum(map(len, gzipped_entries(spark, paths.output))) == ENTRIES
+    assert len(largest_tasks) == 1 and max(largest_tasks) <= 2 * ROWS_PER_TASK
