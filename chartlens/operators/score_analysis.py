@@ -1,6 +1,6 @@
 """How success scores are distributed and what they are made of."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.scores import TERM_INPUTS, ScoreCeilings, score_terms
@@ -18,24 +18,48 @@ from chartlens.runtime.scratch import pin_in_one_task
 from chartlens.settings import DEFAULTS, Settings
 
 MAX_SCORE = 100.0
+HISTOGRAM_BINS = 40
 
 
-def score_histogram(enriched: DataFrame, by: str = "market", bins: int = 40) -> DataFrame:
-    """Entries per group in equal bins over 0-100, each including its lower edge."""
+def _bin_of_score(bins: int) -> Column:
+    width = MAX_SCORE / bins
+    return F.least(F.floor(F.col("success_score") / width) + 1, F.lit(bins)).cast("int")
+
+
+def score_histogram(
+    enriched: DataFrame, by: str = "market", bins: int = HISTOGRAM_BINS, copies: str | None = None
+) -> DataFrame:
+    """Entries per group in equal bins over 0-100, each including its lower edge.
+
+    A row is one entry, or as many as the column ``copies`` says.
+    """
     width, bin_no = MAX_SCORE / bins, F.col("bin_no")
-    bin_of_score = F.least(F.floor(F.col("success_score") / width) + 1, F.lit(bins)).cast("int")
     return (
         enriched.where(F.isnotnull("success_score"))
-        .groupBy(by, bin_of_score.alias("bin_no"))
-        .agg(F.count("*").alias("entries"))
+        .groupBy(by, _bin_of_score(bins).alias("bin_no"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("entries"))
         .withColumns({"bin_low": (bin_no - 1) * width, "bin_high": bin_no * width})
         .select(by, "bin_no", "bin_low", "bin_high", "entries")
     )
 
 
-def score_buckets(scores: DataFrame) -> DataFrame:
-    """A few hundred rows per market, which settle a ``score_summary`` but for its median."""
-    return value_buckets(scores, "success_score", ["market"])
+def score_buckets(scores: DataFrame, bins: int | None = None) -> DataFrame:
+    """A few hundred rows per market, which settle a ``score_summary`` but for its median.
+
+    With ``bins``, a bucket that spans an edge of the histogram has a row for either side.
+    """
+    if bins is None:
+        return value_buckets(scores, "success_score", ["market"])
+    binned = scores.withColumn("bin_no", _bin_of_score(bins))
+    return value_buckets(binned, "success_score", ["market", "bin_no"]).drop("bin_no")
+
+
+def score_distribution(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``score_buckets`` and the ``score_histogram`` per market, from one pass."""
+    buckets = pin_in_one_task(score_buckets(scores, HISTOGRAM_BINS))
+    # All scores of a row lie in one bin, so the lowest can stand for them.
+    lowest_scores = buckets.withColumnRenamed("low", "success_score")
+    return buckets, score_histogram(lowest_scores, copies="rows")
 
 
 def score_summary(

@@ -14,7 +14,13 @@ from chartlens.operators import audio, insights, score_analysis
 from chartlens.operators.kpis import kpi_cells
 from chartlens.operators.selections import Selections, market_selections, slice_scope
 from chartlens.runtime.concurrency import run_together
-from chartlens.runtime.scratch import collect_small, materialize, pin_in_one_task, release_inputs
+from chartlens.runtime.scratch import (
+    collect_small,
+    materialize,
+    pin_in_one_task,
+    release,
+    release_inputs,
+)
 from chartlens.settings import AUDIO_FEATURES, DEFAULTS, Settings
 from chartlens.sources.marts import PARTITIONS, copy_marts, mart_paths
 from chartlens.sources.publishing import OutputFolder
@@ -112,12 +118,10 @@ def load_marts(
     summaries = {name: mart for name, mart in marts.items() if name not in PARTITIONS} | {
         "cells": kpi_cells(entries, settings.success_cutoff),
         "moments": audio.market_moments(audio.track_totals(entries, "market", *AUDIO_FEATURES)),
-        "histogram": score_analysis.score_histogram(entries),
     }
     extracts = {
         "finalists": insights.board_finalists(marts["high_potential_tracks"]),
         "candidates": audio.scatter_candidates(entries),
-        "score_buckets": score_analysis.score_buckets(entries),
     }
 
     def hold(name: str) -> None:
@@ -126,8 +130,15 @@ def load_marts(
         else:
             summaries[name] = pin_in_one_task(summaries[name])
 
+    def hold_scores() -> None:
+        buckets, histogram = score_analysis.score_distribution(entries)
+        extracts["score_buckets"], summaries["histogram"] = buckets, histogram
+        hold("score_buckets")
+        hold("histogram")
+        release(buckets)
+
     try:
-        run_together(spark, *[partial(hold, name) for name in summaries | extracts])
+        run_together(spark, hold_scores, *[partial(hold, name) for name in summaries | extracts])
         rated = summaries["genre_kpis"].select("market").dropna().distinct()
         rated = sorted(row.market for row in collect_small(rated, "markets"))
     except Exception:

@@ -8,7 +8,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlens.queries import sql
@@ -133,5 +135,15 @@ def jobs_so_far(spark) -> int:
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 
 
+def metered(table: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same table, but every pass over it adds its rows to ``rows_read``."""
+
+    def count_row() -> bool:
+        rows_read.add(1)
+        return True
+
+    return table.where(F.udf(count_row, "boolean").asNondeterministic()())
+
+
 def scratch_files(spark) -> set[Path]:
     return set(Path(scratch_path(spark, "any").removeprefix("file:")).parent.rglob("*.parquet"))

@@ -2,6 +2,7 @@
 
 import io
 import re
+from contextlib import closing
 from pathlib import Path
 from random import Random
 from statistics import mean, median
@@ -9,12 +10,20 @@ from statistics import mean, median
 import pytest
 
 from chartlens import cli
-from chartlens.operators import audio
+from chartlens.operators import audio, score_analysis
 from chartlens.plans import panels, reader
 from chartlens.plans.reader import Choice, ReaderSession
 from chartlens.sources import marts
 from chartlens.sources.marts import MART_SCHEMAS, write_marts
-from tests.support import assert_same_rows, final_plan, frame, jobs_so_far, rows, scratch_files
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    jobs_so_far,
+    metered,
+    rows,
+    scratch_files,
+)
 
 SCORES = {"DE": 10.0, "UK": 20.0, "BR": 90.0}
 
@@ -79,6 +88,34 @@ def test_extracts_give_the_panels_of_all_rows(spark, tmp_path):
             assert spark.read.parquet(*panel.inputFiles()).count() <= 3 * 1000
 
 
+def test_a_load_makes_four_passes_over_the_entries(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def metered_copy(*arguments) -> dict:
+        copies = marts.copy_marts(*arguments)
+        return copies | {"charts_enriched": metered(copies["charts_enriched"], rows_read)}
+
+    monkeypatch.setattr(panels, "copy_marts", metered_copy)
+    ReaderSession(spark, export(spark, tmp_path, file_format="parquet")).close()
+    assert rows_read.value == 4 * len(SCORES)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_loaded_score_panels_hold_at_bin_edges_and_for_odd_entries(spark, tmp_path, copies):
+    scores = [None, -3.0, 0.0, 2.499, 2.5, 49.99, 50.0, 50.01, 97.5, 100.0, 140.0]
+    stored = [{"row_id": 1, "market": m, "success_score": s} for m in ("DE", None) for s in scores]
+    stored += [{"row_id": 1, "market": "UK"}]
+    tables = {name: frame(spark, [], schema) for name, schema in MART_SCHEMAS.items()}
+    entries = frame(spark, stored * copies, MART_SCHEMAS["charts_enriched"])
+    write_marts(tables | {"charts_enriched": entries}, str(tmp_path), "parquet")
+
+    selections = {"DE+UK": ["DE", "UK"], "UK": ["UK"]}
+    with closing(panels.load_marts(spark, str(tmp_path))) as loaded:
+        assert_same_rows(loaded.summaries["histogram"], score_analysis.score_histogram(entries))
+        summary = loaded.builders({}, selections, [])["score_summary"]()
+        assert_same_rows(summary, score_analysis.score_summary(entries, selections))
+
+
 def test_a_choice_computes_only_the_panels_that_it_changes(spark, tmp_path, monkeypatch):
     def changed(choice: Choice) -> set[str]:
         return {name for name, panel in session.answer(choice).items() if panel is not first[name]}
