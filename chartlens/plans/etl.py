@@ -104,11 +104,16 @@ class ExportRefused(Exception):
 
 
 class LoadedStages(NamedTuple):
-    """All that the job takes from its raw inputs."""
+    """All that the marts take from the raw inputs."""
 
     entries: DataFrame
     tracks: DataFrame
-    input_counts: dict[str, int]
+
+
+class InputReport(NamedTuple):
+    """What journal and diagnostics tell of the raw inputs. No mart depends on it."""
+
+    counts: dict[str, int]
     # The CSV records that were set aside, under their output name, if there are any.
     quarantine: dict[str, DataFrame]
 
@@ -165,19 +170,24 @@ class EtlRun:
         labelled = [raw.malformed.select(F.lit(name).alias("input"), "*") for name, raw in inputs]
         return reduce(DataFrame.union, labelled)
 
+    @cached_property
+    def input_report(self) -> InputReport:
+        """Best asked for before any table, since ``loaded`` frees the parsed CSV files."""
+        counts, quarantine = self.stages.figures("input_counts", self._count_inputs), {}
+        if any(rows for name, rows in counts.items() if name.startswith("malformed_")):
+            quarantine["malformed_records"] = self.stages.table("malformed", self._build_quarantine)
+        return InputReport(counts, quarantine)
+
     @cached_property
     def loaded(self) -> LoadedStages:
-        entries, tracks, counts = run_together(
+        entries, tracks = run_together(
             self.spark,
             lambda: self.stages.table("entries", self._build_entries),
             lambda: self.stages.table("tracks", self._build_tracks),
-            lambda: self.stages.figures("input_counts", self._count_inputs),
         )
-        quarantine = {}
-        if any(rows for name, rows in counts.items() if name.startswith("malformed_")):
-            quarantine["malformed_records"] = self.stages.table("malformed", self._build_quarantine)
         release_inputs(*(raw.rows for raw in self._raw.values()))
-        return LoadedStages(entries, tracks, counts, quarantine)
+        self._raw = {}
+        return LoadedStages(entries, tracks)
 
     @cached_property
     def profile(self) -> EntryProfile:
@@ -259,7 +269,7 @@ class EtlRun:
     def counts(self) -> dict[str, int]:
         """The rows of every table of the run, and all else that journal and diagnostics count."""
         rows = {name: totals.rows for name, totals in self.totals.items()}
-        return self.loaded.input_counts | self.profile.counts | rows
+        return self.input_report.counts | self.profile.counts | rows
 
     def journal(self, exported_at: Mapping[str, str]) -> DataFrame:
         """The run's journal, with an export step for each mart that has a time of export."""
@@ -292,7 +302,8 @@ def run_etl(
     check raises ``ExportRefused``; the journal and those records then go to the work folder.
     """
     run = EtlRun(spark, paths, rules, settings)
-    marts, genre_kpis, quarantine = run.marts, run.marts["genre_kpis"], run.loaded.quarantine
+    quarantine = run.input_report.quarantine
+    marts, genre_kpis = run.marts, run.marts["genre_kpis"]
     checks, counts = run_together(
         spark, lambda: pin(validate_kpis(genre_kpis, settings.first_year)), lambda: run.counts
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlens.functions.columns import indexes_below
-from chartlens.runtime.scratch import SMALL_ROWS, local_frame, pin
+from chartlens.runtime.scratch import SMALL_ROWS, local_frame, pin, release
 
 # A key with more rows than this is split into slices of about this size.
 ROWS_PER_SLICE = 50_000
@@ -64,6 +64,23 @@ class HotKeys:
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys_and_size(rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, int]:
+    """The ``HotKeys`` of a table and its number of rows, from one pass."""
+    is_hot = F.col("count") > ROWS_PER_SLICE
+    # The keys that are not hot share a single row, so the list stays short.
+    key_if_hot = [F.when(is_hot, F.col(name)).alias(name) for name in keys]
+    sizes = pin(
+        rows.groupBy(*keys)
+        .count()
+        .groupBy(is_hot.alias("_hot"), *key_if_hot)
+        .agg(F.sum("count").alias("count"))
+    )
+    hot = HotKeys(sizes.where("_hot"), keys)
+    total = sum(size for (size,) in sizes.select("count").collect())
+    release(sizes)
+    return hot, total
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,9 +5,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from chartlens.primitives.joins import HotKeys
+from chartlens.primitives.joins import hot_keys_and_size
 from chartlens.primitives.ranking import dedup_first
-from chartlens.runtime.concurrency import run_together
 
 # Sorting this many enriched entries takes about 250 MB.
 ROWS_PER_TASK = 500_000
@@ -36,9 +35,7 @@ def dedup_together(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) ->
     Texts that a group repeats then compress to almost nothing. ``by`` are the leading ``keys``,
     and must leave few distinct keys per group. Groups with very many rows lose their copies first.
     """
-    hot, rows = run_together(
-        frame.sparkSession, lambda: HotKeys(frame.groupBy(*by).count(), by), frame.count
-    )
+    hot, rows = hot_keys_and_size(frame, by)
     marked = hot.with_slices(frame, by, "_slices")
     few, many = (marked.where(size).drop("_slices") for size in ("_slices = 1", "_slices > 1"))
     adjacent = few.union(dedup_first(many, keys)).sortWithinPartitions(*by)

@@ -191,6 +191,20 @@ def test_flawed_csv_inputs_are_reported_and_set_aside(spark, tmp_path, caplog):
     assert "no id column" in caplog.text
 
 
+def test_raw_inputs_are_counted_only_when_their_report_is_wanted(spark, tmp_path, monkeypatch):
+    # Made-up records: one is repeated, one has no track and one has a field too many.
+    lines = ["2017-01-01,Germany,track/a,5"] * 2 + ["2017-01-02,Germany,,", "1,2,3,4,5"]
+    (tmp_path / "charts.csv").write_text("\n".join(["date,region,url,streams", *lines]))
+    run = etl.EtlRun(spark, etl.EtlPaths(f"{tmp_path}/charts.csv", f"{tmp_path}/marts"))
+    with monkeypatch.context() as patch:
+        patch.setattr(etl.diagnostics, "input_counts", must_not_run)
+        assert rows(run.marts["market_trends"]) == [(2017, "DE", 5, 100)]
+
+    counted = ("raw_lines", "malformed_raw_lines", "first_entries", "charts_clean")
+    assert [run.counts[name] for name in counted] == [3, 1, 2, 1]
+    assert rows(run.input_report.quarantine["malformed_records"]) == [("raw_lines", 4, lines[3])]
+
+
 def test_the_journal_shows_doubled_rows_and_when_exports_ended(spark, paths, monkeypatch):
     enrich = etl.enrich_charts
     monkeypatch.setattr(etl, "enrich_charts", lambda rows, *rest: enrich(rows.union(rows), *rest))

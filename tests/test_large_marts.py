@@ -16,10 +16,11 @@ from chartlens.plans.reader import Choice, ReaderSession
 from chartlens.primitives import joins, layout
 from chartlens.queries import jobs
 from chartlens.queries.tables import Tables
+from chartlens.runtime.scratch import local_frame
 from chartlens.sources import marts
 from chartlens.sources.publishing import OutputFolder, read_table
 from chartlens.sources.schemas import CHARTS_ENRICHED
-from tests.support import assert_same_rows, by_sql, frame, line, link, rows, write_tables
+from tests.support import assert_same_rows, by_sql, frame, line, link, metered, rows, write_tables
 
 TRACKS = [f"t{number}" for number in range(400)]
 DAYS = ("2017-01-01", "2020-01-01", "2021-01-01")
@@ -76,6 +77,25 @@ def test_first_entries_are_the_same_when_tracks_are_hot(spark, messy_dir, saltin
     assert_same_rows(first_entries(lines).select(*expected.columns), expected)
 
 
+def test_one_pass_sizes_the_lines_and_another_deduplicates_them(spark):
+    lines = local_frame(spark, [(n, f"t{n % 3}") for n in range(9)], "row_id long, track string")
+    rows_read = spark.sparkContext.accumulator(0)
+    first = layout.dedup_together(metered(lines, rows_read), ["track"], ["track"])
+    assert rows(first, "row_id") == [(0,), (1,), (2,)]
+    assert rows_read.value == 2 * 9
+
+
+@pytest.mark.parametrize(
+    "slices_by_key", [{}, {None: 1, "a": 1}, {None: 2, "a": 1, "": 1}, {None: 1, "a": 3, "b": 2}]
+)
+def test_null_and_repeated_keys_are_sized_like_any_other(spark, salting, slices_by_key):
+    keys = [(key,) for key, slices in slices_by_key.items() for _ in range(3 * slices)]
+    table = local_frame(spark, keys, "key string")
+    hot, size = joins.hot_keys_and_size(table, ["key"])
+    assert size == len(keys)
+    assert dict(rows(hot.with_slices(table, ["key"], "slices"))) == slices_by_key
+
+
 def test_an_audit_reads_long_tables_from_compressed_exports(spark, long_dir, tmp_path):
     findings = jobs.marts_audit(spark, long_dir, str(tmp_path))
     assert rows(findings.groupBy("mart", "finding", "differing_columns").count()) == [
