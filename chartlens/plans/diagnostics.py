Let batch runs share their work on the charts, for etl_diagnostics

Symptom: Two batch runs over the same charts with different track databases each counted and deduplicated the lines and found the stream medians, none of which depends on a track.
Evidence: etl_diagnostics on 3 million chart lines read 46,983,919 rows in 42 Parquet scans and 104 stages, shuffled 305 MB and took 285 s of executor CPU; the second run repeated 14,667,410 of those rows.
Fix: run_etl takes an optional ChartStages, a scratch folder of this process for entries, line counts and medians, and refuses one made for other charts or settings. Each run still enriches, validates and exports in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2202 -> 1685 s, shuffle 3.04 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.31 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 9227 -> 6483 s, shuffle 18.20 -> 14.41 GB, spill 5.68 -> 2.71 GB, read 33.20 -> 25.54 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 2116 -> 1538 s, shuffle 2.89 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.01 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,29 +22,35 @@ PER_ENTRY_FLAGS = ("corrupt_artist_followers", "corrupt_top10_dummy")
 TRACK_FLAGS = (*PER_TRACK_FLAGS, *PER_ENTRY_FLAGS)
 
 
-def input_counts(inputs: Mapping[str, RawInput], settings: Settings) -> dict[str, int]:
-    """Rows and malformed records of each input, and what a single pass over the lines tells.
-
-    Unlike metrics observed along the way, these counts stay exact when a lost stage is rerun.
-    """
+def _line_flags(lines: DataFrame, settings: Settings) -> DataFrame:
     in_markets, in_years = F.col("market_lines"), F.col("dated_lines")
     year = F.year(parse_chart_date("chart_date"))
     analysed = year.between(settings.first_year, settings.last_year)
-    lines = (
-        inputs["raw_lines"]
-        .rows.withColumn("market_lines", F.isnotnull(market_of(F.col("region"), settings.markets)))
+    return (
+        lines.withColumn("market_lines", F.isnotnull(market_of(F.col("region"), settings.markets)))
         .withColumn("dated_lines", in_markets & analysed)
         .withColumns({f"corrupt_{name}": in_years & is_corrupt(name) for name in CHART_RANGES})
         .select(in_markets, in_years, *LINE_FLAGS)
     )
-    tables = {name: raw.rows.select() for name, raw in inputs.items()} | {"raw_lines": lines}
+
+
+def input_counts(inputs: Mapping[str, RawInput], settings: Settings) -> dict[str, int]:
+    """Rows and malformed records of the given inputs, and what a single pass over the lines tells.
+
+    Unlike metrics observed along the way, these counts stay exact when a lost stage is rerun.
+    """
+    tables = {name: raw.rows.select() for name, raw in inputs.items()}
+    if "raw_lines" in inputs:
+        tables["raw_lines"] = _line_flags(inputs["raw_lines"].rows, settings)
     tables |= {f"malformed_{name}": raw.malformed.select() for name, raw in inputs.items()}
     flags = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [rows.withColumn(name, F.lit(True)) for name, rows in tables.items()],
     )
     counts = dict(zip(flags.columns, flags.agg(*map(F.count_if, flags.columns)).first()))
-    return counts | {"id_column_missing": int(inputs["track_database"].lacks("uri"))}
+    if "track_database" in inputs:
+        counts["id_column_missing"] = int(inputs["track_database"].lacks("uri"))
+    return counts
 
 
 def measures(counts: Mapping[str, int], settings: Settings) -> dict[str, float | None]:

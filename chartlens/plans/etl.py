@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +18,7 @@ from chartlens.operators.tracks import track_dimension
 from chartlens.operators.validation import kpi_findings, validate_kpis
 from chartlens.plans import diagnostics
 from chartlens.plans.journal import build_steps, export_steps, pipeline_journal
-from chartlens.plans.profile import MEDIANS_SCHEMA, EntryProfile, profile_entries
+from chartlens.plans.profile import MEDIANS_SCHEMA, EntryProfile, profile_entries, stream_medians
 from chartlens.plans.stages import Stages, fingerprint
 from chartlens.runtime import files
 from chartlens.runtime.concurrency import run_together
@@ -125,6 +125,18 @@ class Aggregates(NamedTuple):
     summaries: DataFrame
 
 
+class ChartStages(Stages):
+    """Scratch room for what follows from the charts alone: entries, line counts and medians.
+
+    Runs that differ only in their metadata or rules can use it one after another, so that the
+    charts are cleaned once. The chart files must not change in between.
+    """
+
+    def __init__(self, spark: SparkSession, charts: str, settings: Settings = DEFAULTS):
+        super().__init__(spark, scratch_path(spark, "chart-stages"), "")
+        self.made_for = (charts, settings)
+
+
 class EtlRun:
     """The tables of one run. Each is built and stored when first needed, unless it is stored."""
 
@@ -134,11 +146,15 @@ class EtlRun:
         paths: EtlPaths,
         rules: Sequence[GenreRule] = DEFAULT_RULES,
         settings: Settings = DEFAULTS,
+        chart_stages: ChartStages | None = None,
     ):
+        if chart_stages and chart_stages.made_for != (paths.charts, settings):
+            raise ValueError("The chart stages were made for other charts or settings")
         self.spark, self.paths, self.rules, self.settings = spark, paths, rules, settings
         inputs = (paths.charts, paths.track_database, paths.track_features)
         identity = fingerprint(spark, inputs, sorted(rules), settings) if paths.work else ""
         self.stages = Stages(spark, paths.work or scratch_path(spark, "etl"), identity)
+        self.chart_stages = chart_stages or self.stages
         self._raw: dict[str, RawInput] = {}
         self._reading = threading.Lock()
 
@@ -162,8 +178,9 @@ class EtlRun:
         tracks = track_dimension(self._inputs()["track_database"].rows, self.rules)
         return tracks.select("track_id", *TRACK_COLUMNS, *diagnostics.TRACK_FLAGS)
 
-    def _count_inputs(self) -> dict[str, int]:
-        return diagnostics.input_counts(self._inputs(), self.settings)
+    def _count_inputs(self, *names: str) -> dict[str, int]:
+        inputs = self._inputs()
+        return diagnostics.input_counts({name: inputs[name] for name in names}, self.settings)
 
     def _build_quarantine(self) -> DataFrame:
         inputs = self._inputs().items()
@@ -173,7 +190,14 @@ class EtlRun:
     @cached_property
     def input_report(self) -> InputReport:
         """Best asked for before any table, since ``loaded`` frees the parsed CSV files."""
-        counts, quarantine = self.stages.figures("input_counts", self._count_inputs), {}
+        count_lines = partial(self._count_inputs, "raw_lines")
+        count_metadata = partial(self._count_inputs, "track_database", "track_features")
+        of_lines, of_metadata = run_together(
+            self.spark,
+            lambda: self.chart_stages.figures("line_counts", count_lines),
+            lambda: self.stages.figures("input_counts", count_metadata),
+        )
+        counts, quarantine = of_lines | of_metadata, {}
         if any(rows for name, rows in counts.items() if name.startswith("malformed_")):
             quarantine["malformed_records"] = self.stages.table("malformed", self._build_quarantine)
         return InputReport(counts, quarantine)
@@ -182,17 +206,22 @@ class EtlRun:
     def loaded(self) -> LoadedStages:
         entries, tracks = run_together(
             self.spark,
-            lambda: self.stages.table("entries", self._build_entries),
+            lambda: self.chart_stages.table("entries", self._build_entries),
             lambda: self.stages.table("tracks", self._build_tracks),
         )
         release_inputs(*(raw.rows for raw in self._raw.values()))
         self._raw = {}
         return LoadedStages(entries, tracks)
 
+    def _medians(self, entries: DataFrame) -> list:
+        stored = self.chart_stages.figures("medians", lambda: {"streams": stream_medians(entries)})
+        return stored["streams"]
+
     @cached_property
     def profile(self) -> EntryProfile:
         def build() -> dict:
-            return profile_entries(self.loaded.entries, self.loaded.tracks, self.settings)._asdict()
+            entries, tracks = self.loaded
+            return profile_entries(entries, tracks, self.settings, self._medians)._asdict()
 
         return EntryProfile(**self.stages.figures("profile", build))
 
@@ -271,13 +300,14 @@ class EtlRun:
         rows = {name: totals.rows for name, totals in self.totals.items()}
         return self.input_report.counts | self.profile.counts | rows
 
+    def _finished_at(self, stage: str) -> str | None:
+        return (self.chart_stages if stage == "entries" else self.stages).finished_at(stage)
+
     def journal(self, exported_at: Mapping[str, str]) -> DataFrame:
         """The run's journal, with an export step for each mart that has a time of export."""
         paths = self.paths
         sources = (paths.charts, paths.track_database or "none", paths.track_features or "none")
-        steps = build_steps(
-            sources, self.settings, len(self.rules), self.stages.finished_at, self.counts
-        )
+        steps = build_steps(sources, self.settings, len(self.rules), self._finished_at, self.counts)
         exports = export_steps(exported_at, paths.output, paths.output_format)
         return pipeline_journal(self.spark, steps + exports, self.counts)
 
@@ -295,13 +325,14 @@ def run_etl(
     paths: EtlPaths,
     rules: Sequence[GenreRule] = DEFAULT_RULES,
     settings: Settings = DEFAULTS,
+    chart_stages: ChartStages | None = None,
 ) -> EtlResult:
     """Build the marts, validate the KPIs, and publish marts and journal in one step.
 
     CSV records with too many fields are published with them, as ``malformed_records``. Any failed
     check raises ``ExportRefused``; the journal and those records then go to the work folder.
     """
-    run = EtlRun(spark, paths, rules, settings)
+    run = EtlRun(spark, paths, rules, settings, chart_stages)
     quarantine = run.input_report.quarantine
     marts, genre_kpis = run.marts, run.marts["genre_kpis"]
     checks, counts = run_together(
@@ -320,11 +351,15 @@ def run_etl(
 
 
 def attempt_etl(
-    spark: SparkSession, paths: EtlPaths, rules: Sequence[GenreRule], settings: Settings = DEFAULTS
+    spark: SparkSession,
+    paths: EtlPaths,
+    rules: Sequence[GenreRule],
+    settings: Settings = DEFAULTS,
+    chart_stages: ChartStages | None = None,
 ) -> EtlResult:
     """``run_etl`` for a report on the run, which is due whether or not it may export."""
     try:
-        return run_etl(spark, paths, rules, settings)
+        return run_etl(spark, paths, rules, settings, chart_stages)
     except ExportRefused as refusal:
         log.warning("%s", refusal)
         return refusal.result

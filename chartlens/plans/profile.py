@@ -6,6 +6,7 @@ without a stream count, and all of one market and year alike. So one pass tallie
 the others, while the medians are being found, and the few tallies are put together afterwards.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -66,11 +67,21 @@ def _track_counts(tracks: DataFrame) -> dict[str, int]:
     return dict(zip(counts, tracks.agg(*counts.values()).first()))
 
 
-def profile_entries(entries: DataFrame, tracks: DataFrame, settings: Settings) -> EntryProfile:
+def stream_medians(entries: DataFrame) -> list[Row]:
+    """Rows of ``MEDIANS_SCHEMA``. They depend on no track."""
+    return exact_medians(entries, "streams", MARKET_YEAR).collect()
+
+
+def profile_entries(
+    entries: DataFrame,
+    tracks: DataFrame,
+    settings: Settings,
+    medians_of: Callable[[DataFrame], list] = stream_medians,
+) -> EntryProfile:
     """The profile of stored ``first_entries`` and tracks, as it holds once they are clean."""
     medians, tallies, track_counts = run_together(
         entries.sparkSession,
-        lambda: exact_medians(entries, "streams", MARKET_YEAR).collect(),
+        lambda: medians_of(entries),
         lambda: _entry_tallies(entries, tracks),
         lambda: _track_counts(tracks),
     )

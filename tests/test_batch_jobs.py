@@ -298,6 +298,30 @@ def test_a_run_that_dies_while_exporting_resumes_without_redoing_stages(spark, p
     assert len(list(Path(paths.output).glob("*/market_trends"))) == 1
 
 
+def test_runs_with_other_metadata_share_the_work_on_the_charts(spark, messy_dir, monkeypatch):
+    tables = Tables(spark, messy_dir)
+    complete, bare = tables.etl_paths, replace(tables.etl_paths, track_database=None)
+    alone = etl.attempt_etl(spark, complete, tables.rules)
+    shared = etl.ChartStages(spark, complete.charts)
+    assert etl.attempt_etl(spark, bare, (), chart_stages=shared).figures["matched_percent"] == 0
+
+    monkeypatch.setattr(cleaning, "first_entries", must_not_run)
+    monkeypatch.setattr(etl, "stream_medians", must_not_run)
+    monkeypatch.setattr(etl.diagnostics, "_line_flags", must_not_run)
+    second = etl.attempt_etl(spark, complete, tables.rules, chart_stages=shared)
+    assert second.figures == alone.figures and second.figures["matched_percent"] > 0
+    assert rows(second.journal.drop("timestamp")) == rows(alone.journal.drop("timestamp"))
+    assert all(record.timestamp for record in second.journal.collect())
+    for name, mart in second.marts.items():
+        assert_same_rows(mart, by_sql(messy_dir, name))
+
+
+def test_chart_stages_serve_no_other_charts_or_settings(spark, paths):
+    for made_for in ((f"{paths.charts}.old",), (paths.charts, Settings(first_year=2018))):
+        with pytest.raises(ValueError, match="other charts or settings"):
+            etl.run_etl(spark, paths, chart_stages=etl.ChartStages(spark, *made_for))
+
+
 def test_missing_charts_stop_the_job(spark, paths, tmp_path):
     alone = etl.EtlPaths(f"{tmp_path}/absent", paths.output, work=paths.work)
     with pytest.raises(FileNotFoundError, match="absent"):
